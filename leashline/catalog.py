@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("reports",)
+AREAS = ("reports", "marketplace", "tracking", "demand", "pricing")
 
 
 def area_queries(area: str) -> dict[str, Query]:

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leashline import rules
+from leashline.functions.numeric import first_match
 
 
 def hour_label(hour: Column) -> Column:
@@ -41,3 +42,13 @@ def is_valid_zip(zip_code: Column) -> Column:
 def sentiment_of(rating: Column) -> Column:
     """The sentiment that a star rating stands for, null without a rating."""
     return F.when(rating >= 4, "positive").when(rating == 3, "neutral").when(rating < 3, "negative")
+
+
+def sentiment_title(label: Column) -> Column:
+    """A sentiment label as reports show it, with a capital letter."""
+    return first_match((label == name, name.capitalize()) for name in rules.SENTIMENTS)
+
+
+def known_sentiment(label: Column) -> Column:
+    """The sentiment that `label` spells in any letter case, null if it spells none."""
+    return first_match((matches_whole(label, f"(?i){name}"), name) for name in rules.SENTIMENTS)

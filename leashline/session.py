@@ -1,9 +1,10 @@
-"""Starting a Spark session, and running independent Spark jobs side by side in it."""
+"""Starting a Spark session, and running work in it."""
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
@@ -25,3 +26,9 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def runs_on_executors[Function: Callable](function: Function) -> Function:
+    """Send a task's function and its helpers along with the task, so executors need not install them."""
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function

@@ -12,16 +12,23 @@ from leashline.sources.schemas import MARKETPLACE_TABLES, SCHEMAS
 _ALIASES = {"pet_owners": ("clients",)}
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `name` under its declared schema. Parquet is preferred where both formats exist."""
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the table `name` lies. Parquet is preferred where both formats exist."""
     for stem in (name, *_ALIASES.get(name, ())):
-        if storage.exists(spark, f"{folder}/{stem}.parquet"):
-            return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{stem}.parquet")
-        if storage.exists(spark, f"{folder}/{stem}.csv"):
-            return read_csv(spark, f"{folder}/{stem}.csv", SCHEMAS[name])
+        for path in (f"{folder}/{stem}.parquet", f"{folder}/{stem}.csv"):
+            if storage.exists(spark, path):
+                return path
     raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table `name` under its declared schema."""
+    path = table_path(spark, folder, name)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Publish a table as `<name>.csv` and return it as read back.
 
