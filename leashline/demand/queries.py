@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leashline.demand import evaluation, scoring, series, zips
 from leashline.demand.features import PRIOR, DemandHistory
 from leashline.demand.model import DemandModel
-from leashline.demand.training import demand_model_folder, train_demand_model
+from leashline.demand.training import stored_demand_model, train_demand_model
 from leashline.sources.artifacts import default_model_folder
 from leashline.sources.tables import Tables, read_table
 from leashline.sources.workspace import new_folder
@@ -94,4 +94,4 @@ def _history(spark: SparkSession, data_dir: str) -> DemandHistory:
 
 
 def _model(spark: SparkSession, data_dir: str) -> DemandModel:
-    return DemandModel.load(spark, demand_model_folder(Tables(spark, data_dir)))
+    return stored_demand_model(Tables(spark, data_dir))

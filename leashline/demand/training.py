@@ -33,9 +33,9 @@ def train_demand_model(
     return metrics
 
 
-def demand_model_folder(tables: Tables) -> str:
-    """The folder of this application's model for these bookings, which is trained on first use."""
+def stored_demand_model(tables: Tables) -> DemandModel:
+    """Load this application's model for these bookings, training and publishing it on first use."""
     folder = default_model_folder(tables, "demand")
     if not is_published(tables.spark, folder):
         DemandModel.fit(DemandHistory.of(tables["bookings"])).save(folder)
-    return folder
+    return DemandModel.load(tables.spark, folder)

@@ -1,12 +1,13 @@
 """Exact descriptive statistics for any columns: frequencies, quartiles, histograms, correlations."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leashline.functions.numeric import bounds_reached, clip
+from leashline.operators.joins import stacked
 from leashline.operators.ordering import report_position, with_totals_before
 from leashline.sources.formats import local_table
 
@@ -135,6 +136,45 @@ def target_correlations(rows: DataFrame, features: Sequence[str], target: str) -
     )
 
 
+def profile(rows: DataFrame) -> DataFrame:
+    """Per column: the rows, the non-null values, the distinct ones and, for text, the characters.
+
+    All columns are counted in one scan. Each cell becomes a row with one slot per type, so values
+    are compared as what they are and not as their spelling.
+    """
+    types = dict(rows.dtypes)
+    slots = {kind: f"slot_{index}" for index, kind in enumerate(dict.fromkeys(["string", *types.values()]))}
+    cells = [
+        cell
+        for index, (name, own) in enumerate(types.items())
+        for cell in (F.lit(index), *(F.col(name) if kind == own else F.lit(None).cast(kind) for kind in slots))
+    ]
+    values = rows.select(F.stack(F.lit(len(types)), *cells).alias("column", *slots.values()))
+    filled = F.greatest(F.lit(False), *(F.isnotnull(slot) for slot in slots.values()))
+    figures = (
+        values.groupBy(*values.columns)
+        .count()
+        .groupBy("column")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(filled, F.col("count"))).alias("filled_count"),
+            F.count_if(filled).alias("distinct_count"),
+            F.sum(F.length(slots["string"]) * F.col("count")).alias("text_chars"),
+        )
+    )
+    names = local_table(
+        rows.sparkSession,
+        [(index, name, kind == "string") for index, (name, kind) in enumerate(types.items())],
+        "column int, column_name string, is_text boolean",
+    )
+    profiled = names.join(figures, "column", "left").fillna(0)
+    return profiled.withColumn("text_chars", F.when(F.col("is_text"), F.col("text_chars"))).drop("column", "is_text")
+
+
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return stacked(profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
+
+
 def _frequencies(rows: DataFrame) -> DataFrame:
     values = rows.unpivot([], rows.columns, "column_name", "value").dropna()
     return values.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))

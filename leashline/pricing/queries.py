@@ -11,7 +11,7 @@ from leashline.operators.splits import split_by_row
 from leashline.pricing import evaluation, experiments, features, scoring, tariff
 from leashline.pricing.features import PRIOR, TIME_ORDER, PricingHistory
 from leashline.pricing.model import SurgeModel
-from leashline.pricing.training import surge_model_folder, train_surge_model
+from leashline.pricing.training import stored_surge_model, train_surge_model
 from leashline.sources.artifacts import default_model_folder
 from leashline.sources.tables import Tables, read_table
 from leashline.sources.workspace import new_folder
@@ -137,4 +137,4 @@ def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model(spark: SparkSession, data_dir: str) -> SurgeModel:
-    return SurgeModel.load(spark, surge_model_folder(Tables(spark, data_dir)))
+    return stored_surge_model(Tables(spark, data_dir))

@@ -28,9 +28,9 @@ def train_surge_model(
     return metrics
 
 
-def surge_model_folder(tables: Tables) -> str:
-    """The folder of this application's model for these bookings, which is trained on first use."""
+def stored_surge_model(tables: Tables) -> SurgeModel:
+    """Load this application's model for these bookings, training and publishing it on first use."""
     folder = default_model_folder(tables, "surge")
     if not is_published(tables.spark, folder):
         SurgeModel.fit(PricingHistory.of(tables["bookings"])).save(folder)
-    return folder
+    return SurgeModel.load(tables.spark, folder)

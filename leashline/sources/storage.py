@@ -22,6 +22,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = resolve(spark, path)
+    system.mkdirs(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a marker or another file of a few bytes."""
     system, location = resolve(spark, path)
@@ -47,6 +52,5 @@ def read_text(spark: SparkSession, path: str) -> str:
 def move(spark: SparkSession, source: str, target: str) -> None:
     system, source_location = resolve(spark, source)
     _, target_location = resolve(spark, target)
-    system.mkdirs(target_location.getParent())
     if not system.rename(source_location, target_location):
         raise OSError(f"could not move {source} to {target}")
