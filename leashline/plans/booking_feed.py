@@ -36,10 +36,12 @@ class BookingStore:
         self.bookings = KeyedTable(spark, f"{folder}/bookings", "booking_id", schema)
         self.rejected = KeyedTable(spark, f"{folder}/rejected", "line_id", feed.REJECTED_SCHEMA)
 
+    def exists(self) -> bool:
+        return self.bookings.exists()
+
     def initialize(self, bookings: DataFrame) -> None:
-        """Start the table with each booking once, unless it has been started before."""
-        if not self.bookings.exists():
-            self.bookings.replace(bookings.distinct().withColumn("origin", F.lit("kept")))
+        """Start the table afresh with each of these bookings once."""
+        self.bookings.replace(bookings.distinct().withColumn("origin", F.lit("kept")))
 
     def merge(self, lines: DataFrame) -> None:
         """Apply one delivery. Only the bookings that it changes are written."""

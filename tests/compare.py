@@ -36,6 +36,17 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
         assert_same_rows(result.collect(), stated.fetchall())
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable_plan(result: DataFrame) -> None:
+    """The plan pairs no table with all rows of another and runs no Python row by row."""
+    plan = physical_plan(result)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan, plan
+
+
 def assert_same_rows(actual, expected) -> None:
     """Two collections of rows are equal but for their order and floating-point noise."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
