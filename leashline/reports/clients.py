@@ -62,10 +62,12 @@ def approx_active_clients(bookings: DataFrame) -> DataFrame:
         F.count("*").alias("bookings"),
         F.hll_sketch_agg(F.xxhash64("client_id"), _SKETCH_BITS).alias("sketch"),
     )
+    # A sketch that was never merged is estimated by a method that depends on the order of its rows.
+    merged = F.hll_union(F.hll_union_agg("sketch"), F.hll_union_agg("sketch"))
     grains = finest.cube("zip", "month_start").agg(
         F.lit(_GRAINS)[F.grouping_id()].alias("grain"),
         F.sum("bookings").alias("bookings"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_clients"),
+        F.hll_sketch_estimate(merged).alias("active_clients"),
     )
     return grains.select(
         "grain",

@@ -2,6 +2,7 @@
 
 import csv
 import io
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from leashline.demand.model import FOLD_SETTINGS, MODEL_SETTINGS
 from leashline.sources.schemas import BOOKING_COLUMNS, SCHEMAS
 
 CATALOG = [
@@ -20,6 +22,9 @@ CATALOG = [
 ]
 PEAK_HOURS = (7, 8, 9, 17, 18, 19)
 
+# Short ensembles, which take the demand model down the same paths as full ones in a few seconds.
+FEW_TREES = {"settings": replace(MODEL_SETTINGS, trees=8), "fold_settings": replace(FOLD_SETTINGS, trees=3)}
+
 
 def at(time: str | datetime) -> datetime:
     return datetime.fromisoformat(time) if isinstance(time, str) else time

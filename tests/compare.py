@@ -1,5 +1,6 @@
 """Comparing a Spark result with the SQL that states it."""
 
+import json
 import math
 from pathlib import Path
 
@@ -27,6 +28,16 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query_rows(sql: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def json_records(folder: str) -> list[dict]:
+    """The records of a JSON output, read without Spark."""
+    return [json.loads(line) for file in Path(folder).glob("*.json") for line in file.read_bytes().splitlines()]
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows, in any order, of the statement called `name`."""
     with connect(data_dir) as connection:

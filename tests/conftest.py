@@ -1,11 +1,17 @@
 import os
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import Row
 
+from leashline.demand.model import DemandModel
+from leashline.demand.training import train_demand_model
+from leashline.pricing.model import SurgeModel
+from leashline.pricing.training import train_surge_model
 from leashline.session import get_session
 from leashline.sources.tables import Tables
-from tests.builders import CATALOG, write_tables
+from tests.builders import CATALOG, FEW_TREES, write_tables
 from tests.odd_data import odd_tables
 
 
@@ -41,6 +47,33 @@ def empty(spark, tmp_path_factory) -> Tables:
     return Tables(spark, write_tables(tmp_path_factory.mktemp("empty"), service_catalog=CATALOG))
 
 
+@pytest.fixture(params=["sample", "odd"])
+def tables(request) -> Tables:
+    return request.getfixturevalue(request.param)
+
+
+class TrainingRun(NamedTuple):
+    """A finished training on the sample, with the model as loaded from its folder."""
+
+    folder: str
+    metrics: Row
+    model: DemandModel | SurgeModel
+
+
+@pytest.fixture(scope="session")
+def demand_run(sample, tmp_path_factory) -> TrainingRun:
+    folder = str(tmp_path_factory.mktemp("demand"))
+    metrics = train_demand_model(sample["bookings"], folder, **FEW_TREES).first()
+    return TrainingRun(folder, metrics, DemandModel.load(sample.spark, folder))
+
+
+@pytest.fixture(scope="session")
+def surge_run(sample, tmp_path_factory) -> TrainingRun:
+    folder = str(tmp_path_factory.mktemp("surge"))
+    metrics = train_surge_model(sample["bookings"], folder).first()
+    return TrainingRun(folder, metrics, SurgeModel.load(sample.spark, folder))
+
+
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
