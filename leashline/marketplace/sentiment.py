@@ -2,9 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from leashline.operators.ordering import number_rows
 from leashline.operators.selection import once_each
 from leashline.operators.splits import TEST, TRAIN, in_split, split_by_row
 
-_HASH_BUCKETS = 2**16
+_HASH_BUCKETS = 2**17
 
 # Light smoothing: a full count per bucket would drown the rare neutral and negative classes.
 _SMOOTHING = 0.02
@@ -24,7 +23,7 @@ _SMOOTHING = 0.02
 class SentimentModel:
     """Naive Bayes on hashed words and word pairs; the pairs let it tell "late" from "not late"."""
 
-    stages: PipelineModel
+    classifier: NaiveBayesModel
     labels: list[str]
 
     @classmethod
@@ -33,20 +32,13 @@ class SentimentModel:
         labels = sorted(row.label for row in labelled.select("label").distinct().collect())
         if not labels:
             raise ValueError("there are no labelled reviews to learn from")
-        stages = [
-            RegexTokenizer(inputCol="body", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False),
-            NGram(inputCol="words", outputCol="pairs", n=2),
-            HashingTF(inputCol="words", outputCol="word_flags", numFeatures=_HASH_BUCKETS, binary=True),
-            HashingTF(inputCol="pairs", outputCol="pair_flags", numFeatures=_HASH_BUCKETS, binary=True),
-            VectorAssembler(inputCols=["word_flags", "pair_flags"], outputCol="features"),
-            NaiveBayes(labelCol="class_index", smoothing=_SMOOTHING),
-        ]
         class_index = F.array_position(F.lit(labels), F.col("label")) - 1
-        return cls(Pipeline(stages=stages).fit(labelled.select("body", class_index.alias("class_index"))), labels)
+        examples = _with_features(labelled.select("body", class_index.alias("label")))
+        return cls(NaiveBayes(smoothing=_SMOOTHING).fit(examples), labels)
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Add `predicted_label` and its probability, `confidence`."""
-        return self.stages.transform(reviews).select(
+        return self.classifier.transform(_with_features(reviews)).select(
             *reviews.columns,
             F.lit(self.labels)[F.col("prediction").cast("int")].alias("predicted_label"),
             F.array_max(vector_to_array("probability")).alias("confidence"),
@@ -63,3 +55,14 @@ def label_unseen_reviews(reviews: DataFrame) -> DataFrame:
     model = SentimentModel.fit(labelled.where(in_split(TRAIN)))
     unseen = labelled.where(in_split(TEST)).drop("row_index").unionByName(unlabelled)
     return model.predict(unseen).select("review_id", "split", "label", "predicted_label", "confidence")
+
+
+def _with_features(reviews: DataFrame) -> DataFrame:
+    """Add `features`: which words of `body`, in lower case, and which pairs of neighbours occur."""
+    tokenizer = RegexTokenizer(inputCol="body", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False)
+    # Terms travel as integers, which spares building a string for each pair.
+    words = F.transform("words", lambda word: F.hash(word))
+    pairs = F.transform("words", lambda word, place: F.hash(word, F.get("words", place + 1)))
+    terms = tokenizer.transform(reviews).withColumn("terms", F.concat(words, pairs))
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)
+    return hasher.transform(terms)

@@ -1,13 +1,19 @@
 """Ways of combining tables that hold up under hot keys and never broadcast on trust."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from leashline.sources.workspace import materialize
+
 MAX_BROADCAST_ROWS = 100_000
 
+# A group of this many rows is hot. Any group outside the largest 10,000 has under 0.01% of all rows.
+HOT_GROUP_ROWS = 20_000
+_MAX_HOT_GROUPS = 10_000
+
 
 def splittable(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate for being joined back to its rows, whose keys may be hot.
@@ -30,6 +36,26 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
 
 
+def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, hot_from: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Add the number of rows that share the row's keys, as a count over a window would.
+
+    A window puts each group in one task. Here sizes are aggregated, and only those above 1 joined
+    back. Rows of hot groups get theirs from a short broadcast list and are not shuffled at all.
+    """
+    size, extremes = F.col(name), Observation()
+    keyed = rows.withColumn("_group", F.struct(*keys))
+    counted = rows.groupBy(*keys).agg(F.count("*").alias(name)).where(size > 1)
+    sizes = materialize(counted.observe(extremes, F.max(size).alias("largest")))
+    sizes = sizes.select(F.struct(*keys).alias("_group"), size)
+    if (extremes.get["largest"] or 0) < hot_from:
+        sized = keyed.join(sizes, "_group", "left")
+    else:
+        hot = broadcast_if_small(sizes.where(size >= hot_from).orderBy(size.desc()).limit(_MAX_HOT_GROUPS))
+        others = keyed.join(hot, "_group", "left_anti").join(sizes, "_group", "left")
+        sized = others.unionByName(keyed.join(hot, "_group"))
+    return sized.select(*rows.columns, F.coalesce(size, F.lit(1)).alias(name))
+
+
 def attach_service(rows: DataFrame, catalog: DataFrame, *columns: str, how: str = "left") -> DataFrame:
     """Add catalog columns by exact service_type. Spark broadcasts the catalog by its size on disk."""
     return rows.join(catalog.select("service_type", *columns), "service_type", how)

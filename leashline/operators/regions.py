@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leashline.operators.joins import splittable
+from leashline.operators.joins import with_group_size
 from leashline.session import runs_on_executors
 from leashline.sources.workspace import materialize
 
@@ -48,9 +48,8 @@ def with_regions(cells: DataFrame, tile_side: int = 128) -> DataFrame:
         links = materialize(_renamed(_renamed(links.where(~inside), "a", merges), "b", merges))
         side *= _TILE_GROWTH
 
-    sizes = labelled.groupBy("region").agg(F.count("*").alias("area_cells"))
     area_row, area_col = tile("region", 1)
-    return labelled.join(splittable(sizes), "region").select(
+    return with_group_size(labelled, ["region"], "area_cells").select(
         *cells.columns, (area_row + top).alias("area_row"), (area_col + left).alias("area_col"), "area_cells"
     )
 

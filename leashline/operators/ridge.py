@@ -1,18 +1,18 @@
 """Ridge regression for many folds and penalties from a single aggregation.
 
-A ridge fit depends on the rows only through their sums of products, and those sums add up across
-groups. Spark aggregates them once per group. Every fold, penalty and subset of features is then a
-linear system of the size of the feature list, where MLlib would read the table again for each.
+A ridge fit depends on the rows only through their moments. Once Spark has aggregated those, every
+fold, penalty and subset of features is a linear system of the size of the feature list, where
+MLlib's LinearRegression would read the table again for each.
 """
 
-from collections import defaultdict
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leashline.operators.moments import Moments
 from leashline.sources.formats import local_table, write_json
 
 _MODEL_SCHEMA = (
@@ -31,6 +31,23 @@ class RidgeModel:
     coefficients: list[float]
     intercept: float
 
+    @classmethod
+    def fit(cls, moments: Moments, features: Sequence[str], label: str, alpha: float) -> "RidgeModel":
+        """Minimize the sum of squared errors plus `alpha` times the sum of squared coefficients.
+
+        The penalty must be positive, since it alone makes the fit unique when features are
+        collinear. A constant feature gets scale 1 and coefficient 0.
+        """
+        if alpha <= 0:
+            raise ValueError(f"the ridge penalty must be positive, got {alpha}")
+        terms = moments.of([*features, label])
+        scatter = np.where(np.outer(terms.varies, terms.varies), terms.scatter, 0.0)
+        scales = np.where(terms.varies, np.sqrt(np.diag(scatter) / terms.size), 1.0)[:-1]
+        system = scatter[:-1, :-1] / np.outer(scales, scales) + alpha * np.eye(len(features))
+        coefficients = np.linalg.solve(system, scatter[:-1, -1] / scales) + 0.0
+        *means, intercept = terms.means.tolist()
+        return cls(list(features), means, scales.tolist(), coefficients.tolist(), intercept)
+
     def z_scores(self) -> dict[str, Column]:
         """Each feature less its training mean, divided by its training population deviation."""
         scaling = zip(self.features, self.means, self.scales)
@@ -53,62 +70,6 @@ class RidgeModel:
         return cls(*spark.read.json(path, schema=_MODEL_SCHEMA, mode="FAILFAST").first())
 
 
-@dataclass(frozen=True)
-class Moments:
-    """Sums of products and extremes of the terms (1, features, label) over some rows."""
-
-    features: tuple[str, ...]
-    products: np.ndarray
-    lows: np.ndarray
-    highs: np.ndarray
-
-    def __add__(self, other: "Moments") -> "Moments":
-        lows, highs = np.minimum(self.lows, other.lows), np.maximum(self.highs, other.highs)
-        return Moments(self.features, self.products + other.products, lows, highs)
-
-    @property
-    def size(self) -> int:
-        return round(self.products[0, 0])
-
-    def fit(self, alpha: float, features: Sequence[str] | None = None) -> RidgeModel:
-        """Minimize the sum of squared errors plus `alpha` times the sum of squared coefficients.
-
-        The penalty must be positive, since it alone makes the fit unique when features are
-        collinear. A constant feature gets scale 1 and coefficient 0.
-        """
-        if alpha <= 0:
-            raise ValueError(f"the ridge penalty must be positive, got {alpha}")
-        features = list(features or self.features)
-        means = np.clip(self.products[0] / self.size, self.lows, self.highs)
-        scatter = self.products - self.size * np.outer(means, means)
-        varies = ~np.isclose(self.lows, self.highs, rtol=1e-12, atol=0) & (np.diag(scatter) > 0)
-        scatter = np.where(np.outer(varies, varies), scatter, 0.0)
-
-        chosen = [1 + self.features.index(name) for name in features]
-        scales = np.where(varies, np.sqrt(np.diag(scatter) / self.size), 1.0)[chosen]
-        system = scatter[np.ix_(chosen, chosen)] / np.outer(scales, scales) + alpha * np.eye(len(chosen))
-        coefficients = np.where(varies[chosen], np.linalg.solve(system, scatter[chosen, -1] / scales), 0.0)
-        return RidgeModel(features, means[chosen].tolist(), scales.tolist(), coefficients.tolist(), float(means[-1]))
-
-
-def moments_by(cells: DataFrame, group: str, features: Sequence[str], label: str) -> dict[Hashable, Moments]:
-    """The moments of each of a few groups, from rows that count `weight` times each.
-
-    Each cell becomes one row per term, which keeps the aggregate narrow enough for code generation.
-    """
-    names = [f"term_{index}" for index in range(len(features) + 2)]
-    values = [F.lit(1), *map(F.col, features), F.col(label)]
-    terms = cells.select(group, "weight", *(value.cast("double").alias(name) for name, value in zip(names, values)))
-    by_term = terms.select("*", F.posexplode(F.array(*names)).alias("term", "value")).groupBy(group, "term")
-    weighted = F.col("value") * F.col("weight")
-    sums = by_term.agg(F.array(*(F.sum(weighted * F.col(name)) for name in names)), F.min("value"), F.max("value"))
-
-    lines = defaultdict(list)
-    for key, _, *figures in sorted(sums.collect(), key=lambda row: row["term"]):
-        lines[key].append(figures)
-    return {key: Moments(tuple(features), *map(np.array, zip(*figures))) for key, figures in lines.items()}
-
-
 def predict_with_each(rows: DataFrame, models: Mapping[tuple, RidgeModel], key_schema: str) -> DataFrame:
     """Score rows under many models at once, adding `predicted` and the training mean, `baseline`.
 

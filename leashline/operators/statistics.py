@@ -1,13 +1,17 @@
 """Exact descriptive statistics for any columns: frequencies, quartiles, histograms, correlations."""
 
+import math
+import operator
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leashline.functions.numeric import bounds_reached, clip
+from leashline.functions.numeric import bounds_reached
 from leashline.operators.joins import stacked
+from leashline.operators.moments import moments_by
 from leashline.operators.ordering import report_position, with_totals_before
 from leashline.sources.formats import local_table
 
@@ -95,34 +99,31 @@ def histogram(rows: DataFrame, column: str, bins: int = 30) -> DataFrame:
 def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson's coefficient of each pair of columns, over the rows where both have a value.
 
-    It is null where either column is constant, a case in which Spark's own `corr` fails the job.
+    One pass gathers moments for each pattern of nulls, and a pair merges the patterns that hold both
+    its columns. A constant column gives null, where Spark's own `corr` would fail the job.
     """
-    number = {name: F.col(name).cast("double") for pair in pairs for name in pair}
-    cells = [cell for index, (a, b) in enumerate(pairs) for cell in (F.lit(index), number[a], number[b])]
-    points = rows.select(F.stack(F.lit(len(pairs)), *cells).alias("pair", "x", "y")).dropna()
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    measured = points.groupBy("pair").agg(F.count("*").alias("points"), F.when(both_vary, pearson).alias("r"))
-    names = local_table(
+    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
+    bit = {name: 1 << index for index, name in enumerate(columns)}
+    by_pattern = moments_by(rows, sum(F.nvl2(name, F.lit(bit[name]), F.lit(0)) for name in columns), columns)
+
+    def pearson(a: str, b: str) -> tuple[int, float | None]:
+        parts = [moments.of([a, b]) for filled, moments in by_pattern.items() if filled & bit[a] and filled & bit[b]]
+        if not parts:
+            return 0, None
+        both = reduce(operator.add, parts)
+        (aa, ab), (_, bb) = both.scatter.tolist()
+        return both.size, max(-1.0, min(1.0, ab / math.sqrt(aa * bb))) if both.varies.all() else None
+
+    return local_table(
         rows.sparkSession,
-        [(index, *pair) for index, pair in enumerate(pairs)],
-        "pair int, column_a string, column_b string",
-    )
-    with_itself = F.col("column_a") == F.col("column_b")
-    return names.join(measured, "pair", "left").select(
-        "column_a",
-        "column_b",
-        F.coalesce("points", F.lit(0)).alias("pair_rows"),
-        F.when(with_itself, F.signum("r")).otherwise(clip(F.col("r"), -1.0, 1.0)).alias("correlation"),
+        [(a, b, *pearson(*sorted((a, b)))) for a, b in pairs],
+        "column_a string, column_b string, pair_rows bigint, correlation double",
     )
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ordered pair of columns. Half of them are computed and the rest mirrored."""
-    half = correlations(rows, list(combinations_with_replacement(columns, 2)))
-    as_computed = F.struct("column_a", "column_b")
-    mirrored = F.struct(F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"))
-    return half.select(F.inline(F.array_distinct(F.array(as_computed, mirrored))), "pair_rows", "correlation")
+    """One row per ordered pair of columns, each with itself included."""
+    return correlations(rows, list(product(columns, repeat=2)))
 
 
 def target_correlations(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:

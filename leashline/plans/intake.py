@@ -38,8 +38,8 @@ _NEW_BOOKING_SCHEMA = "request_id bigint, " + ", ".join(
 
 
 def check_booking_requests(requests: DataFrame, owners: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each request once, with the client's location, the service's terms and any `reject_reason`."""
-    located = with_client_location(requests.distinct(), owners)
+    """Add the client's location, the service's terms and any `reject_reason`."""
+    located = with_client_location(requests, owners)
     reason = first_match(
         [
             (F.isnull("client_known"), "unknown_client"),
@@ -58,7 +58,7 @@ def take_in_requests(tables: Tables, out_dir: str) -> DataFrame:
     """
     spark, requests = tables.spark, tables["booking_requests"]
     booked = KeyedTable(spark, f"{out_dir}/bookings", "request_id", _NEW_BOOKING_SCHEMA)
-    pending = requests.join(booked.read(), "request_id", "left_anti")
+    pending = requests.distinct().join(booked.read(), "request_id", "left_anti")
     checked, roster = concurrently(
         spark,
         lambda: materialize(check_booking_requests(pending, tables["pet_owners"], tables["service_catalog"])),

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from leashline.functions.numeric import holds, percent, total
 from leashline.operators.metrics import cv_summary, holdout_errors, mae, with_cv_summary
+from leashline.operators.moments import Moments
 from leashline.operators.ordering import report_position
-from leashline.operators.ridge import Moments, predict_with_each
+from leashline.operators.ridge import RidgeModel, predict_with_each
 from leashline.operators.splits import fold_starts, split_by_row, with_fold
 from leashline.pricing.features import FEATURES, LABEL, PricingHistory
 from leashline.pricing.model import PENALTY, SurgeModel, moments_before
@@ -80,7 +81,7 @@ def fold_errors(history: PricingHistory, moments: Mapping[int, Moments], alphas:
     `moments` is what `moments_before` gives for the first test row of each fold.
     """
     models = {
-        (fold, start, float(alpha)): moments[start].fit(alpha)
+        (fold, start, float(alpha)): RidgeModel.fit(moments[start], FEATURES, LABEL, alpha)
         for fold, start in enumerate(fold_starts(history.numbered.size))
         for alpha in alphas
     }

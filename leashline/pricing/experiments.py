@@ -9,9 +9,10 @@ from leashline.functions.calendar import month_start, year_month
 from leashline.operators.boosting import BoostingSettings, fit_boosted_trees, with_prediction
 from leashline.operators.joins import broadcast_if_small
 from leashline.operators.metrics import improvement_pct, mae, r2, rmse
+from leashline.operators.moments import moments_by
 from leashline.operators.ordering import over_report
 from leashline.operators.priors import WEEK_SLOT
-from leashline.operators.ridge import moments_by, predict_with_each
+from leashline.operators.ridge import RidgeModel, predict_with_each
 from leashline.pricing.evaluation import holdout_predictions
 from leashline.pricing.features import (
     FEATURES,
@@ -44,8 +45,11 @@ def monthly_backtest(bookings: DataFrame, warm_up_months: int = 12, alpha: float
 
     mean_label = F.sum(F.col(LABEL) * F.col("weight")) / F.sum("weight")
     priors = broadcast_if_small(training.groupBy("test_month", *WEEK_SLOT).agg(mean_label.alias(PRIOR.column)))
-    moments = moments_by(with_features(training, priors), "test_month", FEATURES, LABEL)
-    models = {(month, earlier.size): earlier.fit(alpha) for month, earlier in moments.items()}
+    moments = moments_by(with_features(training, priors), F.col("test_month"), [*FEATURES, LABEL], "weight")
+    models = {
+        (month, earlier.size): RidgeModel.fit(earlier, FEATURES, LABEL, alpha)
+        for month, earlier in moments.items()
+    }
 
     featured = with_features(rows.withColumnRenamed("month_start", "test_month"), priors)
     tested = predict_with_each(featured, models, "test_month date, train_rows bigint")
@@ -75,8 +79,11 @@ def boosted_comparison(history: PricingHistory, settings: BoostingSettings = CHA
 def feature_trial(history: PricingHistory, feature: str, attach: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Test errors of the 'current' model and of one 'with_<feature>', a column that `attach` adds."""
     cells = history.with_features(input_cells(attach(history.train_rows()), feature))
-    (moments,) = moments_by(cells.withColumn("all", F.lit(0)), "all", [*FEATURES, feature], LABEL).values()
-    models = {"current": moments.fit(PENALTY, FEATURES), f"with_{feature}": moments.fit(PENALTY)}
+    (moments,) = moments_by(cells, F.lit("all"), [*FEATURES, feature, LABEL], "weight").values()
+    models = {
+        "current": RidgeModel.fit(moments, FEATURES, LABEL, PENALTY),
+        f"with_{feature}": RidgeModel.fit(moments, [*FEATURES, feature], LABEL, PENALTY),
+    }
 
     rows = history.with_features(attach(history.test_rows()))
     predictions = rows.select(LABEL, *(model.prediction().alias(name) for name, model in models.items()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leashline import rules
 from leashline.functions.encoding import CYCLIC_FEATURES, cyclic_columns, one_hot_columns
-from leashline.operators.joins import broadcast_if_small, splittable
+from leashline.operators.joins import broadcast_if_small, with_group_size
 from leashline.operators.ordering import Numbered, number_rows
 from leashline.operators.priors import WEEK_SLOT, Prior
 from leashline.operators.selection import completed, once_each
@@ -37,16 +37,10 @@ FEATURES = (
 
 
 def with_zip_hour_demand(bookings: DataFrame) -> DataFrame:
-    """Completed bookings with `slot_date` and the number of them in the same zip and hour.
-
-    A window would put a crowded hour in one task. Counts are aggregated instead, and only those
-    above 1 are joined back, since a booking that finds no count is alone. So is one without a zip.
-    """
-    place = ["slot_date", "hour_of_day", "zip"]
+    """Completed bookings with `slot_date` and the number of them in the same zip and hour, 1 without a zip."""
     dated = completed(bookings).withColumn("slot_date", F.to_date("scheduled_at"))
-    counts = dated.groupBy(*place).agg(F.count("*").alias("zip_hour_demand"))
-    shared = counts.where(F.col("zip_hour_demand") > 1)
-    return dated.join(splittable(shared), place, "left").fillna(1, ["zip_hour_demand"])
+    counted = with_group_size(dated, ["slot_date", "hour_of_day", "zip"], "zip_hour_demand")
+    return counted.withColumn("zip_hour_demand", F.nvl2("zip", "zip_hour_demand", F.lit(1)))
 
 
 def labelled(bookings: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from leashline.functions.calendar import time_flags
 from leashline.functions.numeric import bounds_reached
-from leashline.operators.ridge import Moments, RidgeModel, moments_by
+from leashline.operators.moments import Moments, moments_by
+from leashline.operators.ridge import RidgeModel
 from leashline.pricing.features import FEATURES, LABEL, PRIOR, PricingHistory, input_cells, with_features
 from leashline.pricing.tariff import price_tier, with_price
 from leashline.sources.artifacts import publishing, require_published, write_metrics
@@ -28,7 +29,7 @@ def moments_before(history: PricingHistory, cuts: Iterable[int]) -> dict[int, Mo
     row_index = F.col("row_index")
     rows = history.numbered.rows.where(row_index < cuts[-1])
     cells = input_cells(rows.withColumn("segment", bounds_reached(row_index, cuts)), "segment")
-    segments = moments_by(history.with_features(cells), "segment", FEATURES, LABEL)
+    segments = moments_by(history.with_features(cells), F.col("segment"), [*FEATURES, LABEL], "weight")
     return dict(zip(cuts, accumulate((segments[index] for index in range(len(cuts))), operator.add)))
 
 
@@ -40,7 +41,7 @@ class SurgeModel:
     @classmethod
     def fit(cls, history: PricingHistory, alpha: float = PENALTY) -> "SurgeModel":
         moments = moments_before(history, [history.train_size])
-        return cls(moments[history.train_size].fit(alpha), history.prior)
+        return cls(RidgeModel.fit(moments[history.train_size], FEATURES, LABEL, alpha), history.prior)
 
     def predict(self, rows: DataFrame, fallback_prior: float | None = None) -> DataFrame:
         """Add the features and the unbounded surge, `predicted`, to rows that have the model's inputs."""

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from leashline.operators.joins import side_by_side
 from leashline.operators.metrics import cv_summary
+from leashline.operators.ridge import RidgeModel
 from leashline.operators.splits import fold_starts
 from leashline.pricing.evaluation import fold_errors, holdout_metrics
-from leashline.pricing.features import PricingHistory
+from leashline.pricing.features import FEATURES, LABEL, PricingHistory
 from leashline.pricing.model import PENALTY, SurgeModel, moments_before
 from leashline.sources.artifacts import default_model_folder, is_published
 from leashline.sources.tables import Tables
@@ -19,7 +20,7 @@ def train_surge_model(
     """Fit, test and cross-validate the model, publish it in `folder`, and return its metrics."""
     history = PricingHistory.of(bookings, prior_from_training_only)
     moments = moments_before(history, [history.train_size, *fold_starts(history.numbered.size)])
-    model = SurgeModel(moments[history.train_size].fit(alpha), history.prior)
+    model = SurgeModel(RidgeModel.fit(moments[history.train_size], FEATURES, LABEL, alpha), history.prior)
 
     cross_validated = fold_errors(history, moments, [alpha]).agg(*cv_summary())
     figures = side_by_side(holdout_metrics(history, model), cross_validated)

@@ -1,28 +1,26 @@
 """Data-quality checks to run before reports and models rely on the tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leashline import rules
 from leashline.functions.calendar import calendar_columns
-from leashline.functions.numeric import holds
+from leashline.functions.numeric import holds, total
 from leashline.functions.text import is_valid_zip
 from leashline.operators.joins import attach_service, stacked
-from leashline.sources.formats import local_table
 
 # Half a cent of rounding, and a little for floating point.
 _PRICE_TOLERANCE = 0.00501
 
-# Each table's references, as column -> table referred to; and the key of each table referred to.
+# Each key, with the columns that refer to it.
 _REFERENCES = {
-    "bookings": {"client_id": "pet_owners", "walker_id": "walkers", "pet_id": "pets"},
-    "reviews": {"booking_id": "bookings", "client_id": "pet_owners", "walker_id": "walkers"},
-    "gps_traces": {"booking_id": "bookings", "walker_id": "walkers"},
-    "pets": {"owner_id": "pet_owners"},
+    "pet_owners.user_id": ("bookings.client_id", "reviews.client_id", "pets.owner_id"),
+    "walkers.user_id": ("bookings.walker_id", "reviews.walker_id", "gps_traces.walker_id"),
+    "pets.pet_id": ("bookings.pet_id",),
+    "bookings.booking_id": ("reviews.booking_id", "gps_traces.booking_id"),
 }
-_KEYS = {"bookings": "booking_id", "pet_owners": "user_id", "walkers": "user_id", "pets": "pet_id"}
 
 
 def booking_consistency(bookings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -49,36 +47,29 @@ def booking_consistency(bookings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def orphan_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each reference between the marketplace tables, how many rows leave it null or dangling.
+    """For each reference between the marketplace tables, how many rows leave it null or dangling."""
+    return stacked(_audit_key(tables, key, relations) for key, relations in _REFERENCES.items())
 
-    References are counted per key before they are looked up, so a hot key is one row in the join.
-    """
-    spark = tables["bookings"].sparkSession
-    relations = local_table(
-        spark,
-        [(f"{child}.{name}", parent) for child, links in _REFERENCES.items() for name, parent in links.items()],
-        "relation string, parent string",
-    )
-    uses = stacked(
-        tables[child]
-        .unpivot([], list(links), "column", "key")
-        .groupBy("column", "key")
-        .count()
-        .select(F.concat(F.lit(f"{child}."), "column").alias("relation"), "key", "count")
-        for child, links in _REFERENCES.items()
-    )
-    known = stacked(
-        tables[parent].select(F.lit(parent).alias("parent"), F.col(key).alias("key"))
-        for parent, key in _KEYS.items()
-    )
-    resolved = uses.join(F.broadcast(relations), "relation").join(
-        known.distinct().withColumn("found", F.lit(True)), ["parent", "key"], "left"
-    )
-    is_orphan = F.col("key").isNotNull() & F.col("found").isNull()
-    figures = resolved.groupBy("relation").agg(
-        F.sum("count").alias("child_rows"),
-        F.sum(F.when(F.col("key").isNull(), F.col("count"))).alias("null_rows"),
-        F.sum(F.when(is_orphan, F.col("count"))).alias("orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_keys"),
-    )
-    return relations.select("relation").join(figures, "relation", "left").fillna(0)
+
+def _audit_key(tables: Mapping[str, DataFrame], key: str, relations: Sequence[str]) -> DataFrame:
+    """A key and all uses of it are counted in one aggregation, so there is no join for a hot id to skew."""
+
+    def ids(source: int, qualified_column: str) -> DataFrame:
+        table, column = qualified_column.split(".")
+        return tables[table].select(F.lit(source).alias("source"), F.col(column).alias("id"))
+
+    def findings(source: int, relation: str) -> Column:
+        uses = F.col(f"uses_{source}")
+        dangles = F.isnotnull("id") & (F.col("uses_0") == 0) & (uses > 0)
+        return F.struct(
+            F.lit(relation).alias("relation"),
+            total(uses).alias("child_rows"),
+            total(F.when(F.isnull("id"), uses)).alias("null_rows"),
+            total(F.when(dangles, uses)).alias("orphan_rows"),
+            F.count_if(dangles).alias("orphan_keys"),
+        )
+
+    sources = list(enumerate([key, *relations]))
+    per_id = stacked(ids(*source) for source in sources).groupBy("id")
+    counted = per_id.agg(*(F.count_if(F.col("source") == index).alias(f"uses_{index}") for index, _ in sources))
+    return counted.select(F.inline(F.array(*(findings(*source) for source in sources[1:]))))

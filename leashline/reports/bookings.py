@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leashline import rules
-from leashline.functions.numeric import percent, round_exact, total
-from leashline.operators.joins import side_by_side, stacked
+from leashline.functions.numeric import first_match, percent, round_exact, total
+from leashline.operators.joins import side_by_side
 from leashline.operators.ordering import report_position
 from leashline.operators.selection import completed, filter_status, has_status
 
@@ -93,37 +93,39 @@ def dataset_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 def recent_bookings(bookings: DataFrame, status: str | None = None, limit: int = DEFAULT_LISTING) -> DataFrame:
     """The newest bookings, optionally of one status. Each task keeps only its own best `limit`."""
     _check_limit(limit)
-    newest_first = [F.desc("scheduled_at"), F.asc("booking_id")]
-    listed = filter_status(bookings, status).orderBy(*newest_first).limit(limit)
-    return listed.select(report_position(*newest_first).alias("position"), "*")
+    listed = filter_status(bookings, status).orderBy(*_newest_first()).limit(limit)
+    return listed.select(report_position(*_newest_first()).alias("position"), "*")
 
 
 def recent_bookings_by_status(bookings: DataFrame, limit: int = DEFAULT_LISTING) -> DataFrame:
-    """The newest bookings overall ('all') and for each status.
+    """The newest bookings overall ('all') and for each status, with one scan of the wide rows.
 
-    A scan of two columns finds the date that each list reaches back to. That date is pushed down
-    to the files, so the wide rows are read for the last days only.
+    A count by status and date first shows how far back each list reaches, so only those days are
+    sorted. Spark applies the limit in each task before the shuffle.
     """
     _check_limit(limit)
-    lists = {"all": None} | {status: status for status in rules.STATUSES}
-    earliest = _earliest_listed_dates(bookings, limit)
+    one_list = Window.partitionBy("status_filter")
+    daily = _on_lists(bookings.groupBy("status", F.to_date("scheduled_at").alias("date")).count())
+    newer = F.sum("count").over(one_list.orderBy(F.desc("date"), "status")) - F.col("count")
+    needed = daily.withColumn("newer", newer).where(F.col("newer") < limit)
+    reaches = needed.groupBy("status_filter").agg(F.min("date")).collect()
 
-    def listing(name: str, status: str | None) -> DataFrame:
-        recent = bookings.where(F.col("scheduled_at") >= F.lit(earliest.get(name)).cast("timestamp_ntz"))
-        return recent_bookings(recent, status, limit).select(F.lit(name).alias("status_filter"), "*")
+    in_reach = first_match(
+        ((F.col("status_filter") == name, F.to_date("scheduled_at") >= date) for name, date in reaches), False
+    )
+    position = F.row_number().over(one_list.orderBy(*_newest_first())).alias("position")
+    ranked = _on_lists(bookings).where(in_reach).select("status_filter", position, *bookings.columns)
+    return ranked.where(F.col("position") <= limit)
 
-    return stacked(listing(name, status) for name, status in lists.items())
 
+def _on_lists(rows: DataFrame) -> DataFrame:
+    status = F.col("status")
+    lists = F.array(F.lit("all"), F.when(status.isin(*rules.STATUSES), status))
+    return rows.withColumn("status_filter", F.explode(lists)).dropna(subset="status_filter")
 
-def _earliest_listed_dates(bookings: DataFrame, limit: int) -> dict:
-    own_list = F.when(F.col("status").isin(*rules.STATUSES), F.col("status"))
-    entries = bookings.select(
-        F.explode(F.array(F.lit("all"), own_list)).alias("list"), F.to_date("scheduled_at").alias("date")
-    )
-    daily = entries.dropna().groupBy("list", "date").count()
-    newer = F.sum("count").over(Window.partitionBy("list").orderBy(F.desc("date"))) - F.col("count")
-    needed = daily.withColumn("newer", newer).where(F.col("newer") < limit)
-    return dict(needed.groupBy("list").agg(F.min("date")).collect())
+
+def _newest_first() -> list[Column]:
+    return [F.desc("scheduled_at"), F.asc("booking_id")]
 
 
 def _check_limit(limit: int) -> None:

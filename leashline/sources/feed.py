@@ -2,11 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DataType, StructField
 
 from leashline.functions.numeric import first_match
 from leashline.functions.text import matches_whole
-from leashline.sources.schemas import BOOKING_COLUMNS, DOUBLE, INT, SCHEMAS, TEXT, TIME
+from leashline.sources.schemas import BOOKING_COLUMNS, DOUBLE, INT, SCHEMAS, TIME
 
 # Of two versions of a booking, the one that is greater in these columns is the newer.
 VERSION_COLUMNS = ("exported_at", "line_id")
@@ -30,24 +30,23 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     Empty lines and headers are skipped. Store the result before filtering on it, or Spark will
     push the filter down and parse each line many times.
     """
-    line, fields = F.col("csv_line"), SCHEMAS["bookings"].fields
+    line = F.col("csv_line")
     as_text = ", ".join(f"{name} string" for name in (*BOOKING_COLUMNS, "_misfit"))
     record = F.from_csv(line, as_text, {"escape": '"', "columnNameOfCorruptRecord": "_misfit"})
-    split = lines.where((line != "") & ~line.startswith("booking_id,")).withColumn("record", record)
+    split = lines.where((line != "") & ~line.startswith("booking_id,")).withColumn("text", record)
+    typed = split.withColumns({field.name: _typed(field) for field in SCHEMAS["bookings"]})
 
-    text = {name: F.nullif(F.col("record")[name], F.lit("")) for name in BOOKING_COLUMNS}
-    typed = split.withColumns({field.name: _typed(text[field.name], field) for field in fields})
-    unreadable = [text[field.name].isNotNull() & F.isnull(field.name) for field in fields if field.dataType != TEXT]
     missing = [F.isnull(name) for name in BOOKING_COLUMNS if name not in _OPTIONAL]
     reason = first_match(
         [
-            (F.col("record._misfit").isNotNull(), "field_count"),
-            (F.greatest(*unreadable), "bad_value"),
+            (F.isnotnull("text._misfit"), "field_count"),
+            (F.greatest(*map(_any_unreadable, _SPELLINGS)), "bad_value"),
             (F.greatest(*missing), "missing_value"),
         ]
     )
-    values = [F.when(F.isnull("reject_reason"), F.col(name)).alias(name) for name in BOOKING_COLUMNS]
-    return typed.withColumn("reject_reason", reason).select(*lines.columns, "reject_reason", *values)
+    judged = typed.select(*lines.columns, reason.alias("reject_reason"), F.struct(*BOOKING_COLUMNS).alias("row"))
+    accepted = F.when(F.isnull("reject_reason"), F.array("row"))
+    return judged.select(*lines.columns, "reject_reason", F.inline_outer(accepted))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -66,15 +65,21 @@ def newer_versions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     version = F.struct(*VERSION_COLUMNS)
     newest = arrived.groupBy("booking_id").agg(F.max_by(F.struct(*arrived.columns), version).alias("row"))
     # With few ids arriving, this narrows a large table down without shuffling it.
-    affected = stored.join(arrived.select("booking_id"), "booking_id", "left_semi")
+    affected = stored.join(arrived.select("booking_id").distinct(), "booking_id", "left_semi")
     previous = affected.select("booking_id", F.struct(*stored.columns).alias("previous"))
     stored_version = F.struct(*(f"previous.{name}" for name in VERSION_COLUMNS))
     # A stored row without a version has nulls there, which sort before any real version.
     return newest.select("row.*").join(previous, "booking_id", "left").where(version > stored_version)
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    if field.dataType == TEXT:
-        return text
-    value = F.when(matches_whole(text, _SPELLINGS[field.dataType]), text).try_cast(field.dataType)
+def _typed(field: StructField) -> Column:
+    value = F.col("text")[field.name].try_cast(field.dataType)
     return F.when(F.abs(value) < float("inf"), value) if field.dataType == DOUBLE else value
+
+
+def _any_unreadable(kind: DataType) -> Column:
+    """Whether a filled field of this type is misspelled or has no value. One match covers them all."""
+    names = [field.name for field in SCHEMAS["bookings"] if field.dataType == kind]
+    texts = [F.col("text")[name] for name in names]
+    misspelled = ~matches_whole(F.concat_ws(",", *texts, F.lit("")), f"(?:{_SPELLINGS[kind]},)*")
+    return F.greatest(misspelled, *(text.isNotNull() & F.isnull(name) for name, text in zip(names, texts)))

@@ -44,7 +44,7 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the given version."""
         snapshot, changes = self._live_commits(before)
-        base = self._rows(snapshot) if snapshot else local_table(self.spark, [], self.schema)
+        base = self._rows(snapshot)
         if not changes:
             return base
         log = stacked(self._rows(commit).withColumn("_version", F.lit(commit.version)) for commit in changes)
@@ -53,6 +53,11 @@ class KeyedTable:
         untouched = base.join(log.select(self.key), self.key, "left_anti")
         return untouched.select(*base.columns).union(latest.select(*base.columns))
 
+    def read_with_repeats(self) -> DataFrame:
+        """All rows without a shuffle, superseded ones included: for tables in which those are copies."""
+        snapshot, changes = self._live_commits()
+        return stacked(self._rows(commit) for commit in (snapshot, *changes))
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
         self._commit(rows, _SNAPSHOT, version)
@@ -88,5 +93,7 @@ class KeyedTable:
             snapshot, changes = (commit, []) if commit.kind == _SNAPSHOT else (snapshot, [*changes, commit])
         return snapshot, changes
 
-    def _rows(self, commit: _Commit) -> DataFrame:
+    def _rows(self, commit: _Commit | None) -> DataFrame:
+        if commit is None:
+            return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{commit.name}")

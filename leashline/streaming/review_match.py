@@ -22,12 +22,14 @@ _MATCH_SCHEMA = (
 
 
 def match_reviews(bookings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """For tables without copies: each booking with the number of its timely reviews and the first one."""
+    """Each of the distinct `bookings` with the number of its timely reviews and the first of them."""
     started, posted = F.col("scheduled_at"), F.col("posted_at")
-    timely = posted.between(*(plus_minutes(started, F.lit(hours * 60)) for hours in REVIEW_WINDOW_HOURS))
-    # Reviews are on the left and grouped by both columns, so that a much-reviewed booking can be split.
-    candidates = reviews.join(bookings, "booking_id").where(timely)
-    entries = stacked([candidates.select(*bookings.columns, F.struct(posted, "review_id", "rating").alias("review")), bookings])
+    in_window = posted.between(*(plus_minutes(started, F.lit(hours * 60)) for hours in REVIEW_WINDOW_HOURS))
+    timely = reviews.join(bookings, "booking_id").where(in_window).dropDuplicates(["review_id"])
+    # Every booking also enters without a review. After an outer join, Spark would keep the join's
+    # partitioning for the grouping and could not split a much-reviewed booking.
+    review = F.struct(posted, "review_id", "rating").alias("review")
+    entries = stacked([timely.select(*bookings.columns, review), bookings])
     first = F.min("review")
     return entries.groupBy("booking_id").agg(
         F.count("review").alias("timely_reviews"),
@@ -56,9 +58,10 @@ def review_match(bookings: DataFrame, reviews: DataFrame, out_dir: str) -> Strea
                 lambda: seen_bookings.upsert(events.where(~is_review), batch_id),
                 lambda: seen_reviews.upsert(events.where(is_review), batch_id),
             )
-            mentioned = events.select("booking_id").distinct()
-            sides = (seen.read().join(mentioned, "booking_id", "left_semi") for seen in (seen_bookings, seen_reviews))
-            matches.upsert(match_reviews(*sides), batch_id)
+            ids = events.select("booking_id").distinct()
+            mentioned = seen_bookings.read_with_repeats().join(ids, "booking_id", "left_semi").distinct()
+            with temporary_table(spark, mentioned) as affected:
+                matches.upsert(match_reviews(affected, seen_reviews.read_with_repeats()), batch_id)
 
     both = stacked(
         [

@@ -14,9 +14,11 @@ from leashline.operators import splits, statistics
 from leashline.operators.boosting import BoostingSettings, fit_boosted_trees, with_prediction
 from leashline.operators.grids import DateSpan, weekly_grid
 from leashline.operators.intervals import with_overlap_counts
+from leashline.operators.joins import with_group_size
+from leashline.operators.moments import moments_by
 from leashline.operators.ordering import number_rows, with_totals_before
 from leashline.operators.regions import with_regions
-from leashline.operators.ridge import RidgeModel, moments_by
+from leashline.operators.ridge import RidgeModel
 from leashline.operators.selection import filter_status
 from leashline.reports.bookings import recent_bookings, recent_bookings_by_status
 from leashline.sources.formats import local_table
@@ -44,6 +46,13 @@ def test_totals_run_across_partitions(spark):
     assert [row.before for row in sorted(totalled.collect())] == [0, *accumulate(amounts[:-1])]
 
 
+@pytest.mark.parametrize("hot_from", [2, 30, 1000])
+def test_group_sizes_are_the_same_whichever_groups_count_as_hot(spark, hot_from):
+    keys = [("a", 1)] * 100 + [(None, 1)] * 30 + [("a", None), ("b", 2)] * 2 + [("c", 3)]
+    sized = with_group_size(local_table(spark, keys, "x string, y int"), ["x", "y"], "size", hot_from)
+    assert_same_rows(sized.collect(), [(*key, keys.count(key)) for key in keys])
+
+
 def test_overlap_counts_equal_a_comparison_of_all_pairs(spark):
     draw = random.Random(3)
     starts = [(number, draw.choice("aab"), draw.randrange(60)) for number in range(200)]
@@ -145,8 +154,8 @@ def regression_rows(spark):
 @pytest.mark.parametrize("alpha", [0.1, 50.0])
 def test_ridge_from_added_moments_equals_mllib(spark, regression_rows, alpha, out_dir):
     features = ["a", "b", "both", "flat"]
-    parts = moments_by(regression_rows.withColumn("weight", F.lit(1)), "part", features, "y")
-    model = (parts[0] + parts[1] + parts[2]).fit(alpha)
+    parts = moments_by(regression_rows, F.col("part"), [*features, "y"])
+    model = RidgeModel.fit(parts[0] + parts[1] + parts[2], features, "y", alpha)
 
     # MLlib averages the loss and scales the label, so the same penalty has another size there.
     penalty = alpha * regression_rows.agg(F.stddev_pop("y")).first()[0] / 300
@@ -159,7 +168,7 @@ def test_ridge_from_added_moments_equals_mllib(spark, regression_rows, alpha, ou
     model.save(spark, out_dir)
     assert RidgeModel.load(spark, out_dir) == model
     with pytest.raises(ValueError, match="positive"):
-        parts[0].fit(0)
+        RidgeModel.fit(parts[0], features, "y", 0)
 
 
 def test_each_further_tree_corrects_the_stated_share_of_the_error(spark):

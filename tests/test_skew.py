@@ -1,5 +1,7 @@
 """No task gets a hot key's rows all to itself, and nothing is broadcast without a size check."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,7 +65,9 @@ def test_a_large_group_of_copies_is_numbered_by_several_tasks(spark, configure):
 
 def test_a_crowded_zip_and_hour(spark):
     bookings = many(spark, "bookings", booking("B1"), booking_id=unique(), zip=hot())
-    assert_hot_key_is_split(with_zip_hour_demand(bookings).select("booking_id", "zip_hour_demand"))
+    counted = with_zip_hour_demand(bookings).select("zip_hour_demand", F.spark_partition_id()).collect()
+    assert Counter(size for size, _ in counted) == {ROWS // 3: ROWS // 3, 1: ROWS - ROWS // 3}
+    assert max(Counter(task for _, task in counted).values()) < ROWS / 10
 
 
 def test_a_zip_with_a_third_of_all_requests_and_walkers(spark):
