@@ -27,6 +27,7 @@ from leashline.session import runs_on_executors
 _MAX_RANGE = 10_000
 _RANGES_PER_BATCH = 10_000
 _RANGE_COLUMNS = ["first_job", "first_seat", "length"]
+_RANGE_SCHEMA = "first_job bigint, first_seat bigint, length bigint"
 
 # A job without duration clashes with nothing; it is swept before all others, when every seat is free.
 _BEFORE_ALL = -(2**62)
@@ -34,15 +35,15 @@ _BEFORE_ALL = -(2**62)
 
 def dispatch(requests: DataFrame, owners: DataFrame, walkers: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each well-formed request once, with its walker, or null if all walkers of its zip are busy."""
-    wishes = once_each(requests.dropna(subset="scheduled_at"), "request_id", "client_id", "service_type", "scheduled_at")
-    timed = attach_service(wishes, catalog, "duration_min", how="inner")
+    wishes = once_each(requests, "request_id", "client_id", "service_type", "scheduled_at")
+    timed = attach_service(wishes.dropna(subset="scheduled_at"), catalog, "duration_min", how="inner")
     ends_at = plus_minutes(F.col("scheduled_at"), F.col("duration_min")).alias("ends_at")
     jobs = with_client_location(timed, owners).where("client_known")
     jobs = jobs.select("request_id", "zip", "scheduled_at", ends_at)
     numbered = number_rows(jobs, ["zip", "scheduled_at", "ends_at", "request_id"]).rows
     roster = Roster.of(walkers)
 
-    ranges = _slots(numbered, roster).mapInArrow(_sweep_pools, ", ".join(f"{name} bigint" for name in _RANGE_COLUMNS))
+    ranges = _slots(numbered, roster).mapInArrow(_sweep_pools, _RANGE_SCHEMA)
     steps = spread(ranges, "first_job").withColumn("step", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
     taken = steps.select(
         (F.col("first_job") + F.col("step")).alias("row_index"), (F.col("first_seat") + F.col("step")).alias("seat")

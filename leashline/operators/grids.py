@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leashline import rules
+from leashline.session import shuffle_partitions
 
 
 class DateSpan(NamedTuple):
@@ -31,8 +32,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input and would hand a small seed table to a single one.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def with_each(rows: DataFrame, name: str, values: Iterable) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leashline.sources.workspace import materialize
@@ -42,20 +42,29 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, hot_from: i
     A window puts each group in one task. Here sizes are aggregated, and only those above 1 joined
     back. Rows of hot groups get theirs from a short broadcast list and are not shuffled at all.
     """
-    size, extremes = F.col(name), Observation()
-    keyed = rows.withColumn("_group", F.struct(*keys))
-    counted = rows.groupBy(*keys).agg(F.count("*").alias(name)).where(size > 1)
-    sizes = materialize(counted.observe(extremes, F.max(size).alias("largest")))
-    sizes = sizes.select(F.struct(*keys).alias("_group"), size)
-    if (extremes.get["largest"] or 0) < hot_from:
+    size, group = F.col(name), F.struct(*keys).alias("_group")
+    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias(name)).where(size > 1)).select(group, size)
+    hot = broadcast_if_small(sizes.where(size >= hot_from).orderBy(size.desc()).limit(_MAX_HOT_GROUPS))
+    keyed = rows.select("*", group)
+    if hot.isEmpty():
         sized = keyed.join(sizes, "_group", "left")
     else:
-        hot = broadcast_if_small(sizes.where(size >= hot_from).orderBy(size.desc()).limit(_MAX_HOT_GROUPS))
         others = keyed.join(hot, "_group", "left_anti").join(sizes, "_group", "left")
         sized = others.unionByName(keyed.join(hot, "_group"))
     return sized.select(*rows.columns, F.coalesce(size, F.lit(1)).alias(name))
 
 
+def mentioned_in(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose `key` occurs in a smaller, stored batch.
+
+    The batch's range of keys is pushed down to the files. Ids grow with time, so most old files are
+    skipped, and the rest is narrowed without a shuffle whenever the batch is small on disk.
+    """
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    wanted = splittable(batch.select(key).distinct())
+    return stored.where(F.col(key).between(low, high)).join(wanted, key, "left_semi")
+
+
 def attach_service(rows: DataFrame, catalog: DataFrame, *columns: str, how: str = "left") -> DataFrame:
     """Add catalog columns by exact service_type. Spark broadcasts the catalog by its size on disk."""
     return rows.join(catalog.select("service_type", *columns), "service_type", how)

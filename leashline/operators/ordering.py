@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leashline.session import shuffle_partitions
 from leashline.sources.workspace import materialize
 
 
@@ -53,7 +54,7 @@ def with_totals_before(
             carried[sums["_run"]] = carry
             carry += sums[name]
         totals.append((_by_run(carried) + F.sum(amount).over(so_far) - amount).alias(name))
-    return runs.select(*rows.columns, *totals)
+    return runs.repartitionById(shuffle_partitions(rows.sparkSession), "_run").select(*rows.columns, *totals)
 
 
 def report_position(*order: Column | str) -> Column:
@@ -68,8 +69,10 @@ def over_report(aggregate: Column) -> Column:
 
 def _sorted_runs(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # The partition a row came from is the last range key. It lets a large group of equal rows span
-    # several runs and, unlike a random salt, is the same when a lost task is run again.
-    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    # several runs and, unlike a random salt, is the same when a lost task is run again. The number
+    # of runs is fixed, since equal rows compress so well that sizing by bytes would rejoin them.
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    spread = tagged.repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_origin")
     return materialize(
         spread.sortWithinPartitions(*order).select(
             *rows.columns,

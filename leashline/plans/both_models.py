@@ -33,12 +33,11 @@ def quote_requests(
 ) -> DataFrame:
     """Forecast and price for the hour, weekday and service of each request, in the given month."""
     asked = ("hour_of_day", "day_of_week", "service_type")
+    quoted = ("predicted_bookings", "demand_level", "surge_multiplier", "final_price", "pricing_tier")
     assumed = {"month": F.lit(month), "year": F.lit(year), "zip_hour_demand": F.lit(QUOTE_ZIP_DEMAND)}
 
     def answer(valid: DataFrame) -> DataFrame:
-        return surge.price(demand.forecast(valid)).select(
-            "request_id", *asked, "predicted_bookings", "demand_level", "surge_multiplier", "final_price", "pricing_tier"
-        )
+        return surge.price(demand.forecast(valid)).select("request_id", *asked, *quoted)
 
     checked = check_price_requests(once_each(requests, "request_id", *asked).withColumns(assumed), catalog)
     return answer_valid(checked, answer, out_dir)

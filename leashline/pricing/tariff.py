@@ -67,6 +67,6 @@ def with_rule_price(rows: DataFrame) -> DataFrame:
 
 def rule_price(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """The fixed rule's price for each booking request that names a time and a service on offer."""
-    timed = once_each(requests.dropna(subset="scheduled_at"), "request_id", "service_type", "scheduled_at", "zip_factor")
-    priced = with_rule_price(attach_service(timed, catalog, "base_price", how="inner"))
+    wishes = once_each(requests, "request_id", "service_type", "scheduled_at", "zip_factor")
+    priced = with_rule_price(attach_service(wishes.dropna(subset="scheduled_at"), catalog, "base_price", how="inner"))
     return priced.select("request_id", "base_price", "demand_weight", "surge_multiplier", "final_price")

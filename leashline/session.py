@@ -9,15 +9,30 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Split a skewed join even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Folds and stream batches repeat the same plans; the default of 100 would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each expression slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("leashline").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("leashline").config(map=_SETTINGS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's width for shuffles. Naming it in a repartition keeps Spark from merging the parts."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 
@@ -28,7 +43,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [future.result() for future in running]
 
 
-def runs_on_executors[Function: Callable](function: Function) -> Function:
+def runs_on_executors(function: Callable) -> Callable:
     """Send a task's function and its helpers along with the task, so executors need not install them."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function

@@ -6,6 +6,7 @@ from pyspark.sql.types import DataType, StructField
 
 from leashline.functions.numeric import first_match
 from leashline.functions.text import matches_whole
+from leashline.operators.joins import mentioned_in
 from leashline.sources.schemas import BOOKING_COLUMNS, DOUBLE, INT, SCHEMAS, TIME
 
 # Of two versions of a booking, the one that is greater in these columns is the newer.
@@ -64,8 +65,7 @@ def newer_versions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """
     version = F.struct(*VERSION_COLUMNS)
     newest = arrived.groupBy("booking_id").agg(F.max_by(F.struct(*arrived.columns), version).alias("row"))
-    # With few ids arriving, this narrows a large table down without shuffling it.
-    affected = stored.join(arrived.select("booking_id").distinct(), "booking_id", "left_semi")
+    affected = mentioned_in(stored, arrived, "booking_id")
     previous = affected.select("booking_id", F.struct(*stored.columns).alias("previous"))
     stored_version = F.struct(*(f"previous.{name}" for name in VERSION_COLUMNS))
     # A stored row without a version has nulls there, which sort before any real version.

@@ -62,24 +62,27 @@ class KeyedTable:
         """Make `rows` the whole table."""
         self._commit(rows, _SNAPSHOT, version)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """For each key in `rows`, put its rows there in place of all stored rows with that key."""
-        self._commit(rows, _CHANGES, version)
+    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Let `rows` take the place of all stored rows with their keys, and return them as stored."""
+        written = self._commit(rows, _CHANGES, version)
         _, changes = self._live_commits()
         if len(changes) >= self.compact_after:
             self._commit(self.read(), _SNAPSHOT, changes[-1].version)
+        return self._rows(written)
 
-    def _commit(self, rows: DataFrame, kind: str, version: int | None) -> None:
+    def _commit(self, rows: DataFrame, kind: str, version: int | None) -> _Commit:
         commits = self._commits()
         if version is None:
             version = commits[-1].version + 1 if commits else 0
-        if any((commit.version, commit.kind) == (version, kind) for commit in commits):
-            # A stateful stream saves its state only if the repeated batch is computed to its end.
-            rows.write.format("noop").mode("append").save()
-            return
+        for commit in commits:
+            if (commit.version, commit.kind) == (version, kind):
+                # A stateful stream saves its state only if the repeated batch is computed to its end.
+                rows.write.format("noop").mode("append").save()
+                return commit
         name = f"{version:010}-{kind}-{uuid.uuid4().hex}"
         rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{self.path}/{name}")
         storage.write_text(self.spark, f"{self.path}/_commits/{name}")
+        return _Commit(version, kind, name)
 
     def _commits(self) -> list[_Commit]:
         names = storage.list_names(self.spark, f"{self.path}/_commits")

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leashline.functions.calendar import plus_minutes, seconds_between
-from leashline.operators.joins import stacked
-from leashline.operators.selection import completed
-from leashline.session import concurrently
+from leashline.operators.joins import mentioned_in, stacked
+from leashline.operators.selection import completed, once_each
 from leashline.sources.keyed_table import KeyedTable
 from leashline.sources.workspace import temporary_table
 from leashline.streaming.runtime import StreamJob
@@ -14,18 +13,22 @@ from leashline.streaming.runtime import StreamJob
 # A review is timely from the first to the last of these hours after its booking's start.
 REVIEW_WINDOW_HOURS = (1, 72)
 
-_BOOKING_SCHEMA = "booking_id string, scheduled_at timestamp_ntz"
-_REVIEW_SCHEMA = "booking_id string, review_id string, rating int, posted_at timestamp_ntz"
+_OF_BOOKING = ("booking_id", "scheduled_at")
+_OF_REVIEW = ("review_id", "booking_id", "rating", "posted_at")
+_EVENT_SCHEMA = (
+    "event_id string, booking_id string, scheduled_at timestamp_ntz, "
+    "review_id string, rating int, posted_at timestamp_ntz"
+)
 _MATCH_SCHEMA = (
     "booking_id string, timely_reviews bigint, first_review_id string, first_rating int, minutes_to_review bigint"
 )
 
 
 def match_reviews(bookings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each of the distinct `bookings` with the number of its timely reviews and the first of them."""
+    """For tables without copies: each booking with the number of its timely reviews and the first one."""
     started, posted = F.col("scheduled_at"), F.col("posted_at")
     in_window = posted.between(*(plus_minutes(started, F.lit(hours * 60)) for hours in REVIEW_WINDOW_HOURS))
-    timely = reviews.join(bookings, "booking_id").where(in_window).dropDuplicates(["review_id"])
+    timely = reviews.join(bookings, "booking_id").where(in_window)
     # Every booking also enters without a review. After an outer join, Spark would keep the join's
     # partitioning for the grouping and could not split a much-reviewed booking.
     review = F.struct(posted, "review_id", "rating").alias("review")
@@ -43,30 +46,22 @@ def review_match(bookings: DataFrame, reviews: DataFrame, out_dir: str) -> Strea
     """Keep `matches` current for all completed bookings, including those still without a review.
 
     Spark's own outer join of two streams needs a watermark and would drop what comes late. So both
-    sides are kept in tables, and each batch matches anew just the bookings that it mentions.
+    sides are kept in a table, and each batch matches anew just the bookings that it mentions.
     """
     spark = bookings.sparkSession
-    seen_bookings = KeyedTable(spark, f"{out_dir}/bookings", "booking_id", _BOOKING_SCHEMA)
-    seen_reviews = KeyedTable(spark, f"{out_dir}/reviews", "review_id", _REVIEW_SCHEMA)
+    seen = KeyedTable(spark, f"{out_dir}/events", "event_id", _EVENT_SCHEMA)
     matches = KeyedTable(spark, f"{out_dir}/matches", "booking_id", _MATCH_SCHEMA)
-    is_review = F.col("review_id").isNotNull()
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        with temporary_table(spark, batch.distinct()) as events:
-            concurrently(
-                spark,
-                lambda: seen_bookings.upsert(events.where(~is_review), batch_id),
-                lambda: seen_reviews.upsert(events.where(is_review), batch_id),
-            )
-            ids = events.select("booking_id").distinct()
-            mentioned = seen_bookings.read_with_repeats().join(ids, "booking_id", "left_semi").distinct()
-            with temporary_table(spark, mentioned) as affected:
-                matches.upsert(match_reviews(affected, seen_reviews.read_with_repeats()), batch_id)
+        arrived = seen.upsert(batch.distinct(), batch_id)
+        with temporary_table(spark, mentioned_in(seen.read_with_repeats(), arrived, "booking_id")) as events:
+            affected = once_each(events.dropna(subset="scheduled_at"), *_OF_BOOKING)
+            candidates = once_each(events.dropna(subset="review_id"), *_OF_REVIEW)
+            matches.upsert(match_reviews(affected, candidates), batch_id)
 
-    both = stacked(
-        [
-            completed(bookings).select("booking_id", "scheduled_at"),
-            reviews.select("booking_id", "review_id", "rating", "posted_at"),
-        ]
-    )
+    both = stacked([_as_events(completed(bookings), *_OF_BOOKING), _as_events(reviews, *_OF_REVIEW)])
     return StreamJob(spark, out_dir, both.writeStream.foreachBatch(absorb), matches.read)
+
+
+def _as_events(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    return rows.select(F.concat(F.lit(f"{key}="), key).alias("event_id"), key, *columns)

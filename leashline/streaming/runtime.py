@@ -4,7 +4,9 @@ No job sets a watermark. Corrections arrive weeks late and must still count, so
 good, in RocksDB and in stored tables, where it may outgrow memory.
 """
 
+import threading
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -24,6 +26,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -37,16 +40,8 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start, or resume from the checkpoint, with the given trigger, such as processingTime='1 minute'."""
-        conf = self.spark.conf
-        unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
-        try:
-            for name in unset:
-                conf.set(name, _STATE_SETTINGS[name])
+        with _state_settings(self.spark):
             return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.out_dir}/_checkpoint")
-        finally:
-            # The stream has taken its own copy of the settings by now.
-            for name in unset:
-                conf.unset(name)
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
@@ -73,6 +68,20 @@ def first_sightings(stream: DataFrame, key: str, *columns: str) -> DataFrame:
     return narrow.mapInArrow(_distinct_per_batch, narrow.schema).dropDuplicates([key])
 
 
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they are changed for that moment only."""
+    with _settings_lock:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _STATE_SETTINGS[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 @runs_on_executors
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:

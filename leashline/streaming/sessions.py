@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leashline.functions.calendar import epoch_seconds
 from leashline.operators.intervals import merge_close
+from leashline.operators.joins import mentioned_in
 from leashline.sources.keyed_table import KeyedTable
 from leashline.sources.workspace import temporary_table
 from leashline.streaming.runtime import StreamJob, first_sightings
@@ -29,7 +30,7 @@ def walk_sessions(pings: DataFrame, out_dir: str) -> StreamJob:
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         with temporary_table(spark, _fragments(batch)) as fragments:
-            known = sessions.read(before=batch_id).join(fragments, "booking_id", "left_semi")
+            known = mentioned_in(sessions.read(before=batch_id), fragments, "booking_id")
             merged = merge_close(
                 known.unionByName(fragments), "booking_id", "session_start", "session_end", MAX_GAP_SECONDS, figures
             )

@@ -62,7 +62,8 @@ def test_reported_metrics_are_those_of_the_reloaded_model(demand_run, holdout):
 
 def test_cross_validation_tests_each_fold_on_the_slots_after_its_training(sample, history):
     folds = evaluation.cross_validate(history, BoostingSettings(trees=2, depth=2, rate=0.05)).collect()
-    layout = f"SELECT fold, train_rows, test_rows, baseline_mae FROM ({sql_text('time_series_folds')}) WHERE dataset = 'demand'"
+    layout = f"""SELECT fold, train_rows, test_rows, baseline_mae
+                 FROM ({sql_text("time_series_folds")}) WHERE dataset = 'demand'"""
     assert_same_rows([fold[:4] for fold in folds], query_rows(layout, sample.folder))
     errors = [fold.mae for fold in folds]
     assert all((fold.cv_mae, fold.cv_std) == pytest.approx((np.mean(errors), np.std(errors))) for fold in folds)

@@ -114,7 +114,7 @@ def test_histogram_equals_numpy(spark, values):
 def test_correlation_with_a_constant_is_null(spark):
     rows = local_table(spark, [(x, 0.1, -2.0 * x) for x in range(50)], "x int, flat double, falling double")
     measured = statistics.correlations(rows, [("x", "flat"), ("flat", "flat"), ("x", "falling")])
-    assert_same_rows(measured.collect(), [("x", "flat", 50, None), ("flat", "flat", 50, None), ("x", "falling", 50, -1.0)])
+    assert [row[2:] for row in measured.collect()] == [(50, None), (50, None), (50, -1.0)]
 
 
 def test_split_and_fold_boundaries():
@@ -172,7 +172,8 @@ def test_ridge_from_added_moments_equals_mllib(spark, regression_rows, alpha, ou
 
 
 def test_each_further_tree_corrects_the_stated_share_of_the_error(spark):
-    rows = local_table(spark, [(a, b, 10.0 * a + 2.0 * b) for a, b in product((0, 1), repeat=2)], "a int, b int, y double")
+    corners = [(a, b, 10.0 * a + 2.0 * b) for a, b in product((0, 1), repeat=2)]
+    rows = local_table(spark, corners, "a int, b int, y double")
     model = fit_boosted_trees(rows, ["a", "b"], "y", BoostingSettings(trees=3, depth=1, rate=0.1))
     errors = [abs(row.y - row.predicted) for row in with_prediction(model, rows).collect()]
     assert errors == pytest.approx([0.9**2] * 4)

@@ -58,7 +58,8 @@ def test_a_merge_ignores_the_order_and_repetition_of_deliveries(odd, out_dir):
         store.merge(lines.where(F.day("exported_at") == day))
     assert_matches_sql(store.read(), "merge_booking_feed", odd.folder)
     rejected = f"SELECT line_id, reject_reason FROM ({sql_text('ingest_booking_csv')}) WHERE reject_reason IS NOT NULL"
-    assert_same_rows(store.rejected.read().select("line_id", "reject_reason").collect(), query_rows(rejected, odd.folder))
+    set_aside = store.rejected.read().select("line_id", "reject_reason")
+    assert_same_rows(set_aside.collect(), query_rows(rejected, odd.folder))
 
 
 def test_intake_locates_staffs_and_prices_what_it_accepts(tables, out_dir):

@@ -88,7 +88,8 @@ def test_boosted_trees_beat_the_ridge_model_on_the_same_rows(sample, history, su
 
 
 def test_a_trial_shows_the_gain_of_a_telling_feature(history, surge_run):
-    trial = experiments.feature_trial(history, "hint", lambda rows: rows.withColumn("hint", F.round("surge_multiplier", 2)))
+    hint = F.round("surge_multiplier", 2)
+    trial = experiments.feature_trial(history, "hint", lambda rows: rows.withColumn("hint", hint))
     current, hinted = sorted(trial.collect())
     assert (current.model, hinted.model) == ("current", "with_hint")
     assert (current.mae, current.r2) == pytest.approx((surge_run.metrics.mae, surge_run.metrics.r2))

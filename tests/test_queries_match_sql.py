@@ -1,8 +1,11 @@
 """Every query that SQL can state returns exactly that, on realistic, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from leashline.catalog import all_queries
+from leashline.sources.tables import Tables
 from leashline.sql import has_sql
 from tests.compare import assert_matches_sql, assert_scalable_plan
 
@@ -21,26 +24,20 @@ NEED_A_SURGE_MODEL = {
 }
 
 
-def check(name, tables):
+def check(name: str, tables: Tables) -> None:
     result = QUERIES[name](tables.spark, tables.folder)
     assert_matches_sql(result, name, tables.folder)
     assert_scalable_plan(result)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_realistic_tables(name, sample):
-    check(name, sample)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_tables(name, odd):
-    check(name, odd)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(name, empty):
+def test_query_matches_its_sql(name, sample, odd, empty):
+    with ThreadPoolExecutor() as pool:
+        on_sample, on_odd, on_empty = (pool.submit(check, name, tables) for tables in (sample, odd, empty))
+    on_sample.result()
+    on_odd.result()
     if name in NEED_A_SURGE_MODEL:
         with pytest.raises(ValueError, match="no rows to train on"):
-            check(name, empty)
+            on_empty.result()
     else:
-        check(name, empty)
+        on_empty.result()

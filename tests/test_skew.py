@@ -44,8 +44,8 @@ def hot():
 
 def many(spark, name: str, template: dict, **varying):
     """`ROWS` rows like the template, except in the varying columns."""
-    fixed = {column: F.lit(str(value)) for column, value in template.items()}
-    columns = [(fixed | varying).get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in SCHEMAS[name]]
+    values = {column: F.lit(str(value)) for column, value in template.items()} | varying
+    columns = [values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in SCHEMAS[name]]
     return materialize(spark.range(ROWS, numPartitions=12).select(*columns))
 
 
@@ -54,9 +54,7 @@ def assert_hot_key_is_split(result):
     assert "skew=true" in physical_plan(result), physical_plan(result)
 
 
-def test_a_large_group_of_copies_is_numbered_by_several_tasks(spark, configure):
-    # So few copies compress to less than one task's worth of bytes, and Spark would put them together again.
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_a_large_group_of_copies_is_numbered_by_several_tasks(spark):
     numbered = number_rows(spark.range(ROWS, numPartitions=12).select(hot().alias("key")), ["key"]).rows
     runs = numbered.groupBy(F.input_file_name()).count()
     assert runs.agg(F.max("count")).first()[0] < ROWS / 10
