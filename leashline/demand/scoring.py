@@ -8,7 +8,7 @@ from leashline.demand.model import DemandModel
 from leashline.functions.calendar import is_peak
 from leashline.functions.numeric import first_match
 from leashline.functions.text import day_name
-from leashline.operators.grids import weekly_grid
+from leashline.operators.grids import weekly_grid, zero_filled
 from leashline.operators.selection import once_each
 from leashline.operators.validation import answer_valid, range_checks, with_verdict
 from leashline.sources.formats import local_table
@@ -47,8 +47,9 @@ def forecast_week(model: DemandModel, month: int = rules.DEFAULT_MONTH, year: in
 
 
 def forecast_by_hour(week: DataFrame) -> DataFrame:
-    """The mean of `forecast_week` over the days, for each hour."""
-    return week.groupBy("hour_of_day").agg(F.avg("predicted").alias("hour_avg"))
+    """The mean of `forecast_week` over the days for each operating hour, 0 for an hour that it lacks."""
+    hours = local_table(week.sparkSession, [[hour] for hour in rules.OPERATING_HOURS], "hour_of_day int")
+    return zero_filled(hours, week.groupBy("hour_of_day").agg(F.avg("predicted").alias("hour_avg")), "hour_avg")
 
 
 def forecast_intensity(week: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The job that leads from raw bookings to a published demand model."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leashline.demand.evaluation import cross_validate, holdout_metrics
 from leashline.demand.features import DemandHistory
@@ -29,7 +30,7 @@ def train_demand_model(
         lambda: cross_validate(history, fold_settings),
     )
     metrics = materialize(side_by_side(holdout_metrics(history, model), folds.agg(*cv_summary())))
-    model.save(folder, metrics)
+    model.save(folder, metrics.withColumn("prior_from_training_only", F.lit(prior_from_training_only)))
     return metrics
 
 

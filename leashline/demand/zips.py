@@ -1,7 +1,7 @@
 """Demand zip by zip, the grain at which walkers are planned. Malformed zips are left out.
 
-Bookings are counted per zip and date or hour first, so the busiest zip has no more rows in any
-window or join than the calendar has slots.
+Bookings are counted per zip and date first, so the busiest zip has no more rows in a window than the
+calendar has days. The dense series are made where those counts lie and are never shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +12,7 @@ from leashline.demand.features import with_date_parts
 from leashline.demand.series import slot_counts
 from leashline.functions.numeric import total
 from leashline.functions.text import is_valid_zip
-from leashline.operators.grids import DateSpan, slot_grid, spread, with_each_date, with_each_hour, zero_filled
-from leashline.operators.joins import broadcast_if_small
+from leashline.operators.grids import DateSpan, slot_grid, with_each_hour, with_missing_dates, zero_filled
 from leashline.operators.ordering import over_report
 from leashline.operators.selection import completed
 from leashline.operators.splits import first_test_date, train_size
@@ -27,10 +26,11 @@ def rolling_demand(bookings: DataFrame) -> DataFrame:
     """A count for every zip and date, with that of a week earlier and the 7- and 28-day means."""
     dated = completed(_with_valid_zip(bookings)).groupBy("zip", F.to_date("scheduled_at").alias("slot_date"))
     counts = materialize(dated.agg(F.count("*").alias("bookings")))
-    grid = with_each_date(spread(counts.select("zip").distinct(), "zip"), DateSpan.of(counts))
     in_time = Window.partitionBy("zip").orderBy("slot_date")
-    daily = zero_filled(grid, counts, "bookings").withColumns(
-        {"day_no": F.row_number().over(in_time), "so_far": F.sum("bookings").over(in_time)}
+    daily = (
+        with_missing_dates(counts, "zip", DateSpan.of(counts))
+        .fillna(0, ["bookings"])
+        .withColumns({"day_no": F.row_number().over(in_time), "so_far": F.sum("bookings").over(in_time)})
     )
 
     def trailing_mean(days: int) -> Column:
@@ -45,48 +45,54 @@ def zip_forecast(bookings: DataFrame) -> DataFrame:
     """Forecast each zip's operating hours on the later 20% of dates, from the earlier dates alone.
 
     Most zips are too quiet to show a pattern of their own. So all share the shape of the whole
-    market (hour of the week times month), and each scales it by its own recent level.
+    market (hour of the week times month), and each scales it by its own level: its recent bookings
+    over the recent total of that shape.
     """
     counts = materialize(slot_counts(_with_valid_zip(bookings), ["zip"]))
     span = DateSpan.of(counts)
-    train_days = train_size(span.days)
-    test_span = DateSpan(first_test_date(span), span.days - train_days)
-    trains = (F.col("slot_date") < test_span.first) & F.col("hour_of_day").isin(*rules.OPERATING_HOURS)
-    seen = F.when(trains, F.col("booking_count"))
-    recency = F.pow(0.5, F.datediff(F.lit(test_span.first), "slot_date") / LEVEL_HALF_LIFE_DAYS)
-
-    shape = _market_shape(counts, span, seen)
-    (exposure,) = shape.where(trains).agg(total(F.col("shape") * recency)).first()
-    levels = counts.groupBy("zip").agg(
-        F.try_divide(total(seen), F.lit(train_days * len(rules.OPERATING_HOURS))).alias("baseline"),
-        F.coalesce(F.try_divide(F.sum(seen * recency), F.lit(exposure)), F.lit(0.0)).alias("level"),
+    test_from, train_slots = first_test_date(span), train_size(span.days) * len(rules.OPERATING_HOURS)
+    trains = (F.col("slot_date") < test_from) & F.col("hour_of_day").isin(*rules.OPERATING_HOURS)
+    recency = F.pow(0.5, F.datediff(F.lit(test_from), "slot_date") / LEVEL_HALF_LIFE_DAYS)
+
+    shape = _market_shape(counts, span, trains)
+    (recent_shape,) = shape.where(trains).agg(total(F.col("shape") * recency)).first()
+
+    daily = counts.groupBy("zip", "slot_date").agg(
+        F.sum(F.when(trains, F.col("booking_count"))).alias("seen"),
+        F.map_from_entries(F.collect_list(F.struct("hour_of_day", "booking_count"))).alias("by_hour"),
+    )
+
+    def zip_total_over(amount: Column, divisor: float) -> Column:
+        return F.zeroifnull(F.try_divide(F.sum(amount).over(Window.partitionBy("zip")), F.lit(divisor)))
+
+    days = with_missing_dates(daily, "zip", span).withColumns(
+        {
+            "baseline": zip_total_over(F.col("seen"), train_slots),
+            "level": zip_total_over(F.col("seen") * recency, recent_shape),
+        }
     )
-    slots = with_each_hour(with_each_date(spread(levels, "zip"), test_span))
-    actuals = counts.where(F.col("slot_date") >= test_span.first)
-    key = ["zip", "slot_date", "hour_of_day"]
-    return (
-        slots.join(shape, ["slot_date", "hour_of_day"])
-        .join(actuals, key, "left")
-        .select(
-            *key,
-            F.coalesce("booking_count", F.lit(0)).alias("actual"),
-            "baseline",
-            (F.col("level") * F.col("shape")).alias("predicted"),
-        )
+    slots = with_each_hour(days.where(F.col("slot_date") >= test_from))
+    return slots.join(shape, ["slot_date", "hour_of_day"]).select(
+        "zip",
+        "slot_date",
+        "hour_of_day",
+        F.zeroifnull(F.try_element_at("by_hour", "hour_of_day")).alias("actual"),
+        "baseline",
+        (F.col("level") * F.col("shape")).alias("predicted"),
     )
 
 
-def _market_shape(counts: DataFrame, span: DateSpan, seen: Column) -> DataFrame:
-    """How busy each slot of the span should be beside an average one, judging by the `seen` counts."""
+def _market_shape(counts: DataFrame, span: DateSpan, trains: Column) -> DataFrame:
+    """How busy each slot of the span should be beside an average one, judging by the training slots."""
     market = counts.groupBy("slot_date", "hour_of_day").agg(F.sum("booking_count").alias("booking_count"))
     slots = with_date_parts(zero_filled(slot_grid(counts.sparkSession, span), market, "booking_count"))
+    mean = F.avg(F.when(trains, F.col("booking_count")))
 
     def relative_mean(*columns: str) -> Column:
-        ratio = F.try_divide(F.avg(seen).over(Window.partitionBy(*columns)), over_report(F.avg(seen)))
-        return F.coalesce(ratio, F.lit(1.0))
+        return F.coalesce(F.try_divide(mean.over(Window.partitionBy(*columns)), over_report(mean)), F.lit(1.0))
 
     shape = relative_mean("day_of_week", "hour_of_day") * relative_mean("month")
-    return broadcast_if_small(slots.select("slot_date", "hour_of_day", shape.alias("shape")))
+    return materialize(slots.select("slot_date", "hour_of_day", shape.alias("shape")))
 
 
 def _with_valid_zip(bookings: DataFrame) -> DataFrame:

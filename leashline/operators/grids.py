@@ -4,7 +4,7 @@ import datetime
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leashline import rules
@@ -40,10 +40,22 @@ def with_each(rows: DataFrame, name: str, values: Iterable) -> DataFrame:
     return rows.withColumn(name, F.explode(F.lit(list(values))))
 
 
-def with_each_date(rows: DataFrame, span: DateSpan) -> DataFrame:
-    """Repeat each row once per `slot_date` of the span."""
-    dates = F.sequence(F.lit(span.first), F.lit(span.date(span.days)))
-    return rows.withColumn("slot_date", F.explode(F.slice(dates, 1, span.days)))
+def with_missing_dates(daily: DataFrame, key: str, span: DateSpan) -> DataFrame:
+    """Give each key a row for every `slot_date` of the span. An added row is null in the other columns.
+
+    Each row brings the dates that are missing before it, and a key's last row also those after it.
+    """
+    date, in_time = F.col("slot_date"), Window.partitionBy(key).orderBy("slot_date")
+    since = F.coalesce(F.date_add(F.lag(date).over(in_time), 1), F.lit(span.first))
+    until = F.nvl2(F.lead(date).over(in_time), date, F.lit(span.date(span.days - 1)))
+    covering = spread(daily, key).withColumns({"_since": since, "_until": until})
+    filled = covering.withColumn("_date", F.explode(F.sequence("_since", "_until")))
+    figures = [name for name in daily.columns if name not in (key, "slot_date")]
+    return filled.select(
+        key,
+        F.col("_date").alias("slot_date"),
+        *(F.when(F.col("_date") == date, F.col(name)).alias(name) for name in figures),
+    )
 
 
 def with_each_hour(rows: DataFrame) -> DataFrame:

@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 
 from leashline.sources.workspace import materialize
 
-MAX_BROADCAST_ROWS = 100_000
-
-# A group of this many rows is hot. Any group outside the largest 10,000 has under 0.01% of all rows.
+MAX_BROADCAST_ROWS = 10_000
 HOT_GROUP_ROWS = 20_000
-_MAX_HOT_GROUPS = 10_000
 
 
 def splittable(summary: DataFrame) -> DataFrame:
@@ -41,10 +38,11 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, hot_from: i
 
     A window puts each group in one task. Here sizes are aggregated, and only those above 1 joined
     back. Rows of hot groups get theirs from a short broadcast list and are not shuffled at all.
+    A group that misses the list has under 0.01% of all rows and takes the ordinary join.
     """
     size, group = F.col(name), F.struct(*keys).alias("_group")
     sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias(name)).where(size > 1)).select(group, size)
-    hot = broadcast_if_small(sizes.where(size >= hot_from).orderBy(size.desc()).limit(_MAX_HOT_GROUPS))
+    hot = broadcast_if_small(sizes.where(size >= hot_from).orderBy(size.desc()).limit(MAX_BROADCAST_ROWS))
     keyed = rows.select("*", group)
     if hot.isEmpty():
         sized = keyed.join(sizes, "_group", "left")

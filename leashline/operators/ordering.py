@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from leashline.session import shuffle_partitions
 from leashline.sources.workspace import materialize
 
+# A small table gets fewer runs than the session's width, which would only make many tiny files.
+MIN_INPUT_BYTES_PER_RUN = 256 * 1024
+
 
 class Numbered(NamedTuple):
     """A table whose `row_index` runs from 0 to `size` - 1."""
@@ -24,7 +27,7 @@ class Numbered(NamedTuple):
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> Numbered:
     """Add `row_index`, counting from 0 in the given order. Equal rows get consecutive indexes."""
-    runs = _sorted_runs(rows, order)
+    runs = _sorted_runs(rows, order, _run_count(rows))
     extents = runs.groupBy("_run").agg(F.min("_place"), F.count("*")).collect()
     shifts, size = {}, 0
     for run, first_place, run_size in sorted(extents):
@@ -39,13 +42,12 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return numbered.select(*rows.columns, (F.col("row_index") + 1).alias("position"))
 
 
-def with_totals_before(
-    rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
-) -> DataFrame:
+def with_totals_before(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]) -> DataFrame:
     """Add one column per entry of `amounts`: the sum of that whole number over all earlier rows."""
-    runs = _sorted_runs(rows, order)
-    run_sums = runs.groupBy("_run").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    run_sums = sorted(run_sums.collect())
+    run_count = _run_count(rows)
+    runs = _sorted_runs(rows, order, run_count)
+    summed = runs.groupBy("_run").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    run_sums = sorted(summed.collect())
     so_far = Window.partitionBy("_run").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     totals = []
     for name, amount in amounts.items():
@@ -54,7 +56,7 @@ def with_totals_before(
             carried[sums["_run"]] = carry
             carry += sums[name]
         totals.append((_by_run(carried) + F.sum(amount).over(so_far) - amount).alias(name))
-    return runs.repartitionById(shuffle_partitions(rows.sparkSession), "_run").select(*rows.columns, *totals)
+    return runs.repartitionById(run_count, "_run").select(*rows.columns, *totals)
 
 
 def report_position(*order: Column | str) -> Column:
@@ -67,19 +69,19 @@ def over_report(aggregate: Column) -> Column:
     return aggregate.over(Window.partitionBy())
 
 
-def _sorted_runs(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _run_count(rows: DataFrame) -> int:
+    """Go by the input's size. Equal rows compress so well that sizing by shuffled bytes would rejoin them."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return min(shuffle_partitions(rows.sparkSession), 2 + input_bytes // MIN_INPUT_BYTES_PER_RUN)
+
+
+def _sorted_runs(rows: DataFrame, order: Sequence[Column | str], run_count: int) -> DataFrame:
     # The partition a row came from is the last range key. It lets a large group of equal rows span
-    # several runs and, unlike a random salt, is the same when a lost task is run again. The number
-    # of runs is fixed, since equal rows compress so well that sizing by bytes would rejoin them.
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    spread = tagged.repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_origin")
-    return materialize(
-        spread.sortWithinPartitions(*order).select(
-            *rows.columns,
-            F.spark_partition_id().alias("_run"),
-            F.monotonically_increasing_id().alias("_place"),
-        )
-    )
+    # several runs and, unlike a random salt, is the same when a lost task is run again.
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(run_count, *order, "_origin")
+    places = [F.spark_partition_id().alias("_run"), F.monotonically_increasing_id().alias("_place")]
+    return materialize(ranged.sortWithinPartitions(*order).select(*rows.columns, *places))
 
 
 def _by_run(values: Mapping[int, int]) -> Column:

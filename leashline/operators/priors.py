@@ -19,8 +19,10 @@ class Prior:
     column: str
     fallback: float
 
-    def compute(self, rows: DataFrame) -> DataFrame:
-        return broadcast_if_small(rows.groupBy(*WEEK_SLOT).agg(F.avg(self.label).alias(self.column)))
+    def compute(self, rows: DataFrame, *keys: str, weight: str | None = None) -> DataFrame:
+        """The prior of `rows`, or one for each value of further keys, ready for `attach`."""
+        mean = F.sum(F.col(self.label) * F.col(weight)) / F.sum(weight) if weight else F.avg(self.label)
+        return broadcast_if_small(rows.groupBy(*keys, *WEEK_SLOT).agg(mean.alias(self.column)))
 
     def attach(self, rows: DataFrame, table: DataFrame, fallback: float | None = None) -> DataFrame:
         """Join `table` on all its other columns. A row that it lacks takes the fallback."""

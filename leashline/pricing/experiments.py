@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from leashline.functions.calendar import month_start, year_month
 from leashline.operators.boosting import BoostingSettings, fit_boosted_trees, with_prediction
-from leashline.operators.joins import broadcast_if_small
 from leashline.operators.metrics import improvement_pct, mae, r2, rmse
 from leashline.operators.moments import moments_by
 from leashline.operators.ordering import over_report
-from leashline.operators.priors import WEEK_SLOT
 from leashline.operators.ridge import RidgeModel, predict_with_each
 from leashline.pricing.evaluation import holdout_predictions
 from leashline.pricing.features import (
@@ -43,8 +41,7 @@ def monthly_backtest(bookings: DataFrame, warm_up_months: int = 12, alpha: float
     test_months = F.lit(months[warm_up_months:]).cast("array<date>")
     training = cells.withColumn("test_month", F.explode(test_months)).where("month_start < test_month")
 
-    mean_label = F.sum(F.col(LABEL) * F.col("weight")) / F.sum("weight")
-    priors = broadcast_if_small(training.groupBy("test_month", *WEEK_SLOT).agg(mean_label.alias(PRIOR.column)))
+    priors = PRIOR.compute(training, "test_month", weight="weight")
     moments = moments_by(with_features(training, priors), F.col("test_month"), [*FEATURES, LABEL], "weight")
     models = {
         (month, earlier.size): RidgeModel.fit(earlier, FEATURES, LABEL, alpha)

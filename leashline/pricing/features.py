@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leashline import rules
 from leashline.functions.encoding import CYCLIC_FEATURES, cyclic_columns, one_hot_columns
-from leashline.operators.joins import broadcast_if_small, with_group_size
+from leashline.operators.joins import with_group_size
 from leashline.operators.ordering import Numbered, number_rows
 from leashline.operators.priors import WEEK_SLOT, Prior
 from leashline.operators.selection import completed, once_each
@@ -115,5 +115,5 @@ def point_in_time_prior(bookings: DataFrame) -> DataFrame:
         F.coalesce(known, F.lit(0)).alias("history_rows"),
         F.coalesce(F.try_divide(surge, known), F.lit(PRIOR.fallback)).alias(PRIOR.column),
     )
-    matched = done.join(broadcast_if_small(as_of), [*WEEK_SLOT, "slot_date"])
+    matched = done.join(materialize(as_of), [*WEEK_SLOT, "slot_date"])
     return matched.select("booking_id", *WEEK_SLOT, "history_rows", PRIOR.column)

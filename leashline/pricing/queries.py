@@ -119,7 +119,7 @@ def price_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of that week each service spends in each price tier."""
-    return scoring.tier_mix(price_schedule(spark, data_dir))
+    return scoring.tier_mix(price_schedule(spark, data_dir), read_table(spark, data_dir, "service_catalog"))
 
 
 def price_curve(spark: SparkSession, data_dir: str) -> DataFrame:

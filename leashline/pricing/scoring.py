@@ -60,14 +60,15 @@ def price_schedule(model: SurgeModel, catalog: DataFrame, month: int = rules.DEF
     )
 
 
-def tier_mix(schedule: DataFrame) -> DataFrame:
-    """How many slots of `price_schedule` each service has in each tier, and its mean price."""
+def tier_mix(schedule: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How many slots of `price_schedule` each service on offer has in each tier, and its mean price."""
     slots = {tier: F.count_if(price_tier(F.col("surge")) == tier) for tier in ("high", "medium", "standard")}
 
     def whole_percent(tier: str) -> Column:
-        return F.round(percent(slots[tier], F.count("*"))).cast("int").alias(f"{tier}_pct")
+        return F.zeroifnull(F.round(percent(slots[tier], F.count("surge")))).cast("int").alias(f"{tier}_pct")
 
-    mix = schedule.groupBy("service_type").agg(
+    scheduled = catalog.select("service_type").join(schedule, "service_type", "left")
+    mix = scheduled.groupBy("service_type").agg(
         *(count.alias(f"{tier}_slots") for tier, count in slots.items()),
         whole_percent("high"),
         whole_percent("medium"),

@@ -1,6 +1,7 @@
 """The job that leads from raw bookings to a published surge model."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leashline.operators.joins import side_by_side
 from leashline.operators.metrics import cv_summary
@@ -25,7 +26,7 @@ def train_surge_model(
     cross_validated = fold_errors(history, moments, [alpha]).agg(*cv_summary())
     figures = side_by_side(holdout_metrics(history, model), cross_validated)
     metrics = materialize(figures.select(*figures.drop("revenue_lift_pct").columns, "revenue_lift_pct"))
-    model.save(folder, metrics)
+    model.save(folder, metrics.withColumn("prior_from_training_only", F.lit(prior_from_training_only)))
     return metrics
 
 

@@ -6,6 +6,14 @@ CANCELLED = "cancelled"
 NO_SHOW = "no_show"
 STATUSES = (COMPLETED, CANCELLED, NO_SHOW)
 
+# The standard services, for data that brings no catalog: type, list price, minutes and display name.
+STANDARD_SERVICES = (
+    ("walk_30", 16.0, 30, "30-min Walk"),
+    ("walk_60", 24.0, 60, "60-min Walk"),
+    ("drop_in", 14.0, 20, "Drop-in"),
+    ("overnight", 55.0, 720, "Overnight"),
+)
+
 # The working week. Days run from Monday (0) to Sunday (6).
 OPERATING_HOURS = range(6, 21)
 MORNING_PEAK = (7, 8, 9)

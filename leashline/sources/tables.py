@@ -1,13 +1,17 @@
 """A folder of input tables, each stored as `<name>.parquet` or `<name>.csv` (a file or a folder)."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leashline import rules
 from leashline.sources import storage
 from leashline.sources.formats import local_table, read_csv, write_csv
 from leashline.sources.schemas import MARKETPLACE_TABLES, SCHEMAS
 
+_log = logging.getLogger(__name__)
+
 # Other names under which a table may be delivered.
 _ALIASES = {"pet_owners": ("clients",)}
 
@@ -22,8 +26,14 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `name` under its declared schema."""
-    path = table_path(spark, folder, name)
+    """The table `name` under its declared schema. A folder without a catalog has the standard services."""
+    try:
+        path = table_path(spark, folder, name)
+    except FileNotFoundError:
+        if name != "service_catalog" or not storage.exists(spark, folder):
+            raise
+        _log.warning("%s has no service_catalog; using the standard services", folder)
+        return local_table(spark, rules.STANDARD_SERVICES, SCHEMAS[name])
     if path.endswith(".csv"):
         return read_csv(spark, path, SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(path)

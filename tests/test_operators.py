@@ -27,9 +27,10 @@ from tests.compare import assert_same_rows
 
 
 @pytest.fixture(autouse=True)
-def many_partitions(configure):
+def many_partitions(configure, monkeypatch):
     """Left alone, Spark would put each of these small tables into a single partition."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("leashline.operators.ordering.MIN_INPUT_BYTES_PER_RUN", 1)
 
 
 def test_rows_are_numbered_in_order_across_partitions(spark):

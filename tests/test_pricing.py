@@ -25,6 +25,7 @@ def test_the_artifacts_hold_prior_and_rounded_metrics(sample, surge_run):
     assert_matches_sql(surge_run.model.prior, "surge_prior", sample.folder)
     (report,) = json_records(f"{surge_run.folder}/metrics")
     assert (report["target"], report["features"], report["n_features"]) == ("surge_multiplier", list(FEATURES), 17)
+    assert report["prior_from_training_only"] is False
     assert report["mae"] == round(surge_run.metrics.mae, 4)
     assert report["revenue_lift_pct"] == round(surge_run.metrics.revenue_lift_pct, 1)
 
@@ -73,6 +74,12 @@ def test_a_caller_may_bring_a_base_price(spark, surge_run):
     assert (rush.pricing_tier, quiet.pricing_tier) == ("high", "standard")
 
 
+def test_a_service_that_the_schedule_lacks_has_no_slots(sample, surge_run):
+    catalog = sample["service_catalog"]
+    schedule = scoring.price_schedule(surge_run.model, catalog.where("service_type <> 'drop_in'"))
+    assert min(scoring.tier_mix(schedule, catalog).collect()) == ("drop_in", 0, 0, 0, 0, 0, None)
+
+
 def test_a_prior_from_training_rows_knows_nothing_of_later_ones(spark):
     rows = [booking(f"B{number}", surge_multiplier=surge) for number, surge in enumerate([1.0] * 4 + [1.25])]
     bookings = table(spark, "bookings", rows)

@@ -20,8 +20,9 @@ ROWS = 60_000
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(configure):
+def as_if_large(configure, monkeypatch):
     """Thresholds under which Spark treats these small tables as it would treat large ones."""
+    monkeypatch.setattr("leashline.operators.ordering.MIN_INPUT_BYTES_PER_RUN", 1)
     configure(
         {
             "spark.sql.shuffle.partitions": "32",

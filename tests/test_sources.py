@@ -15,7 +15,7 @@ from leashline.sources.formats import local_table
 from leashline.sources.keyed_table import KeyedTable
 from leashline.sources.schemas import BOOKING_COLUMNS, MARKETPLACE_TABLES
 from leashline.sources.tables import Tables, read_table, write_table
-from tests.builders import booking, csv_line, feed_line, owner, table, write_tables
+from tests.builders import CATALOG, booking, csv_line, feed_line, owner, table, write_tables
 from tests.compare import assert_same_rows
 
 
@@ -46,6 +46,14 @@ def test_csv_from_other_tools_is_read_under_the_declared_schema(spark, tmp_path)
     assert read_table(spark, str(tmp_path), "pet_owners").first().asDict() == row
 
 
+def test_data_without_a_catalog_has_the_standard_services(spark, tmp_path, caplog):
+    services = read_table(spark, str(tmp_path), "service_catalog").collect()
+    assert [row[:3] for row in services] == [tuple(entry.values())[:3] for entry in CATALOG]
+    assert "standard services" in caplog.text
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, str(tmp_path / "mistyped"), "service_catalog")
+
+
 def test_a_missing_table_or_a_wrong_header_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path), "pets")
