@@ -12,6 +12,7 @@ from leashline.functions.numeric import round_exact
 from leashline.operators.boosting import BoostingSettings, fit_boosted_trees, with_prediction
 from leashline.operators.splits import TRAIN, in_split
 from leashline.sources.artifacts import publishing, require_published, write_metrics
+from leashline.sources.workspace import materialize
 
 # The settings of the published model, and the lighter ones of each cross-validation fold.
 MODEL_SETTINGS = BoostingSettings(trees=300, depth=4, rate=0.05, subsample=0.8, min_leaf_rows=5)
@@ -50,6 +51,12 @@ class DemandModel:
         )
         return shown.withColumn("demand_level", demand_level(F.col("predicted_bookings")))
 
+    def forecast_many(self, rows: DataFrame) -> DataFrame:
+        """`forecast` for a large table: the trees score each distinct slot once, and the rows look it up."""
+        slot = ["hour_of_day", "day_of_week", "month", "year"]
+        answers = materialize(self.forecast(rows.select(slot).distinct()))
+        return rows.join(answers, slot).select(*rows.columns, *answers.drop(*slot).columns)
+
     def save(self, folder: str, metrics: DataFrame | None = None) -> None:
         """Publish the model, its prior and, if given, its metrics, in place of any earlier ones."""
         with publishing(self.prior.sparkSession, folder):

@@ -29,7 +29,7 @@ def score_demand(model: DemandModel, requests: DataFrame, out_dir: str) -> DataF
     """Answer every valid request once. Answers and rejected requests are stored in `out_dir`."""
 
     def answer(valid: DataFrame) -> DataFrame:
-        forecast = model.forecast(valid.select("request_id", *_SLOT, "year"))
+        forecast = model.forecast_many(valid.select("request_id", *_SLOT, "year"))
         return forecast.withColumn("is_peak_hour", is_peak(F.col("hour_of_day")))
 
     return answer_valid(validate_demand_requests(requests), answer, out_dir)

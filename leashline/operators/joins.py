@@ -1,6 +1,6 @@
 """Ways of combining tables that hold up under hot keys and never broadcast on trust."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from leashline.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 10_000
+MAX_BROADCAST_GROUPS = 200_000
 HOT_GROUP_ROWS = 20_000
 
 
@@ -33,22 +34,23 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
 
 
-def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, hot_from: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Add the number of rows that share the row's keys, as a count over a window would.
+def with_group_size(rows: DataFrame, keys: list[str], name: str, hot_from: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Add the number of rows that share the row's keys. A row with a null key is alone.
 
-    A window puts each group in one task. Here sizes are aggregated, and only those above 1 joined
-    back. Rows of hot groups get theirs from a short broadcast list and are not shuffled at all.
-    A group that misses the list has under 0.01% of all rows and takes the ordinary join.
+    A window would put each group in one task. Here sizes are aggregated, and only those above 1
+    joined back. Rows of hot groups get theirs from a short broadcast list and are not shuffled at
+    all. A group that misses the list has under 0.01% of all rows and takes the ordinary join.
     """
-    size, group = F.col(name), F.struct(*keys).alias("_group")
-    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias(name)).where(size > 1)).select(group, size)
-    hot = broadcast_if_small(sizes.where(size >= hot_from).orderBy(size.desc()).limit(MAX_BROADCAST_ROWS))
-    keyed = rows.select("*", group)
-    if hot.isEmpty():
-        sized = keyed.join(sizes, "_group", "left")
+    size = F.col(name)
+    sizes = materialize(rows.dropna(subset=keys).groupBy(keys).agg(F.count("*").alias(name)).where(size > 1))
+    groups, hot_groups = sizes.agg(F.count("*"), F.count_if(size >= hot_from)).first()
+    # Counts shrink so much on disk that Spark's own size check would let too many be broadcast.
+    lookup = F.broadcast(sizes) if groups <= MAX_BROADCAST_GROUPS else sizes.hint("merge")
+    if hot_groups:
+        hot = F.broadcast(sizes.where(size >= hot_from).orderBy(size.desc(), *keys).limit(MAX_BROADCAST_ROWS))
+        sized = rows.join(hot, keys, "left_anti").join(lookup, keys, "left").unionByName(rows.join(hot, keys))
     else:
-        others = keyed.join(hot, "_group", "left_anti").join(sizes, "_group", "left")
-        sized = others.unionByName(keyed.join(hot, "_group"))
+        sized = rows.join(lookup, keys, "left")
     return sized.select(*rows.columns, F.coalesce(size, F.lit(1)).alias(name))
 
 

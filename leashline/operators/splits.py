@@ -65,6 +65,7 @@ def fold_baselines(numbered: Numbered, time: Column, label: str, folds: int = FO
         F.sum("size").over(earlier).alias("train_rows"),
         (F.sum("label_sum").over(earlier) / F.sum("size").over(earlier)).alias("train_mean"),
     )
+    # One row per fold, whatever the size of the table.
     tested = folded.where(F.col("fold") >= 0).join(F.broadcast(per_fold), "fold")
     return tested.groupBy("fold", "train_rows").agg(
         F.count("*").alias("test_rows"),

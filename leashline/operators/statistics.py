@@ -57,6 +57,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         below, above = (F.max(F.when(rank <= edge(point), value)) for edge in (F.floor, F.ceil))
         return below + (above - below) * (point - F.floor(point))
 
+    # The totals have one row per described column, whatever the size of the table.
     described = (
         ranked.join(F.broadcast(totals), "column_name")
         .groupBy("column_name", "value_count", "mean")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leashline.operators.joins import stacked
+from leashline.operators.versions import newer_versions
 from leashline.session import concurrently
 from leashline.sources import feed
 from leashline.sources.formats import write_parquet
@@ -49,10 +50,10 @@ class BookingStore:
         origin = F.when(previous_origin != "inserted", "updated").otherwise("inserted")
         stored = self.bookings.read().select("booking_id", "origin", *feed.VERSION_COLUMNS)
         with temporary_table(spark, feed.parse_feed(lines)) as parsed:
-            changed = feed.newer_versions(feed.accepted_lines(parsed), stored).withColumn("origin", origin)
+            changed = newer_versions(feed.accepted_lines(parsed), stored, "booking_id", feed.VERSION_COLUMNS)
             concurrently(
                 spark,
-                lambda: self.bookings.upsert(changed),
+                lambda: self.bookings.upsert(changed.withColumn("origin", origin)),
                 lambda: self.rejected.upsert(feed.rejected_lines(parsed)),
             )
 

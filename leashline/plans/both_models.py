@@ -7,7 +7,7 @@ from leashline import rules
 from leashline.demand import evaluation as demand_evaluation
 from leashline.demand.features import DemandHistory
 from leashline.demand.model import DemandModel
-from leashline.operators.joins import broadcast_if_small, stacked
+from leashline.operators.joins import stacked
 from leashline.operators.ordering import number_rows
 from leashline.operators.selection import once_each
 from leashline.operators.splits import fold_baselines
@@ -37,7 +37,7 @@ def quote_requests(
     assumed = {"month": F.lit(month), "year": F.lit(year), "zip_hour_demand": F.lit(QUOTE_ZIP_DEMAND)}
 
     def answer(valid: DataFrame) -> DataFrame:
-        return surge.price(demand.forecast(valid)).select("request_id", *asked, *quoted)
+        return surge.price(demand.forecast_many(valid)).select("request_id", *asked, *quoted)
 
     checked = check_price_requests(once_each(requests, "request_id", *asked).withColumns(assumed), catalog)
     return answer_valid(checked, answer, out_dir)
@@ -58,15 +58,10 @@ def time_series_folds(bookings: DataFrame) -> DataFrame:
 
 
 def forecast_fed_pricing(history: PricingHistory, demand: DemandModel) -> DataFrame:
-    """Whether the surge model gets better when it also knows the demand forecast for a booking's hour.
+    """Whether the surge model gets better when it also knows the demand forecast for a booking's hour."""
 
-    The trees score each distinct hour of a month's week once, not once per booking.
-    """
-    slot = ["hour_of_day", "day_of_week", "month", "year"]
+    def with_forecast(rows: DataFrame) -> DataFrame:
+        forecast = demand.forecast_many(rows.withColumn("year", F.year("scheduled_at")))
+        return forecast.withColumnRenamed("predicted_bookings", "forecast")
 
-    def with_year(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("year", F.year("scheduled_at"))
-
-    scored = demand.forecast(with_year(history.numbered.rows).select(*slot).distinct())
-    forecasts = broadcast_if_small(scored.select(*slot, F.col("predicted_bookings").alias("forecast")))
-    return feature_trial(history, "forecast", lambda rows: with_year(rows).join(forecasts, slot))
+    return feature_trial(history, "forecast", with_forecast)

@@ -39,8 +39,7 @@ FEATURES = (
 def with_zip_hour_demand(bookings: DataFrame) -> DataFrame:
     """Completed bookings with `slot_date` and the number of them in the same zip and hour, 1 without a zip."""
     dated = completed(bookings).withColumn("slot_date", F.to_date("scheduled_at"))
-    counted = with_group_size(dated, ["slot_date", "hour_of_day", "zip"], "zip_hour_demand")
-    return counted.withColumn("zip_hour_demand", F.nvl2("zip", "zip_hour_demand", F.lit(1)))
+    return with_group_size(dated, ["slot_date", "hour_of_day", "zip"], "zip_hour_demand")
 
 
 def labelled(bookings: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql.types import DataType, StructField
 
 from leashline.functions.numeric import first_match
 from leashline.functions.text import matches_whole
-from leashline.operators.joins import mentioned_in
 from leashline.sources.schemas import BOOKING_COLUMNS, DOUBLE, INT, SCHEMAS, TIME
 
 # Of two versions of a booking, the one that is greater in these columns is the newer.
@@ -46,6 +45,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
         ]
     )
     judged = typed.select(*lines.columns, reason.alias("reject_reason"), F.struct(*BOOKING_COLUMNS).alias("row"))
+    # Blanking the row as a whole keeps the generated code small enough for the JVM to compile.
     accepted = F.when(F.isnull("reject_reason"), F.array("row"))
     return judged.select(*lines.columns, "reject_reason", F.inline_outer(accepted))
 
@@ -58,20 +58,6 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.dropna(subset="reject_reason").select(*VERSION_COLUMNS, "csv_line", "reject_reason")
 
 
-def newer_versions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The newest arrived version of each booking, unless the stored one is at least as new.
-
-    The stored row that it replaces, if there is one, comes along as the struct `previous`.
-    """
-    version = F.struct(*VERSION_COLUMNS)
-    newest = arrived.groupBy("booking_id").agg(F.max_by(F.struct(*arrived.columns), version).alias("row"))
-    affected = mentioned_in(stored, arrived, "booking_id")
-    previous = affected.select("booking_id", F.struct(*stored.columns).alias("previous"))
-    stored_version = F.struct(*(f"previous.{name}" for name in VERSION_COLUMNS))
-    # A stored row without a version has nulls there, which sort before any real version.
-    return newest.select("row.*").join(previous, "booking_id", "left").where(version > stored_version)
-
-
 def _typed(field: StructField) -> Column:
     value = F.col("text")[field.name].try_cast(field.dataType)
     return F.when(F.abs(value) < float("inf"), value) if field.dataType == DOUBLE else value

@@ -2,19 +2,19 @@
 
 An upsert writes only the changed rows, to a new folder, and then creates an empty marker of the
 same name. Readers go by the markers, so a stopped writer leaves the previous table as it was. Every
-so often the changes are folded into a new snapshot. Nothing is ever deleted; folders older than the
-latest snapshot are left to the storage's retention rules. There must be one writer at a time.
+so often the changes are folded into a new snapshot. Nothing is ever deleted; folders and markers
+older than the last two snapshots are left to retention rules. There must be one writer at a time.
 """
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leashline.operators.joins import stacked
 from leashline.sources import storage
 from leashline.sources.formats import local_table
 
@@ -47,7 +47,8 @@ class KeyedTable:
         base = self._rows(snapshot)
         if not changes:
             return base
-        log = stacked(self._rows(commit).withColumn("_version", F.lit(commit.version)) for commit in changes)
+        versions = (self._rows(commit).withColumn("_version", F.lit(commit.version)) for commit in changes)
+        log = reduce(DataFrame.union, versions)
         age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))
         latest = log if len(changes) == 1 else log.withColumn("_age", age).where("_age = 1")
         untouched = base.join(log.select(self.key), self.key, "left_anti")
@@ -56,7 +57,7 @@ class KeyedTable:
     def read_with_repeats(self) -> DataFrame:
         """All rows without a shuffle, superseded ones included: for tables in which those are copies."""
         snapshot, changes = self._live_commits()
-        return stacked(self._rows(commit) for commit in (snapshot, *changes))
+        return reduce(DataFrame.union, map(self._rows, (snapshot, *changes)))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""

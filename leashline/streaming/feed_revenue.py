@@ -7,6 +7,7 @@ from leashline import rules
 from leashline.functions.calendar import year_month
 from leashline.functions.numeric import total
 from leashline.operators.selection import has_status
+from leashline.operators.versions import newer_versions
 from leashline.session import concurrently
 from leashline.sources import feed
 from leashline.sources.keyed_table import KeyedTable
@@ -39,7 +40,8 @@ def feed_revenue(lines: DataFrame, out_dir: str) -> StreamJob:
         with temporary_table(spark, batch) as parsed:
             stored = current.read(before=batch_id)
             arrived = feed.accepted_lines(parsed).select(*stored.columns)
-            with temporary_table(spark, feed.newer_versions(arrived, stored)) as changed:
+            newer = newer_versions(arrived, stored, "booking_id", feed.VERSION_COLUMNS)
+            with temporary_table(spark, newer) as changed:
                 concurrently(
                     spark,
                     lambda: months.replace(_adjusted(months.read(before=batch_id), changed), batch_id),

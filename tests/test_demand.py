@@ -5,7 +5,6 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from leashline.demand import evaluation, scoring
 from leashline.demand.features import FEATURES, DemandHistory

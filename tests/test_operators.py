@@ -49,9 +49,9 @@ def test_totals_run_across_partitions(spark):
 
 @pytest.mark.parametrize("hot_from", [2, 30, 1000])
 def test_group_sizes_are_the_same_whichever_groups_count_as_hot(spark, hot_from):
-    keys = [("a", 1)] * 100 + [(None, 1)] * 30 + [("a", None), ("b", 2)] * 2 + [("c", 3)]
+    keys = [("a", 1)] * 100 + [(None, 1), ("b", 1)] * 30 + [("a", None), ("b", 2)] * 2 + [("c", 3)]
     sized = with_group_size(local_table(spark, keys, "x string, y int"), ["x", "y"], "size", hot_from)
-    assert_same_rows(sized.collect(), [(*key, keys.count(key)) for key in keys])
+    assert_same_rows(sized.collect(), [(*key, 1 if None in key else keys.count(key)) for key in keys])
 
 
 def test_overlap_counts_equal_a_comparison_of_all_pairs(spark):

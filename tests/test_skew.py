@@ -27,6 +27,8 @@ def as_if_large(configure, monkeypatch):
         {
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.files.minPartitionNum": "12",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
@@ -62,7 +64,9 @@ def test_a_large_group_of_copies_is_numbered_by_several_tasks(spark):
     assert numbered.select("row_index").distinct().count() == ROWS
 
 
-def test_a_crowded_zip_and_hour(spark):
+def test_a_crowded_zip_and_hour(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    monkeypatch.setattr("leashline.operators.joins.MAX_BROADCAST_GROUPS", 0)
     bookings = many(spark, "bookings", booking("B1"), booking_id=unique(), zip=hot())
     counted = with_zip_hour_demand(bookings).select("zip_hour_demand", F.spark_partition_id()).collect()
     assert Counter(size for size, _ in counted) == {ROWS // 3: ROWS // 3, 1: ROWS - ROWS // 3}
