@@ -1,3 +1 @@
 """Booking analytics, demand forecasts and dynamic prices for a pet-care marketplace, on Spark."""
-
-__version__ = "0.1.0"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("reports", "marketplace", "tracking", "demand", "pricing", "plans", "streaming")
+AREAS = ("reports", "marketplace", "tracking", "pricing", "streaming", "demand", "plans")
 
 
 def area_queries(area: str) -> dict[str, Query]:

@@ -32,10 +32,26 @@ def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _history(spark, data_dir).rows
 
 
+def zip_rolling_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zip's daily demand with its recent trend."""
+    return zips.rolling_demand(read_table(spark, data_dir, "bookings"))
+
+
+def zip_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An hourly forecast for each zip, beside what really happened."""
+    return zips.zip_forecast(read_table(spark, data_dir, "bookings"))
+
+
+def validate_demand_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which demand requests can be answered, and what is wrong with the others."""
+    return scoring.validate_demand_requests(read_table(spark, data_dir, "demand_requests"))
+
+
 def demand_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and publish the demand model anew, and report its errors."""
     tables = Tables(spark, data_dir)
-    return train_demand_model(tables["bookings"], default_model_folder(tables, "demand"))
+    with default_model_folder(tables, "demand") as folder:
+        return train_demand_model(tables["bookings"], folder)
 
 
 def demand_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +74,6 @@ def demand_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.feature_importances(_model(spark, data_dir))
 
 
-def validate_demand_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which demand requests can be answered, and what is wrong with the others."""
-    return scoring.validate_demand_requests(read_table(spark, data_dir, "demand_requests"))
-
-
 def score_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected bookings and demand level for each valid demand request."""
     requests = read_table(spark, data_dir, "demand_requests")
@@ -79,16 +90,6 @@ def forecast_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.forecast_intensity(forecast_week(spark, data_dir))
 
 
-def zip_rolling_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zip's daily demand with its recent trend."""
-    return zips.rolling_demand(read_table(spark, data_dir, "bookings"))
-
-
-def zip_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An hourly forecast for each zip, beside what really happened."""
-    return zips.zip_forecast(read_table(spark, data_dir, "bookings"))
-
-
 def _history(spark: SparkSession, data_dir: str) -> DemandHistory:
     return DemandHistory.of(read_table(spark, data_dir, "bookings"))
 

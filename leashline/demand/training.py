@@ -36,7 +36,7 @@ def train_demand_model(
 
 def stored_demand_model(tables: Tables) -> DemandModel:
     """Load this application's model for these bookings, training and publishing it on first use."""
-    folder = default_model_folder(tables, "demand")
-    if not is_published(tables.spark, folder):
-        DemandModel.fit(DemandHistory.of(tables["bookings"])).save(folder)
-    return DemandModel.load(tables.spark, folder)
+    with default_model_folder(tables, "demand") as folder:
+        if not is_published(tables.spark, folder):
+            DemandModel.fit(DemandHistory.of(tables["bookings"])).save(folder)
+        return DemandModel.load(tables.spark, folder)

@@ -6,22 +6,29 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leashline.functions.numeric import literal_array
+
 # Prefix of the encoded pair -> the column encoded and the length of its cycle.
 _CYCLES = {"hour": ("hour_of_day", 24), "dow": ("day_of_week", 7), "month": ("month", 12)}
+_WAVES = {"sin": math.sin, "cos": math.cos}
 
-CYCLIC_FEATURES = tuple(f"{prefix}_{wave}" for prefix in _CYCLES for wave in ("sin", "cos"))
+CYCLIC_FEATURES = tuple(f"{prefix}_{suffix}" for prefix in _CYCLES for suffix in _WAVES)
 
 # The sine of a half turn comes out near 1e-16. Scaling would blow such noise up, so it is made 0.
 _NOISE = 1e-12
 
 
 def cyclic_columns() -> dict[str, Column]:
-    """Hour, weekday and month as points on a circle, on which December is next to January."""
+    """Hour, weekday and month as points on a circle, on which December is next to January.
+
+    Each circle has only a few points, so rows look them up instead of computing them.
+    """
     columns = {}
     for prefix, (name, period) in _CYCLES.items():
-        angle = math.tau * F.col(name) / period
-        for suffix, wave in (("sin", F.sin(angle)), ("cos", F.cos(angle))):
-            columns[f"{prefix}_{suffix}"] = F.when(F.abs(wave) < _NOISE, 0.0).otherwise(wave)
+        for suffix, wave in _WAVES.items():
+            points = [wave(math.tau * step / period) for step in range(period)]
+            table = literal_array([0.0 if abs(point) < _NOISE else point for point in points], "double")
+            columns[f"{prefix}_{suffix}"] = table[F.pmod(name, period)]
     return columns
 
 

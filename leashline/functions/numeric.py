@@ -1,5 +1,6 @@
 """Arithmetic with the library's conventions for rounding, empty sums and division by zero."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -57,3 +58,8 @@ def bounds_reached(value: Column, ascending_bounds: Iterable[float]) -> Column:
 def holds(condition: Column) -> Column:
     """`condition`, false where it is unknown."""
     return F.coalesce(condition, F.lit(False))
+
+
+def literal_array(numbers: list[float], element_type: str) -> Column:
+    """A constant array. It crosses to the JVM as one text, where `lit` makes a call for each element."""
+    return F.from_json(F.lit(json.dumps(numbers)), f"array<{element_type}>")

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leashline.operators.joins import splittable
+from leashline.operators.ordering import number_rows
+
 
 def owners_without_pets(owners: DataFrame, pets: DataFrame) -> DataFrame:
     """Contact details of the clients who have no pet on file."""
@@ -13,10 +16,20 @@ def owners_without_pets(owners: DataFrame, pets: DataFrame) -> DataFrame:
 def pets_per_owner(owners: DataFrame, pets: DataFrame) -> DataFrame:
     """Each client's sorted pet ids and their number.
 
-    A client's whole list is one value of the result, so it has to fit in a row. Nothing but the ids
-    is gathered, and only for owners who exist.
+    A client's whole list is one value of the result, so it has to fit in a row. Where one account
+    may own a large share of all pets, use `pet_pages`.
     """
     clients = owners.select("user_id")
     owned = pets.select(F.col("owner_id").alias("user_id"), "pet_id")
     lists = clients.join(owned, "user_id", "left").groupBy("user_id")
     return lists.agg(F.sort_array(F.collect_list("pet_id")).alias("pet_ids"), F.count("pet_id").alias("pet_count"))
+
+
+def pet_pages(owners: DataFrame, pets: DataFrame, page_size: int = 10) -> DataFrame:
+    """The lists of `pets_per_owner` cut into numbered pages, so that no row grows with an owner's pets."""
+    numbered = number_rows(pets.select(F.col("owner_id").alias("user_id"), "pet_id"), ["user_id", "pet_id"]).rows
+    starts = numbered.groupBy("user_id").agg(F.min("row_index").alias("start")).join(owners, "user_id", "left_semi")
+    page = F.floor((F.col("row_index") - F.col("start")) / page_size) + 1
+    # Grouping by a struct makes Spark shuffle by page, and not keep a whole owner in the join's partition.
+    pages = numbered.join(splittable(starts), "user_id").groupBy(F.struct("user_id", page.alias("page")).alias("key"))
+    return pages.agg(F.sort_array(F.collect_list("pet_id")).alias("pet_ids")).select("key.*", "pet_ids")

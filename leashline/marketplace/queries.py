@@ -51,6 +51,12 @@ def pets_per_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     return owners.pets_per_owner(tables["pet_owners"], tables["pets"])
 
 
+def owner_pet_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's pets in pages of ten, which stay small even for a shelter."""
+    tables = Tables(spark, data_dir)
+    return owners.pet_pages(tables["pet_owners"], tables["pets"])
+
+
 def review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How satisfied clients are overall."""
     return reviews.review_summary(read_table(spark, data_dir, "reviews"))

@@ -4,13 +4,13 @@ The table is range-partitioned into sorted runs and stored, which fixes the samp
 good. A row's position is then its place in its run plus the sizes of all earlier runs.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leashline.functions.numeric import literal_array
 from leashline.session import shuffle_partitions
 from leashline.sources.workspace import materialize
 
@@ -85,6 +85,5 @@ def _sorted_runs(rows: DataFrame, order: Sequence[Column | str], run_count: int)
 
 
 def _by_run(values: Mapping[int, int]) -> Column:
-    # One JSON literal, which Spark folds into an array, stays cheap with very many partitions.
     dense = [values.get(run, 0) for run in range(max(values, default=0) + 1)]
-    return F.from_json(F.lit(json.dumps(dense)), "array<bigint>")[F.col("_run")]
+    return literal_array(dense, "bigint")[F.col("_run")]

@@ -1,6 +1,6 @@
 """From raw booking requests to bookings: checked, located, staffed and priced."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leashline.functions.calendar import calendar_columns
@@ -37,6 +37,10 @@ _NEW_BOOKING_SCHEMA = "request_id bigint, " + ", ".join(
 )
 
 
+def new_bookings(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_dir}/bookings", "request_id", _NEW_BOOKING_SCHEMA)
+
+
 def check_booking_requests(requests: DataFrame, owners: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the client's location, the service's terms and any `reject_reason`."""
     located = with_client_location(requests, owners)
@@ -57,7 +61,7 @@ def take_in_requests(tables: Tables, out_dir: str) -> DataFrame:
     gives it another walker or price. A rejected request gets a new chance in every run.
     """
     spark, requests = tables.spark, tables["booking_requests"]
-    booked = KeyedTable(spark, f"{out_dir}/bookings", "request_id", _NEW_BOOKING_SCHEMA)
+    booked = new_bookings(spark, out_dir)
     pending = requests.distinct().join(booked.read(), "request_id", "left_anti")
     checked, roster = concurrently(
         spark,

@@ -64,7 +64,9 @@ def boosted_comparison(history: PricingHistory, settings: BoostingSettings = CHA
 
     def fit_trees():
         cells = history.with_features(materialize(input_cells(history.train_rows())))
-        return fit_boosted_trees(cells, FEATURES, LABEL, settings, weight="weight")
+        # The last bits of a mean depend on the order of summing, and would decide between equal splits.
+        steady = cells.withColumns({mean: F.col(mean).cast("float") for mean in (LABEL, PRIOR.column)})
+        return fit_boosted_trees(steady, FEATURES, LABEL, settings, weight="weight")
 
     ridge, trees = concurrently(history.prior.sparkSession, lambda: SurgeModel.fit(history), fit_trees)
     by_ridge = holdout_predictions(history, ridge).withColumnRenamed("predicted", "ridge_predicted")

@@ -61,7 +61,8 @@ def standardized_pricing_features(spark: SparkSession, data_dir: str) -> DataFra
 def pricing_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and publish the surge model anew, and report its errors."""
     tables = Tables(spark, data_dir)
-    return train_surge_model(tables["bookings"], default_model_folder(tables, "surge"))
+    with default_model_folder(tables, "surge") as folder:
+        return train_surge_model(tables["bookings"], folder)
 
 
 def pricing_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

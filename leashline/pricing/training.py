@@ -32,7 +32,7 @@ def train_surge_model(
 
 def stored_surge_model(tables: Tables) -> SurgeModel:
     """Load this application's model for these bookings, training and publishing it on first use."""
-    folder = default_model_folder(tables, "surge")
-    if not is_published(tables.spark, folder):
-        SurgeModel.fit(PricingHistory.of(tables["bookings"])).save(folder)
-    return SurgeModel.load(tables.spark, folder)
+    with default_model_folder(tables, "surge") as folder:
+        if not is_published(tables.spark, folder):
+            SurgeModel.fit(PricingHistory.of(tables["bookings"])).save(folder)
+        return SurgeModel.load(tables.spark, folder)

@@ -1,5 +1,6 @@
 """Artifact folders: a trained `model`, its `prior` and its `metrics`, published as a whole."""
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -13,6 +14,7 @@ from leashline.sources.tables import Tables, table_path
 from leashline.sources.workspace import work_root
 
 _READY = "ready"
+_folder_locks = {}
 
 
 @contextmanager
@@ -44,8 +46,9 @@ def write_metrics(
     write_json(metrics.select(*about, *figures, F.lit(list(features)).alias("features")), f"{folder}/metrics")
 
 
-def default_model_folder(tables: Tables, kind: str) -> str:
-    """Where this application keeps a model when the caller names no folder.
+@contextmanager
+def default_model_folder(tables: Tables, kind: str) -> Iterator[str]:
+    """Where this application keeps a model when the caller names no folder, for one thread at a time.
 
     The name stands for the booking files as they are now, so changed bookings get a new model.
     """
@@ -53,4 +56,6 @@ def default_model_folder(tables: Tables, kind: str) -> str:
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = listing.load(table_path(spark, tables.folder, "bookings"))
     (version,) = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
-    return f"{work_root(spark)}/{kind}-model-{version}"
+    folder = f"{work_root(spark)}/{kind}-model-{version}"
+    with _folder_locks.setdefault(folder, threading.Lock()):
+        yield folder

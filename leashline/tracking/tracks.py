@@ -1,40 +1,36 @@
 """Duration, distance and speed of each walk, from its raw pings."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leashline.functions.calendar import epoch_seconds
 from leashline.functions.geo import great_circle_km
 from leashline.functions.numeric import total
+from leashline.operators.joins import HOT_GROUP_ROWS, broadcast_if_small
+from leashline.operators.ordering import number_rows
 from leashline.operators.selection import once_each
 
 # A leg covered faster than this is a position glitch, not walking.
 MAX_SPEED_KMH = 20.0
 
-_PIECE_SECONDS = 3600
+_PIECE = ("hour", "part")
+_PING_ORDER = ("recorded_at", "gps_id")
 
 
-def track_summary(pings: DataFrame) -> DataFrame:
+def track_summary(pings: DataFrame, piece_pings: int = HOT_GROUP_ROWS) -> DataFrame:
     """One row per booking in `pings`. The distance sums the legs between fixes, leaving out jumps.
 
     A phone left running can pile up any number of pings on one booking. So tracks are measured in
-    pieces of one hour, and then the legs between neighbouring pieces are added.
+    pieces of bounded size, and then the legs between neighbouring pieces are added.
     """
     fix = F.struct(epoch_seconds(F.col("recorded_at")).alias("second"), "lat", "lng")
-    points = once_each(pings, "gps_id", "booking_id", "recorded_at", "lat", "lng", "speed_mph").withColumns(
-        {
-            "piece": F.floor(epoch_seconds(F.col("recorded_at")) / _PIECE_SECONDS),
-            "fix": F.when(F.col("lat").isNotNull() & F.col("lng").isNotNull(), fix),
-        }
-    )
-    in_piece = Window.partitionBy("booking_id", "piece").orderBy("recorded_at", "gps_id")
-    steps = points.withColumns(
-        {"step": F.row_number().over(in_piece), "previous": _last_before("fix", in_piece)}
-    )
+    points = _in_pieces(pings, piece_pings).withColumn("fix", F.when(F.isnotnull("lat") & F.isnotnull("lng"), fix))
+    in_piece = Window.partitionBy("booking_id", *_PIECE).orderBy(*_PING_ORDER)
+    steps = points.withColumns({"step": F.row_number().over(in_piece), "previous": _last_before("fix", in_piece)})
     fix_step = F.when(F.col("fix").isNotNull(), F.col("step"))
     pieces = (
         _with_leg(steps, "previous", "fix")
-        .groupBy("booking_id", "piece")
+        .groupBy("booking_id", *_PIECE)
         .agg(
             F.count("*").alias("pings"),
             F.count("fix").alias("fixes"),
@@ -48,7 +44,7 @@ def track_summary(pings: DataFrame) -> DataFrame:
             F.max_by("fix", fix_step).alias("last_fix"),
         )
     )
-    in_track = Window.partitionBy("booking_id").orderBy("piece")
+    in_track = Window.partitionBy("booking_id").orderBy(*_PIECE)
     return (
         _with_leg(pieces.withColumn("previous", _last_before("last_fix", in_track)), "previous", "first_fix")
         .groupBy("booking_id")
@@ -64,7 +60,21 @@ def track_summary(pings: DataFrame) -> DataFrame:
     )
 
 
-def _last_before(column: str, window) -> Column:
+def _in_pieces(pings: DataFrame, piece_pings: int) -> DataFrame:
+    """Each ping once, with its clock `hour` and, if a walk has too many pings in that, a `part` of it."""
+    walk_hour = ["booking_id", "hour"]
+    timed = pings.withColumn("hour", F.floor(epoch_seconds(F.col("recorded_at")) / 3600))
+    points = once_each(timed, "gps_id", *walk_hour, "recorded_at", "lat", "lng", "speed_mph")
+    crowded = broadcast_if_small(timed.groupBy(walk_hour).count().where(F.col("count") > piece_pings))
+    whole_hours = points.withColumn("part", F.lit(0))
+    if crowded.isEmpty():
+        return whole_hours
+    numbered = number_rows(points.join(crowded, walk_hour, "left_semi"), ["booking_id", *_PING_ORDER]).rows
+    parts = numbered.withColumn("part", F.floor(F.col("row_index") / piece_pings)).drop("row_index")
+    return whole_hours.join(crowded, walk_hour, "left_anti").unionByName(parts)
+
+
+def _last_before(column: str, window: WindowSpec) -> Column:
     return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 

@@ -1,9 +1,14 @@
+from functools import partial
+from pathlib import Path
+
 import pytest
 
+from leashline import cli
 from leashline.catalog import all_queries
-from leashline.cli import main
-from tests.builders import booking, write_rows
+from leashline.cli import JOBS, STREAMS, main
+from tests.builders import FEW_TREES, write_rows
 from tests.compare import json_records
+from tests.odd_data import odd_tables
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -25,8 +30,20 @@ def test_a_job_uses_the_model_that_it_is_given(sample, surge_run, out_dir):
     assert [slot["month"] for slot in json_records(f"{out_dir}/schedule")] == [12] * 420
 
 
-def test_a_stream_catches_up_and_stops(spark, tmp_path, out_dir, capsys):
-    write_rows(tmp_path / "bookings" / "first.parquet", "bookings", [booking("B1", "2024-06-01 08:15")])
-    main(["stream", "slot-counts", "--inbox", str(tmp_path), "--output", out_dir])
-    assert "2024-06-01 08:00:00" in capsys.readouterr().out
-    assert not spark.streams.active
+@pytest.mark.parametrize("name", JOBS)
+def test_every_job_stores_something(name, odd, demand_run, surge_run, out_dir, monkeypatch):
+    for training in ("train_demand_model", "full_refresh"):
+        monkeypatch.setattr(cli, training, partial(getattr(cli, training), **FEW_TREES))
+    models = ["--demand-model", demand_run.folder, "--surge-model", surge_run.folder]
+    main(["run", name, "--input", odd.folder, "--output", out_dir, *models])
+    assert any(Path(out_dir).rglob("part-*"))
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_every_stream_catches_up_and_stops(name, odd, surge_run, tmp_path, out_dir):
+    for table_name, rows in odd_tables().items():
+        write_rows(tmp_path / table_name / "first.parquet", table_name, rows)
+    folders = ["--inbox", str(tmp_path), "--input", odd.folder, "--output", out_dir]
+    main(["stream", name, *folders, "--surge-model", surge_run.folder])
+    assert any(Path(out_dir).rglob("part-*"))
+    assert not odd.spark.streams.active

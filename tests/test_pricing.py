@@ -94,6 +94,14 @@ def test_boosted_trees_beat_the_ridge_model_on_the_same_rows(sample, history, su
     assert boosted_rmse < surge_run.metrics.rmse < 0.7 * surge_run.metrics.baseline_rmse
 
 
+def test_the_boosted_challenger_is_the_same_however_the_bookings_are_partitioned(sample, configure):
+    def compare(partitions: int):
+        configure({"spark.sql.shuffle.partitions": str(partitions)})
+        return experiments.boosted_comparison(PricingHistory.of(sample["bookings"])).collect()
+
+    assert_same_rows(compare(1), compare(8))
+
+
 def test_a_trial_shows_the_gain_of_a_telling_feature(history, surge_run):
     hint = F.round("surge_multiplier", 2)
     trial = experiments.feature_trial(history, "hint", lambda rows: rows.withColumn("hint", hint))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leashline.marketplace.assignment import assign_walkers
+from leashline.marketplace.owners import pet_pages
 from leashline.marketplace.reviews import enrich_reviews
 from leashline.operators.joins import broadcast_if_small
 from leashline.operators.ordering import number_rows
@@ -13,8 +14,9 @@ from leashline.pricing.features import with_zip_hour_demand
 from leashline.sources.schemas import SCHEMAS
 from leashline.sources.workspace import materialize
 from leashline.streaming.review_match import match_reviews
+from leashline.tracking.tracks import track_summary
 from tests.builders import booking, owner, pet, request, review, walker
-from tests.compare import physical_plan
+from tests.compare import assert_matches_sql, physical_plan
 
 ROWS = 60_000
 
@@ -89,6 +91,17 @@ def test_a_booking_with_a_third_of_all_reviews(spark):
     assert_hot_key_is_split(match_reviews(bookings.select("booking_id", "scheduled_at"), reviews))
 
 
+def test_a_shelter_with_a_third_of_all_pets(spark):
+    owners = many(spark, "pet_owners", owner("C1"), user_id=unique())
+    pets = many(spark, "pets", pet("P1", "C1"), pet_id=unique(), owner_id=hot())
+    assert_hot_key_is_split(pet_pages(owners, pets))
+
+
+@pytest.mark.parametrize("piece_pings", [1, 7])
+def test_a_track_measures_the_same_when_its_crowded_hours_are_cut_up(odd, piece_pings):
+    assert_matches_sql(track_summary(odd["gps_traces"], piece_pings), "walk_track_summary", odd.folder)
+
+
 @pytest.mark.parametrize(("max_rows", "broadcast"), [(100, True), (99, False)])
 def test_only_a_counted_table_is_broadcast(spark, max_rows, broadcast):
     joined = spark.range(1000).join(broadcast_if_small(spark.range(100), max_rows), "id")

@@ -163,7 +163,12 @@ def test_a_half_replaced_model_does_not_count_as_published(spark, out_dir):
 
 def test_changed_bookings_get_a_model_of_their_own(spark, tmp_path):
     tables = Tables(spark, write_tables(tmp_path, bookings=[booking("B1")]))
-    first = default_model_folder(tables, "surge")
-    assert default_model_folder(tables, "surge") == first
+
+    def model_folder() -> str:
+        with default_model_folder(tables, "surge") as folder:
+            return folder
+
+    first = model_folder()
+    assert model_folder() == first
     write_tables(tmp_path, bookings=[booking("B2")])
-    assert default_model_folder(tables, "surge") != first
+    assert model_folder() != first
