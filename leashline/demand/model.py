@@ -12,6 +12,7 @@ from leashline.functions.numeric import round_exact
 from leashline.operators.boosting import BoostingSettings, fit_boosted_trees, with_prediction
 from leashline.operators.splits import TRAIN, in_split
 from leashline.sources.artifacts import publishing, require_published, write_metrics
+from leashline.sources.storage import require_replaceable
 from leashline.sources.workspace import materialize
 
 # The settings of the published model, and the lighter ones of each cross-validation fold.
@@ -59,7 +60,9 @@ class DemandModel:
 
     def save(self, folder: str, metrics: DataFrame | None = None) -> None:
         """Publish the model, its prior and, if given, its metrics, in place of any earlier ones."""
-        with publishing(self.prior.sparkSession, folder):
+        spark = self.prior.sparkSession
+        require_replaceable(spark, f"{folder}/model")
+        with publishing(spark, folder):
             self.trees.write().overwrite().save(f"{folder}/model")
             PRIOR.save(self.prior, folder)
             if metrics is not None:

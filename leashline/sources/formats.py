@@ -1,17 +1,19 @@
 """CSV, JSON and Parquet folders, and tiny tables made from Python values.
 
-Every writer replaces the output of an earlier run and returns the stored rows, read back lazily
-under their own schema. Later steps thus build on what was stored and do not compute it again.
+Every writer replaces the output of an earlier run, but no other files, and returns the stored rows,
+read back lazily. Later steps thus build on what was stored and do not compute it again.
 """
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, TimestampNTZType
 
+from leashline.sources import storage
+
 # RFC 4180: a header, quotes doubled inside quotes, and spaces that belong to the value.
 _CSV_DIALECT = {
     "header": True,
@@ -38,19 +40,19 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
         for field in rows.schema
         if isinstance(field.dataType, TimestampNTZType)
     }
-    writer = rows.withColumns(iso_times).write.mode("overwrite")
+    writer = _replacing(rows.withColumns(iso_times), path)
     writer.options(**_CSV_DIALECT, emptyValue="", maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON record per line, with every field present even when null."""
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+    _replacing(rows, path).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.json(path, schema=rows.schema, mode="FAILFAST")
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, mode="overwrite")
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -59,3 +61,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    storage.require_replaceable(rows.sparkSession, path)
+    return rows.write.mode("overwrite")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_MLLIB_FOLDERS = ("metadata", "stages")
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as that system knows it."""
@@ -22,6 +24,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite anything but an output that Spark wrote, whole or in part."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        return
+    for name in list_names(spark, path):
+        if not name.startswith(("part-", "_", ".")) and name not in _MLLIB_FOLDERS:
+            raise FileExistsError(f"will not replace {path}: {name} is not part of an earlier output")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = resolve(spark, path)
     system.mkdirs(location)

@@ -36,7 +36,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         return local_table(spark, rules.STANDARD_SERVICES, SCHEMAS[name])
     if path.endswith(".csv"):
         return read_csv(spark, path, SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    # Partition folders would otherwise add columns or move them to the end.
+    return spark.read.schema(SCHEMAS[name]).parquet(path).select(SCHEMAS[name].names)
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -71,6 +71,22 @@ def test_an_empty_table_writes_nothing_but_never_leaves_old_rows(spark, tmp_path
     assert read_table(spark, folder, "pet_owners").isEmpty()
 
 
+@pytest.mark.parametrize("own_file", ["pet_owners.csv", "pet_owners.csv/notes.txt"])
+def test_an_output_never_replaces_files_of_another_origin(spark, tmp_path, own_file):
+    file = tmp_path / own_file
+    file.parent.mkdir(exist_ok=True)
+    file.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_table(table(spark, "pet_owners", [owner("C1")]), str(tmp_path), "pet_owners")
+    assert file.read_text() == "keep me"
+
+
+def test_a_partitioned_table_reads_like_a_flat_one(odd, out_dir):
+    dated = odd["bookings"].withColumn("year", F.year("scheduled_at"))
+    dated.write.parquet(f"{out_dir}/bookings.parquet", partitionBy=["year", "month"])
+    assert_same_rows(read_table(odd.spark, out_dir, "bookings").collect(), odd["bookings"].collect())
+
+
 def test_feed_lines_get_the_first_reason_that_applies(spark):
     # These corrupted lines are made up for the test.
     sound = booking("B1", status=' with, "quotes" ', walker_id=None)
