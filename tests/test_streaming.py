@@ -1,7 +1,9 @@
 """The streaming jobs batch by batch. Each delivery is processed by a run of its own, from the checkpoint."""
 
 import uuid
+from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -108,3 +110,19 @@ def test_a_retried_request_is_answered_once(stream, sample, surge_run):
     (answer,) = deliver([valid, valid])
     assert (answer.is_valid, answer.pricing_tier) == (True, "high")
     assert deliver([valid, request(2, hour_of_day=2**31 - 1)]) == [answer, (2, False, None, None, None)]
+
+
+def test_a_stream_that_keeps_running_stays_right_past_compaction(spark, tmp_path, out_dir):
+    (tmp_path / "gps_traces").mkdir()
+    job = walk_sessions(read_stream(spark, str(tmp_path), "gps_traces"), out_dir)
+    times = [at("2024-01-01 08:00") + timedelta(minutes=2 * step) for step in range(KeyedTable.compact_after + 2)]
+    query = job.start(processingTime="0 seconds")
+    try:
+        for number, time in enumerate(times):
+            write_rows(tmp_path / "upload.parquet", "gps_traces", [ping("G0", times[0]), ping(f"G{number}", time)])
+            (tmp_path / "upload.parquet").rename(tmp_path / "gps_traces" / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert any(Path(out_dir).glob("sessions/*-snapshot-*"))
+    assert job.result().collect() == [("B1", times[0], times[-1], len(times), 2.0)]
