@@ -40,10 +40,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a marker or another file of a few bytes."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from leashline.sources import storage
 
 _roots: dict[str, str] = {}
 _roots_lock = threading.Lock()
+_stored_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,20 +57,36 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from the stored copy, whose true size Spark can plan with."""
-    return _store(rows.sparkSession, rows, new_folder(rows.sparkSession, "table"))
+    return _store(rows.sparkSession, rows)
+
+
+def release(stored: DataFrame) -> None:
+    """Remove a table that `materialize` returned, once nothing will read it again."""
+    _remove(stored.sparkSession, _stored_paths.pop(stored))
 
 
 @contextmanager
 def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but read in `spark` and removed after the block, as a long-lived stream needs."""
-    path = new_folder(spark, "table")
+    stored = _store(spark, rows)
     try:
-        yield _store(spark, rows, path)
+        yield stored
     finally:
-        system, location = storage.resolve(spark, path)
-        system.delete(location, True)
+        release(stored)
 
 
-def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def _store(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    path = new_folder(spark, "table")
+    try:
+        rows.write.parquet(path)
+    except BaseException:
+        _remove(spark, path)
+        raise
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stored_paths[stored] = path
+    return stored
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    system, location = storage.resolve(spark, own_path)
+    system.delete(location, True)
