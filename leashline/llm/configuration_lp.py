@@ -4,28 +4,29 @@ A configuration is a multiset of lengths that fits one sequence. The program ask
 each so that every length's demand is covered by the fewest sequences. Its size depends on the
 capacity alone, not on the number of pieces.
 
-It is solved by multiplicative weights. The price of a length is multiplied up while it is short of
-its demand, and down while it is over; the usage of a configuration grows while its pieces are worth
-more than the one sequence that it costs. A knapsack over the prices brings in new configurations.
+It is solved by multiplicative weights, after Garg and Könemann (1998) and Young (2001). Each length
+has a price, at first its share of a sequence. A step adds some of the configuration that a knapsack
+finds dearest, and multiplies the prices of its lengths down by how much of them it covered. Lengths
+that lag behind thus come to outweigh the space that is wasted in placing them.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping
-from itertools import chain
 
 import numpy as np
 
 Configuration = tuple[int, ...]
 
-PRICINGS = 60
-STEPS_PER_PRICING = 40
+# A step covers at most this share of what is left of a length, and is at least a thousandth of its demand.
+STEP_SHARE = 0.25
+LEAST_STEP_SHARE = 0.001
+PRICE_EXPONENT = 0.02
 
-# The two kinds of update chase each other, and settle only while the product of their rates is below 1.
-_USAGE_RATE = 20.0
-_PRICE_RATE = 0.02
-# Shares of the most that a configuration could be used: where a new one starts, and where one is given up.
-_TRIAL_SHARE = 1e-3
-_NEGLIGIBLE_SHARE = 1e-5
+# Long pieces start a little dearer, which saves short ones for closing gaps.
+_LONG_FIRST = 1.02
+# The knapsack is solved anew once tracing its table back falls this far short of what the table promised.
+_STALE = 0.005
+_COVERED = 1e-6
 
 
 def pack_histogram(demand: Mapping[int, int], capacity: int) -> Counter[Configuration]:
@@ -34,47 +35,48 @@ def pack_histogram(demand: Mapping[int, int], capacity: int) -> Counter[Configur
 
 
 def fractional_usage(demand: Mapping[int, int], capacity: int) -> dict[Configuration, float]:
-    """A solution of the linear program that is close to covering and close to optimal."""
-    lengths = np.array(sorted(demand), np.int64)
-    wanted, prices = np.zeros((2, capacity + 1))
-    wanted[lengths], prices[lengths] = [demand[length] for length in lengths], lengths / capacity
-
-    # To begin with, each length is packed with its like only.
-    pool = {(length,) * (capacity // length): count / (capacity // length) for length, count in sorted(demand.items())}
-    for _ in range(PRICINGS if demand else 0):
-        fresh = [found for found in best_configurations(prices, lengths) if found not in pool]
-        configurations = [*pool, *fresh]
-        sizes = np.array([len(configuration) for configuration in configurations])
-        members, starts = np.fromiter(chain.from_iterable(configurations), np.int64), np.cumsum(sizes) - sizes
-        possible = np.minimum.reduceat((wanted / np.bincount(members, minlength=capacity + 1).clip(1))[members], starts)
-        usage = np.append(list(pool.values()), _TRIAL_SHARE * possible[len(pool) :])
-
-        def log_cover() -> np.ndarray:
-            cover = np.bincount(members, np.repeat(usage, sizes), capacity + 1)[lengths]
-            return np.log(cover / wanted[lengths] + 1e-9)
-
-        before = log_cover()
-        for _ in range(STEPS_PER_PRICING):
-            usage *= np.exp((_USAGE_RATE * (np.add.reduceat(prices[members], starts) - 1)).clip(-1, 1))
-            after = log_cover()
-            prices[lengths] *= np.exp(-_PRICE_RATE * (2 * after - before).clip(-3, 3))
-            before = after
-        kept = usage > _NEGLIGIBLE_SHARE * possible
-        pool = {configurations[index]: usage[index] for index in np.flatnonzero(kept)}
-    return pool
-
-
-def best_configurations(prices: np.ndarray, lengths: np.ndarray) -> list[Configuration]:
-    """For each of the lengths, the dearest configuration that holds it. One knapsack table answers for all."""
-    capacity = len(prices) - 1
-    worth, filling = np.zeros(capacity + 1), [()]
-    for room in range(1, capacity + 1):
-        options = prices[1 : room + 1] + worth[room - 1 :: -1]
-        length = int(options.argmax()) + 1
-        worth[room] = options[length - 1]
-        filling.append(filling[room - length] + ((length,) if prices[length] else ()))
-    found = (tuple(sorted((length, *filling[capacity - length]), reverse=True)) for length in lengths.tolist())
-    return list(dict.fromkeys(found))
+    """A near-optimal solution of the linear program, in a few dozen steps per length whatever the demand."""
+    left = {length: float(count) for length, count in demand.items() if count}
+    prices, usage = np.zeros(capacity + 1), defaultdict(float)
+    prices[list(left)] = [(length / capacity) ** _LONG_FIRST for length in left]
+
+    def allowance(length: int) -> float:
+        return min(left[length], max(STEP_SHARE * left[length], LEAST_STEP_SHARE * demand[length], 1))
+
+    while left:
+        worth = knapsack_table(prices)
+        while prices[list(configuration := dearest_configuration(prices, worth))].sum() >= (1 - _STALE) * worth[-1]:
+            counts = Counter(configuration)
+            amount = min(allowance(length) / count for length, count in counts.items())
+            usage[configuration] += amount
+            for length, count in counts.items():
+                before, after = left[length], left.pop(length) - amount * count
+                if after > _COVERED:
+                    left[length] = after
+                prices[length] *= (left.get(length, 0) / before) ** PRICE_EXPONENT
+    return usage
+
+
+def knapsack_table(prices: np.ndarray) -> np.ndarray:
+    """For each amount of room, the highest total price of lengths that fit into it."""
+    worth = np.zeros(len(prices))
+    for room in range(1, len(prices)):
+        worth[room] = _options(prices, worth, room).max()
+    return worth
+
+
+def dearest_configuration(prices: np.ndarray, worth: np.ndarray) -> Configuration:
+    """Trace a table back. Prices only fall, so one that is a few steps old still is a good guide."""
+    chosen, room = [], len(prices) - 1
+    while room and prices[length := int((_options(prices, worth, room) * (prices[1 : room + 1] > 0)).argmax()) + 1]:
+        chosen.append(length)
+        room -= length
+    return tuple(sorted(chosen, reverse=True))
+
+
+def _options(prices: np.ndarray, worth: np.ndarray, room: int) -> np.ndarray:
+    """What the room is worth if its first piece has length 1, 2 and so on."""
+    return prices[1 : room + 1] + worth[room - 1 :: -1]
 
 
 def round_usage(usage: Mapping[Configuration, float], demand: Mapping[int, int], capacity: int) -> Counter[Configuration]:
