@@ -20,18 +20,23 @@ Configuration = tuple[int, ...]
 # A step covers at most this share of what is left of a length, and is at least a thousandth of its demand.
 STEP_SHARE = 0.25
 LEAST_STEP_SHARE = 0.001
-PRICE_EXPONENT = 0.02
+PRICE_EXPONENT = 0.05
 
 # Long pieces start a little dearer, which saves short ones for closing gaps.
-_LONG_FIRST = 1.02
+_LONG_FIRST = 1.15
 # The knapsack is solved anew once tracing its table back falls this far short of what the table promised.
-_STALE = 0.005
+_STALE = 0.015
 _COVERED = 1e-6
 
 
 def pack_histogram(demand: Mapping[int, int], capacity: int) -> Counter[Configuration]:
-    """How many sequences get each configuration, so that each length is placed exactly `demand` times."""
-    return round_usage(fractional_usage(demand, capacity), demand, capacity)
+    """How many sequences get each configuration, so that each length is placed exactly `demand` times.
+
+    The program's solution is rounded twice, whole and without the configurations that leave a gap.
+    """
+    usage = fractional_usage(demand, capacity)
+    full = {configuration: amount for configuration, amount in usage.items() if sum(configuration) == capacity}
+    return min((round_usage(part, demand, capacity) for part in (usage, full)), key=Counter.total)
 
 
 def fractional_usage(demand: Mapping[int, int], capacity: int) -> dict[Configuration, float]:
