@@ -103,7 +103,8 @@ def deal_blocks(quotas: DataFrame, sources: int, shards: int, seed: int) -> Data
     trees = max(1, math.ceil(sources / _SOURCES_PER_TREE))
     whole = F.struct("origin", "quota", F.lit(0).cast("long").alias("first"), F.col("quota").alias("count"))
     nodes = (
-        quotas.groupBy(F.pmod(F.xxhash64("origin"), trees).alias("tree"))
+        quotas.where("quota > 0")
+        .groupBy(F.pmod(F.xxhash64("origin"), trees).alias("tree"))
         .agg(F.sort_array(F.collect_list(whole)).alias("ranges"))
         .withColumns({"low": F.lit(0), "high": F.lit(shards)})
     )
