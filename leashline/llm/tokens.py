@@ -111,8 +111,9 @@ class WordEncoder:
         self._ids = pa.array([], pa.list_(pa.uint32()))
         specials = "".join(token.content[1:] for token in tokenizer.get_added_tokens_decoder().values())
         self._ends_word = _word_end_table(specials.encode())
-        (probed,) = self.encode(pa.array([_PROBE]))
-        if probed.values.to_pylist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+        probes = [_PROBE, " ".join(reversed(_PROBE.split(" ")))]
+        (probed,) = self.encode(pa.array(probes))
+        if probed.to_pylist() != [tokenizer.encode(probe, add_special_tokens=False).ids for probe in probes]:
             raise ValueError("this tokenizer merges across the ends of words, which is not supported")
 
     def encode(self, texts: pa.StringArray) -> Iterator[pa.ListArray]:
