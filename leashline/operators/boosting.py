@@ -1,6 +1,5 @@
 """Gradient-boosted regression trees with squared loss, on MLlib."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,13 +13,14 @@ from leashline.sources.workspace import enable_checkpoints
 # Enough split points to tell apart the prior of each of the 105 operating hours of a week.
 _MAX_BINS = 128
 
-_MIN_PARTITIONS = 2
-_ROWS_PER_PARTITION = 200_000
-
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """`rate` is the share of the remaining error that each further tree corrects."""
+    """`rate` is the share of the remaining error that each further tree corrects.
+
+    `partitions` is the number of tasks that fit. It also decides which rows a subsample holds, so it is
+    a setting and does not follow the data. Allow one for every 200,000 rows or so.
+    """
 
     trees: int
     depth: int
@@ -28,22 +28,19 @@ class BoostingSettings:
     subsample: float = 1.0
     min_leaf_rows: int = 1
     seed: int = 42
+    partitions: int = 2
 
 
 def fit_boosted_trees(
     rows: DataFrame, features: Sequence[str], label: str, settings: BoostingSettings, weight: str | None = None
 ) -> PipelineModel:
-    """Fit a model that carries its own feature order. `rows` is read twice, so it should be stored.
+    """Fit a model that carries its own feature order.
 
     MLlib subsamples by position within a partition. Rows are therefore placed and sorted by their
     values, which makes the model the same for any input order, cluster size or task retry.
     """
-    size = rows.count()
-    if not size:
-        raise ValueError("there are no rows to train on")
-    partitions = max(_MIN_PARTITIONS, math.ceil(size / _ROWS_PER_PARTITION))
     targets = [label, weight] if weight else [label]
-    arranged = rows.repartition(partitions, *features, label).sortWithinPartitions(*features, *targets)
+    arranged = rows.repartition(settings.partitions, *features, label).sortWithinPartitions(*features, *targets)
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     booster = GBTRegressor(
@@ -62,6 +59,8 @@ def fit_boosted_trees(
         booster.setWeightCol(weight)
     enable_checkpoints(rows.sparkSession)
     vectors = assembler.transform(arranged).select("features", *targets).checkpoint()
+    if vectors.isEmpty():
+        raise ValueError("there are no rows to train on")
     return PipelineModel([assembler, booster.fit(vectors)])
 
 

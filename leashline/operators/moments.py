@@ -13,6 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leashline.sources.workspace import temporary_table
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -48,39 +50,66 @@ class Moments:
         return ~np.isclose(self.lows, self.highs, rtol=1e-12, atol=0) & (np.diag(self.scatter) > 0)
 
 
-def moments_by(
-    rows: DataFrame, group: Column, columns: Sequence[str], weight: str | None = None
-) -> dict[Hashable, Moments]:
-    """The moments of each of a few groups. Null counts as 0, and a row counts `weight` times.
+def moments_by(rows: DataFrame, group: Column, columns: Sequence[str]) -> dict[Hashable, Moments]:
+    """The moments of each of a few groups, from one flat aggregate. Null counts as 0.
 
-    Each row becomes one row per column, which keeps the aggregate narrow enough to be compiled.
+    Spark's covariances are updated by deviations from a running mean, so they stay exact however
+    small a column's spread is beside its mean.
     """
-    names = [f"x{index}" for index in range(len(columns))]
-    numbers = rows.select(
-        group.alias("group"),
-        (F.col(weight) if weight else F.lit(1)).alias("weight"),
-        *(F.coalesce(F.col(column).cast("double"), F.lit(0.0)).alias(x) for column, x in zip(columns, names)),
+    numbers, names = _as_numbers(rows, group, columns)
+    upper = np.triu_indices(len(names))
+    figures = numbers.groupBy("group").agg(
+        F.count("*"),
+        F.array(*(F.covar_pop(names[a], names[b]) for a, b in zip(*upper))),
+        *(F.array(*map(aggregate, names)) for aggregate in (F.avg, F.min, F.max)),
     )
-    weighted = F.col("value") * F.col("weight")
-    sums = (
-        numbers.select("*", F.posexplode(F.array(*names)).alias("index", "value"))
-        .groupBy("group", "index")
-        .agg(
-            F.sum("weight"),
-            F.sum(weighted),
-            F.array(*(F.sum(weighted * F.col(x)) for x in names)),
-            F.min("value"),
-            F.max("value"),
+    found = {}
+    for key, size, covariances, means, lows, highs in figures.collect():
+        scatter = np.zeros((len(names), len(names)))
+        scatter[upper] = scatter[upper[::-1]] = np.multiply(covariances, size)
+        found[key] = _moments(columns, size, means, scatter, lows, highs)
+    return found
+
+
+def weighted_moments_by(rows: DataFrame, group: Column, columns: Sequence[str], weight: str) -> dict[Hashable, Moments]:
+    """Like `moments_by`, with each row counted `weight` times. Values are centred before they are multiplied.
+
+    Each row becomes one row per column, which keeps the aggregate narrow however many columns there are.
+    """
+    numbers, names = _as_numbers(rows, group, columns, F.col(weight).alias("weight"))
+    times = F.col("weight")
+    with temporary_table(rows.sparkSession, numbers) as stored:
+        centres = stored.groupBy("group").agg(F.array(*(F.sum(times * F.col(x)) / F.sum(times) for x in names)).alias("at"))
+        deviations = [F.col(x) - F.col("at")[index] for index, x in enumerate(names)]
+        centre = F.col("at")[F.col("index")]
+        weighted = times * (F.col("value") - centre)
+        sums = (
+            stored.join(F.broadcast(centres), "group")
+            .select("*", F.posexplode(F.array(*names)).alias("index", "value"))
+            .groupBy("group", "index")
+            .agg(
+                F.sum(times),
+                F.max(centre) + F.sum(weighted) / F.sum(times),
+                F.array(*(F.sum(weighted * deviation) for deviation in deviations)),
+                F.min("value"),
+                F.max("value"),
+            )
+            .collect()
         )
-    )
     lines = defaultdict(list)
-    for key, _, *figures in sorted(sums.collect(), key=lambda row: row["index"]):
-        lines[key].append(figures)
-    return {key: _from_sums(tuple(columns), *map(np.array, zip(*figures))) for key, figures in lines.items()}
+    for key, _, size, *figures in sorted(sums, key=lambda row: row["index"]):
+        lines[key, size].append(figures)
+    return {key: _moments(columns, size, *zip(*figures)) for (key, size), figures in lines.items()}
+
+
+def _as_numbers(rows: DataFrame, group: Column, columns: Sequence[str], *others: Column) -> tuple[DataFrame, list[str]]:
+    names = [f"x{index}" for index in range(len(columns))]
+    values = (F.coalesce(F.col(column).cast("double"), F.lit(0.0)).alias(x) for column, x in zip(columns, names))
+    return rows.select(group.alias("group"), *values, *others), names
 
 
-def _from_sums(columns, sizes, sums, products, lows, highs) -> Moments:
-    size = int(sizes[0])
-    means = np.clip(sums / size, lows, highs)
-    scatter = np.where(np.outer(lows < highs, lows < highs), products - size * np.outer(means, means), 0.0)
-    return Moments(columns, size, means, scatter, lows, highs)
+def _moments(columns, size, means, scatter, lows, highs) -> Moments:
+    """A constant column gets its exact value as the mean, and no scatter at all."""
+    lows, highs = np.array(lows), np.array(highs)
+    scatter = np.where(np.outer(lows < highs, lows < highs), scatter, 0.0)
+    return Moments(tuple(columns), size, np.clip(means, lows, highs), scatter, lows, highs)

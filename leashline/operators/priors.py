@@ -25,11 +25,22 @@ class Prior:
         return broadcast_if_small(rows.groupBy(*keys, *WEEK_SLOT).agg(mean.alias(self.column)))
 
     def attach(self, rows: DataFrame, table: DataFrame, fallback: float | None = None) -> DataFrame:
-        """Join `table` on all its other columns. A row that it lacks takes the fallback."""
+        """Join `table` on all its other columns. A row that it lacks takes the fallback.
+
+        Rows that bring a prior of their own keep it, and are not looked up.
+        """
+        if self.column in rows.columns:
+            return rows
         keys = [name for name in table.columns if name != self.column]
         value = F.coalesce(self.column, F.lit(self.fallback if fallback is None else fallback))
         return rows.join(table, keys, "left").select(*rows.columns, value.alias(self.column))
 
+    def fill_own(self, rows: DataFrame, training_mean: float) -> DataFrame:
+        """If the rows bring a prior of their own, put `training_mean` where it is null."""
+        if self.column not in rows.columns:
+            return rows
+        return rows.withColumn(self.column, F.coalesce(F.col(self.column).cast("double"), F.lit(training_mean)))
+
     def save(self, table: DataFrame, folder: str) -> None:
         write_csv(table.hint("rebalance").sortWithinPartitions(*WEEK_SLOT), f"{folder}/prior")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leashline.functions.calendar import month_start, year_month
 from leashline.operators.boosting import BoostingSettings, fit_boosted_trees, with_prediction
 from leashline.operators.metrics import improvement_pct, mae, r2, rmse
-from leashline.operators.moments import moments_by
+from leashline.operators.moments import weighted_moments_by
 from leashline.operators.ordering import over_report
 from leashline.operators.ridge import RidgeModel, predict_with_each
 from leashline.pricing.evaluation import holdout_predictions
@@ -42,7 +42,7 @@ def monthly_backtest(bookings: DataFrame, warm_up_months: int = 12, alpha: float
     training = cells.withColumn("test_month", F.explode(test_months)).where("month_start < test_month")
 
     priors = PRIOR.compute(training, "test_month", weight="weight")
-    moments = moments_by(with_features(training, priors), F.col("test_month"), [*FEATURES, LABEL], "weight")
+    moments = weighted_moments_by(with_features(training, priors), F.col("test_month"), [*FEATURES, LABEL], "weight")
     models = {
         (month, earlier.size): RidgeModel.fit(earlier, FEATURES, LABEL, alpha)
         for month, earlier in moments.items()
@@ -78,7 +78,7 @@ def boosted_comparison(history: PricingHistory, settings: BoostingSettings = CHA
 def feature_trial(history: PricingHistory, feature: str, attach: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Test errors of the 'current' model and of one 'with_<feature>', a column that `attach` adds."""
     cells = history.with_features(input_cells(attach(history.train_rows()), feature))
-    (moments,) = moments_by(cells, F.lit("all"), [*FEATURES, feature, LABEL], "weight").values()
+    (moments,) = weighted_moments_by(cells, F.lit("all"), [*FEATURES, feature, LABEL], "weight").values()
     models = {
         "current": RidgeModel.fit(moments, FEATURES, LABEL, PENALTY),
         f"with_{feature}": RidgeModel.fit(moments, [*FEATURES, feature], LABEL, PENALTY),

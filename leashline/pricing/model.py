@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from leashline.functions.calendar import time_flags
 from leashline.functions.numeric import bounds_reached
-from leashline.operators.moments import Moments, moments_by
+from leashline.operators.moments import Moments, weighted_moments_by
 from leashline.operators.ridge import RidgeModel
 from leashline.pricing.features import FEATURES, LABEL, PRIOR, PricingHistory, input_cells, with_features
 from leashline.pricing.tariff import price_tier, with_price
-from leashline.sources.artifacts import publishing, require_published, write_metrics
+from leashline.sources.artifacts import write_metrics
+from leashline.sources.releases import Releases
 
 PENALTY = 1.0
 
@@ -29,7 +30,7 @@ def moments_before(history: PricingHistory, cuts: Iterable[int]) -> dict[int, Mo
     row_index = F.col("row_index")
     rows = history.numbered.rows.where(row_index < cuts[-1])
     cells = input_cells(rows.withColumn("segment", bounds_reached(row_index, cuts)), "segment")
-    segments = moments_by(history.with_features(cells), F.col("segment"), [*FEATURES, LABEL], "weight")
+    segments = weighted_moments_by(history.with_features(cells), F.col("segment"), [*FEATURES, LABEL], "weight")
     return dict(zip(cuts, accumulate((segments[index] for index in range(len(cuts))), operator.add)))
 
 
@@ -44,8 +45,12 @@ class SurgeModel:
         return cls(RidgeModel.fit(moments[history.train_size], FEATURES, LABEL, alpha), history.prior)
 
     def predict(self, rows: DataFrame, fallback_prior: float | None = None) -> DataFrame:
-        """Add the features and the unbounded surge, `predicted`, to rows that have the model's inputs."""
-        return with_features(rows, self.prior, fallback_prior).withColumn("predicted", self.ridge.prediction())
+        """Add the features and the unbounded surge, `predicted`, to rows that have the model's inputs.
+
+        Rows may bring their own `hist_avg_surge`. Where that is null, the mean training label stands in.
+        """
+        featured = with_features(PRIOR.fill_own(rows, self.ridge.intercept), self.prior, fallback_prior)
+        return featured.withColumn("predicted", self.ridge.prediction())
 
     def price(self, slots: DataFrame, fallback_prior: float | None = None) -> DataFrame:
         """Add `surge_multiplier`, `final_price` and `pricing_tier`, without a shuffle.
@@ -59,15 +64,21 @@ class SurgeModel:
         return priced.select(*slots.columns, "surge_multiplier", "final_price", tier)
 
     def save(self, folder: str, metrics: DataFrame | None = None) -> None:
-        """Publish the model, its prior and, if given, its metrics, in place of any earlier ones."""
-        spark = self.prior.sparkSession
-        with publishing(spark, folder):
-            self.ridge.save(spark, f"{folder}/model")
-            PRIOR.save(self.prior, folder)
-            if metrics is not None:
-                write_metrics(metrics, folder, "ridge regression", LABEL, FEATURES, places=4)
+        """Publish the model as the folder's next version. Until that has succeeded, the earlier one serves."""
+        with Releases(self.prior.sparkSession, folder).publishing() as version:
+            self.write(version, metrics)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SurgeModel":
-        require_published(spark, folder)
-        return cls(RidgeModel.load(spark, f"{folder}/model"), PRIOR.load(spark, folder))
+        return cls.read(spark, Releases(spark, folder).current())
+
+    def write(self, version: str, metrics: DataFrame | None = None) -> None:
+        """Fill one version's folder with the model, its prior and, if given, its metrics."""
+        self.ridge.save(self.prior.sparkSession, f"{version}/model")
+        PRIOR.save(self.prior, version)
+        if metrics is not None:
+            write_metrics(metrics, version, "ridge regression", LABEL, FEATURES, places=4)
+
+    @classmethod
+    def read(cls, spark: SparkSession, version: str) -> "SurgeModel":
+        return cls(RidgeModel.load(spark, f"{version}/model"), PRIOR.load(spark, version))
