@@ -11,8 +11,9 @@ from leashline.demand.features import FEATURES, LABEL, PRIOR, DemandHistory, wit
 from leashline.functions.numeric import round_exact
 from leashline.operators.boosting import BoostingSettings, fit_boosted_trees, with_prediction
 from leashline.operators.splits import TRAIN, in_split
-from leashline.sources.artifacts import publishing, require_published, write_metrics
-from leashline.sources.storage import require_replaceable
+from leashline.sources import storage
+from leashline.sources.artifacts import write_metrics
+from leashline.sources.releases import Releases
 from leashline.sources.workspace import materialize
 
 # The settings of the published model, and the lighter ones of each cross-validation fold.
@@ -32,10 +33,13 @@ def demand_level(bookings: Column) -> Column:
 class DemandModel:
     trees: PipelineModel
     prior: DataFrame
+    training_mean: float
 
     @classmethod
     def fit(cls, history: DemandHistory, settings: BoostingSettings = MODEL_SETTINGS) -> "DemandModel":
-        return cls(fit_boosted_trees(history.rows.where(in_split(TRAIN)), FEATURES, LABEL, settings), history.prior)
+        training = history.rows.where(in_split(TRAIN))
+        trees = fit_boosted_trees(training, FEATURES, LABEL, settings)
+        return cls(trees, history.prior, training.agg(F.avg(LABEL)).first()[0])
 
     def predict(self, featured: DataFrame) -> DataFrame:
         """Add `predicted`, never below 0, to rows that have all features."""
@@ -44,31 +48,34 @@ class DemandModel:
     def forecast(self, slots: DataFrame, fallback_prior: float | None = None) -> DataFrame:
         """Answer rows that have hour_of_day, day_of_week, month and year, without a shuffle.
 
-        Adds the prior used, `predicted_bookings` at two decimals and its `demand_level`.
+        Adds the prior used, `predicted_bookings` at two decimals and its `demand_level`. Rows may bring
+        their own `hist_avg_bookings`. Where that is null, the mean training label stands in.
         """
-        predicted = self.predict(with_features(slots, self.prior, fallback_prior))
+        predicted = self.predict(with_features(PRIOR.fill_own(slots, self.training_mean), self.prior, fallback_prior))
         shown = predicted.select(
             *slots.columns, PRIOR.column, round_exact(F.col("predicted"), 2).alias("predicted_bookings")
         )
         return shown.withColumn("demand_level", demand_level(F.col("predicted_bookings")))
 
     def forecast_many(self, rows: DataFrame) -> DataFrame:
-        """`forecast` for a large table: the trees score each distinct slot once, and the rows look it up."""
-        slot = ["hour_of_day", "day_of_week", "month", "year"]
-        answers = materialize(self.forecast(rows.select(slot).distinct()))
-        return rows.join(answers, slot).select(*rows.columns, *answers.drop(*slot).columns)
+        """`forecast` for a large table: the trees score each distinct input once, and the rows look it up."""
+        rows = PRIOR.fill_own(rows, self.training_mean)
+        inputs = [name for name in ("hour_of_day", "day_of_week", "month", "year", PRIOR.column) if name in rows.columns]
+        answers = materialize(self.forecast(rows.select(inputs).distinct()))
+        return rows.join(answers, inputs).select(*rows.columns, *answers.drop(*inputs).columns)
 
     def save(self, folder: str, metrics: DataFrame | None = None) -> None:
-        """Publish the model, its prior and, if given, its metrics, in place of any earlier ones."""
+        """Publish the model as the folder's next version. Until that has succeeded, the earlier one serves."""
         spark = self.prior.sparkSession
-        require_replaceable(spark, f"{folder}/model")
-        with publishing(spark, folder):
-            self.trees.write().overwrite().save(f"{folder}/model")
-            PRIOR.save(self.prior, folder)
+        with Releases(spark, folder).publishing() as version:
+            self.trees.save(f"{version}/model")
+            PRIOR.save(self.prior, version)
+            storage.write_text(spark, f"{version}/training_mean.txt", repr(self.training_mean))
             if metrics is not None:
-                write_metrics(metrics, folder, "gradient-boosted regression trees", LABEL, FEATURES, places=3)
+                write_metrics(metrics, version, "gradient-boosted regression trees", LABEL, FEATURES, places=3)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DemandModel":
-        require_published(spark, folder)
-        return cls(PipelineModel.load(f"{folder}/model"), PRIOR.load(spark, folder))
+        version = Releases(spark, folder).current()
+        training_mean = float(storage.read_text(spark, f"{version}/training_mean.txt"))
+        return cls(PipelineModel.load(f"{version}/model"), PRIOR.load(spark, version), training_mean)

@@ -10,7 +10,8 @@ from leashline.operators.boosting import BoostingSettings
 from leashline.operators.joins import side_by_side
 from leashline.operators.metrics import cv_summary
 from leashline.session import concurrently
-from leashline.sources.artifacts import default_model_folder, is_published
+from leashline.sources.artifacts import default_model_folder
+from leashline.sources.releases import Releases
 from leashline.sources.tables import Tables
 from leashline.sources.workspace import materialize
 
@@ -37,6 +38,6 @@ def train_demand_model(
 def stored_demand_model(tables: Tables) -> DemandModel:
     """Load this application's model for these bookings, training and publishing it on first use."""
     with default_model_folder(tables, "demand") as folder:
-        if not is_published(tables.spark, folder):
+        if not Releases(tables.spark, folder).history():
             DemandModel.fit(DemandHistory.of(tables["bookings"])).save(folder)
         return DemandModel.load(tables.spark, folder)

@@ -50,6 +50,11 @@ def fold_starts(size: int, folds: int = FOLDS) -> list[int]:
     return [size - (folds - fold) * block for fold in range(folds)] if block else []
 
 
+def split_and_fold_starts(size: int) -> list[int]:
+    """Every row index at which the split or a fold of a table of this size begins."""
+    return [train_size(size), *fold_starts(size)]
+
+
 def with_fold(numbered: Numbered, folds: int = FOLDS) -> DataFrame:
     """Add `fold`: the fold that tests the row, or -1 for the earliest rows, which only ever train."""
     return numbered.rows.withColumn("fold", bounds_reached(F.col("row_index"), fold_starts(numbered.size, folds)) - 1)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from leashline.operators.selection import completed
 from leashline.session import concurrently
 from leashline.sources.formats import write_csv
+from leashline.sources.storage import require_apart
 from leashline.sources.tables import Tables, write_table
 
 # The columns of the feature export, in file order.
@@ -32,7 +33,12 @@ def export_features(bookings: DataFrame, out_dir: str) -> DataFrame:
 
 
 def export_dataset(tables: Tables, out_dir: str) -> Mapping[str, DataFrame]:
-    """Write the six marketplace tables and return them as read back. `out_dir` can serve as an input."""
+    """Write the six marketplace tables and return them as read back.
+
+    `out_dir` can later serve as an input. If it holds the present one, nothing is written.
+    """
     originals = tables.marketplace()
+    for name in originals:
+        require_apart(tables.spark, f"{out_dir}/{name}.csv", *originals.values())
     writes = [partial(write_table, rows, out_dir, name) for name, rows in originals.items()]
     return dict(zip(originals, concurrently(tables.spark, *writes)))

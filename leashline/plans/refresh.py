@@ -17,6 +17,7 @@ from leashline.pricing.scoring import price_schedule
 from leashline.pricing.training import train_surge_model
 from leashline.sources import storage
 from leashline.sources.formats import local_table, write_parquet
+from leashline.sources.releases import Releases
 from leashline.sources.tables import Tables
 
 # A stage writes its outputs, replacing whatever a stopped attempt left, and returns its main table.
@@ -32,13 +33,14 @@ def full_refresh(
 ) -> DataFrame:
     """Do the stages that `out_dir` does not record as finished, up to stage number `stop_after`.
 
-    One output folder stands for one refresh, so new data calls for a new folder.
+    One output folder stands for one refresh. It refuses to go on once the input files have changed.
     """
     spark, surge_dir, demand_dir = tables.spark, f"{out_dir}/surge_model", f"{out_dir}/demand_model"
+    _require_same_input(spark, out_dir, tables.fingerprint("bookings", "service_catalog"))
 
     def train_pricing() -> DataFrame:
         train_surge_model(tables["bookings"], surge_dir)
-        return pricing_features.PRIOR.read(spark, surge_dir)
+        return pricing_features.PRIOR.read(spark, Releases(spark, surge_dir).current())
 
     def write_schedule() -> DataFrame:
         schedule = price_schedule(SurgeModel.load(spark, surge_dir), tables["service_catalog"])
@@ -46,7 +48,7 @@ def full_refresh(
 
     def train_demand() -> DataFrame:
         train_demand_model(tables["bookings"], demand_dir, settings, fold_settings)
-        return demand_features.PRIOR.read(spark, demand_dir)
+        return demand_features.PRIOR.read(spark, Releases(spark, demand_dir).current())
 
     def write_forecast() -> DataFrame:
         return write_parquet(forecast_week(DemandModel.load(spark, demand_dir)), f"{out_dir}/forecast_week")
@@ -77,3 +79,11 @@ def run_unfinished(spark: SparkSession, stages: Mapping[str, Stage], out_dir: st
         finished_in_run, output_rows = storage.list_names(spark, markers)[0].split("-")
         records.append((stage_no, name, int(finished_in_run), int(output_rows)))
     return local_table(spark, records, "stage_no int, stage string, finished_in_run int, output_rows bigint")
+
+
+def _require_same_input(spark: SparkSession, out_dir: str, fingerprint: str) -> None:
+    recorded = storage.list_names(spark, f"{out_dir}/_input")
+    if not recorded:
+        storage.write_text(spark, f"{out_dir}/_input/{fingerprint}")
+    elif recorded != [fingerprint]:
+        raise ValueError(f"the refresh in {out_dir} was begun on other input files; use a new output folder")

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from leashline.operators.joins import side_by_side
 from leashline.operators.metrics import cv_summary
 from leashline.operators.ridge import RidgeModel
-from leashline.operators.splits import fold_starts
+from leashline.operators.splits import split_and_fold_starts
 from leashline.pricing.evaluation import fold_errors, holdout_metrics
 from leashline.pricing.features import FEATURES, LABEL, PricingHistory
 from leashline.pricing.model import PENALTY, SurgeModel, moments_before
-from leashline.sources.artifacts import default_model_folder, is_published
+from leashline.sources.artifacts import default_model_folder
+from leashline.sources.releases import Releases
 from leashline.sources.tables import Tables
 from leashline.sources.workspace import materialize
 
@@ -20,7 +21,7 @@ def train_surge_model(
 ) -> DataFrame:
     """Fit, test and cross-validate the model, publish it in `folder`, and return its metrics."""
     history = PricingHistory.of(bookings, prior_from_training_only)
-    moments = moments_before(history, [history.train_size, *fold_starts(history.numbered.size)])
+    moments = moments_before(history, split_and_fold_starts(history.numbered.size))
     model = SurgeModel(RidgeModel.fit(moments[history.train_size], FEATURES, LABEL, alpha), history.prior)
 
     cross_validated = fold_errors(history, moments, [alpha]).agg(*cv_summary())
@@ -33,6 +34,6 @@ def train_surge_model(
 def stored_surge_model(tables: Tables) -> SurgeModel:
     """Load this application's model for these bookings, training and publishing it on first use."""
     with default_model_folder(tables, "surge") as folder:
-        if not is_published(tables.spark, folder):
+        if not Releases(tables.spark, folder).history():
             SurgeModel.fit(PricingHistory.of(tables["bookings"])).save(folder)
         return SurgeModel.load(tables.spark, folder)

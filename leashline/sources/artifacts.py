@@ -1,39 +1,20 @@
-"""Artifact folders: a trained `model`, its `prior` and its `metrics`, published as a whole."""
+"""Artifact folders: a trained `model`, its `prior` and its `metrics`."""
 
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leashline.functions.numeric import round_exact
-from leashline.sources import storage
 from leashline.sources.formats import write_json
-from leashline.sources.tables import Tables, table_path
+from leashline.sources.tables import Tables
 from leashline.sources.workspace import work_root
 
-_READY = "ready"
 _folder_locks = {}
 
 
-@contextmanager
-def publishing(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Mark the folder as unusable while the block writes to it, so a stopped run is never loaded."""
-    storage.write_text(spark, f"{folder}/_STATE", "writing")
-    yield
-    storage.write_text(spark, f"{folder}/_STATE", _READY)
-
-
-def is_published(spark: SparkSession, folder: str) -> bool:
-    return storage.read_text(spark, f"{folder}/_STATE") == _READY
-
-
-def require_published(spark: SparkSession, folder: str) -> None:
-    if not is_published(spark, folder):
-        raise FileNotFoundError(f"{folder} holds no finished model; run its training job first")
-
-
 def write_metrics(
     metrics: DataFrame, folder: str, model: str, target: str, features: Sequence[str], places: int
 ) -> None:
@@ -52,10 +33,6 @@ def default_model_folder(tables: Tables, kind: str) -> Iterator[str]:
 
     The name stands for the booking files as they are now, so changed bookings get a new model.
     """
-    spark = tables.spark
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = listing.load(table_path(spark, tables.folder, "bookings"))
-    (version,) = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
-    folder = f"{work_root(spark)}/{kind}-model-{version}"
+    folder = f"{work_root(tables.spark)}/{kind}-model-{tables.fingerprint('bookings')}"
     with _folder_locks.setdefault(folder, threading.Lock()):
         yield folder

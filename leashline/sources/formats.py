@@ -1,7 +1,7 @@
 """CSV, JSON and Parquet folders, and tiny tables made from Python values.
 
-Every writer replaces the output of an earlier run, but no other files, and returns the stored rows,
-read back lazily. Later steps thus build on what was stored and do not compute it again.
+Every writer replaces the output of an earlier run, but neither its own input nor other files, and
+returns the stored rows, read back lazily. Later steps thus build on what was stored.
 """
 
 from collections.abc import Iterable, Sequence
@@ -25,11 +25,17 @@ _CSV_DIALECT = {
 
 # A CSV file whose values may hold line breaks is read by a single task, so files are kept small.
 _CSV_ROWS_PER_FILE = 1_000_000
+_MULTI_LINE_MARKER = "_MULTILINE"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV with a header. Empty text is null; a wrong header or an unreadable value is an error."""
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = False) -> DataFrame:
+    """Read CSV with a header. Empty text is null; a wrong header or an unreadable value is an error.
+
+    Many tasks share a large file, unless its values may hold line breaks. That is declared by
+    `multi_line`, or by the marker that `write_csv` leaves in its folders.
+    """
+    multi_line = multi_line or storage.exists(spark, f"{path}/{_MULTI_LINE_MARKER}")
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
     return reader.schema(schema).csv(path)
 
 
@@ -42,6 +48,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     }
     writer = _replacing(rows.withColumns(iso_times), path)
     writer.options(**_CSV_DIALECT, emptyValue="", maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
+    storage.write_text(rows.sparkSession, f"{path}/{_MULTI_LINE_MARKER}")
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
@@ -64,5 +71,6 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    storage.require_apart(rows.sparkSession, path, rows)
     storage.require_replaceable(rows.sparkSession, path)
     return rows.write.mode("overwrite")

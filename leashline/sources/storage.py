@@ -1,8 +1,9 @@
 """Small file operations on whatever storage Spark writes to: HDFS, an object store or a local disk."""
 
-from pyspark.sql import SparkSession
+import os
+from urllib.parse import unquote, urlsplit
 
-_MLLIB_FOLDERS = ("metadata", "stages")
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str):
@@ -29,10 +30,26 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     if exists(spark, f"{path}/_SUCCESS"):
         return
     for name in list_names(spark, path):
-        if not name.startswith(("part-", "_", ".")) and name not in _MLLIB_FOLDERS:
+        if not name.startswith(("part-", "_", ".")):
             raise FileExistsError(f"will not replace {path}: {name} is not part of an earlier output")
 
 
+def require_apart(spark: SparkSession, path: str, *sources: DataFrame) -> None:
+    """Refuse an output folder that holds a file which any of the sources reads."""
+    system, location = resolve(spark, path)
+    if not system.exists(location):
+        return
+    folder = _canonical(system.makeQualified(location).toUri().toString())
+    for file in (file for rows in sources for file in rows.inputFiles()):
+        if _canonical(file).startswith(folder):
+            raise FileExistsError(f"will not write to {path}: it holds the input {file}")
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = resolve(spark, path)
     system.mkdirs(location)
@@ -69,3 +86,10 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     _, target_location = resolve(spark, target)
     if not system.rename(source_location, target_location):
         raise OSError(f"could not move {source} to {target}")
+
+
+def _canonical(uri: str) -> str:
+    """One spelling for each place, with local links followed and a slash at the end."""
+    scheme, host, path, *_ = urlsplit(uri)
+    path = os.path.realpath(unquote(path)) if scheme == "file" else unquote(path)
+    return f"{scheme}://{host}{path.rstrip('/')}/"

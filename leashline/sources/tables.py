@@ -1,16 +1,22 @@
 """A folder of input tables, each stored as `<name>.parquet` or `<name>.csv` (a file or a folder)."""
 
-import logging
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leashline import rules
 from leashline.sources import storage
 from leashline.sources.formats import local_table, read_csv, write_csv
 from leashline.sources.schemas import MARKETPLACE_TABLES, SCHEMAS
 
-_log = logging.getLogger(__name__)
+# Session settings: the CSV tables whose values may hold line breaks, separated by commas; and whether
+# the standard services stand in for a missing catalog.
+MULTI_LINE_SETTING = "spark.leashline.multiLineTables"
+STANDARD_SERVICES_SETTING = "spark.leashline.standardServices"
+
+_FREE_TEXT_TABLES = "reviews,pet_owners,walkers,pets,service_catalog"
 
 # Other names under which a table may be delivered.
 _ALIASES = {"pet_owners": ("clients",)}
@@ -26,16 +32,17 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `name` under its declared schema. A folder without a catalog has the standard services."""
+    """The table `name` under its declared schema."""
     try:
         path = table_path(spark, folder, name)
     except FileNotFoundError:
-        if name != "service_catalog" or not storage.exists(spark, folder):
+        may_stand_in = name == "service_catalog" and spark.conf.get(STANDARD_SERVICES_SETTING, "false") == "true"
+        if not (may_stand_in and storage.exists(spark, folder)):
             raise
-        _log.warning("%s has no service_catalog; using the standard services", folder)
         return local_table(spark, rules.STANDARD_SERVICES, SCHEMAS[name])
     if path.endswith(".csv"):
-        return read_csv(spark, path, SCHEMAS[name])
+        multi_line = name in spark.conf.get(MULTI_LINE_SETTING, _FREE_TEXT_TABLES).split(",")
+        return read_csv(spark, path, SCHEMAS[name], multi_line)
     # Partition folders would otherwise add columns or move them to the end.
     return spark.read.schema(SCHEMAS[name]).parquet(path).select(SCHEMAS[name].names)
 
@@ -65,3 +72,11 @@ class Tables:
     def marketplace(self) -> dict[str, DataFrame]:
         """The six tables of a delivered data set, by name."""
         return {name: self[name] for name in MARKETPLACE_TABLES}
+
+    def fingerprint(self, *names: str) -> str:
+        """A short text that changes whenever a file of these tables does: its path, size or time."""
+        files = [file for name in names for file in self[name].inputFiles()]
+        if not files:
+            return "0"
+        listing = self.spark.read.format("binaryFile").load([unquote(file) for file in files])
+        return listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]

@@ -2,11 +2,13 @@
 
 import json
 import math
+import re
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from leashline.sources.releases import Releases
 from leashline.sources.schemas import SCHEMAS
 from leashline.sql import sql_text
 
@@ -38,6 +40,10 @@ def json_records(folder: str) -> list[dict]:
     return [json.loads(line) for file in Path(folder).glob("*.json") for line in file.read_bytes().splitlines()]
 
 
+def published_metrics(folder: str) -> list[dict]:
+    return json_records(f"{Releases(SparkSession.active(), folder).current()}/metrics")
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows, in any order, of the statement called `name`."""
     with connect(data_dir) as connection:
@@ -51,6 +57,19 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def pushed_filters(result: DataFrame) -> str:
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return " ".join(re.findall(r"PushedFilters: (.*)", plan))
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """Run a query, with adaptive execution off, and count the rows that its file scans decode."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def assert_scalable_plan(result: DataFrame) -> None:
     """The plan pairs no table with all rows of another and runs no Python row by row."""
     plan = physical_plan(result)

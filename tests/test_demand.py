@@ -14,7 +14,7 @@ from leashline.operators.boosting import BoostingSettings
 from leashline.sources.formats import local_table
 from leashline.sql import sql_text
 from tests.builders import PEAK_HOURS, booking, table
-from tests.compare import assert_same_rows, json_records, query_rows
+from tests.compare import assert_same_rows, published_metrics, query_rows
 
 
 def rms(errors) -> float:
@@ -53,7 +53,7 @@ def test_reported_metrics_are_those_of_the_reloaded_model(demand_run, holdout):
     )
     assert metrics.rmse_improvement_pct == pytest.approx(100 * (1 - metrics.rmse / metrics.baseline_rmse))
 
-    (report,) = json_records(f"{demand_run.folder}/metrics")
+    (report,) = published_metrics(demand_run.folder)
     assert (report["target"], report["features"], report["train_rows"]) == ("booking_count", list(FEATURES), 8760)
     assert report["cv_mae"] == round(metrics.cv_mae, 3)
     assert report["mae_improvement_pct"] == round(metrics.mae_improvement_pct, 1)
@@ -105,6 +105,15 @@ def test_the_fallback_prior_can_be_chosen(spark, demand_run):
     assert demand_run.model.forecast(night, fallback_prior=0.1).first().hist_avg_bookings == 0.1
 
 
+def test_a_row_may_bring_its_own_prior(sample, demand_run):
+    columns = "hour_of_day int, day_of_week int, month int, year int, hist_avg_bookings double"
+    slots = local_table(sample.spark, [(8, 0, 4, 2025, prior) for prior in (0.1, 2.0, None)], columns)
+    low, unknown, high = sorted(demand_run.model.forecast_many(slots).collect())
+    training_mean = f"SELECT avg(booking_count) FROM ({sql_text('demand_features')}) WHERE split = 'train'"
+    assert_same_rows([[unknown.hist_avg_bookings]], query_rows(training_mean, sample.folder))
+    assert low.predicted_bookings < high.predicted_bookings
+
+
 def test_the_week_follows_the_prior_and_is_shaded_by_its_busiest_hour(demand_run):
     week = scoring.forecast_week(demand_run.model)
     cells = scoring.forecast_intensity(week).join(demand_run.model.prior, ["hour_of_day", "day_of_week"]).toPandas()
