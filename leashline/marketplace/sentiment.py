@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leashline.functions.text import known_sentiment
-from leashline.operators.ordering import number_rows
+from leashline.operators.ordering import number_periods
 from leashline.operators.selection import once_each
-from leashline.operators.splits import TEST, TRAIN, in_split, split_by_row
+from leashline.operators.splits import TEST, TRAIN, in_split, split_by_row, train_size
 
 _HASH_BUCKETS = 2**17
 
@@ -49,7 +49,8 @@ def label_unseen_reviews(reviews: DataFrame) -> DataFrame:
     """Train on the earlier 80% of labelled reviews; label the later ones and those without a label."""
     written = reviews.where(F.trim("body") != "").withColumn("label", known_sentiment(F.col("sentiment_label")))
     texts = once_each(written, "review_id", "posted_at", "body", "label")
-    labelled = split_by_row(number_rows(texts.dropna(subset="label"), ["posted_at", "review_id"]))
+    periods = number_periods(texts.dropna(subset="label"), ["posted_at", "review_id"], lambda size: [train_size(size)])
+    labelled = split_by_row(periods)
     unlabelled = texts.where(F.col("label").isNull()).withColumn("split", F.lit("unlabelled"))
 
     model = SentimentModel.fit(labelled.where(in_split(TRAIN)))

@@ -4,13 +4,15 @@ The table is range-partitioned into sorted runs and stored, which fixes the samp
 good. A row's position is then its place in its run plus the sizes of all earlier runs.
 """
 
-from collections.abc import Mapping, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leashline.functions.numeric import literal_array
+from leashline.functions.numeric import bounds_reached, literal_array
 from leashline.session import shuffle_partitions
 from leashline.sources.workspace import materialize
 
@@ -36,6 +38,31 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> Numbered:
     return Numbered(runs.select((F.col("_place") + _by_run(shifts)).alias("row_index"), *rows.columns), size)
 
 
+def number_periods(rows: DataFrame, order: Sequence[str], cuts_of: Callable[[int], Iterable[int]]) -> Numbered:
+    """Like `number_rows` for an order that begins with a time, but with `row_index` rounded down to a cut.
+
+    `cuts_of` gives the few row indexes at which a table of a given size is to be cut. A count per
+    date shows on which dates they fall, and only the rows of those dates are sorted.
+    """
+    stored, date = materialize(rows), F.to_date(order[0])
+    daily = sorted(stored.groupBy(date).count().collect())
+    *starts, size = accumulate((count for _, count in daily), initial=0)
+    cuts = sorted({cut for cut in cuts_of(size) if 0 < cut < size})
+    cut_days = [bisect_right(starts, cut) - 1 for cut in cuts]
+    cut_dates = [daily[day][0] for day in cut_days]
+
+    # Where each cut lies among the rows of the cut dates alone.
+    places = [
+        cut - starts[day] + sum(daily[earlier][1] for earlier in set(cut_days) if earlier < day)
+        for cut, day in zip(cuts, cut_days)
+    ]
+    period_start, on_cut_date = literal_array([0, *cuts], "bigint"), date.isin(cut_dates)
+    divided = number_rows(stored.where(on_cut_date), order).rows
+    by_place = divided.withColumn("row_index", period_start[bounds_reached(F.col("row_index"), places)])
+    by_date = stored.where(~on_cut_date).withColumn("row_index", period_start[bounds_reached(date, cut_dates)])
+    return Numbered(by_place.unionByName(by_date), size)
+
+
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add `position`, counting from 1 in the given order, to a table of any size."""
     numbered = number_rows(rows, order).rows

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from leashline import rules
 from leashline.functions.encoding import CYCLIC_FEATURES, cyclic_columns, one_hot_columns
 from leashline.operators.joins import with_group_size
-from leashline.operators.ordering import Numbered, number_rows
+from leashline.operators.ordering import Numbered, number_periods, number_rows
 from leashline.operators.priors import WEEK_SLOT, Prior
 from leashline.operators.selection import completed, once_each
-from leashline.operators.splits import train_size
+from leashline.operators.splits import split_and_fold_starts, train_size
 from leashline.sources.workspace import materialize
 
 LABEL = "surge_multiplier"
@@ -81,9 +81,18 @@ class PricingHistory:
     prior: DataFrame
 
     @classmethod
-    def of(cls, bookings: DataFrame, prior_from_training_only: bool = False) -> "PricingHistory":
-        """By default the prior averages all rows, which lets a little of the test labels into it."""
-        numbered = number_rows(labelled_inputs(bookings), TIME_ORDER)
+    def of(
+        cls, bookings: DataFrame, prior_from_training_only: bool = False, exact_positions: bool = False
+    ) -> "PricingHistory":
+        """By default the prior averages all rows, which lets a little of the test labels into it.
+
+        `row_index` tells only a row's split and fold, unless `exact_positions` asks for a sort of all rows.
+        """
+        rows = labelled_inputs(bookings)
+        if exact_positions:
+            numbered = number_rows(rows, TIME_ORDER)
+        else:
+            numbered = number_periods(rows, TIME_ORDER, split_and_fold_starts)
         known = train_size(numbered.size) if prior_from_training_only else numbered.size
         return cls(numbered, PRIOR.compute(numbered.rows.where(F.col("row_index") < known)))
 
@@ -101,10 +110,10 @@ class PricingHistory:
         return with_features(rows, self.prior)
 
 
-def point_in_time_prior(bookings: DataFrame) -> DataFrame:
-    """Each completed booking once, with the prior of its hour and weekday from earlier dates only."""
+def point_in_time_prior(bookings: DataFrame, *columns: str, fallback: float | None = PRIOR.fallback) -> DataFrame:
+    """Each completed booking once, with any further `columns` and its hour's prior from earlier dates only."""
     date = F.to_date("scheduled_at").alias("slot_date")
-    done = materialize(once_each(completed(bookings), "booking_id", *WEEK_SLOT, date, LABEL))
+    done = materialize(once_each(completed(bookings), "booking_id", *WEEK_SLOT, date, LABEL, *columns))
     daily = done.groupBy(*WEEK_SLOT, "slot_date").agg(F.count(LABEL).alias("known"), F.sum(LABEL).alias("surge"))
     earlier = Window.partitionBy(*WEEK_SLOT).orderBy("slot_date").rowsBetween(Window.unboundedPreceding, -1)
     known, surge = F.sum("known").over(earlier), F.sum("surge").over(earlier)
@@ -112,7 +121,7 @@ def point_in_time_prior(bookings: DataFrame) -> DataFrame:
         *WEEK_SLOT,
         "slot_date",
         F.coalesce(known, F.lit(0)).alias("history_rows"),
-        F.coalesce(F.try_divide(surge, known), F.lit(PRIOR.fallback)).alias(PRIOR.column),
+        F.coalesce(F.try_divide(surge, known), F.lit(fallback)).alias(PRIOR.column),
     )
     matched = done.join(materialize(as_of), [*WEEK_SLOT, "slot_date"])
-    return matched.select("booking_id", *WEEK_SLOT, "history_rows", PRIOR.column)
+    return matched.select("booking_id", *WEEK_SLOT, "history_rows", PRIOR.column, *columns)

@@ -54,7 +54,7 @@ def pricing_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardized_pricing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pricing features on one scale, which is learned from the training rows."""
-    history = _history(spark, data_dir)
+    history = _history(spark, data_dir, exact_positions=True)
     return evaluation.standardized_features(history, SurgeModel.fit(history))
 
 
@@ -77,13 +77,13 @@ def pricing_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pricing_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted beside charged surge for each booking that the model never saw; 200 are marked to look at."""
-    predictions = _holdout(spark, data_dir).select("row_index", "booking_id", "actual", "predicted")
-    return evaluation.with_inspection_sample(predictions)
+    predictions = _holdout(_history(spark, data_dir, exact_positions=True))
+    return evaluation.with_inspection_sample(predictions.select("row_index", "booking_id", "actual", "predicted"))
 
 
 def revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the model's prices would have earned beside flat prices and the real ones."""
-    return evaluation.revenue_impact(_holdout(spark, data_dir))
+    return evaluation.revenue_impact(_holdout(_history(spark, data_dir)))
 
 
 def pricing_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def pricing_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_pricing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge and boosted trees side by side on each held-out booking."""
-    return experiments.boosted_comparison(_history(spark, data_dir))
+    return experiments.boosted_comparison(_history(spark, data_dir, exact_positions=True))
 
 
 def validate_price_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +128,11 @@ def price_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.price_curve(price_schedule(spark, data_dir))
 
 
-def _history(spark: SparkSession, data_dir: str) -> PricingHistory:
-    return PricingHistory.of(read_table(spark, data_dir, "bookings"))
+def _history(spark: SparkSession, data_dir: str, exact_positions: bool = False) -> PricingHistory:
+    return PricingHistory.of(read_table(spark, data_dir, "bookings"), exact_positions=exact_positions)
 
 
-def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = _history(spark, data_dir)
+def _holdout(history: PricingHistory) -> DataFrame:
     return evaluation.holdout_predictions(history, SurgeModel.fit(history))
 
 

@@ -5,25 +5,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from leashline.pricing import evaluation, experiments, scoring
-from leashline.pricing.features import FEATURES, PricingHistory
+from leashline.pricing.features import FEATURES, LABEL, PricingHistory
 from leashline.pricing.model import SurgeModel
 from leashline.pricing.training import train_surge_model
 from leashline.sources.formats import local_table
 from leashline.sql import sql_text
 from tests.builders import booking, table
-from tests.compare import assert_matches_sql, assert_same_rows, json_records, query_rows
+from tests.compare import assert_matches_sql, assert_same_rows, published_metrics, query_rows
 
 HOLDOUT_SQL = f"{sql_text('holdout_fit')} SELECT row_index, booking_id, surge_multiplier, predicted FROM predictions"
 
 
 @pytest.fixture(scope="module")
 def history(sample):
-    return PricingHistory.of(sample["bookings"])
+    return PricingHistory.of(sample["bookings"], exact_positions=True)
 
 
 def test_the_artifacts_hold_prior_and_rounded_metrics(sample, surge_run):
     assert_matches_sql(surge_run.model.prior, "surge_prior", sample.folder)
-    (report,) = json_records(f"{surge_run.folder}/metrics")
+    (report,) = published_metrics(surge_run.folder)
     assert (report["target"], report["features"], report["n_features"]) == ("surge_multiplier", list(FEATURES), 17)
     assert report["prior_from_training_only"] is False
     assert report["mae"] == round(surge_run.metrics.mae, 4)
@@ -43,11 +43,31 @@ def test_a_rerun_replaces_the_artifacts_and_a_loaded_model_keeps_working(spark,
     metrics = train(1.3)
     assert (surges(earlier), surges(SurgeModel.load(spark, out_dir))) == ({1.1}, {1.3})
     assert (metrics.mae, metrics.r2, metrics.mae_improvement_pct, metrics.cv_mae) == (0, None, None, None)
-    assert [report["revenue_lift_pct"] for report in json_records(f"{out_dir}/metrics")] == [30.0]
+    assert [report["revenue_lift_pct"] for report in published_metrics(out_dir)] == [30.0]
+
+
+def test_the_old_model_serves_after_a_failed_save(spark, surge_run, demand_run, tmp_path):
+    for name, model in {"surge": surge_run.model, "demand": demand_run.model}.items():
+        folder = str(tmp_path / name)
+        model.save(folder)
+        with pytest.raises(Exception, match="disk full"):
+            model.save(folder, spark.range(1).select(F.raise_error("disk full").cast("int").alias("mae")))
+        assert_same_rows(type(model).load(spark, folder).prior.collect(), model.prior.collect())
+
+
+def test_a_nearly_flat_surge_is_scaled_and_fitted_as_numpy_does(sample):
+    raised = (F.col("is_peak_hour") == 1) & (F.pmod(F.xxhash64("booking_id"), 1000) < 3)
+    history = PricingHistory.of(sample["bookings"].withColumn(LABEL, F.when(raised, 1.1801).otherwise(1.18)))
+    ridge, rows = SurgeModel.fit(history).ridge, history.with_features(history.train_rows()).toPandas()
+    features, label = rows[list(FEATURES)].to_numpy(float), rows[LABEL].to_numpy()
+    scores = (features - features.mean(axis=0)) / features.std(axis=0)
+    expected = np.linalg.solve(scores.T @ scores + np.eye(len(FEATURES)), scores.T @ (label - label.mean()))
+    assert ridge.scales == pytest.approx(features.std(axis=0), rel=1e-9, abs=0)
+    assert ridge.coefficients == pytest.approx(expected, rel=1e-6, abs=1e-15)
 
 
 def test_holdout_predictions_and_their_sample(tables):
-    history = PricingHistory.of(tables["bookings"])
+    history = PricingHistory.of(tables["bookings"], exact_positions=True)
     predictions = evaluation.holdout_predictions(history, SurgeModel.fit(history))
     narrow = predictions.select("row_index", "booking_id", "actual", "predicted")
     rows = sorted(evaluation.with_inspection_sample(narrow).collect())
@@ -74,6 +94,15 @@ def test_a_caller_may_bring_a_base_price(spark, surge_run):
     assert (rush.pricing_tier, quiet.pricing_tier) == ("high", "standard")
 
 
+def test_a_caller_may_bring_a_prior(spark, surge_run):
+    columns = """hour_of_day int, day_of_week int, month int, service_type string, zip_hour_demand int,
+                 base_price double, hist_avg_surge double"""
+    slots = local_table(spark, [(12, 0, 4, "walk_30", 1, 16.0, prior) for prior in (1.0, None, 1.2)], columns)
+    low, unknown, high = surge_run.model.price(slots).collect()
+    assert unknown.hist_avg_surge == surge_run.model.ridge.intercept
+    assert low.surge_multiplier < unknown.surge_multiplier < high.surge_multiplier
+
+
 def test_a_service_that_the_schedule_lacks_has_no_slots(sample, surge_run):
     catalog = sample["service_catalog"]
     schedule = scoring.price_schedule(surge_run.model, catalog.where("service_type <> 'drop_in'"))
@@ -97,7 +126,7 @@ def test_boosted_trees_beat_the_ridge_model_on_the_same_rows(sample, history, su
 def test_the_boosted_challenger_is_the_same_however_the_bookings_are_partitioned(sample, configure):
     def compare(partitions: int):
         configure({"spark.sql.shuffle.partitions": str(partitions)})
-        return experiments.boosted_comparison(PricingHistory.of(sample["bookings"])).collect()
+        return experiments.boosted_comparison(PricingHistory.of(sample["bookings"], exact_positions=True)).collect()
 
     assert_same_rows(compare(1), compare(8))
 
