@@ -1,9 +1,11 @@
 """Ways of combining tables that hold up under hot keys and never broadcast on trust."""
 
+import math
 from collections.abc import Iterable
 from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leashline.sources.workspace import materialize
@@ -11,6 +13,7 @@ from leashline.sources.workspace import materialize
 MAX_BROADCAST_ROWS = 10_000
 MAX_BROADCAST_GROUPS = 200_000
 HOT_GROUP_ROWS = 20_000
+MAX_PUSHED_RANGES = 32
 
 
 def splittable(summary: DataFrame) -> DataFrame:
@@ -57,12 +60,17 @@ def with_group_size(rows: DataFrame, keys: list[str], name: str, hot_from: int =
 def mentioned_in(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose `key` occurs in a smaller, stored batch.
 
-    The batch's range of keys is pushed down to the files. Ids grow with time, so most old files are
-    skipped, and the rest is narrowed without a shuffle whenever the batch is small on disk.
+    A few tight ranges around the batch's keys are pushed down to the files. If those are sorted, all
+    pages in between are skipped. The rest is narrowed without a shuffle whenever the batch is small.
     """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    wanted = splittable(batch.select(key).distinct())
-    return stored.where(F.col(key).between(low, high)).join(wanted, key, "left_semi")
+    wanted = batch.select(key).dropna().distinct()
+    keys = sorted(row[0] for row in wanted.take(MAX_BROADCAST_ROWS + 1))
+    if len(keys) > MAX_BROADCAST_ROWS:
+        runs = wanted.agg(F.min(key), F.max(key)).collect()
+    else:
+        runs = batched(keys, max(1, math.ceil(len(keys) / MAX_PUSHED_RANGES)))
+    in_a_range = _any_of([F.col(key).between(run[0], run[-1]) for run in runs])
+    return stored.where(in_a_range).join(splittable(wanted), key, "left_semi")
 
 
 def attach_service(rows: DataFrame, catalog: DataFrame, *columns: str, how: str = "left") -> DataFrame:
@@ -79,3 +87,11 @@ def side_by_side(*figures: DataFrame) -> DataFrame:
     """One row from several one-row tables with different columns, computed in parallel."""
     rows = stacked(figures)
     return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """Their disjunction as a balanced tree, which Spark plans much faster than a chain."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])

@@ -2,12 +2,16 @@
 
 An upsert writes only the changed rows, to a new folder, and then creates an empty marker of the
 same name. Readers go by the markers, so a stopped writer leaves the previous table as it was. Every
-so often the changes are folded into a new snapshot. Nothing is ever deleted; folders and markers
-older than the last two snapshots are left to retention rules. There must be one writer at a time.
+so often the changes are folded into one folder. Only once they have grown to a good part of the
+table is that written anew, so the cost of a batch follows the batch. All files are sorted, which
+lets a lookup of a few keys skip most of them. There must be one writer at a time.
+
+A writer removes the folders that it wrote itself, some batches after they were superseded. What
+earlier runs left before the last two snapshots is for the storage's retention rules.
 """
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
@@ -18,8 +22,11 @@ from pyspark.sql.types import StructType
 from leashline.sources import storage
 from leashline.sources.formats import local_table
 
-# In this order, so that a snapshot sorts after the changes of the same version, which it includes.
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# In this order, so that each sorts after those of the same version that it includes.
+_CHANGES, _FOLDED, _SNAPSHOT = "changes", "folded", "snapshot"
+
+# The size of the changes, as a share of the snapshot's, from which a new snapshot pays.
+_REWRITE_SHARE = 0.25
 
 
 class _Commit(NamedTuple):
@@ -30,29 +37,30 @@ class _Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A streaming job passes its batch id as `version`; a batch that is run again then changes nothing."""
+    """A streaming job passes its batch id as `version`; a batch that is run again then changes nothing.
+
+    `sort_by` names the column by which rows are looked up, if that is not the key.
+    """
 
     spark: SparkSession
     path: str
     key: str
     schema: str
     compact_after: int = 16
+    sort_by: str | None = None
+    _written: set[_Commit] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         return bool(self._commits())
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before the given version."""
+        """The table as it is, or as it was before the given, recent version."""
         snapshot, changes = self._live_commits(before)
         base = self._rows(snapshot)
         if not changes:
             return base
-        versions = (self._rows(commit).withColumn("_version", F.lit(commit.version)) for commit in changes)
-        log = reduce(DataFrame.union, versions)
-        age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))
-        latest = log if len(changes) == 1 else log.withColumn("_age", age).where("_age = 1")
-        untouched = base.join(log.select(self.key), self.key, "left_anti")
-        return untouched.select(*base.columns).union(latest.select(*base.columns))
+        changed_keys = reduce(DataFrame.union, map(self._rows, changes)).select(self.key)
+        return base.join(changed_keys, self.key, "left_anti").select(*base.columns).union(self._latest(changes))
 
     def read_with_repeats(self) -> DataFrame:
         """All rows without a shuffle, superseded ones included: for tables in which those are copies."""
@@ -61,14 +69,18 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, _SNAPSHOT, version)
+        self._remove_superseded(self._commit(rows, _SNAPSHOT, version).version)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Let `rows` take the place of all stored rows with their keys, and return them as stored."""
         written = self._commit(rows, _CHANGES, version)
-        _, changes = self._live_commits()
+        snapshot, changes = self._live_commits()
         if len(changes) >= self.compact_after:
-            self._commit(self.read(), _SNAPSHOT, changes[-1].version)
+            if sum(map(self._size, changes)) < _REWRITE_SHARE * self._size(snapshot):
+                self._commit(self._latest(changes), _FOLDED, changes[-1].version)
+            else:
+                self._commit(self.read(), _SNAPSHOT, changes[-1].version)
+            self._remove_superseded(written.version)
         return self._rows(written)
 
     def _commit(self, rows: DataFrame, kind: str, version: int | None) -> _Commit:
@@ -80,10 +92,24 @@ class KeyedTable:
                 # A stateful stream saves its state only if the repeated batch is computed to its end.
                 rows.write.format("noop").mode("append").save()
                 return commit
-        name = f"{version:010}-{kind}-{uuid.uuid4().hex}"
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{self.path}/{name}")
-        storage.write_text(self.spark, f"{self.path}/_commits/{name}")
-        return _Commit(version, kind, name)
+        commit = _Commit(version, kind, f"{version:010}-{kind}-{uuid.uuid4().hex}")
+        rows, order = rows.to(StructType.fromDDL(self.schema)), self.sort_by or self.key
+        arranged = rows.sortWithinPartitions(order) if kind == _CHANGES else rows.orderBy(order)
+        arranged.write.parquet(f"{self.path}/{commit.name}")
+        storage.write_text(self.spark, f"{self.path}/_commits/{commit.name}")
+        self._written.add(commit)
+        return commit
+
+    def _remove_superseded(self, version: int) -> None:
+        """Keep whatever a reader needs that began up to `compact_after` versions ago."""
+        horizon = version + 1 - self.compact_after
+        old = {commit for commit in self._written if commit.version < horizon}
+        snapshot, changes = self._live_commits(horizon) if old else (None, [])
+        for commit in sorted(old - {snapshot, *changes}):
+            for own_path in (f"{self.path}/_commits/{commit.name}", f"{self.path}/{commit.name}"):
+                system, location = storage.resolve(self.spark, own_path)
+                system.delete(location, True)
+            self._written.remove(commit)
 
     def _commits(self) -> list[_Commit]:
         names = storage.list_names(self.spark, f"{self.path}/_commits")
@@ -94,10 +120,24 @@ class KeyedTable:
         for commit in self._commits():
             if before is not None and commit.version >= before:
                 break
-            snapshot, changes = (commit, []) if commit.kind == _SNAPSHOT else (snapshot, [*changes, commit])
+            if commit.kind == _SNAPSHOT:
+                snapshot, changes = commit, []
+            else:
+                changes = [commit] if commit.kind == _FOLDED else [*changes, commit]
         return snapshot, changes
 
+    def _latest(self, changes: list[_Commit]) -> DataFrame:
+        """For each key, its rows in the last of the commits that has any."""
+        if len(changes) == 1:
+            return self._rows(changes[0])
+        versions = (self._rows(commit).withColumn("_version", F.lit(commit.version)) for commit in changes)
+        age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))
+        return reduce(DataFrame.union, versions).withColumn("_age", age).where("_age = 1").drop("_version", "_age")
+
     def _rows(self, commit: _Commit | None) -> DataFrame:
         if commit is None:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{commit.name}")
+
+    def _size(self, commit: _Commit | None) -> int:
+        return storage.size_of(self.spark, f"{self.path}/{commit.name}") if commit else 0

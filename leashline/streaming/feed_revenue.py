@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from leashline import rules
 from leashline.functions.calendar import year_month
 from leashline.functions.numeric import total
+from leashline.operators.joins import stacked
 from leashline.operators.selection import has_status
 from leashline.operators.versions import newer_versions
 from leashline.session import concurrently
@@ -14,10 +15,15 @@ from leashline.sources.keyed_table import KeyedTable
 from leashline.sources.workspace import temporary_table
 from leashline.streaming.runtime import StreamJob
 
-# Revenue is kept as a decimal, so that withdrawing a price undoes adding it exactly.
-_MONEY = "decimal(38, 10)"
-_FIGURES = ("bookings", "completed", "cancelled", "revenue")
-_MONTH_SCHEMA = f"year_month string, bookings bigint, completed bigint, cancelled bigint, revenue {_MONEY}"
+# Every double is a whole number of units of some power of two. A month's ledger sums those whole numbers
+# for each power, so withdrawing a price undoes adding it exactly, however large or small it is.
+_COUNTS = ("bookings", "completed", "cancelled")
+_MONTH_SCHEMA = (
+    "year_month string, bookings bigint, completed bigint, cancelled bigint, revenue double, "
+    "ledger array<struct<power: int, units: decimal(38, 0)>>"
+)
+_UNIT_BITS = 54
+_LOWEST_POWER = -1074
 
 _COUNTED = ("scheduled_at", "status", "final_price")
 _CURRENT_SCHEMA = (
@@ -50,7 +56,7 @@ def feed_revenue(lines: DataFrame, out_dir: str) -> StreamJob:
                 )
 
     def result() -> DataFrame:
-        return months.read().withColumn("revenue", F.col("revenue").cast("double"))
+        return months.read().drop("ledger")
 
     return StreamJob(spark, out_dir, feed.parse_feed(lines).writeStream.foreachBatch(absorb), result)
 
@@ -63,12 +69,21 @@ def _adjusted(months: DataFrame, changed: DataFrame) -> DataFrame:
     def if_status(status: str, amount: Column) -> Column:
         return F.when(has_status(status), amount)
 
+    price = if_status(rules.COMPLETED, sign * F.col("final_price"))
+    power = F.greatest(F.floor(F.log2(F.abs(price))) - _UNIT_BITS, F.lit(_LOWEST_POWER)).cast("int")
     entries = added.union(withdrawn.dropna(subset="scheduled_at")).select(
         year_month("scheduled_at").alias("year_month"),
         sign.alias("bookings"),
         if_status(rules.COMPLETED, sign).alias("completed"),
         if_status(rules.CANCELLED, sign).alias("cancelled"),
-        if_status(rules.COMPLETED, (sign * F.col("final_price")).cast(_MONEY)).alias("revenue"),
+        power.alias("power"),
+        (price / F.pow(2.0, power)).cast("long").cast("decimal(38, 0)").alias("units"),
     )
-    totals = months.unionByName(entries).groupBy("year_month").agg(*(total(name).alias(name) for name in _FIGURES))
+    so_far = [months.select("year_month", *_COUNTS), months.select("year_month", F.inline("ledger"))]
+    counts = [total(name).alias(name) for name in _COUNTS]
+    by_power = stacked([*so_far, entries]).groupBy("year_month", "power").agg(*counts, F.sum("units").alias("units"))
+
+    ledger = F.sort_array(F.collect_list(F.when(F.col("units") != 0, F.struct("power", "units"))))
+    revenue = F.aggregate(ledger, F.lit(0.0), lambda sum_, line: sum_ + line["units"] * F.pow(2.0, line["power"]))
+    totals = by_power.groupBy("year_month").agg(*counts, revenue.alias("revenue"), ledger.alias("ledger"))
     return totals.where(F.col("bookings") > 0)

@@ -49,7 +49,7 @@ def review_match(bookings: DataFrame, reviews: DataFrame, out_dir: str) -> Strea
     sides are kept in a table, and each batch matches anew just the bookings that it mentions.
     """
     spark = bookings.sparkSession
-    seen = KeyedTable(spark, f"{out_dir}/events", "event_id", _EVENT_SCHEMA)
+    seen = KeyedTable(spark, f"{out_dir}/events", "event_id", _EVENT_SCHEMA, sort_by="booking_id")
     matches = KeyedTable(spark, f"{out_dir}/matches", "booking_id", _MATCH_SCHEMA)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:

@@ -6,17 +6,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from leashline.operators.joins import mentioned_in
 from leashline.plans.exports import export_dataset
 from leashline.sources import storage, workspace
-from leashline.sources.artifacts import default_model_folder, is_published, publishing
+from leashline.sources.artifacts import default_model_folder
 from leashline.sources.deliveries import cut_into_deliveries
 from leashline.sources.feed import parse_feed
 from leashline.sources.formats import local_table
 from leashline.sources.keyed_table import KeyedTable
+from leashline.sources.releases import Releases
 from leashline.sources.schemas import BOOKING_COLUMNS, MARKETPLACE_TABLES
-from leashline.sources.tables import Tables, read_table, write_table
+from leashline.sources.tables import MULTI_LINE_SETTING, STANDARD_SERVICES_SETTING, Tables, read_table, write_table
 from tests.builders import CATALOG, booking, csv_line, feed_line, owner, table, write_tables
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_scanned
 
 
 def test_a_csv_export_reads_back_cell_for_cell(odd, out_dir):
@@ -46,10 +48,45 @@ def test_csv_from_other_tools_is_read_under_the_declared_schema(spark, tmp_path)
     assert read_table(spark, str(tmp_path), "pet_owners").first().asDict() == row
 
 
-def test_data_without_a_catalog_has_the_standard_services(spark, tmp_path, caplog):
+def test_an_export_onto_its_own_input_is_refused_with_all_files_intact(odd, tmp_path):
+    folder = tmp_path / "a b"
+    export_dataset(odd, str(folder))
+    files = {file: file.read_bytes() for file in folder.rglob("*") if file.is_file()}
+    (tmp_path / "link").symlink_to(folder)
+    for target in (folder, tmp_path / "link"):
+        with pytest.raises(FileExistsError, match="holds the input"):
+            export_dataset(Tables(odd.spark, str(folder)), str(target))
+    with pytest.raises(FileExistsError, match="holds the input"):
+        write_table(read_table(odd.spark, str(folder), "pets").limit(1), str(folder), "pets")
+    assert {file: file.read_bytes() for file in folder.rglob("*") if file.is_file()} == files
+
+
+def test_a_large_csv_file_is_shared_by_many_tasks_unless_declared_multi_line(spark, tmp_path, configure):
+    lines = [",".join(BOOKING_COLUMNS), *(csv_line(booking(f"B{number}")) for number in range(5_000))]
+    (tmp_path / "bookings.csv").write_text("\n".join(lines))
+
+    def rows_and_tasks():
+        bookings = read_table(spark, str(tmp_path), "bookings").select(F.spark_partition_id().alias("task"))
+        return bookings.agg(F.count("*"), F.count_distinct("task") > 5).first()
+
+    configure({"spark.sql.files.maxPartitionBytes": "64k"})
+    assert rows_and_tasks() == (5_000, True)
+    (tmp_path / "bookings.csv").write_text("\n".join([*lines, csv_line(booking("B", status="two\nlines"))]))
+    configure({MULTI_LINE_SETTING: "reviews,bookings"})
+    assert rows_and_tasks() == (5_001, False)
+
+
+def test_an_export_keeps_line_breaks_in_any_table(spark, out_dir):
+    write_table(table(spark, "bookings", [booking("B1", status="two\nlines")]), out_dir, "bookings")
+    assert [row.status for row in read_table(spark, out_dir, "bookings").collect()] == ["two\nlines"]
+
+
+def test_the_standard_services_stand_in_only_when_asked_for(spark, tmp_path, configure):
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, str(tmp_path), "service_catalog")
+    configure({STANDARD_SERVICES_SETTING: "true"})
     services = read_table(spark, str(tmp_path), "service_catalog").collect()
     assert [row[:3] for row in services] == [tuple(entry.values())[:3] for entry in CATALOG]
-    assert "standard services" in caplog.text
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path / "mistyped"), "service_catalog")
 
@@ -137,6 +174,35 @@ class TestKeyedTable:
         assert dict(stored.read().collect()) == {"a": 3, "k0": 0, "k1": 0, "k2": 0, "k3": 0}
         assert dict(stored.read(before=2).collect()) == {"a": 1, "k0": 0, "k1": 0}
 
+    @staticmethod
+    def large(stored):
+        key = F.format_string("B%07d", F.col("id") * 7_919 % 1_000_000)
+        return stored.spark.range(1_000_000).select(key.alias("key"), F.lit(0).alias("value"))
+
+    def test_one_old_and_one_new_key_skip_most_of_a_large_table(self, stored, configure):
+        stored.replace(self.large(stored))
+        batch = stored.upsert(self.rows(stored, ("B0000005", 1), ("B0999990", 2)))
+        configure({"spark.sql.adaptive.enabled": "false"})
+        assert_same_rows(mentioned_in(stored.read(), batch, "key").collect(), batch.collect())
+        for rows in (stored.read(), stored.read_with_repeats()):
+            assert rows_scanned(mentioned_in(rows, batch, "key")) < 50_000
+
+    def test_small_changes_are_folded_without_rewriting_the_table(self, stored):
+        stored.replace(self.large(stored))
+        for version in range(1, 9):
+            stored.upsert(self.rows(stored, ("B0000005", version), (f"new{version}", version)))
+        assert len(list(Path(stored.path).glob("*-snapshot-*"))) == 1
+        assert len({Path(file).parent for file in stored.read().inputFiles()}) <= 3
+        assert dict(stored.read().where("value > 0").collect()) == {"B0000005": 8} | {f"new{n}": n for n in range(1, 9)}
+
+    def test_a_writer_releases_its_own_old_folders_and_no_others(self, stored):
+        KeyedTable(stored.spark, stored.path, stored.key, stored.schema).replace(self.rows(stored, ("a", 0)))
+        (of_earlier_run,) = Path(stored.path).glob("0*")
+        for version in range(1, 13):
+            stored.replace(self.rows(stored, ("a", version)), version)
+        assert of_earlier_run.exists() and len(list(Path(stored.path).glob("0*"))) == 5
+        assert stored.read(before=10).collect() == [("a", 9)]
+
     def test_a_write_that_stops_before_its_marker_stays_invisible(self, stored, monkeypatch):
         stored.replace(self.rows(stored, ("a", 1)))
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -168,13 +234,20 @@ class TestWorkspace:
             workspace.shared_folder(session("yarn"))
 
 
-def test_a_half_replaced_model_does_not_count_as_published(spark, out_dir):
-    with publishing(spark, out_dir):
-        assert not is_published(spark, out_dir)
-    assert is_published(spark, out_dir)
-    with pytest.raises(OSError), publishing(spark, out_dir):
+def test_a_version_serves_only_once_it_is_whole_and_can_be_rolled_back(spark, out_dir):
+    releases, versions = Releases(spark, out_dir), []
+    for _ in range(3):
+        with releases.publishing() as version:
+            assert len(releases.history()) == len(versions)
+        versions.append(version)
+    with pytest.raises(OSError), releases.publishing():
         raise OSError("disk full")
-    assert not is_published(spark, out_dir)
+    for version in reversed(versions[1:]):
+        assert releases.current() == version
+        releases.roll_back()
+    with pytest.raises(FileNotFoundError, match="no earlier version"):
+        releases.roll_back()
+    assert releases.current() == versions[0]
 
 
 def test_changed_bookings_get_a_model_of_their_own(spark, tmp_path):

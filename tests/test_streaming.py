@@ -94,6 +94,15 @@ def test_a_corrected_booking_leaves_its_old_month_without_a_trace(stream, crashi
     assert rejected.read().collect() == [(4, "field_count")]
 
 
+def test_any_accepted_price_is_counted_and_withdrawn_exactly(stream, crashing):
+    deliver = stream(feed_revenue, "booking_feed")
+    prices = [0.1, 1e30, 5e-324, 0.0, None]
+    assert deliver([feed_line(n, booking(f"B{n}", final_price=x)) for n, x in enumerate(prices)])[0].revenue == 1e30
+    crashing(deliver, [feed_line(5, booking("B1", final_price=-1.7e308), "2024-03-01")])
+    assert deliver([])[0].revenue == -1.7e308
+    assert deliver([feed_line(6, booking("B1", status="cancelled"), "2024-04-01")]) == [("2024-01", 5, 4, 1, 0.1)]
+
+
 def test_a_review_may_arrive_before_or_after_its_booking(stream, crashing):
     deliver = stream(review_match, "bookings", "reviews")
     early_bird = review("R2", "2024-01-04 08:00", rating=4)
