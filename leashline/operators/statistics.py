@@ -18,14 +18,15 @@ from leashline.sources.formats import local_table
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str], scales: Sequence[str] = ()) -> DataFrame:
+def value_counts(
+    rows: DataFrame, columns: Sequence[str], scales: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Count, share and position of each non-null value of some categorical columns, in one scan.
 
     The most frequent value comes first, except in the numeric columns that `scales` names, which
-    keep their natural order.
+    keep their natural order. With `weight`, each row counts that many times.
     """
-    texts = rows.select(*(F.col(name).cast("string") for name in columns))
-    counts = _frequencies(texts)
+    counts = _frequencies(rows, columns, "string", weight)
     column = Window.partitionBy("column_name")
     scale_point = F.when(F.col("column_name").isin(*scales), F.col("value").cast("double"))
     return counts.withColumns(
@@ -42,7 +43,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Spark's exact `percentile` gathers all distinct values in one task. Here the distinct values
     are ranked across the cluster instead, and the quartiles are picked by rank.
     """
-    counts = _frequencies(rows.select(*(F.col(name).cast("double") for name in columns)))
+    counts = _frequencies(rows, columns, "double")
     value, weight = F.col("value"), F.col("row_count")
     ranked = with_totals_before(counts, ["column_name", "value"], {"rows_before": weight})
     totals = ranked.groupBy("column_name").agg(
@@ -177,6 +178,8 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stacked(profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
 
 
-def _frequencies(rows: DataFrame) -> DataFrame:
-    values = rows.unpivot([], rows.columns, "column_name", "value").dropna()
-    return values.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+def _frequencies(rows: DataFrame, columns: Sequence[str], kind: str, weight: str | None = None) -> DataFrame:
+    times = F.col(weight) if weight else F.lit(1)
+    typed = rows.select(times.alias("_times"), *(F.col(name).cast(kind) for name in columns))
+    values = typed.unpivot("_times", list(columns), "column_name", "value").dropna()
+    return values.groupBy("column_name", "value").agg(F.sum("_times").alias("row_count"))

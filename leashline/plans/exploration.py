@@ -5,26 +5,29 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from leashline.functions.numeric import total
 from leashline.marketplace.reviews import review_summary
 from leashline.marketplace.walkers import walker_performance
 from leashline.operators.joins import side_by_side
 from leashline.plans.exports import export_features
 from leashline.reports import distributions, revenue, weekly
 from leashline.reports.bookings import peak_comparison, table_counts
+from leashline.reports.tally import monthly_tally
 from leashline.session import concurrently
 from leashline.sources.formats import write_csv
 from leashline.sources.tables import Tables
+from leashline.sources.workspace import temporary_table
 
 
-def headline_figures(tables: Tables) -> DataFrame:
+def headline_figures(tables: Tables, tally: DataFrame) -> DataFrame:
     """The findings of the analysis in one row."""
-    counted = {name: tables[name] for name in ("bookings", "reviews", "pet_owners", "walkers", "pets")}
-    bookings = counted["bookings"]
+    counted = {name: tables[name] for name in ("reviews", "pet_owners", "walkers", "pets")}
     return side_by_side(
+        tally.agg(total("n_bookings").alias("booking_rows")),
         table_counts(counted),
-        peak_comparison(bookings),
-        weekly.weekday_vs_weekend(bookings),
-        revenue.revenue_totals(bookings),
+        peak_comparison(tally),
+        weekly.weekday_vs_weekend(tally),
+        revenue.revenue_totals(tally),
         review_summary(counted["reviews"]),
     )
 
@@ -32,27 +35,37 @@ def headline_figures(tables: Tables) -> DataFrame:
 def explore(tables: Tables, out_dir: str) -> DataFrame:
     """Write each report as a CSV folder, and the feature export; return the headline figures.
 
-    Each report reads just its own few columns, which costs less than caching all the bookings.
+    All reports that only count and sum share one aggregate of the bookings. The others each read just
+    their own few columns.
     """
-    bookings = tables["bookings"]
-    reports = {
-        "headline": lambda: headline_figures(tables),
-        "price_statistics": lambda: distributions.describe_price_and_surge(bookings),
-        "walker_performance": lambda: walker_performance(bookings, tables["walkers"]),
-        "correlation_matrix": lambda: distributions.correlation_matrix(bookings),
-        "surge_histogram": lambda: distributions.surge_histogram(bookings),
-        "value_counts": lambda: distributions.category_counts(bookings, tables["reviews"]),
-        "demand_by_hour": lambda: weekly.demand_by_hour(bookings),
-        "demand_by_weekday": lambda: weekly.demand_by_weekday(bookings),
-        "demand_matrix": lambda: weekly.demand_matrix(bookings),
-        "surge_by_hour": lambda: weekly.surge_by(bookings, "hour_of_day"),
-        "monthly_revenue": lambda: revenue.monthly_revenue(bookings),
-        "service_breakdown": lambda: revenue.service_breakdown(bookings, tables["service_catalog"]),
-    }
-
-    def publish(name: str, report: Callable[[], DataFrame]) -> DataFrame:
-        return write_csv(report(), f"{out_dir}/{name}")
-
-    writes = [partial(publish, name, report) for name, report in reports.items()]
-    headline, *_ = concurrently(tables.spark, *writes, partial(export_features, bookings, out_dir))
+    spark, bookings = tables.spark, tables["bookings"]
+
+    def publish(**reports: Callable[[], DataFrame]) -> list[DataFrame]:
+        def write(name: str) -> DataFrame:
+            return write_csv(reports[name](), f"{out_dir}/{name}")
+
+        return concurrently(spark, *(partial(write, name) for name in reports))
+
+    def from_tally() -> list[DataFrame]:
+        with temporary_table(spark, monthly_tally(bookings)) as tally:
+            return publish(
+                headline=lambda: headline_figures(tables, tally),
+                value_counts=lambda: distributions.category_counts(tally, tables["reviews"]),
+                demand_by_hour=lambda: weekly.demand_by_hour(tally),
+                demand_by_weekday=lambda: weekly.demand_by_weekday(tally),
+                demand_matrix=lambda: weekly.demand_matrix(tally),
+                surge_by_hour=lambda: weekly.surge_by(tally, "hour_of_day"),
+                monthly_revenue=lambda: revenue.monthly_revenue(tally),
+                service_breakdown=lambda: revenue.service_breakdown(tally, tables["service_catalog"]),
+            )
+
+    def from_rows() -> list[DataFrame]:
+        return publish(
+            price_statistics=lambda: distributions.describe_price_and_surge(bookings),
+            walker_performance=lambda: walker_performance(bookings, tables["walkers"]),
+            correlation_matrix=lambda: distributions.correlation_matrix(bookings),
+            surge_histogram=lambda: distributions.surge_histogram(bookings),
+        )
+
+    (headline, *_), *_ = concurrently(spark, from_tally, from_rows, partial(export_features, bookings, out_dir))
     return headline

@@ -10,18 +10,11 @@ from leashline.functions.calendar import calendar_columns
 from leashline.functions.numeric import holds, total
 from leashline.functions.text import is_valid_zip
 from leashline.operators.joins import attach_service, stacked
+from leashline.sources.schemas import REFERENCES
 
 # Half a cent of rounding, and a little for floating point.
 _PRICE_TOLERANCE = 0.00501
 
-# Each key, with the columns that refer to it.
-_REFERENCES = {
-    "pet_owners.user_id": ("bookings.client_id", "reviews.client_id", "pets.owner_id"),
-    "walkers.user_id": ("bookings.walker_id", "reviews.walker_id", "gps_traces.walker_id"),
-    "pets.pet_id": ("bookings.pet_id",),
-    "bookings.booking_id": ("reviews.booking_id", "gps_traces.booking_id"),
-}
-
 
 def booking_consistency(bookings: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per booking and marketplace rule that it breaks. Sound bookings are absent."""
@@ -48,7 +41,7 @@ def booking_consistency(bookings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def orphan_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each reference between the marketplace tables, how many rows leave it null or dangling."""
-    return stacked(_audit_key(tables, key, relations) for key, relations in _REFERENCES.items())
+    return stacked(_audit_key(tables, key, relations) for key, relations in REFERENCES.items())
 
 
 def _audit_key(tables: Mapping[str, DataFrame], key: str, relations: Sequence[str]) -> DataFrame:

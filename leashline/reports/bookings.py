@@ -10,6 +10,7 @@ from leashline.functions.numeric import first_match, percent, round_exact, total
 from leashline.operators.joins import side_by_side
 from leashline.operators.ordering import report_position
 from leashline.operators.selection import completed, filter_status, has_status
+from leashline.reports.tally import as_tally
 
 DEFAULT_LISTING = 50
 MAX_LISTING = 500
@@ -45,14 +46,14 @@ def booking_summary(bookings: DataFrame) -> DataFrame:
     price, surge, peak = (
         F.when(done, F.col(name)) for name in ("final_price", "surge_multiplier", "is_peak_hour")
     )
-    figures = bookings.agg(
+    figures = as_tally(bookings).agg(
         F.count("*").alias("total_bookings"),
         F.count_if(done).alias("completed_bookings"),
         percent(F.count_if(done), F.count("*")).alias("completion_rate_pct"),
         total(price).alias("total_revenue"),
         F.avg(surge).alias("avg_surge"),
         (F.avg(peak) * 100).alias("peak_hour_pct"),
-        *_prices_by_peak(price),
+        *_prices_by_peak(),
         ((F.avg(surge) - 1) * 100).alias("revenue_lift_vs_flat_pct"),
     )
     return figures.withColumns(
@@ -62,10 +63,11 @@ def booking_summary(bookings: DataFrame) -> DataFrame:
 
 def peak_comparison(bookings: DataFrame) -> DataFrame:
     """The share of completed bookings in peak hours, and the mean price in and out of them."""
-    return completed(bookings).agg(
-        F.count("*").alias("completed_bookings"),
-        (F.avg("is_peak_hour") * 100).alias("peak_pct"),
-        *_prices_by_peak(F.col("final_price")),
+    count = F.col("n_bookings")
+    return completed(as_tally(bookings)).agg(
+        total(count).alias("completed_bookings"),
+        percent(F.sum(count * F.col("is_peak_hour")), F.sum(count)).alias("peak_pct"),
+        *_prices_by_peak(),
     )
 
 
@@ -92,18 +94,18 @@ def dataset_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def recent_bookings(bookings: DataFrame, status: str | None = None, limit: int = DEFAULT_LISTING) -> DataFrame:
     """The newest bookings, optionally of one status. Each task keeps only its own best `limit`."""
-    _check_limit(limit)
-    listed = filter_status(bookings, status).orderBy(*_newest_first()).limit(limit)
-    return listed.select(report_position(*_newest_first()).alias("position"), "*")
+    check_limit(limit)
+    listed = filter_status(bookings, status).orderBy(*newest_first()).limit(limit)
+    return listed.select(report_position(*newest_first()).alias("position"), "*")
 
 
 def recent_bookings_by_status(bookings: DataFrame, limit: int = DEFAULT_LISTING) -> DataFrame:
     """The newest bookings overall ('all') and for each status, with one scan of the wide rows.
 
     A count by status and date first shows how far back each list reaches, so only those days are
-    sorted. Spark applies the limit in each task before the shuffle.
+    sorted, and the earliest is pushed down to the scan. Each task applies the limit before the shuffle.
     """
-    _check_limit(limit)
+    check_limit(limit)
     one_list = Window.partitionBy("status_filter")
     daily = _on_lists(bookings.groupBy("status", F.to_date("scheduled_at").alias("date")).count())
     newer = F.sum("count").over(one_list.orderBy(F.desc("date"), "status")) - F.col("count")
@@ -113,8 +115,10 @@ def recent_bookings_by_status(bookings: DataFrame, limit: int = DEFAULT_LISTING)
     in_reach = first_match(
         ((F.col("status_filter") == name, F.to_date("scheduled_at") >= date) for name, date in reaches), False
     )
-    position = F.row_number().over(one_list.orderBy(*_newest_first())).alias("position")
-    ranked = _on_lists(bookings).where(in_reach).select("status_filter", position, *bookings.columns)
+    earliest = F.lit(min((date for _, date in reaches), default=None)).cast("timestamp_ntz")
+    recent = bookings.where(F.col("scheduled_at") >= earliest)
+    position = F.row_number().over(one_list.orderBy(*newest_first())).alias("position")
+    ranked = _on_lists(recent).where(in_reach).select("status_filter", position, *bookings.columns)
     return ranked.where(F.col("position") <= limit)
 
 
@@ -124,17 +128,18 @@ def _on_lists(rows: DataFrame) -> DataFrame:
     return rows.withColumn("status_filter", F.explode(lists)).dropna(subset="status_filter")
 
 
-def _newest_first() -> list[Column]:
+def newest_first() -> list[Column]:
     return [F.desc("scheduled_at"), F.asc("booking_id")]
 
 
-def _check_limit(limit: int) -> None:
+def check_limit(limit: int) -> None:
     if not 0 <= limit <= MAX_LISTING:
         raise ValueError(f"limit must be from 0 to {MAX_LISTING}, got {limit}")
 
 
-def _prices_by_peak(price: Column) -> list[Column]:
-    return [
-        F.avg(F.when(F.col("is_peak_hour") == 1, price)).alias("peak_avg_price"),
-        F.avg(F.when(F.col("is_peak_hour") == 0, price)).alias("offpeak_avg_price"),
-    ]
+def _prices_by_peak() -> list[Column]:
+    def mean_price(peak_flag: int) -> Column:
+        counted = has_status(rules.COMPLETED) & (F.col("is_peak_hour") == peak_flag)
+        return F.try_divide(*(F.sum(F.when(counted, F.col(name))) for name in ("price_total", "n_prices")))
+
+    return [mean_price(1).alias("peak_avg_price"), mean_price(0).alias("offpeak_avg_price")]

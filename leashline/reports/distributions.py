@@ -7,6 +7,7 @@ from leashline.functions.calendar import month_start, year_month
 from leashline.functions.text import or_all
 from leashline.operators import statistics
 from leashline.operators.selection import completed
+from leashline.reports.tally import as_tally
 
 _CALENDAR = ("hour_of_day", "day_of_week", "month", "is_peak_hour", "is_weekend")
 _PRICE_QUANTILES = statistics.QUARTILES | {"p99": 0.99}
@@ -14,7 +15,7 @@ _PRICE_QUANTILES = statistics.QUARTILES | {"p99": 0.99}
 
 def category_counts(bookings: DataFrame, reviews: DataFrame) -> DataFrame:
     """The frequency of each booking status, service, star rating and sentiment label, as stored."""
-    of_bookings = statistics.value_counts(bookings, ["status", "service_type"])
+    of_bookings = statistics.value_counts(as_tally(bookings), ["status", "service_type"], weight="n_bookings")
     of_reviews = statistics.value_counts(reviews, ["rating", "sentiment_label"], scales=["rating"])
     return of_bookings.unionByName(of_reviews)
 

@@ -9,12 +9,13 @@ from leashline.functions.text import or_all
 from leashline.operators.joins import attach_service
 from leashline.operators.ordering import over_report, report_position
 from leashline.operators.selection import completed
+from leashline.reports.tally import as_tally
 
 
 def monthly_revenue(bookings: DataFrame) -> DataFrame:
     """Revenue and bookings of each calendar month that has any."""
-    months = completed(bookings).groupBy(month_start("scheduled_at").alias("month_start"))
-    figures = months.agg(total("final_price").alias("revenue"), F.count("*").alias("bookings"))
+    months = completed(as_tally(bookings)).groupBy(month_start("scheduled_at").alias("month_start"))
+    figures = months.agg(total("price_total").alias("revenue"), F.sum("n_bookings").alias("bookings"))
     return figures.select(year_month("month_start").alias("year_month"), "revenue", "bookings")
 
 
@@ -38,8 +39,8 @@ def revenue_totals(bookings: DataFrame) -> DataFrame:
 
 def service_breakdown(bookings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Volume, share and revenue per service, most booked first. A retired service has no label."""
-    services = completed(bookings).groupBy("service_type")
-    figures = services.agg(F.count("*").alias("bookings"), total("final_price").alias("revenue"))
+    services = completed(as_tally(bookings)).groupBy("service_type")
+    figures = services.agg(F.sum("n_bookings").alias("bookings"), total("price_total").alias("revenue"))
     return attach_service(figures, catalog, "service_label").select(
         "service_type",
         "service_label",

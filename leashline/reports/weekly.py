@@ -1,25 +1,27 @@
 """How completed bookings and their surge spread over the week, by the stored hour and weekday."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leashline import rules
 from leashline.functions.calendar import is_peak, is_weekend
+from leashline.functions.numeric import total
 from leashline.functions.text import hour_label, short_day_name
 from leashline.operators.selection import completed
+from leashline.reports.tally import as_tally
 
 
 def demand_by_hour(bookings: DataFrame) -> DataFrame:
     """Bookings per hour that has any, with the peak hours marked."""
     hour = F.col("hour_of_day")
-    counts = completed(bookings).groupBy(hour).agg(F.count("*").alias("bookings"))
+    counts = completed(as_tally(bookings)).groupBy(hour).agg(F.sum("n_bookings").alias("bookings"))
     return counts.select(hour, hour_label(hour).alias("hour_label"), "bookings", is_peak(hour).alias("is_peak"))
 
 
 def demand_matrix(bookings: DataFrame) -> DataFrame:
     """One row per weekday that has bookings, with a count for each operating hour (h06 to h20)."""
-    hours = [F.count_if(F.col("hour_of_day") == hour).alias(f"h{hour:02}") for hour in rules.OPERATING_HOURS]
-    return completed(bookings).groupBy("day_of_week").agg(*hours)
+    hours = [_count_if(F.col("hour_of_day") == hour).alias(f"h{hour:02}") for hour in rules.OPERATING_HOURS]
+    return completed(as_tally(bookings)).groupBy("day_of_week").agg(*hours)
 
 
 def demand_by_weekday(bookings: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def demand_by_weekday(bookings: DataFrame) -> DataFrame:
     That mean is over whole-period totals (five for weekdays, two for the weekend), not over dates.
     """
     day = F.col("day_of_week")
-    week = completed(bookings).agg(F.array(*(F.count_if(day == each) for each in rules.DAYS)).alias("week"))
+    week = completed(as_tally(bookings)).agg(F.array(*(_count_if(day == each) for each in rules.DAYS)).alias("week"))
     days = week.select(F.posexplode("week").alias("day_of_week", "bookings"))
     return days.select(
         day,
@@ -50,7 +52,12 @@ def weekday_vs_weekend(bookings: DataFrame) -> DataFrame:
 
 def surge_by(bookings: DataFrame, *dimensions: str) -> DataFrame:
     """Bookings and mean surge per value of each calendar column given, in one scan."""
-    values = completed(bookings).unpivot("surge_multiplier", list(dimensions), "dimension", "value")
+    figures = ["n_bookings", "n_surges", "surge_total"]
+    values = completed(as_tally(bookings)).unpivot(figures, list(dimensions), "dimension", "value")
     return values.groupBy("dimension", "value").agg(
-        F.count("*").alias("bookings"), F.avg("surge_multiplier").alias("avg_surge")
+        F.sum("n_bookings").alias("bookings"), F.try_divide(F.sum("surge_total"), F.sum("n_surges")).alias("avg_surge")
     )
+
+
+def _count_if(condition: Column) -> Column:
+    return total(F.when(condition, F.col("n_bookings")))

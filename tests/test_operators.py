@@ -1,7 +1,7 @@
 """The general operators against plain Python and NumPy."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 from itertools import accumulate, product
 
 import numpy as np
@@ -10,20 +10,20 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from leashline.operators import splits, statistics
+from leashline.operators import ordering, splits, statistics
 from leashline.operators.boosting import BoostingSettings, fit_boosted_trees, with_prediction
 from leashline.operators.grids import DateSpan, weekly_grid
 from leashline.operators.intervals import with_overlap_counts
 from leashline.operators.joins import with_group_size
-from leashline.operators.moments import moments_by
-from leashline.operators.ordering import number_rows, with_totals_before
+from leashline.operators.moments import moments_by, weighted_moments_by
+from leashline.operators.ordering import number_periods, number_rows, with_totals_before
 from leashline.operators.regions import with_regions
 from leashline.operators.ridge import RidgeModel
 from leashline.operators.selection import filter_status
 from leashline.reports.bookings import recent_bookings, recent_bookings_by_status
 from leashline.sources.formats import local_table
-from tests.builders import booking, table
-from tests.compare import assert_same_rows
+from tests.builders import at, booking, table
+from tests.compare import assert_same_rows, pushed_filters
 
 
 @pytest.fixture(autouse=True)
@@ -40,6 +40,22 @@ def test_rows_are_numbered_in_order_across_partitions(spark):
     assert sorted(rows.collect()) == list(enumerate([*sorted(values[:-1], reverse=True), None]))
 
 
+def test_periods_are_cut_exactly_and_only_the_cut_dates_are_sorted(spark, monkeypatch):
+    draw = random.Random(7)
+    rows = [(at("2024-01-01") + timedelta(hours=draw.randrange(2_000)), draw.choice("abc")) for _ in range(1_000)]
+    ordered = sorted(rows + [rows[0]] * 9)
+    among_copies, first_of_a_date = ordered.index(rows[0]) + 4, sum(time < at("2024-02-01") for time, _ in ordered)
+    cuts = [0, among_copies, among_copies + 2, first_of_a_date, 1_008, 1_009]
+
+    sorted_sizes = []
+    monkeypatch.setattr(ordering, "number_rows", lambda x, order: sorted_sizes.append(x.count()) or number_rows(x, order))
+    stored = local_table(spark, draw.sample(ordered, len(ordered)), "time timestamp_ntz, id string")
+    periods, size = number_periods(stored, ["time", "id"], lambda _: cuts)
+    expected = [(max(cut for cut in cuts if cut <= index), *row) for index, row in enumerate(ordered)]
+    assert size == 1_009 and sorted(periods.collect()) == expected
+    assert sum(sorted_sizes) < 70
+
+
 def test_totals_run_across_partitions(spark):
     amounts = random.Random(2).choices(range(-5, 50), k=300)
     rows = local_table(spark, reversed(list(enumerate(amounts))), "place int, amount int")
@@ -118,6 +134,18 @@ def test_correlation_with_a_constant_is_null(spark):
     assert [row[2:] for row in measured.collect()] == [(50, None), (50, None), (50, -1.0)]
 
 
+def test_moments_stay_exact_when_the_spread_is_tiny_beside_the_mean(spark):
+    draw = np.random.default_rng(8)
+    peak, weights = draw.integers(2, size=20_000), draw.integers(1, 4, size=20_000)
+    values = np.array([peak, 1.18 + 1e-4 * peak * (draw.random(20_000) < 0.002), 1e8 + draw.normal(20 + peak)])
+    rows = local_table(spark, zip(*values, weights), "peak double, surge double, price double, weight int")
+    names = rows.columns[:3]
+    measured = [row.correlation for row in statistics.correlation_matrix(rows, names).collect()]
+    assert measured == pytest.approx(np.corrcoef(values).ravel(), abs=1e-9, rel=0)
+    weighted = weighted_moments_by(rows, F.lit("all"), names, "weight")["all"]
+    assert weighted.scatter / weighted.size == pytest.approx(np.cov(values, fweights=weights, ddof=0), rel=1e-9, abs=0)
+
+
 def test_split_and_fold_boundaries():
     assert splits.train_size(9279) == 7423
     assert splits.first_test_date(DateSpan(date(2023, 1, 1), 731)) == date(2024, 8, 7)
@@ -144,6 +172,11 @@ def test_listing_by_status_and_limit(spark):
             recent_bookings(bookings, limit=limit)
 
 
+def test_listings_push_their_filters_down(sample):
+    assert "GreaterThanOrEqual(scheduled_at" in pushed_filters(recent_bookings_by_status(sample["bookings"]))
+    assert "EqualTo(status,no_show)" in pushed_filters(recent_bookings(sample["bookings"], "no_show"))
+
+
 @pytest.fixture
 def regression_rows(spark):
     """Two free features, one that is their exact combination, and a constant one."""
