@@ -1,10 +1,13 @@
 """Dispatch without double bookings: in time order, each job gets a free walker of its zip, if any.
 
-That greedy rule is sequential within a zip, and one zip may hold a third of all jobs. So it runs
-on counts. Jobs with the same zip, start and end are interchangeable and get consecutive numbers;
-walkers of a zip have consecutive seats. The sweep sees one row per distinct start and end, which
-the calendar bounds, and pairs ranges of jobs with ranges of seats. Single jobs and walkers meet
-only in equi-joins on those numbers.
+That greedy rule is sequential within a zip, and one zip may hold a third of all jobs. So a zip's
+history is cut into stretches at instants when none of its jobs could be running. All walkers are
+free then, and the stretches are swept independently.
+
+The sweep also runs on counts. Jobs with the same zip, start and end are interchangeable and get
+consecutive numbers; walkers of a zip have consecutive seats. The sweep sees one row per distinct
+start and end, and pairs ranges of jobs with ranges of seats. Single jobs and walkers meet only in
+equi-joins on those numbers.
 """
 
 import heapq
@@ -43,7 +46,7 @@ def dispatch(requests: DataFrame, owners: DataFrame, walkers: DataFrame, catalog
     numbered = number_rows(jobs, ["zip", "scheduled_at", "ends_at", "request_id"]).rows
     roster = Roster.of(walkers)
 
-    ranges = _slots(numbered, roster).mapInArrow(_sweep_pools, _RANGE_SCHEMA)
+    ranges = slots_by_stretch(numbered, roster).mapInArrow(_sweep_pools, _RANGE_SCHEMA)
     steps = spread(ranges, "first_job").withColumn("step", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
     taken = steps.select(
         (F.col("first_job") + F.col("step")).alias("row_index"), (F.col("first_seat") + F.col("step")).alias("seat")
@@ -51,29 +54,40 @@ def dispatch(requests: DataFrame, owners: DataFrame, walkers: DataFrame, catalog
     return numbered.join(taken.join(roster.seats, "seat"), "row_index", "left").select(*jobs.columns, "walker_id")
 
 
-def _slots(jobs: DataFrame, roster: Roster) -> DataFrame:
-    """One row per pool, start and end, with each pool's rows together and in time order."""
+def slots_by_stretch(jobs: DataFrame, roster: Roster) -> DataFrame:
+    """One row per pool, start and end of the numbered jobs, with each stretch's rows together and in time order."""
     start, end = (
         F.when(F.col("ends_at") > F.col("scheduled_at"), epoch_seconds(F.col(name))).otherwise(_BEFORE_ALL)
         for name in ("scheduled_at", "ends_at")
     )
+    timed = jobs.withColumns({"start": start, "end": end, "hour": F.floor(start / 3600)})
+    slots = timed.groupBy("zip", "scheduled_at", "ends_at", "start", "end", "hour").agg(
+        F.min("row_index").alias("first_job"), F.count("*").alias("jobs")
+    )
     return (
-        jobs.groupBy("zip", "scheduled_at", "ends_at")
-        .agg(F.min("row_index").alias("first_job"), F.count("*").alias("jobs"))
-        .join(roster.pools, "zip")
-        .select("first_seat", "pool_size", start.alias("start"), end.alias("end"), "first_job", "jobs")
-        .repartition("first_seat")
+        slots.join(_stretches(timed).join(roster.pools, "zip"), ["zip", "hour"])
+        .select("stretch", "first_seat", "pool_size", "start", "end", "first_job", "jobs")
+        .repartition("first_seat", "stretch")
         .sortWithinPartitions("first_seat", "start", "first_job")
     )
 
 
+def _stretches(timed: DataFrame) -> DataFrame:
+    """For each zip and hour in which jobs start, its `stretch`. A new one begins once all earlier jobs are over."""
+    hours = timed.groupBy("zip", "hour").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    in_time = Window.partitionBy("zip").orderBy("hour")
+    all_free = F.col("start") >= F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = hours.withColumn("all_free", all_free)
+    return marked.select("zip", "hour", F.count_if("all_free").over(in_time).alias("stretch"))
+
+
 @runs_on_executors
 def _sweep_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     ranges = (
         seat_range
-        for pool, slots in groupby(rows, key=lambda row: row[:2])
-        for seat_range in _sweep(*pool, (slot[2:] for slot in slots))
+        for (_, *pool), slots in groupby(rows, key=lambda row: row[:3])
+        for seat_range in _sweep(*pool, (slot[3:] for slot in slots))
     )
     for chunk in batched(ranges, _RANGES_PER_BATCH):
         yield pa.record_batch(list(zip(*chunk)), names=_RANGE_COLUMNS)

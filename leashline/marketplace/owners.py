@@ -19,10 +19,10 @@ def pets_per_owner(owners: DataFrame, pets: DataFrame) -> DataFrame:
     A client's whole list is one value of the result, so it has to fit in a row. Where one account
     may own a large share of all pets, use `pet_pages`.
     """
-    clients = owners.select("user_id")
-    owned = pets.select(F.col("owner_id").alias("user_id"), "pet_id")
-    lists = clients.join(owned, "user_id", "left").groupBy("user_id")
-    return lists.agg(F.sort_array(F.collect_list("pet_id")).alias("pet_ids"), F.count("pet_id").alias("pet_count"))
+    lists = pets.groupBy(F.col("owner_id").alias("user_id")).agg(F.sort_array(F.collect_list("pet_id")).alias("ids"))
+    pet_ids = F.coalesce("ids", F.array())
+    listed = owners.join(lists, "user_id", "left")
+    return listed.select("user_id", pet_ids.alias("pet_ids"), F.size(pet_ids).cast("long").alias("pet_count"))
 
 
 def pet_pages(owners: DataFrame, pets: DataFrame, page_size: int = 10) -> DataFrame:

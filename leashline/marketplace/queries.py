@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leashline.marketplace import assignment, dispatch, owners, reviews, sentiment, supply, walkers
+from leashline import rules
+from leashline.marketplace import assignment, dispatch, lookup, owners, reviews, sentiment, supply, walkers
 from leashline.sources.tables import Tables, read_table
 
 
@@ -17,6 +18,13 @@ def find_walkers(spark: SparkSession, data_dir: str) -> DataFrame:
     return walkers.find_walkers(tables["walkers"], tables["bookings"])
 
 
+def walker_booking_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every walker id with its profile and its fifty newest completed bookings."""
+    bookings, profiles = (read_table(spark, data_dir, name) for name in ("bookings", "walkers"))
+    ids = bookings.select("walker_id").union(profiles.select("user_id"))
+    return lookup.look_up_bookings(bookings, profiles, ids, rules.COMPLETED)
+
+
 def walker_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each walker completed and earned, with a warning for low ratings."""
     tables = Tables(spark, data_dir)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from leashline.marketplace.assignment import assign_walkers
 from leashline.marketplace.dispatch import dispatch
+from leashline.marketplace.lookup import look_up_bookings
 from leashline.marketplace.sentiment import SentimentModel, label_unseen_reviews
 from leashline.sources.formats import local_table
 from leashline.sources.tables import Tables
 from tests.builders import CATALOG, at, owner, request, table, walker, write_tables
-from tests.compare import assert_same_rows, query_rows
+from tests.compare import assert_same_rows, pushed_filters, query_rows
 
 
 def shuffled(rows):
@@ -51,6 +52,19 @@ def test_without_walkers_nobody_is_assigned(spark):
     assert (row.same_zip, row.pool_size, row.walker_id) == (False, 0, None)
 
 
+def test_given_walker_ids_reach_both_scans_and_list_what_all_ids_would(sample):
+    bookings, walkers, ids = sample["bookings"], sample["walkers"], ["W0000001", "W0000002", "W0000001"]
+    some = look_up_bookings(bookings, walkers, ids, "", 7)
+    assert "In(user_id" in pushed_filters(some) and "In(walker_id" in pushed_filters(some)
+    everyone = look_up_bookings(bookings, walkers, walkers.selectExpr("user_id AS walker_id"), None, 7)
+    assert_same_rows(some.collect(), [row for row in everyone.collect() if row.walker_id in ids])
+
+    (counted,) = look_up_bookings(bookings, walkers, ids[:1], limit=0).collect()
+    assert (counted.position, counted.matching_bookings) == (0, bookings.where("walker_id = 'W0000001'").count())
+    with pytest.raises(ValueError, match="limit"):
+        look_up_bookings(bookings, walkers, ids, limit=501)
+
+
 def check_dispatch(tables):
     inputs = [tables[name] for name in ("booking_requests", "pet_owners", "walkers", "service_catalog")]
     jobs = dispatch(*inputs).collect()

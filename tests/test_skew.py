@@ -5,8 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from leashline.marketplace.assignment import assign_walkers
-from leashline.marketplace.owners import pet_pages
+from leashline.marketplace.assignment import Roster, assign_walkers
+from leashline.marketplace.dispatch import slots_by_stretch
+from leashline.marketplace.lookup import look_up_bookings
+from leashline.marketplace.owners import pet_pages, pets_per_owner
 from leashline.marketplace.reviews import enrich_reviews
 from leashline.operators.joins import broadcast_if_small
 from leashline.operators.ordering import number_rows
@@ -95,6 +97,28 @@ def test_a_shelter_with_a_third_of_all_pets(spark):
     owners = many(spark, "pet_owners", owner("C1"), user_id=unique())
     pets = many(spark, "pets", pet("P1", "C1"), pet_id=unique(), owner_id=hot())
     assert_hot_key_is_split(pet_pages(owners, pets))
+    plan = physical_plan(pets_per_owner(owners, pets))
+    assert plan.index("Join") < plan.index("partial_collect_list")
+
+
+def test_a_walker_with_a_third_of_all_bookings_and_reviews(spark):
+    bookings = many(spark, "bookings", booking("B1"), booking_id=unique(), pet_id=unique(), walker_id=hot())
+    reviews = many(spark, "reviews", review("R1"), review_id=unique(), booking_id=unique(), walker_id=hot())
+    walkers = many(spark, "walkers", walker("W1"), user_id=unique())
+    pets = many(spark, "pets", pet("P1", "C1"), pet_id=unique())
+    assert_hot_key_is_split(enrich_reviews(reviews, bookings, walkers, pets))
+    assert "row_number(), 50, Partial" in physical_plan(look_up_bookings(bookings, walkers, bookings))
+
+
+def test_a_hot_zip_with_requests_to_the_second_is_swept_by_many_tasks(spark):
+    in_the_day = F.make_dt_interval(days=(F.col("id") % 50).cast("int"), secs=F.col("id") * 7 % 40_000)
+    start = F.lit("2025-01-01 06:00").cast("timestamp_ntz") + in_the_day
+    times = [start.alias("scheduled_at"), (start + F.make_dt_interval(mins=F.lit(30))).alias("ends_at")]
+    jobs = spark.range(ROWS).select(F.lit("0").alias("zip"), *times)
+    roster = Roster.of(many(spark, "walkers", walker("W1"), user_id=unique(), zip=hot()))
+    slots = slots_by_stretch(number_rows(jobs, jobs.columns).rows, roster)
+    tasks = Counter(row[0] for row in slots.select(F.spark_partition_id()).collect())
+    assert max(tasks.values()) < tasks.total() / 8
 
 
 @pytest.mark.parametrize("piece_pings", [1, 7])
