@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, run a job, or run a stream."""
+"""The command line: list the queries, run one, look up bookings, run a job or a stream, or roll back."""
 
 import argparse
 import inspect
@@ -11,21 +11,27 @@ from leashline import catalog, rules
 from leashline.demand.model import DemandModel
 from leashline.demand.scoring import forecast_week, score_demand
 from leashline.demand.training import train_demand_model
+from leashline.marketplace.lookup import look_up_bookings
 from leashline.operators.statistics import profile_tables
 from leashline.plans.booking_feed import BookingStore, ingest_feed
+from leashline.plans.booking_history import BookingHistory
 from leashline.plans.both_models import quote_requests
+from leashline.plans.cleaning import publish_clean_dataset
 from leashline.plans.dashboard import refresh_dashboard
 from leashline.plans.exploration import explore
 from leashline.plans.exports import export_dataset, export_features
 from leashline.plans.intake import take_in_requests
+from leashline.plans.model_release import release_surge_model
 from leashline.plans.refresh import full_refresh
 from leashline.plans.walker_totals import update_walker_totals
 from leashline.pricing.model import SurgeModel
 from leashline.pricing.scoring import price_schedule, score_price
 from leashline.pricing.training import train_surge_model
+from leashline.reports.bookings import DEFAULT_LISTING, MAX_LISTING
 from leashline.session import get_session
 from leashline.sources.formats import write_csv, write_json, write_parquet
-from leashline.sources.tables import Tables
+from leashline.sources.releases import Releases
+from leashline.sources.tables import MULTI_LINE_SETTING, STANDARD_SERVICES_SETTING, Tables
 from leashline.streaming.aggregates import slot_counts, walker_ratings
 from leashline.streaming.feed_revenue import feed_revenue
 from leashline.streaming.quotes import price_quotes
@@ -75,8 +81,7 @@ class Run:
         return read_stream(self.spark, self.option("inbox"), name)
 
 
-def _merge_feed(run: Run) -> DataFrame:
-    store = BookingStore(run.spark, run.out)
+def _merge_feed(run: Run, store: BookingStore | BookingHistory) -> DataFrame:
     if not store.exists():
         store.initialize(run.tables["bookings"])
     store.merge(run.tables["booking_feed"])
@@ -88,11 +93,14 @@ JOBS: dict[str, Callable[[Run], DataFrame]] = {
     "export-dataset": lambda run: profile_tables(export_dataset(run.tables, run.out)),
     "export-features": lambda run: export_features(run.tables["bookings"], run.out),
     "ingest-feed": lambda run: ingest_feed(run.tables["booking_feed"], run.out),
-    "merge-feed": _merge_feed,
+    "merge-feed": lambda run: _merge_feed(run, BookingStore(run.spark, run.out)),
+    "booking-history": lambda run: _merge_feed(run, BookingHistory(run.spark, run.out)),
+    "clean-dataset": lambda run: publish_clean_dataset(run.tables, run.out),
     "intake": lambda run: take_in_requests(run.tables, run.out),
     "walker-totals": lambda run: update_walker_totals(run.tables, run.out),
     "train-demand": lambda run: train_demand_model(run.tables["bookings"], run.out),
     "train-pricing": lambda run: train_surge_model(run.tables["bookings"], run.out),
+    "release-pricing": lambda run: release_surge_model(run.tables, run.out),
     "score-demand": lambda run: score_demand(run.demand, run.tables["demand_requests"], run.out),
     "score-price": lambda run: score_price(run.surge, run.tables["price_requests"], run.services, run.out),
     "quote": lambda run: quote_requests(
@@ -123,6 +131,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    settings = {MULTI_LINE_SETTING: options.multi_line, STANDARD_SERVICES_SETTING: options.standard_services}
+    return get_session(options.master, {name: value for name, value in settings.items() if value is not None})
+
+
 def _list_queries(_: argparse.Namespace) -> None:
     for area in catalog.AREAS:
         print(area)
@@ -131,18 +144,31 @@ def _list_queries(_: argparse.Namespace) -> None:
 
 
 def _run_query(options: argparse.Namespace) -> None:
-    result = catalog.all_queries()[options.name](get_session(options.master), options.input)
+    result = catalog.all_queries()[options.name](_session(options), options.input)
     if options.output:
         result = _WRITERS[options.format](result, f"{options.output}/{options.name}")
     result.show(truncate=40)
 
 
+def _look_up(options: argparse.Namespace) -> None:
+    tables = Tables(_session(options), options.input)
+    found = look_up_bookings(tables["bookings"], tables["walkers"], options.walkers, options.status, options.limit)
+    lists = len(options.walkers) or 1
+    found.orderBy(found.columns[:2]).show(lists * max(options.limit, 1), truncate=40)
+
+
+def _roll_back(options: argparse.Namespace) -> None:
+    releases = Releases(_session(options), options.folder)
+    releases.roll_back()
+    print(releases.current())
+
+
 def _run_job(options: argparse.Namespace) -> None:
-    JOBS[options.name](Run(get_session(options.master), options)).show(truncate=40)
+    JOBS[options.name](Run(_session(options), options)).show(truncate=40)
 
 
 def _run_stream(options: argparse.Namespace) -> None:
-    job = STREAMS[options.name](Run(get_session(options.master), options))
+    job = STREAMS[options.name](Run(_session(options), options))
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:
@@ -153,6 +179,10 @@ def _run_stream(options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leashline", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit gives one")
+    parser.add_argument("--multi-line", metavar="TABLE,...", help="the CSV tables whose values may hold line breaks")
+    parser.add_argument(
+        "--standard-services", action="store_const", const="true", help="use these where the input has no catalog"
+    )
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the queries").set_defaults(command=_list_queries)
 
@@ -163,6 +193,18 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="store the whole result in OUTPUT/NAME")
     query.add_argument("--format", choices=_WRITERS, default="parquet")
 
+    lookup = commands.add_parser("bookings", help="show the newest bookings, of anyone or of given walkers")
+    lookup.set_defaults(command=_look_up)
+    lookup.add_argument("--input", required=True, help="folder of input tables")
+    lookup.add_argument("--walkers", nargs="+", default=[], metavar="ID")
+    lookup.add_argument("--status")
+    limits = range(MAX_LISTING + 1)
+    lookup.add_argument("--limit", type=int, choices=limits, default=DEFAULT_LISTING, metavar=f"0-{MAX_LISTING}")
+
+    roll_back = commands.add_parser("roll-back", help="let the previous version of a model or data set serve again")
+    roll_back.set_defaults(command=_roll_back)
+    roll_back.add_argument("folder")
+
     job = commands.add_parser("run", help="run a job that stores its outputs")
     job.set_defaults(command=_run_job)
     job.add_argument("name", choices=JOBS)

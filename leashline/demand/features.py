@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leashline import rules
@@ -11,8 +11,9 @@ from leashline.functions.calendar import time_flags
 from leashline.functions.encoding import CYCLIC_FEATURES, cyclic_columns
 from leashline.operators.grids import DateSpan
 from leashline.operators.ordering import Numbered
-from leashline.operators.priors import Prior
+from leashline.operators.priors import WEEK_SLOT, Prior
 from leashline.operators.splits import TRAIN, in_split, split_by_date
+from leashline.sources.workspace import materialize
 
 LABEL = "booking_count"
 PRIOR = Prior(LABEL, "hist_avg_bookings", rules.FALLBACK_DEMAND_PRIOR)
@@ -43,6 +44,14 @@ def with_features(slots: DataFrame, prior: DataFrame, fallback: float | None = N
     return PRIOR.attach(slots.withColumns(derived), prior, fallback)
 
 
+def priors_by_date(bookings: DataFrame) -> DataFrame:
+    """For each `slot_date`, the prior of every operating hour of the week from earlier dates only; null without any."""
+    grid = hourly_series(bookings).slots.withColumn("day_of_week", F.explode(F.lit(list(rules.DAYS))))
+    on_that_day = F.when(F.weekday("slot_date") == F.col("day_of_week"), F.col(LABEL))
+    earlier = Window.partitionBy(*WEEK_SLOT).orderBy("slot_date").rowsBetween(Window.unboundedPreceding, -1)
+    return materialize(grid.select(*WEEK_SLOT, "slot_date", F.avg(on_that_day).over(earlier).alias(PRIOR.column)))
+
+
 @dataclass(frozen=True)
 class DemandHistory:
     """Every past slot with its features, label and split, and the prior that went into them."""

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from leashline import rules
 from leashline.demand import evaluation as demand_evaluation
-from leashline.demand.features import DemandHistory
+from leashline.demand.features import DemandHistory, priors_by_date
 from leashline.demand.model import DemandModel
 from leashline.operators.joins import stacked
-from leashline.operators.ordering import number_rows
+from leashline.operators.ordering import number_periods
+from leashline.operators.priors import WEEK_SLOT
 from leashline.operators.selection import once_each
-from leashline.operators.splits import fold_baselines
+from leashline.operators.splits import fold_baselines, fold_starts
 from leashline.operators.validation import answer_valid
 from leashline.pricing.experiments import feature_trial
-from leashline.pricing.features import LABEL, TIME_ORDER, PricingHistory, labelled
+from leashline.pricing.features import LABEL, TIME_ORDER, PricingHistory, labelled, point_in_time_prior
 from leashline.pricing.model import SurgeModel
 from leashline.pricing.scoring import check_price_requests
 from leashline.session import concurrently
@@ -43,11 +44,22 @@ def quote_requests(
     return answer_valid(checked, answer, out_dir)
 
 
+def replay_with_own_priors(demand: DemandModel, surge: SurgeModel, bookings: DataFrame) -> DataFrame:
+    """What both models say of each completed booking, given its base price and the priors known before its day."""
+    replayed = point_in_time_prior(bookings, "scheduled_at", "month", "service_type", "base_price", fallback=None)
+    time = F.col("scheduled_at")
+    assumed = {"slot_date": F.to_date(time), "year": F.year(time), "zip_hour_demand": F.lit(rules.DEFAULT_ZIP_DEMAND)}
+    rows = replayed.withColumns(assumed).join(priors_by_date(bookings), [*WEEK_SLOT, "slot_date"], "left")
+    of_price = ("hist_avg_surge", "surge_multiplier", "final_price", "pricing_tier")
+    of_demand = ("hist_avg_bookings", "predicted_bookings", "demand_level")
+    return surge.price(demand.forecast_many(rows)).select("booking_id", *of_price, *of_demand)
+
+
 def time_series_folds(bookings: DataFrame) -> DataFrame:
     """The expanding folds of both models, with the error that any model has to beat in each."""
 
     def of_pricing() -> DataFrame:
-        numbered = number_rows(labelled(bookings).select(*TIME_ORDER, LABEL), TIME_ORDER)
+        numbered = number_periods(labelled(bookings).select(*TIME_ORDER, LABEL), TIME_ORDER, fold_starts)
         return fold_baselines(numbered, F.col("scheduled_at"), LABEL).select(F.lit("pricing").alias("dataset"), "*")
 
     def of_demand() -> DataFrame:

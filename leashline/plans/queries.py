@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from leashline.demand.model import DemandModel
 from leashline.demand.training import stored_demand_model
 from leashline.operators.statistics import profile_tables
-from leashline.plans import both_models, exports
+from leashline.plans import both_models, cleaning, exports
 from leashline.plans.booking_feed import BookingStore, ingest_feed
+from leashline.plans.booking_history import BookingHistory
 from leashline.plans.dashboard import refresh_dashboard
+from leashline.plans.drift import request_drift
 from leashline.plans.exploration import explore
 from leashline.plans.intake import take_in_requests
+from leashline.plans.model_release import release_surge_model
 from leashline.plans.refresh import full_refresh
 from leashline.plans.walker_totals import update_walker_totals
 from leashline.pricing.features import PricingHistory
@@ -47,14 +50,19 @@ def ingest_booking_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_booking_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bookings and bring them up to date with the feed, taken in two deliveries."""
-    tables, store = Tables(spark, data_dir), BookingStore(spark, new_folder(spark, "booking-store"))
-    lines = tables["booking_feed"]
-    _, deliveries = concurrently(
-        spark, lambda: store.initialize(tables["bookings"]), lambda: cut_into_deliveries(lines, 2)
-    )
-    for delivery in deliveries:
-        store.merge(spark.read.schema(lines.schema).parquet(delivery))
-    return store.read()
+    return _after_feed(BookingStore(spark, new_folder(spark, "booking-store")), Tables(spark, data_dir))
+
+
+def booking_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each booking: when it was valid, and what changed with it."""
+    versions = _after_feed(BookingHistory(spark, new_folder(spark, "booking-history")), Tables(spark, data_dir))
+    period = ("version_no", "line_id", "valid_from", "valid_to")
+    return versions.select("booking_id", *period, "status", "final_price", "changed_columns")
+
+
+def publish_clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the data set without copies, broken references or repairable faults, and list every change."""
+    return cleaning.publish_clean_dataset(Tables(spark, data_dir), new_folder(spark, "clean"))
 
 
 def booking_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +81,22 @@ def quote_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_models.quote_requests(*_models(tables), tables["price_requests"], tables["service_catalog"], out_dir)
 
 
+def replay_with_own_priors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price and forecast for each completed booking, from only the priors that were known before its day."""
+    tables = Tables(spark, data_dir)
+    return both_models.replay_with_own_priors(*_models(tables), tables["bookings"])
+
+
+def request_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each field of the requests is from what its model was trained on."""
+    return request_drift(Tables(spark, data_dir))
+
+
+def pricing_model_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the surge model on corrected bookings, release it if it is better, and compare the price lists."""
+    return release_surge_model(Tables(spark, data_dir), new_folder(spark, "surge-releases"))
+
+
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods on which each model is cross-validated, with their baselines."""
     return both_models.time_series_folds(read_table(spark, data_dir, "bookings"))
@@ -100,5 +124,15 @@ def full_refresh_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_refresh(tables, out_dir)
 
 
+def _after_feed(store: BookingStore | BookingHistory, tables: Tables) -> DataFrame:
+    spark, lines = tables.spark, tables["booking_feed"]
+    _, deliveries = concurrently(
+        spark, lambda: store.initialize(tables["bookings"]), lambda: cut_into_deliveries(lines, 2)
+    )
+    for delivery in deliveries:
+        store.merge(spark.read.schema(lines.schema).parquet(delivery))
+    return store.read()
+
+
 def _models(tables: Tables) -> tuple[DemandModel, SurgeModel]:
     return tuple(concurrently(tables.spark, lambda: stored_demand_model(tables), lambda: stored_surge_model(tables)))

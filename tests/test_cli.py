@@ -22,6 +22,22 @@ def test_a_query_result_can_be_stored(sample, out_dir):
     assert len(json_records(f"{out_dir}/monthly_revenue")) == 24
 
 
+def test_bookings_are_listed_by_status_limit_and_walker(sample, capsys):
+    def listed(*options: str) -> list[str]:
+        main(["bookings", "--input", sample.folder, "--status", "no_show", "--limit", "3", *options])
+        return [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")][1:]
+
+    assert ["no_show" in line for line in listed()] == [True] * 3
+    assert [line.split("|")[1].strip() for line in listed("--walkers", "X", "W0000001")] == [*["W0000001"] * 3, "X"]
+
+
+def test_a_model_can_be_rolled_back(surge_run, out_dir, capsys):
+    for _ in range(2):
+        surge_run.model.save(out_dir)
+    main(["roll-back", out_dir])
+    assert capsys.readouterr().out.startswith(f"{out_dir}/versions/00001-")
+
+
 def test_a_job_uses_the_model_that_it_is_given(sample, surge_run, out_dir):
     arguments = ["run", "price-schedule", "--input", sample.folder, "--output", out_dir, "--month", "12"]
     with pytest.raises(SystemExit, match="needs --surge-model"):

@@ -5,19 +5,22 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from leashline.catalog import all_queries
 from leashline.demand.scoring import forecast_week
 from leashline.marketplace.assignment import assign_walkers
 from leashline.plans import both_models, refresh
 from leashline.plans.booking_feed import BookingStore, ingest_feed
+from leashline.plans.booking_history import BookingHistory
 from leashline.plans.dashboard import refresh_dashboard
 from leashline.plans.exploration import explore
 from leashline.plans.intake import take_in_requests
 from leashline.plans.walker_totals import stored_walkers, update_walker_totals
 from leashline.pricing.features import PricingHistory
+from leashline.sources.formats import local_table, read_csv
 from leashline.sources.tables import Tables
 from leashline.sql import sql_text
-from tests.builders import CATALOG, FEW_TREES, at, owner, request, walker, write_tables
-from tests.compare import assert_matches_sql, assert_same_rows, json_records, query_rows
+from tests.builders import CATALOG, FEW_TREES, at, booking, feed_line, owner, request, table, walker, write_tables
+from tests.compare import assert_matches_sql, assert_same_rows, json_records, published_metrics, query_rows
 
 
 def test_exploration_writes_every_report(odd, out_dir):
@@ -30,16 +33,19 @@ def test_exploration_writes_every_report(odd, out_dir):
         "demand_by_weekday": "demand_by_weekday",
         "demand_matrix": "demand_matrix",
         "monthly_revenue": "monthly_revenue",
-        "surge_by_hour": "demand_by_hour",
+        "surge_by_hour": "surge_by_hour_and_weekday",
         "service_breakdown": "service_breakdown",
         "walker_performance": "walker_performance",
         "correlation_matrix": "correlation_matrix",
         "features": "export_features",
         "headline": "exploration_report",
     }
-    reader = odd.spark.read.options(header=True, multiLine=True, escape='"')
-    sizes = {folder.name: reader.csv(str(folder)).count() for folder in Path(out_dir).iterdir()}
-    assert sizes == {name: len(query_rows(sql_text(sql), odd.folder)) for name, sql in stated.items()}
+    assert {folder.name for folder in Path(out_dir).iterdir()} == stated.keys()
+    for name, query in stated.items():
+        written = read_csv(odd.spark, f"{out_dir}/{name}", all_queries()[query](odd.spark, odd.folder).schema)
+        rows = query_rows(sql_text(query), odd.folder)
+        rows = [row for row in rows if name != "surge_by_hour" or row[0] == "hour_of_day"]
+        assert_same_rows(written.collect(), [[None if cell == "" else cell for cell in row] for row in rows])
 
 
 def test_ingest_keeps_rejected_lines_as_they_came_and_replaces_earlier_output(sample, odd, out_dir):
@@ -62,6 +68,23 @@ def test_a_merge_ignores_the_order_and_repetition_of_deliveries(odd, out_dir):
     assert_same_rows(set_aside.collect(), query_rows(rejected, odd.folder))
 
 
+def test_a_late_line_brings_back_a_version_that_had_changed_nothing(spark, out_dir):
+    history = BookingHistory(spark, out_dir)
+
+    def versions_after(*lines):
+        history.merge(table(spark, "booking_feed", list(lines)))
+        return sorted(history.read().select("version_no", "line_id", "valid_to", "changed_columns").collect())
+
+    history.initialize(table(spark, "bookings", [booking("B1")] * 2))
+    unchanged = feed_line(1, booking("B1"), "2024-03-01")
+    assert versions_after(unchanged) == [(1, None, None, None)]
+    late = feed_line(3, booking("B1", status=None, walker_id="W2"), "2024-02-01")
+    changed = "walker_id,status"
+    expected = [(1, None, at("2024-02-01"), None), (2, 3, at("2024-03-01"), changed), (3, 1, None, changed)]
+    assert versions_after(late) == expected
+    assert versions_after(late, unchanged, feed_line(2, booking("B1", zip="0"), "2024-02-01")) == expected
+
+
 def test_intake_locates_staffs_and_prices_what_it_accepts(tables, out_dir):
     outcomes = take_in_requests(tables, out_dir)
     judged = """
@@ -124,6 +147,23 @@ def test_a_quote_agrees_with_the_forecast_and_the_price(sample, demand_run, surg
     assert quotes.count() + rejected.count() == sample["price_requests"].distinct().count()
 
 
+def test_a_replay_scores_each_booking_with_the_priors_known_before_its_day(tables, demand_run, surge_run):
+    demand, surge = demand_run.model, surge_run.model
+    stated = f"""
+        SELECT booking_id, b.hour_of_day, b.day_of_week, month, year(scheduled_at), service_type, base_price, 1,
+               if(history_rows > 0, hist_avg_surge, NULL),
+               (SELECT avg(booking_count) FROM ({sql_text("demand_slots")}) s
+                WHERE s.hour_of_day = b.hour_of_day AND isodow(slot_date) - 1 = b.day_of_week
+                  AND slot_date < scheduled_at::DATE)
+        FROM ({sql_text("point_in_time_surge_prior")}) JOIN (SELECT DISTINCT * FROM bookings) b USING (booking_id)
+    """
+    columns = """booking_id string, hour_of_day int, day_of_week int, month int, year int, service_type string,
+                 base_price double, zip_hour_demand int, hist_avg_surge double, hist_avg_bookings double"""
+    expected = surge.price(demand.forecast(local_table(tables.spark, query_rows(stated, tables.folder), columns)))
+    replayed = both_models.replay_with_own_priors(demand, surge, tables["bookings"])
+    assert_same_rows(replayed.dropna().collect(), expected.select(replayed.columns).collect())
+
+
 def test_the_forecast_improves_prices_on_all_the_same_rows(sample, demand_run, surge_run):
     trial = both_models.forecast_fed_pricing(PricingHistory.of(sample["bookings"]), demand_run.model)
     current, fed = sorted(trial.collect())
@@ -185,4 +225,12 @@ def test_a_refresh_resumes_after_a_stop_and_after_a_crash(sample, demand_run, ou
     read = sample.spark.read.parquet
     assert_matches_sql(read(f"{out_dir}/price_schedule"), "price_schedule", sample.folder)
     assert_same_rows(read(f"{out_dir}/forecast_week").collect(), forecast_week(demand_run.model).collect())
-    assert json_records(f"{out_dir}/demand_model/metrics") == json_records(f"{demand_run.folder}/metrics")
+    assert published_metrics(f"{out_dir}/demand_model") == published_metrics(demand_run.folder)
+
+
+def test_a_refresh_does_not_resume_over_changed_bookings(spark, tmp_path, out_dir):
+    tables = Tables(spark, write_tables(tmp_path / "in", bookings=[booking("B1")]))
+    refresh.full_refresh(tables, out_dir, stop_after=1)
+    write_tables(tmp_path / "in", bookings=[booking("B1"), booking("B2")])
+    with pytest.raises(ValueError, match="other input files"):
+        refresh.full_refresh(tables, out_dir)
