@@ -24,10 +24,11 @@ DIMENSIONS = 64
 WINDOW = 2
 WORD_SLOTS = 1 << 15
 SHAPE_SLOTS = 1 << 12
-POOLED_SIZE = 2 * DIMENSIONS + 2
+POOLED_SIZE = 3 * DIMENSIONS + 1
 
 _SLOTS = WORD_SLOTS + SHAPE_SLOTS
 _LONGEST_SHAPE = 8
+_WORDS_AT_ONCE = 1_024
 _COLUMNS = [f"d{dimension}" for dimension in range(DIMENSIONS)]
 
 # The class of a word's first or last byte. Punctuation stands for itself; non-ASCII counts as lower case.
@@ -52,20 +53,26 @@ class WordVectors:
     table: np.ndarray
 
     def pool(self, texts: pa.StringArray) -> np.ndarray:
-        """Per text: the mean and the spread of its words' vectors, the mean's length, and the log of its size."""
+        """Per text: its word vectors' mean, their spread, their change from word to word, and its log size."""
         words, vocabulary = features.words(texts)
-        word_slots, shape_slots = _terms(vocabulary).slots
+        slots = _terms(vocabulary).slots
         pooled = np.zeros((len(texts), POOLED_SIZE), np.float32)
         for row, (start, stop) in enumerate(pairwise(words.offsets)):
             if start < stop:
-                used = words.values[start:stop]
-                slots, counts = np.unique(np.append(word_slots[used], shape_slots[used]), return_counts=True)
-                vectors, shares = self.table.take(slots, axis=0), (counts / counts.sum()).astype(np.float32)
-                mean = shares @ vectors
-                spread = np.sqrt(np.maximum(shares @ (vectors * vectors) - mean * mean, 0))
-                pooled[row] = np.concatenate([mean, spread, [np.linalg.norm(mean), np.log1p(stop - start)]])
+                mean, square, change = self._sums(slots[:, words.values[start:stop]]) / (stop - start)
+                spread = np.sqrt(np.maximum(square - mean * mean, 0))
+                pooled[row] = np.concatenate([mean, spread, np.sqrt(change), [np.log1p(stop - start)]])
         return pooled
 
+    def _sums(self, slots: np.ndarray) -> np.ndarray:
+        """Over a text, a bounded stretch at a time: the vectors, their squares, and the squared steps between them."""
+        sums = np.zeros((3, DIMENSIONS))
+        for start in range(0, slots.shape[1], _WORDS_AT_ONCE):
+            reaching_on = np.add(*self.table.take(slots[:, start : start + _WORDS_AT_ONCE + 1], axis=0))
+            vectors, steps = reaching_on[:_WORDS_AT_ONCE], np.diff(reaching_on, axis=0)
+            sums += [np.einsum("wd->d", vectors), *(np.einsum("wd,wd->d", part, part) for part in (vectors, steps))]
+        return sums
+
 
 def learn_word_vectors(docs: DataFrame) -> WordVectors:
     """Vectors from every word of every text. They tell how a word's contexts differ from the corpus's."""
