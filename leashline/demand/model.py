@@ -60,7 +60,8 @@ class DemandModel:
     def forecast_many(self, rows: DataFrame) -> DataFrame:
         """`forecast` for a large table: the trees score each distinct input once, and the rows look it up."""
         rows = PRIOR.fill_own(rows, self.training_mean)
-        inputs = [name for name in ("hour_of_day", "day_of_week", "month", "year", PRIOR.column) if name in rows.columns]
+        own_prior = [PRIOR.column] if PRIOR.column in rows.columns else []
+        inputs = ["hour_of_day", "day_of_week", "month", "year", *own_prior]
         answers = materialize(self.forecast(rows.select(inputs).distinct()))
         return rows.join(answers, inputs).select(*rows.columns, *answers.drop(*inputs).columns)
 

@@ -79,7 +79,8 @@ def weighted_moments_by(rows: DataFrame, group: Column, columns: Sequence[str],
     numbers, names = _as_numbers(rows, group, columns, F.col(weight).alias("weight"))
     times = F.col("weight")
     with temporary_table(rows.sparkSession, numbers) as stored:
-        centres = stored.groupBy("group").agg(F.array(*(F.sum(times * F.col(x)) / F.sum(times) for x in names)).alias("at"))
+        means = F.array(*(F.sum(times * F.col(x)) / F.sum(times) for x in names))
+        centres = stored.groupBy("group").agg(means.alias("at"))
         deviations = [F.col(x) - F.col("at")[index] for index, x in enumerate(names)]
         centre = F.col("at")[F.col("index")]
         weighted = times * (F.col("value") - centre)

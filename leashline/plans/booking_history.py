@@ -65,13 +65,14 @@ class BookingHistory:
             is_repeat = F.col("changed_columns").eqNullSafe("")
             versions = number_rows(judged.where(~is_repeat), _IN_TIME).rows
             firsts = splittable(versions.groupBy("booking_id").agg(F.min("row_index").alias("first")))
-            dated = _beside(versions, 1).join(firsts, "booking_id").withColumns(
-                {"version_no": (F.col("row_index") - F.col("first") + 1).cast("int"), "valid_to": F.col("other.exported_at")}
-            )
+            version_no = (F.col("row_index") - F.col("first") + 1).cast("int")
+            period = {"version_no": version_no, "valid_to": F.col("other.exported_at")}
+            dated = _beside(versions, 1).join(firsts, "booking_id").withColumns(period)
             self.lines.upsert(stacked([dated, judged.where(is_repeat)]))
 
 
 def _beside(numbered: DataFrame, step: int) -> DataFrame:
     """Add `other`: the row `step` places on, if that is of the same booking."""
-    others = numbered.select("booking_id", (F.col("row_index") - step).alias("row_index"), F.struct(*_SOURCE).alias("other"))
+    shifted = (F.col("row_index") - step).alias("row_index")
+    others = numbered.select("booking_id", shifted, F.struct(*_SOURCE).alias("other"))
     return numbered.join(others, ["booking_id", "row_index"], "left")

@@ -21,7 +21,9 @@ dangling AS (
     SELECT * FROM links ANTI JOIN ids ON parent = ids.table_name AND value = ids.row_id WHERE value IS NOT NULL
 ),
 -- A review of a booking of a pet without an owner is as far as a fault can reach.
-once_removed AS (SELECT * FROM links SEMI JOIN dangling gone ON links.parent = gone.table_name AND links.value = gone.row_id),
+once_removed AS (
+    SELECT * FROM links SEMI JOIN dangling gone ON links.parent = gone.table_name AND links.value = gone.row_id
+),
 twice_removed AS (
     SELECT * FROM links SEMI JOIN once_removed gone ON links.parent = gone.table_name AND links.value = gone.row_id
 ),
@@ -34,7 +36,8 @@ zips(table_name, row_id, zip) AS (
 repairs(table_name, row_id, column_name, old_value, new_value) AS (
     SELECT table_name, row_id, 'zip', zip, lpad(zip, 5, '0') FROM zips WHERE regexp_full_match(zip, '[0-9]{1,4}')
     UNION SELECT 'bookings', booking_id, 'status', status, lower(trim(status, ' ')) FROM bookings
-    UNION SELECT 'reviews', review_id, 'sentiment_label', sentiment_label, lower(trim(sentiment_label, ' ')) FROM reviews
+    UNION SELECT 'reviews', review_id, 'sentiment_label', sentiment_label, lower(trim(sentiment_label, ' '))
+    FROM reviews
     UNION SELECT 'bookings', booking_id, unnest(['hour_of_day', 'day_of_week', 'month', 'is_peak_hour', 'is_weekend']),
                  unnest([hour_of_day, day_of_week, month, is_peak_hour, is_weekend])::VARCHAR,
                  unnest([hour(scheduled_at), isodow(scheduled_at) - 1, month(scheduled_at),

@@ -48,7 +48,12 @@ def test_periods_are_cut_exactly_and_only_the_cut_dates_are_sorted(spark, monkey
     cuts = [0, among_copies, among_copies + 2, first_of_a_date, 1_008, 1_009]
 
     sorted_sizes = []
-    monkeypatch.setattr(ordering, "number_rows", lambda x, order: sorted_sizes.append(x.count()) or number_rows(x, order))
+
+    def counted_sort(part, order):
+        sorted_sizes.append(part.count())
+        return number_rows(part, order)
+
+    monkeypatch.setattr(ordering, "number_rows", counted_sort)
     stored = local_table(spark, draw.sample(ordered, len(ordered)), "time timestamp_ntz, id string")
     periods, size = number_periods(stored, ["time", "id"], lambda _: cuts)
     expected = [(max(cut for cut in cuts if cut <= index), *row) for index, row in enumerate(ordered)]

@@ -25,7 +25,8 @@ def test_each_id_is_published_or_quarantined_and_a_second_cleaning_finds_nothing
     published = clean_tables(sample.spark, out_dir)
     for name, rows in sample.marketplace().items():
         key, quarantined = rows.columns[0], sample.spark.read.parquet(f"{published.folder}/quarantine/{name}")
-        assert_same_rows(published[name].select(key).union(quarantined.select(key)).collect(), set(rows.select(key).collect()))
+        accounted_for = published[name].select(key).union(quarantined.select(key))
+        assert_same_rows(accounted_for.collect(), set(rows.select(key).collect()))
         assert quarantined.drop("broken_references").exceptAll(rows).isEmpty()
     assert publish_clean_dataset(published, str(tmp_path / "again")).isEmpty()
     with pytest.raises(FileExistsError, match="holds the input"):
