@@ -98,7 +98,9 @@ def cheapest_codes(distance: int, fingerprints: int) -> list[CoveringCode]:
     return min((codes for codes in choices if sum(code.copies for code in codes) <= MAX_COPIES), key=cost)
 
 
-def anchor_links(fingerprints: DataFrame, distance: int, codes: list[CoveringCode], tile_rows: int = TILE_ROWS) -> DataFrame:
+def anchor_links(
+    fingerprints: DataFrame, distance: int, codes: list[CoveringCode], tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Links that connect the distinct, stored `fingerprint`s just as all pairs within `distance` would.
 
     Tasks return a spanning forest of the pairs they find, never the pairs. A crowded anchor is cut into

@@ -5,8 +5,8 @@ each so that every length's demand is covered by the fewest sequences. Its size
 capacity alone, not on the number of pieces.
 
 It is solved by multiplicative weights, after Garg and Könemann (1998) and Young (2001). Each length
-has a price, at first its share of a sequence. A step adds some of the configuration that a knapsack
-finds dearest, and multiplies the prices of its lengths down by how much of them it covered. Lengths
+has a price, at first about its share of a sequence. A step adds some of the configuration that a
+knapsack finds dearest, and multiplies the prices of its lengths down by how much of them it covered. Lengths
 that lag behind thus come to outweigh the space that is wasted in placing them.
 """
 
@@ -84,7 +84,9 @@ def _options(prices: np.ndarray, worth: np.ndarray, room: int) -> np.ndarray:
     return prices[1 : room + 1] + worth[room - 1 :: -1]
 
 
-def round_usage(usage: Mapping[Configuration, float], demand: Mapping[int, int], capacity: int) -> Counter[Configuration]:
+def round_usage(
+    usage: Mapping[Configuration, float], demand: Mapping[int, int], capacity: int
+) -> Counter[Configuration]:
     """Round down, then up where the pieces are still there, and close the gaps with the pieces left over."""
     left, plan = Counter(demand), Counter()
 

@@ -57,7 +57,8 @@ def line_chunks(lines: Column, window: int = WINDOW_LINES) -> Column:
 
     def cuts(levels: Column) -> Column:
         def is_cut(line: Column) -> Column:
-            is_minimum = (F.get(levels, line) < F.get(levels, line - 1)) & (F.get(levels, line) <= F.get(levels, line + 1))
+            before, here, after = (F.get(levels, line + shift) for shift in (-1, 0, 1))
+            is_minimum = (here < before) & (here <= after)
             return (line == 0) | (line == F.size(levels)) | ((line > 1) & is_minimum)
 
         return F.filter(F.sequence(F.lit(0), F.size(levels)), is_cut)

@@ -10,7 +10,7 @@ All of this is planned on sizes alone. The texts are touched only by `mixed_docu
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -131,12 +131,12 @@ def _children(seed: int) -> Column:
         filled = F.filter(parts, lambda part: part["count"] > 0)
         return F.struct(first_shard.alias("low"), end.alias("high"), filled.alias("ranges"))
 
+    def rest(part: Column, drawn: Column) -> Column:
+        return part.withField("first", part["first"] + drawn).withField("count", part["count"] - drawn)
+
     def halves(drawn: Column) -> Column:
         lower = F.zip_with(ranges, drawn, lambda part, n: part.withField("count", n))
-        upper = F.zip_with(
-            ranges, drawn, lambda part, n: part.withField("first", part["first"] + n).withField("count", part["count"] - n)
-        )
-        return F.array(node(low, middle, lower), node(middle, high, upper))
+        return F.array(node(low, middle, lower), node(middle, high, F.zip_with(ranges, drawn, rest)))
 
     drawn = multivariate_hypergeometric(ranges["count"], share, F.xxhash64(F.lit(seed), "tree", low, high))
     return F.filter(let(drawn, halves), lambda child: F.size(child["ranges"]) > 0)
@@ -167,7 +167,7 @@ def _source_targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings)
     return materialize(started.withColumns({"target": target, "quota": F.ceil(target / settings.block_words)}))
 
 
-def _with_blocks(placed: DataFrame, per_source, settings: MixSettings) -> DataFrame:
+def _with_blocks(placed: DataFrame, per_source: Callable[[DataFrame], DataFrame], settings: MixSettings) -> DataFrame:
     """Add `blocks`: for each time that the document is taken, the block of the stream in which it begins.
 
     The last, partial pass takes the documents that end within the target. The words still missing go

@@ -49,10 +49,11 @@ def _range_ends(docs: DataFrame) -> list[dict]:
 
 def _count_below(ascending: Column, size: int, value: Column) -> Column:
     """A binary search in an array of the given size."""
-    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length() + 1))])
-    return F.aggregate(
-        steps, F.lit(0), lambda count, step: F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
-    )
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(size.bit_length() + 1))]), F.lit(0), advance)
 
 
 def _seat(number: Column, home: bool, key: Column) -> Column:

@@ -30,13 +30,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """
     spark = pieces.sparkSession
     order = ["length", "doc_id", "piece"]
-    with temporary_table(spark, pieces.drop("sequence_id", "offset").select(*order, F.struct("*").alias("row"))) as rows:
+    wrapped = pieces.drop("sequence_id", "offset").select(*order, F.struct("*").alias("row"))
+    with temporary_table(spark, wrapped) as rows:
         demand = dict(rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
         if None in demand:
             raise ValueError(f"{demand[None]} pieces have no length from 1 to {capacity}")
         ranked = number_rows(rows, order).rows
 
-    # The plan's size is bounded by the capacity and the number of pricings, whatever the number of pieces.
+    # The plan's size is bounded by the capacity, at a few dozen configurations per length.
     slots = F.broadcast(local_table(spark, _slots(pack_histogram(demand, capacity)), _SLOT_SCHEMA))
     rank = F.col("row_index")
     placed = ranked.join(slots, "length").where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))

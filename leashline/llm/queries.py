@@ -58,8 +58,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of every document, and the shards that they go to."""
     sizes = mixing.document_sizes(read_corpus(spark, data_dir))
     plan = mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS))
-    taken, shards = F.col("size") * F.size("draws"), F.array_join(F.col("draws")["shard"], ",")
-    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", shards.alias("shards"))
+    taken = (F.col("size") * F.size("draws")).alias("taken")
+    shards = F.array_join(F.col("draws")["shard"], ",").alias("shards")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", shards)
 
 
 def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +105,17 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every document, with a checksum of its token ids."""
     return pack_pieces(with_checksum(token_pieces(read_corpus(spark, data_dir), word_vocabulary())))
+
+
+ALL = (
+    language_predictions,
+    quality_verdicts,
+    quality_scores,
+    deduplicated_lines,
+    source_mix,
+    edit_fingerprints,
+    token_matrices,
+    page_texts,
+    simhash_components,
+    packed_pieces,
+)

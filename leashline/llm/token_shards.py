@@ -111,7 +111,11 @@ def packed_sequences(
 
 
 def write_token_shards(
-    docs: DataFrame, path: str, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS, shard_tokens: int = SHARD_TOKENS
+    docs: DataFrame,
+    path: str,
+    vocabulary: Vocabulary,
+    capacity: int = SEQUENCE_TOKENS,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> DataFrame:
     """Write the `packed_sequences` as Parquet, so that a task run twice counts once, and return them as stored."""
     return write_parquet(packed_sequences(docs, vocabulary, capacity, shard_tokens), path)

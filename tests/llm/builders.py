@@ -24,8 +24,8 @@ ODD_TEXTS = [
     "\n\n\n\n\n",
     "one",
     "12 + 34 = 46 !!",
-    "no break wide\x1cseparated \x00nul",
-    "İstanbul ΟΔΟΣ Straße é 日本語 🐕‍🦺 <|endoftext|> x<|endoftext|>y",
+    "no\u00a0break\u2003wide\x1cseparated \x00nul",
+    "İstanbul ΟΔΟΣ Straße e\u0301 日本語 🐕\u200d🦺 <|endoftext|> x<|endoftext|>y",
     "a b\r\na b\r\n\n \n \na b\r",
     "It's  WE'LL   don't 'tis #*$%&|<> ",
     "la " * 50,

@@ -12,7 +12,8 @@ def sample_corpus(sample) -> str:
 @pytest.fixture(scope="session")
 def odd_corpus(spark, tmp_path_factory) -> str:
     labels = [(100 + number, number % 2, 0) for number in range(20)]
-    odd_labels = [(0, 0, None), (1, 1, 1), (100, 1, 0), (101, 1, 0), (102, None, 0), (None, 1, 0), (9999, 0, 0), (4, 7, 0)]
+    labelled_twice = [(100, 1, 0), (101, 1, 0)]
+    odd_labels = [*labelled_twice, (0, 0, None), (1, 1, 1), (102, None, 0), (None, 1, 0), (9999, 0, 0), (4, 7, 0)]
     folder = tmp_path_factory.mktemp("odd-corpus")
     return write_corpus(folder, documents=odd_documents(), labels=labels + odd_labels)
 

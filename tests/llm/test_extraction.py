@@ -21,10 +21,12 @@ TWO = "The second one adds that it came home tired, ate all of its food and slep
 BODY = f"<p>{ONE}</p><p>{TWO}</p>"
 MENU = "<ul><li><a href='/'>Home</a></li><li><a href='/a'>About us</a></li><li><a href='/c'>Contact</a></li></ul>"
 CHATTER = "<p>" + "What a lovely story that was. " * 20 + "</p>"
+SCRAPS = [*"<>/=\"' x&", "<p", "</p>", "<!--", "<article>", "<nav>", "</nav>", "<script>", "<li>"]
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{BODY}</article><aside>{CHATTER}</aside>"
-    f"<section id='comments'><article>{CHATTER}</article></section></main><footer>All rights reserved</footer>",
+    "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{BODY}</article>"
+    f"<aside>{CHATTER}</aside><section id='comments'><article>{CHATTER}</article></section></main>"
+    "<footer>All rights reserved</footer>",
     "classes": f"<body class='has-sidebar'><div class='cookieNotice'>{CHATTER}</div><div id='header'>Our site</div>"
     f"<div class='post'>{BODY}</div><div class='comment-list'>{CHATTER}</div><div role='contentinfo'>Imprint</div>",
     "no hints": f"<div>{MENU}</div><div>Buy now</div><div>{BODY}</div><div>{MENU}</div><div>Small print</div>",
@@ -78,7 +80,8 @@ def test_hand_labels_change_what_is_extracted(spark):
     page = f"<div>{BODY}</div><blockquote>Short quote</blockquote>"
     labels = [f"{ONE}\n{TWO}", f"{ONE}\n{TWO}\nShort quote"]
     for label in labels:
-        labelled = local_table(spark, [(page, label)] * 100 + [(None, "x"), (page, None)], "html string, main_text string")
+        rows = [(page, label)] * 100 + [(None, "x"), (page, None)]
+        labelled = local_table(spark, rows, "html string, main_text string")
         assert train_token_weights(labelled).main_text(page) == label
 
 
@@ -88,22 +91,22 @@ def test_furniture_is_left_out_of_other_layouts(weights, layout):
 
 
 def test_references_white_space_and_blocks(weights):
-    source = """<article><header><h1> A &amp;\n B </h1></header><p><a href=/x>Link</a> to un<i>broken</i> 1 < 2&nbsp;&#233;
-        &#x41; &lt;p&gt; &#0000000066;</p> <p> </p><ul><li>one<li>two</ul></article>"""
+    source = """<article><header><h1> A &amp;\n B </h1></header><p><a href=/x>Link</a> to un<i>broken</i>
+        1 < 2&nbsp;&#233; &#x41; &lt;p&gt; &#0000000066;</p> <p> </p><ul><li>one<li>two</ul></article>"""
     assert weights.main_text(source) == "A & B\nLink to unbroken 1 < 2 é A <p> B\none\ntwo"
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' x&", "<p", "</p>", "<!--", "<article>", "<nav>", "</nav>", "<script>", "<li>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_soup_of_markup_is_an_error(weights, parts):
     assert all(line == " ".join(line.split()) for line in weights.main_text("".join(parts)).split("\n"))
 
 
 def test_odd_rows_and_extra_columns(spark, weights):
     long = "<article>" + "<div><b>many words here" * 50_000 + "&#" + "9" * 5_000
-    sources = [None, "", "<nav>menu</nav>", f"<article></article>{CHATTER}", "no markup at all", "no markup at all", long]
+    sources = [None, "", "<nav>menu</nav>", f"<article></article>{CHATTER}", *["no markup at all"] * 2, long]
     pages = local_table(spark, [(None, None, source) for source in sources], SCHEMAS["pages"])
     result = extract_main_text(with_clashing_columns(pages, "text", "n_chars"), weights)
     assert_extras_survive(result)
-    expected = ["", "", "", "", *sources[4:6], "\n".join(["many words here"] * 50_000) + "�"]
+    expected = ["", "", "", "", *sources[4:6], "\n".join(["many words here"] * 50_000) + "\ufffd"]
     assert result.select("text", "n_chars").collect() == [(text, len(text)) for text in expected]
     assert "Exchange" not in physical_plan(result)

@@ -56,7 +56,8 @@ def test_a_sample_is_bounded_balanced_and_repeatable(spark):
     drawn = sorted(sample.rows.select("text", "label").collect())
     assert sample.class_sizes == {"common": 900, "rare": 10}
     assert Counter(label for _, label in set(drawn)) == {"common": 50, "rare": 10}
-    assert sorted(draw_sample(docs.repartition(3), SampleLimits(rows=60)).rows.select("text", "label").collect()) == drawn
+    again = draw_sample(docs.repartition(3), SampleLimits(rows=60))
+    assert sorted(again.rows.select("text", "label").collect()) == drawn
 
     light = draw_sample(docs, SampleLimits(rows=60, text_bytes=1_000)).rows.select("text", "label").collect()
     assert set(light) < set(rows) and 900 < sum(len(text.encode()) for text, _ in light) <= 1_000
@@ -75,7 +76,8 @@ def test_the_l1_penalty_leaves_only_the_telling_features():
 def test_calibration_recovers_a_known_distortion():
     draw = np.random.default_rng(4)
     logits = draw.normal(0, 2, (200_000, 3))
-    assert fit_temperature(logits * 4, (logits + draw.gumbel(size=logits.shape)).argmax(axis=1)) == pytest.approx(4, 0.05)
+    targets = (logits + draw.gumbel(size=logits.shape)).argmax(axis=1)
+    assert fit_temperature(logits * 4, targets) == pytest.approx(4, 0.05)
     outcomes = (draw.random(200_000) < sigmoid(0.5 * logits[:, 0] - 1)).astype(int)
     assert fit_sigmoid(logits[:, 0], outcomes) == pytest.approx((0.5, -1), abs=0.05)
 

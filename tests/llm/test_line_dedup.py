@@ -65,7 +65,7 @@ def test_a_passage_is_found_at_any_shift_and_stays_where_it_first_stood(shared_p
     assert first[0].text == first[1].text
     for before, after in others:
         left = after.text.split("\n")
-        assert [line for line in left if line not in passage] == [x for x in before.text.split("\n") if x not in passage]
+        assert [x for x in left if x not in passage] == [x for x in before.text.split("\n") if x not in passage]
         assert after.removed_lines == 40 - len(set(left) & set(passage)) >= 30
 
 

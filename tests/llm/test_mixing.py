@@ -111,7 +111,8 @@ def test_every_block_goes_to_exactly_one_of_the_even_shards(spark, sources, shar
     dealt = mixing.deal_blocks(table, sources, shards, seed=1).collect()
     assert sorted(row[:2] for row in dealt) == sorted((name, block) for name in quotas for block in range(quotas[name]))
     sizes = Counter(row.shard for row in dealt)
-    assert sorted(sizes) == list(range(shards)) and max(sizes.values()) - min(sizes.values()) <= math.ceil(sources / 256)
+    assert sorted(sizes) == list(range(shards))
+    assert max(sizes.values()) - min(sizes.values()) <= math.ceil(sources / 256)
 
 
 def test_draws_follow_the_hypergeometric_law(spark):

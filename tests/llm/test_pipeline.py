@@ -1,17 +1,15 @@
-import inspect
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
 from leashline.llm import queries
+from leashline.llm.__main__ import main
 from leashline.llm.corpus import read_corpus
 from leashline.sources.workspace import materialize
 from tests.compare import assert_same_rows
 from tests.llm.builders import with_clashing_columns, words_of
 
-QUERIES = [query for query in vars(queries).values() if inspect.isfunction(query) and query.__module__ == queries.__name__]
-
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     docs = read_corpus(spark, corpus)
@@ -37,8 +35,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     assert_same_rows([row[:5] for row in corpus_pipeline.run(spark, corpus).collect()], [row[:5] for row in packed])
 
 
-@pytest.mark.parametrize(
-    "query", [*(query for query in QUERIES if "data_dir" in inspect.signature(query).parameters), corpus_pipeline.run]
-)
+@pytest.mark.parametrize("query", [*queries.ALL, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+def test_the_command_line_stores_a_whole_result(spark, sample_corpus, out_dir):
+    main(["deduplicated_lines", "--input", sample_corpus, "--output", out_dir])
+    assert spark.read.parquet(f"{out_dir}/deduplicated_lines").count() == read_corpus(spark, sample_corpus).count()

@@ -18,6 +18,8 @@ from leashline.sources.formats import local_table
 from tests.compare import assert_same_rows
 from tests.llm.builders import assert_extras_survive, document, documents, with_clashing_columns, words_of
 
+REPETITIVE_TEXTS = st.lists(st.sampled_from(["a ", "a ", "a ", "a\n", "b\n", " ", "é|"]), max_size=25).map("".join)
+
 
 def base_by_hand(text: str | None) -> tuple:
     words = words_of(text)
@@ -53,7 +55,7 @@ def test_base_counts_equal_a_count_by_hand(spark, corpus):
     assert all(row.kept == (not row.base_failed and row.quality >= 0.5) for row in verdicts)
 
 
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "a ", "a\n", "b\n", " ", "é|"]), max_size=25).map("".join), min_size=1))
+@given(st.lists(REPETITIVE_TEXTS, min_size=1))
 def test_neighbouring_texts_do_not_disturb_each_others_counts(rule_model, texts):
     columns = list(rule_model.judge(pa.array(texts), Thresholds()).values())
     assert list(zip(*columns[:6])) == [base_by_hand(text) for text in texts]
@@ -82,7 +84,8 @@ def test_the_classifier_ranks_held_out_texts(spark, sample_corpus, scores):
 
 def test_held_out_labels_have_no_influence(spark, sample_corpus, scores, out_dir):
     flipped = F.when(in_fold(0, 5), 1 - F.col("quality")).otherwise(F.col("quality"))
-    read_corpus(spark, sample_corpus, "labels").withColumn("quality", flipped).write.parquet(f"{out_dir}/labels.parquet")
+    labels = read_corpus(spark, sample_corpus, "labels").withColumn("quality", flipped)
+    labels.write.parquet(f"{out_dir}/labels.parquet")
     read_corpus(spark, sample_corpus).repartition(3).write.parquet(f"{out_dir}/documents.parquet")
     assert_same_rows(quality_scores(spark, out_dir).collect(), scores)
 

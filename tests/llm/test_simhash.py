@@ -51,7 +51,9 @@ def test_fingerprints_and_groups_equal_a_comparison_of_all_pairs(spark, corpus,
     assert_scalable_plan(result)
 
 
-@pytest.mark.parametrize(("distance", "parts", "tile_rows"), [(4, 2, 2_048), (4, 3, 16), (4, 4, 100), (0, 2, 5), (7, 4, 50)])
+@pytest.mark.parametrize(
+    ("distance", "parts", "tile_rows"), [(4, 2, 2_048), (4, 3, 16), (4, 4, 100), (0, 2, 5), (7, 4, 50)]
+)
 def test_anchors_miss_no_link_and_invent_none(spark, configure, distance, parts, tile_rows):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
     draw = random.Random(14)
@@ -80,13 +82,16 @@ def test_long_chains_and_huge_stars_are_resolved_across_tasks(spark, many_partit
     chain, star = nodes[:300], nodes[300:]
     links = [*pairwise(chain), *((max(star), node) for node in star), (5_000, 5_000)]
     roots = connected_components(local_table(spark, links * 2, LINK_SCHEMA), links_at_once=50)
-    assert_same_rows(roots.collect(), [(node, min(part)) for part in (chain, star) for node in part if node != min(part)])
+    expected = [(node, root) for root, *others in map(sorted, (chain, star)) for node in others]
+    assert_same_rows(roots.collect(), expected)
 
 
 def test_exactly_the_first_row_of_each_group_stays(spark):
     draw = random.Random(16)
     text, other = prose(draw, 3_000), prose(draw, 3_000)
-    rows = [(7, text), (3, text + " more"), (3, text + " more"), (None, text), (9, other), (4, ""), (2, None), (9, "lone")]
-    kept = drop_near_duplicates(with_clashing_columns(documents(spark, [document(*row) for row in rows]), "fingerprint"))
+    near = f"{text} more"
+    rows = [(7, text), (3, near), (3, near), (None, text), (9, other), (4, ""), (2, None), (9, "lone")]
+    docs = documents(spark, [document(*row) for row in rows])
+    kept = drop_near_duplicates(with_clashing_columns(docs, "fingerprint"))
     assert_extras_survive(kept)
-    assert_same_rows(kept.select("doc_id", "text").collect(), [(3, text + " more"), (9, other), (2, None), (9, "lone")])
+    assert_same_rows(kept.select("doc_id", "text").collect(), [(3, near), (9, other), (2, None), (9, "lone")])

@@ -17,7 +17,7 @@ from leashline.llm.tokens import WordEncoder
 from tests.compare import physical_plan
 from tests.llm.builders import ODD_TEXTS, document, documents, prose, with_clashing_columns
 
-TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0 　'sé́ΣİA1.!|<>日🐕", "  ", "'ll", "the", "<|endoftext|>"]
+TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'sé\u0301ΣİA1.!|<>日🐕", "  ", "'ll", "the", "<|endoftext|>"]
 
 
 @cache
