@@ -40,8 +40,8 @@ class TokenWeights:
             count * (weights.get((zone, kind)) or _weight(zone, kind)) for zone, kind, count, _ in tokens
         )
         # A block that the region touches is taken whole, with any link at its edge.
-        touched = (text for first, last, text in blocks(tokens) if first < end and last > start)
-        return "\n".join(touched) if score >= _LEAST_SCORE else ""
+        kept = (text for a, b, text in blocks(tokens) if a < end and b > start and not _is_menu_item(tokens[a:b]))
+        return "\n".join(kept) if score >= _LEAST_SCORE else ""
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
@@ -98,6 +98,12 @@ def best_region(scores: Iterable[float]) -> tuple[int, int, float]:
     return best
 
 
+def _is_menu_item(block: Sequence[Token]) -> bool:
+    """Whether a block holds links and, but for separators, nothing else."""
+    plain = "".join(token.text for token in block if token.kind == WORDS)
+    return any(token.kind == LINK_WORDS for token in block) and not any(map(str.isalnum, plain))
+
+
 def _weight(zone: str, kind: str, inside: int = 0, total: int = 0) -> float:
     of_words, of_link_words, of_tags = _ASSUMED[zone]
     assumed = {WORDS: of_words, LINK_WORDS: of_link_words}.get(kind, of_tags)

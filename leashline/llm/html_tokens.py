@@ -25,6 +25,9 @@ _BLOCKS = frozenset(
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody td
     tfoot th thead tr ul""".split()
 )
+# A link inside one of these is running text, and elsewhere may be a menu item.
+_PROSE = frozenset("p h1 h2 h3 h4 h5 h6".split())
+_LANDMARKS = ("article", "main")
 # The open elements that a start tag ends, where end tags are optional.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "a": {"a"}}
 
@@ -64,6 +67,7 @@ class _Element:
     parent: "_Element | None"
     hidden: bool = False
     furniture: bool = False
+    in_prose: bool = False
     in_link: bool = False
     in_landmark: bool = False
     in_furniture: bool = False
@@ -140,8 +144,9 @@ class Page:
             parent,
             hidden=parent.hidden or hidden or name in _INVISIBLE,
             furniture=is_page_header or name in _FURNITURE_TAGS or named_furniture and name not in ("html", "body"),
-            in_link=parent.in_link or name == "a",
-            in_landmark=parent.in_landmark or name in ("article", "main"),
+            in_prose=parent.in_prose or name in _PROSE,
+            in_link=parent.in_link or name == "a" and not parent.in_prose,
+            in_landmark=parent.in_landmark or name in _LANDMARKS,
             has_title=name == "h1",
         )
         self._elements.append(element)
@@ -150,10 +155,11 @@ class Page:
     def _mark_zones(self) -> None:
         """Parents come before their children in the list, so one pass each way carries facts up and down."""
         root, *elements = self._elements
-        holds_content = set()
+        holds_content, page_words = set(), sum(element.words for element in self._elements)
         for element in reversed(elements):
+            is_story = element.has_title and (element.name == "article" or 2 * element.words > page_words)
             # A layout wrapper may be called "sidebar-left", a whole page may be a form, a menu may be left open.
-            if element in holds_content or element.name == "main" or element.name == "article" and element.has_title:
+            if element in holds_content or element.name == "main" or is_story and element.name != "header":
                 element.furniture = False
                 holds_content.add(element.parent)
             if not element.furniture:
@@ -162,9 +168,9 @@ class Page:
         for element in elements:
             element.in_furniture = element.furniture or element.parent.in_furniture
 
-        landmarks = [element for element in elements if element.name in ("article", "main") and not element.in_furniture]
+        landmarks = [element for element in elements if element.name in _LANDMARKS and not element.in_furniture]
         # An article is preferred to the main element around it, unless it holds only a small part of that.
-        chief = max(landmarks, key=lambda element: element.words * (3 if element.name == "article" else 1), default=None)
+        chief = max(landmarks, key=lambda mark: mark.words * (3 if mark.name == "article" else 1), default=None)
         root.zone = OUTSIDE if chief else UNMARKED
         for element in elements:
             element.zone = ARTICLE if element is chief else element.parent.zone

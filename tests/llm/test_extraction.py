@@ -35,6 +35,7 @@ LAYOUTS = {
     "furniture inside": f"<article><p>{ONE}<div class='ad'><div>{MENU * 9}{CHATTER}</div></div><script>'<p>x'</script>"
     f"<form>Subscribe <input value='a>b'></form><p hidden>no</p><!-- <p>no</p> --><p>{TWO}</article>{CHATTER}",
     "wrapped in a form": f"<form><nav>{MENU}<div class='sidebar-left'><main>{BODY}</main></div></form>",
+    "undeclared menu inside": f"<article><p>{ONE}</p>{MENU}<div><a>Like</a> | <a>Mail</a></div><p>{TWO}</p></article>",
     "cut off": f"<HTML><TITLE>a <b> title</TITLE></div><ARTICLE><P><B>{ONE}<BR><P>{TWO}<a href='x",
 }
 
@@ -90,6 +91,11 @@ def test_furniture_is_left_out_of_other_layouts(weights, layout):
     assert weights.main_text(LAYOUTS[layout]) == TokenWeights({}).main_text(LAYOUTS[layout]) == f"{ONE}\n{TWO}"
 
 
+def test_a_wrapper_with_the_title_and_most_words_is_no_furniture(weights):
+    source = f"<div class='sidebar-layout'><h1><a href='/'>A walk in the rain</a></h1>{BODY}<nav>{MENU}</nav></div>"
+    assert weights.main_text(source).endswith(f"{ONE}\n{TWO}")
+
+
 def test_references_white_space_and_blocks(weights):
     source = """<article><header><h1> A &amp;\n B </h1></header><p><a href=/x>Link</a> to un<i>broken</i>
         1 < 2&nbsp;&#233; &#x41; &lt;p&gt; &#0000000066;</p> <p> </p><ul><li>one<li>two</ul></article>"""
