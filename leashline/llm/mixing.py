@@ -80,7 +80,9 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, settings: MixSettings = MixSe
     wanted = taken.select("row", "origin", F.posexplode("blocks").alias("epoch", "block"))
     dealt = deal_blocks(targets, count, max(1, math.ceil(words / settings.shard_words)), settings.seed)
     draw = F.struct("shard", F.xxhash64(F.lit(settings.seed), "row", "epoch").alias("place"))
-    draws = wanted.join(dealt, ["origin", "block"]).groupBy("row").agg(F.collect_list(draw).alias("draws"))
+    # Spark would take the blocks for as few as the sources that they are generated from, and broadcast them.
+    in_shards = wanted.join(dealt.hint("merge"), ["origin", "block"])
+    draws = in_shards.groupBy("row").agg(F.collect_list(draw).alias("draws"))
     in_order = F.coalesce(F.sort_array("draws"), F.array()).alias("draws")
     return taken.join(draws, "row", "left").select(*sizes.columns, "source_size", "target", in_order)
 
