@@ -52,9 +52,8 @@ class DemandModel:
         their own `hist_avg_bookings`. Where that is null, the mean training label stands in.
         """
         predicted = self.predict(with_features(PRIOR.fill_own(slots, self.training_mean), self.prior, fallback_prior))
-        shown = predicted.select(
-            *slots.columns, PRIOR.column, round_exact(F.col("predicted"), 2).alias("predicted_bookings")
-        )
+        rounded = round_exact(F.col("predicted"), 2).alias("predicted_bookings")
+        shown = predicted.select(*slots.drop(PRIOR.column).columns, PRIOR.column, rounded)
         return shown.withColumn("demand_level", demand_level(F.col("predicted_bookings")))
 
     def forecast_many(self, rows: DataFrame) -> DataFrame:

@@ -53,15 +53,18 @@ class Moments:
 def moments_by(rows: DataFrame, group: Column, columns: Sequence[str]) -> dict[Hashable, Moments]:
     """The moments of each of a few groups, from one flat aggregate. Null counts as 0.
 
-    Spark's covariances are updated by deviations from a running mean, so they stay exact however
-    small a column's spread is beside its mean.
+    Values are measured from those of any one row, and Spark's covariances then go by deviations from a
+    running mean. They thus stay exact however small a column's spread is beside its mean.
     """
     numbers, names = _as_numbers(rows, group, columns)
+    origin = rows.select(*columns).dropna().first() or [0] * len(names)
+    shifted = [F.col(x) - value for x, value in zip(names, origin)]
     upper = np.triu_indices(len(names))
     figures = numbers.groupBy("group").agg(
         F.count("*"),
-        F.array(*(F.covar_pop(names[a], names[b]) for a, b in zip(*upper))),
-        *(F.array(*map(aggregate, names)) for aggregate in (F.avg, F.min, F.max)),
+        F.array(*(F.covar_pop(shifted[a], shifted[b]) for a, b in zip(*upper))),
+        F.array(*(F.avg(x) + value for x, value in zip(shifted, origin))),
+        *(F.array(*map(extreme, names)) for extreme in (F.min, F.max)),
     )
     found = {}
     for key, size, covariances, means, lows, highs in figures.collect():

@@ -138,7 +138,7 @@ def test_a_prior_from_training_dates_knows_nothing_of_later_ones(spark):
 def test_nothing_is_trained_on_a_single_date_or_loaded_from_an_empty_folder(spark, out_dir):
     with pytest.raises(ValueError, match="no rows to train on"):
         DemandModel.fit(DemandHistory.of(table(spark, "bookings", [booking("B1")])))
-    with pytest.raises(FileNotFoundError, match="no finished model"):
+    with pytest.raises(FileNotFoundError, match="no finished version"):
         DemandModel.load(spark, out_dir)
 
 
