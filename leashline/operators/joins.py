@@ -1,7 +1,7 @@
 """Ways of combining tables that hold up under hot keys and never broadcast on trust."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 from itertools import batched
 
@@ -64,13 +64,18 @@ def mentioned_in(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     pages in between are skipped. The rest is narrowed without a shuffle whenever the batch is small.
     """
     wanted = batch.select(key).dropna().distinct()
-    keys = sorted(row[0] for row in wanted.take(MAX_BROADCAST_ROWS + 1))
-    if len(keys) > MAX_BROADCAST_ROWS:
-        runs = wanted.agg(F.min(key), F.max(key)).collect()
+    keys = [row[0] for row in wanted.take(MAX_BROADCAST_ROWS + 1)]
+    if len(keys) <= MAX_BROADCAST_ROWS:
+        in_reach = near_keys(key, keys)
     else:
-        runs = batched(keys, max(1, math.ceil(len(keys) / MAX_PUSHED_RANGES)))
-    in_a_range = _any_of([F.col(key).between(run[0], run[-1]) for run in runs])
-    return stored.where(in_a_range).join(splittable(wanted), key, "left_semi")
+        in_reach = F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first())
+    return stored.where(in_reach).join(splittable(wanted), key, "left_semi")
+
+
+def near_keys(column: str, keys: Collection) -> Column:
+    """A filter that files can be skipped by: at most `MAX_PUSHED_RANGES` ranges that hold all the keys."""
+    runs = batched(sorted(keys), max(1, math.ceil(len(keys) / MAX_PUSHED_RANGES)))
+    return _any_of([F.col(column).between(run[0], run[-1]) for run in runs])
 
 
 def attach_service(rows: DataFrame, catalog: DataFrame, *columns: str, how: str = "left") -> DataFrame:

@@ -100,10 +100,10 @@ def recent_bookings(bookings: DataFrame, status: str | None = None, limit: int =
 
 
 def recent_bookings_by_status(bookings: DataFrame, limit: int = DEFAULT_LISTING) -> DataFrame:
-    """The newest bookings overall ('all') and for each status, with one scan of the wide rows.
+    """The newest bookings overall ('all') and for each status, without decoding the wide rows of others.
 
-    A count by status and date first shows how far back each list reaches, so only those days are
-    sorted, and the earliest is pushed down to the scan. Each task applies the limit before the shuffle.
+    A count by status and date shows how far back each list reaches, so only those days are ranked.
+    Parquet skips nothing by a time without a zone, so the wide rows are then fetched by their ids.
     """
     check_limit(limit)
     one_list = Window.partitionBy("status_filter")
@@ -118,8 +118,13 @@ def recent_bookings_by_status(bookings: DataFrame, limit: int = DEFAULT_LISTING)
     earliest = F.lit(min((date for _, date in reaches), default=None)).cast("timestamp_ntz")
     recent = bookings.where(F.col("scheduled_at") >= earliest)
     position = F.row_number().over(one_list.orderBy(*newest_first())).alias("position")
-    ranked = _on_lists(recent).where(in_reach).select("status_filter", position, *bookings.columns)
-    return ranked.where(F.col("position") <= limit)
+
+    def listed(rows: DataFrame) -> DataFrame:
+        ranked = _on_lists(rows).where(in_reach).select("status_filter", position, *bookings.columns)
+        return ranked.where(F.col("position") <= limit)
+
+    ids = [row.booking_id for row in listed(recent).select("booking_id").collect()]
+    return listed(recent.where(near_keys("booking_id", ids)))
 
 
 def _on_lists(rows: DataFrame) -> DataFrame:

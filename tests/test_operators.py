@@ -23,7 +23,7 @@ from leashline.operators.selection import filter_status
 from leashline.reports.bookings import recent_bookings, recent_bookings_by_status
 from leashline.sources.formats import local_table
 from tests.builders import at, booking, table
-from tests.compare import assert_same_rows, pushed_filters
+from tests.compare import assert_same_rows, pushed_filters, rows_scanned
 
 
 @pytest.fixture(autouse=True)
@@ -182,6 +182,12 @@ def test_listings_push_their_filters_down(sample):
     assert "EqualTo(status,no_show)" in pushed_filters(recent_bookings(sample["bookings"], "no_show"))
 
 
+def test_a_listing_decodes_few_wide_rows(sample, out_dir, configure):
+    sample["bookings"].write.option("parquet.page.row.count.limit", 100).parquet(out_dir)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert rows_scanned(recent_bookings_by_status(sample.spark.read.parquet(out_dir), limit=5)) < 1_000
+
+
 @pytest.fixture
 def regression_rows(spark):
     """Two free features, one that is their exact combination, and a constant one."""
