@@ -13,9 +13,10 @@ from leashline.session import concurrently
 from leashline.sources.artifacts import default_model_folder
 from leashline.sources.releases import Releases
 from leashline.sources.tables import Tables
-from leashline.sources.workspace import materialize
+from leashline.sources.workspace import keep, materialize, releasing_intermediates
 
 
+@releasing_intermediates()
 def train_demand_model(
     bookings: DataFrame,
     folder: str,
@@ -32,9 +33,10 @@ def train_demand_model(
     )
     metrics = materialize(side_by_side(holdout_metrics(history, model), folds.agg(*cv_summary())))
     model.save(folder, metrics.withColumn("prior_from_training_only", F.lit(prior_from_training_only)))
-    return metrics
+    return keep(metrics)
 
 
+@releasing_intermediates()
 def stored_demand_model(tables: Tables) -> DemandModel:
     """Load this application's model for these bookings, training and publishing it on first use."""
     with default_model_folder(tables, "demand") as folder:

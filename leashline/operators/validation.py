@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leashline.functions.numeric import holds
 from leashline.session import concurrently
 from leashline.sources.formats import write_parquet
-from leashline.sources.workspace import temporary_table
+from leashline.sources.workspace import materialize, releasing_intermediates
 
 # The lowest and highest value that a request may give for each field.
 _RANGES = {"hour_of_day": (0, 23), "day_of_week": (0, 6), "month": (1, 12), "zip_hour_demand": (1, 20)}
@@ -29,13 +29,13 @@ def with_verdict(requests: DataFrame, checks: Mapping[str, Column]) -> DataFrame
     )
 
 
+@releasing_intermediates()
 def answer_valid(checked: DataFrame, answer: Callable[[DataFrame], DataFrame], out_dir: str) -> DataFrame:
     """Store the `answers` to valid requests and return them; set the others aside in `rejected`."""
-    spark, valid = checked.sparkSession, F.col("is_valid")
-    with temporary_table(spark, checked) as stored:
-        answers, _ = concurrently(
-            spark,
-            lambda: write_parquet(answer(stored.where(valid)), f"{out_dir}/answers"),
-            lambda: write_parquet(stored.where(~valid).drop("is_valid"), f"{out_dir}/rejected"),
-        )
+    stored, valid = materialize(checked), F.col("is_valid")
+    answers, _ = concurrently(
+        checked.sparkSession,
+        lambda: write_parquet(answer(stored.where(valid)), f"{out_dir}/answers"),
+        lambda: write_parquet(stored.where(~valid).drop("is_valid"), f"{out_dir}/rejected"),
+    )
     return answers

@@ -9,7 +9,7 @@ from leashline.session import concurrently
 from leashline.sources import feed
 from leashline.sources.keyed_table import KeyedTable
 from leashline.sources.schemas import BOOKING_COLUMNS, SCHEMAS
-from leashline.sources.workspace import temporary_table
+from leashline.sources.workspace import materialize, releasing_intermediates
 
 _SOURCE = (*BOOKING_COLUMNS, *feed.VERSION_COLUMNS)
 _DERIVED_SCHEMA = "version_no int, valid_to timestamp_ntz, changed_columns string"
@@ -36,39 +36,38 @@ class BookingHistory:
         unknown = dict.fromkeys([*feed.VERSION_COLUMNS, "valid_to", "changed_columns"], F.lit(None))
         self.lines.replace(bookings.distinct().withColumns(unknown | {"version_no": F.lit(1)}))
 
+    @releasing_intermediates()
     def merge(self, lines: DataFrame) -> None:
         """Apply one delivery. Only the histories of the bookings that it mentions are written."""
-        spark = self.lines.spark
-        with temporary_table(spark, feed.parse_feed(lines)) as parsed:
-            arrived = feed.accepted_lines(parsed)
-            known = mentioned_in(self.lines.read().select(*_SOURCE), arrived, "booking_id")
-            concurrently(
-                spark,
-                lambda: self._store(known.unionByName(arrived)),
-                lambda: self.rejected.upsert(feed.rejected_lines(parsed)),
-            )
+        parsed = materialize(feed.parse_feed(lines))
+        arrived = feed.accepted_lines(parsed)
+        known = mentioned_in(self.lines.read().select(*_SOURCE), arrived, "booking_id")
+        concurrently(
+            self.lines.spark,
+            lambda: self.lines.upsert(_as_versions(known.unionByName(arrived))),
+            lambda: self.rejected.upsert(feed.rejected_lines(parsed)),
+        )
 
     def read(self) -> DataFrame:
         """Each version with all booking columns, its period, and the `changed_columns` since the one before."""
         return self.lines.read().dropna(subset="version_no").withColumnRenamed("exported_at", "valid_from")
 
-    def _store(self, lines: DataFrame) -> None:
-        """Neighbours meet by their row numbers, not in a window, so one booking's lines may span many tasks."""
-        spark, others = self.lines.spark, lines.drop(*_IN_TIME).columns
-        latest = F.max_by(F.struct(*others), F.struct("line_id")).alias("line")
-        with temporary_table(spark, lines.groupBy(*_IN_TIME).agg(latest).select(*_IN_TIME, "line.*")) as distinct:
-            compared = _beside(number_rows(distinct, _IN_TIME).rows, -1)
-        differences = (F.when(~F.col(name).eqNullSafe(F.col("other")[name]), name) for name in BOOKING_COLUMNS)
-        changed = F.when(F.isnotnull("other"), F.concat_ws(",", *differences)).alias("changed_columns")
-
-        with temporary_table(spark, compared.select(*_SOURCE, changed)) as judged:
-            is_repeat = F.col("changed_columns").eqNullSafe("")
-            versions = number_rows(judged.where(~is_repeat), _IN_TIME).rows
-            firsts = splittable(versions.groupBy("booking_id").agg(F.min("row_index").alias("first")))
-            version_no = (F.col("row_index") - F.col("first") + 1).cast("int")
-            period = {"version_no": version_no, "valid_to": F.col("other.exported_at")}
-            dated = _beside(versions, 1).join(firsts, "booking_id").withColumns(period)
-            self.lines.upsert(stacked([dated, judged.where(is_repeat)]))
+
+def _as_versions(lines: DataFrame) -> DataFrame:
+    """Neighbours meet by their row numbers, not in a window, so one booking's lines may span many tasks."""
+    latest = F.max_by(F.struct(*lines.drop(*_IN_TIME).columns), F.struct("line_id")).alias("line")
+    distinct = materialize(lines.groupBy(*_IN_TIME).agg(latest).select(*_IN_TIME, "line.*"))
+
+    differences = (F.when(~F.col(name).eqNullSafe(F.col("other")[name]), name) for name in BOOKING_COLUMNS)
+    changed = F.when(F.isnotnull("other"), F.concat_ws(",", *differences)).alias("changed_columns")
+    judged = materialize(_beside(number_rows(distinct, _IN_TIME).rows, -1).select(*_SOURCE, changed))
+    is_repeat = F.col("changed_columns").eqNullSafe("")
+
+    versions = number_rows(judged.where(~is_repeat), _IN_TIME).rows
+    firsts = splittable(versions.groupBy("booking_id").agg(F.min("row_index").alias("first")))
+    version_no = (F.col("row_index") - F.col("first") + 1).cast("int")
+    period = {"version_no": version_no, "valid_to": F.col("other.exported_at")}
+    return stacked([_beside(versions, 1).join(firsts, "booking_id").withColumns(period), judged.where(is_repeat)])
 
 
 def _beside(numbered: DataFrame, step: int) -> DataFrame:

@@ -16,7 +16,7 @@ from leashline.reports.tally import monthly_tally
 from leashline.session import concurrently
 from leashline.sources.formats import write_csv
 from leashline.sources.tables import Tables
-from leashline.sources.workspace import temporary_table
+from leashline.sources.workspace import releasing_intermediates, temporary_table
 
 
 def headline_figures(tables: Tables, tally: DataFrame) -> DataFrame:
@@ -32,6 +32,7 @@ def headline_figures(tables: Tables, tally: DataFrame) -> DataFrame:
     )
 
 
+@releasing_intermediates()
 def explore(tables: Tables, out_dir: str) -> DataFrame:
     """Write each report as a CSV folder, and the feature export; return the headline figures.
 

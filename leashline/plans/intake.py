@@ -13,7 +13,7 @@ from leashline.sources.formats import write_parquet
 from leashline.sources.keyed_table import KeyedTable
 from leashline.sources.schemas import SCHEMAS
 from leashline.sources.tables import Tables
-from leashline.sources.workspace import materialize
+from leashline.sources.workspace import materialize, releasing_intermediates
 
 # A new booking has what the client asked for and what intake adds to it.
 _REQUESTED = ("client_id", "pet_id", "service_type", "scheduled_at")
@@ -54,6 +54,7 @@ def check_booking_requests(requests: DataFrame, owners: DataFrame, catalog: Data
     return attach_service(located, catalog, "duration_min", "base_price").withColumn("reject_reason", reason)
 
 
+@releasing_intermediates()
 def take_in_requests(tables: Tables, out_dir: str) -> DataFrame:
     """Add the acceptable requests to `bookings`, put the others in `rejected`, and return both.
 

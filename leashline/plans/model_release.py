@@ -15,6 +15,7 @@ from leashline.sources import storage
 from leashline.sources.formats import write_json, write_parquet
 from leashline.sources.releases import Releases
 from leashline.sources.tables import Tables
+from leashline.sources.workspace import releasing_intermediates
 
 _SLOT = ["day_of_week", "hour_of_day", "service_type"]
 _VERDICT = ("test_rows", "serving_mae", "candidate_mae", "promoted")
@@ -55,6 +56,7 @@ def stored_schedule(spark: SparkSession, version: str) -> DataFrame:
     return spark.read.parquet(f"{version}/schedule")
 
 
+@releasing_intermediates()
 def _try_candidate(tables: Tables, releases: Releases) -> str:
     """Store a new version with the decision on it, and return its name. Nothing is switched to it."""
     spark, catalog = tables.spark, tables["service_catalog"]

@@ -13,9 +13,10 @@ from leashline.pricing.model import PENALTY, SurgeModel, moments_before
 from leashline.sources.artifacts import default_model_folder
 from leashline.sources.releases import Releases
 from leashline.sources.tables import Tables
-from leashline.sources.workspace import materialize
+from leashline.sources.workspace import keep, materialize, releasing_intermediates
 
 
+@releasing_intermediates()
 def train_surge_model(
     bookings: DataFrame, folder: str, alpha: float = PENALTY, prior_from_training_only: bool = False
 ) -> DataFrame:
@@ -28,9 +29,10 @@ def train_surge_model(
     figures = side_by_side(holdout_metrics(history, model), cross_validated)
     metrics = materialize(figures.select(*figures.drop("revenue_lift_pct").columns, "revenue_lift_pct"))
     model.save(folder, metrics.withColumn("prior_from_training_only", F.lit(prior_from_training_only)))
-    return metrics
+    return keep(metrics)
 
 
+@releasing_intermediates()
 def stored_surge_model(tables: Tables) -> SurgeModel:
     """Load this application's model for these bookings, training and publishing it on first use."""
     with default_model_folder(tables, "surge") as folder:

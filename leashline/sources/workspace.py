@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from leashline.sources import storage
 _roots: dict[str, str] = {}
 _roots_lock = threading.Lock()
 _stored_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_paths_of_job: ContextVar[dict[str, SparkSession]] = ContextVar("paths_of_job")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -75,6 +77,25 @@ def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]
         release(stored)
 
 
+@contextmanager
+def releasing_intermediates() -> Iterator[None]:
+    """Remove at the end of a block, or of a decorated job, all tables materialized in it and not kept."""
+    paths: dict[str, SparkSession] = {}
+    outer = _paths_of_job.set(paths)
+    try:
+        yield
+    finally:
+        _paths_of_job.reset(outer)
+        for path, spark in paths.items():
+            _remove(spark, path)
+
+
+def keep(stored: DataFrame) -> DataFrame:
+    """Let a materialized table outlast `releasing_intermediates`."""
+    _paths_of_job.get({}).pop(_stored_paths[stored], None)
+    return stored
+
+
 def _store(spark: SparkSession, rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "table")
     try:
@@ -84,6 +105,7 @@ def _store(spark: SparkSession, rows: DataFrame) -> DataFrame:
         raise
     stored = spark.read.schema(rows.schema).parquet(path)
     _stored_paths[stored] = path
+    _paths_of_job.get({})[path] = spark
     return stored
 
 

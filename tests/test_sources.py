@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from leashline.operators.joins import mentioned_in
 from leashline.plans.exports import export_dataset
+from leashline.session import concurrently
 from leashline.sources import storage, workspace
 from leashline.sources.artifacts import default_model_folder
 from leashline.sources.deliveries import cut_into_deliveries
@@ -224,6 +225,16 @@ class TestWorkspace:
             files = rows.inputFiles()
         assert not any(storage.exists(spark, file) for file in files)
 
+    def test_a_job_releases_what_it_and_its_threads_stored_but_not_what_it_keeps(self, spark):
+        def store():
+            return workspace.materialize(spark.range(3))
+
+        earlier = store()
+        with workspace.releasing_intermediates():
+            stored = [earlier, workspace.keep(store()), store(), *concurrently(spark, store, store)]
+            files = [rows.inputFiles()[0] for rows in stored]
+        assert [storage.exists(spark, file) for file in files] == [True, True, False, False, False]
+
     def test_a_cluster_must_name_a_shared_folder(self):
         def session(master):
             context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
