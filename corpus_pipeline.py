@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 from leashline.llm import language, line_dedup, mixing, packing, simhash, tokens
 from leashline.llm.corpus import DOCUMENT_COLUMNS, read_corpus
 from leashline.llm.queries import SOURCE_WEIGHTS, word_vocabulary
-from leashline.sources.workspace import materialize, release
+from leashline.sources.workspace import keep, materialize, release, releasing_intermediates
 
 MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_COVERAGE = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is undetermined or unsure, and fill in `lang` where it is null.
+    """Drop the documents whose language is unsure or unknown, and fill in `lang` where it is null.
 
     The model learns from the documents that have a `lang`. Null texts and texts without a letter go,
     and so does everything if no document has a `lang`.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     predicted = language.identify_language(docs, language.train_language_model(docs))
-    known = predicted.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    known = predicted.where((F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("coverage") >= MIN_LANGUAGE_COVERAGE))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
@@ -73,7 +74,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages on the folder's documents. Each result is written as Parquet and read again by the next stage."""
     docs, spent = read_corpus(spark, sf_dir), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with releasing_intermediates():
+            docs = keep(materialize(stage(spark, docs, sf_dir)))
         if spent is not None:
             release(spent)
         spent = docs

@@ -67,10 +67,14 @@ class SparseRows(NamedTuple):
         amounts = 1 + np.log(self.amounts)
         if scale is not None:
             amounts *= scale[self.buckets]
-        sizes = np.diff(self.offsets)
-        filled = sizes > 0
-        lengths = np.sqrt(np.add.reduceat(amounts * amounts, self.offsets[:-1][filled]))
-        return self._replace(amounts=amounts / np.repeat(lengths, sizes[filled]))
+        lengths = np.sqrt(self.row_sums(amounts * amounts))
+        return self._replace(amounts=amounts / np.repeat(lengths, np.diff(self.offsets)))
+
+    def row_sums(self, values: np.ndarray) -> np.ndarray:
+        """For one value per entry, the sum of each row."""
+        sums, filled = np.zeros(len(self.offsets) - 1, values.dtype), np.diff(self.offsets) > 0
+        sums[filled] = np.add.reduceat(values, self.offsets[:-1][filled])
+        return sums
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -17,10 +17,10 @@ _BIAS_INPUT = np.float32(0.1)
 class FtrlSettings:
     """`l1` and `l2` are the elastic net. A small sample is gone through more often, until `min_steps` are done."""
 
-    rate: float = 2.0
+    rate: float = 0.2
     smoothing: float = 0.1
-    l1: float = 0.01
-    l2: float = 0.01
+    l1: float = 0.1
+    l2: float = 0.5
     epochs: int = 2
     min_steps: int = 2_000
 

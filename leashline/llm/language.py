@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from leashline.llm.calibration import fit_temperature, softmax
 from leashline.llm.corpus import with_fields
 from leashline.llm.examples import SampleLimits, collect_examples, draw_sample
-from leashline.llm.features import BUCKETS, SPARSE_SCHEMA, SparseRows, Symbols, letters, ngram_counts
+from leashline.llm.features import BUCKETS, SPARSE_SCHEMA, SparseRows, letters, ngram_counts
 from leashline.llm.ftrl import FtrlSettings, LinearModel, fit_ftrl
 from leashline.llm.tasks import Columns, per_partition, per_text, plain_texts, slices
 
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3)
+# N-grams in a smaller share of the labelled texts are no features.
+MIN_DOCUMENT_SHARE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -33,14 +35,18 @@ class LanguageModel:
 
     def predict(self, texts: pa.StringArray) -> Columns:
         if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
+            zeros = np.zeros(len(texts))
+            return {"lang_pred": [UNDETERMINED] * len(texts), "score": zeros, "coverage": zeros}
         spelled = letters(texts)
-        logits = self.regression.logits(_tf_idf(spelled, self.idf))
-        chances = softmax(logits / self.temperature + self.prior_shift)
-        has_letter = np.diff(spelled.offsets) > 1
+        counts, has_letter = ngram_counts((spelled, ORDERS)), np.diff(spelled.offsets) > 1
+        chances = softmax(self.regression.logits(counts.damped(self.idf)) / self.temperature + self.prior_shift)
         choice = np.where(has_letter, chances.argmax(axis=1), len(self.languages))
-        names = pa.array([*self.languages, UNDETERMINED])
-        return {"lang_pred": names.take(choice), "score": chances.max(axis=1) * has_letter}
+        familiar = counts.row_sums(counts.amounts * (self.idf.take(counts.buckets) > 0))
+        return {
+            "lang_pred": pa.array([*self.languages, UNDETERMINED]).take(choice),
+            "score": chances.max(axis=1) * has_letter,
+            "coverage": familiar / counts.row_sums(counts.amounts) * has_letter,
+        }
 
 
 def train_language_model(
@@ -50,9 +56,11 @@ def train_language_model(
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     labelled = docs.where(usable).select("text", F.col("lang").alias("label"))
     idf = inverse_document_frequencies(labelled)
-    examples = collect_examples(
-        draw_sample(labelled, limits), lambda texts: _tf_idf(letters(texts), idf).columns(), SPARSE_SCHEMA
-    )
+
+    def tf_idf(texts: pa.StringArray) -> Columns:
+        return ngram_counts((letters(texts), ORDERS)).damped(idf).columns()
+
+    examples = collect_examples(draw_sample(labelled, limits), tf_idf, SPARSE_SCHEMA)
     vectors, (fitting, aside) = SparseRows.from_table(examples.features), examples.split()
     regression = fit_ftrl(vectors, examples.targets, fitting, len(examples.classes), settings)
     temperature = fit_temperature(regression.logits(vectors)[aside], examples.targets[aside])
@@ -60,26 +68,30 @@ def train_language_model(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred` and its probability `score`, from the whole text alone and without a shuffle.
+    """Add `lang_pred`, its probability `score` and `coverage`, from the whole text alone and without a shuffle.
+
+    The score assumes that the text is in one of the learned languages. `coverage` is the share of its
+    n-grams that are features, and is near 0 for a script that the model never saw.
 
-    A text that is null or has no letter is `und` with score 0, as is every text if the model saw no
-    language. A tie goes to the language that sorts first. All rows stay, repeated ones too; other
-    columns pass through, nulls included, unless they have one of the two names, in which case they
-    are replaced. No rows give no rows.
+    A text that is null or has no letter is `und` with both figures 0, as is every text if the model saw
+    no language. A tie goes to the language that sorts first. All rows stay, repeated ones too; other
+    columns pass through, nulls included, and are replaced if they have one of the three names. No rows
+    give no rows.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    schema = "lang_pred string, score double"
+    schema = "lang_pred string, score double, coverage double"
     return with_fields(docs, per_text(spark, F.col("text"), lambda texts: shared.value.predict(texts), schema))
 
 
 def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
-    """The smoothed IDF of each of the `BUCKETS` over all rows."""
+    """The smoothed IDF of each of the `BUCKETS` over all rows; 0 for those that are too rare."""
     partial = per_partition(docs.select("text"), _count_documents, "bucket int, docs bigint")
     counted = partial.groupBy("bucket").agg(F.sum("docs").alias("docs")).toArrow()
     frequencies = np.zeros(BUCKETS + 1)
     frequencies[counted["bucket"].to_numpy()] = counted["docs"].to_numpy()
-    return (1 + np.log((1 + frequencies[BUCKETS]) / (1 + frequencies[:BUCKETS]))).astype(np.float32)
+    having, total = frequencies[:BUCKETS], frequencies[BUCKETS]
+    return np.where(having > MIN_DOCUMENT_SHARE * total, 1 + np.log((1 + total) / (1 + having)), 0).astype(np.float32)
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -92,7 +104,3 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             np.add.at(frequencies, ngram_counts((letters(texts[rows]), ORDERS)).buckets, 1)
     found = np.flatnonzero(frequencies)
     yield {"bucket": found, "docs": frequencies[found]}
-
-
-def _tf_idf(spelled: Symbols, idf: np.ndarray) -> SparseRows:
-    return ngram_counts((spelled, ORDERS)).damped(idf)

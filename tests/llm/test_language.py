@@ -57,13 +57,19 @@ def test_the_whole_text_decides_and_not_its_beginning(spark, model):
     assert identify_language(documents(spark, [document(1, text)]), model).first().lang_pred == "south"
 
 
+def test_an_unknown_script_has_little_coverage(spark, model):
+    texts = [prose(random.Random(5), 30), "Собака гуляет в парке каждое утро", "犬は毎朝公園を散歩します"]
+    known, *unknown = identify_language(documents(spark, [document(*row) for row in enumerate(texts)]), model).collect()
+    assert known.coverage > 0.9 and all(row.coverage < 0.1 for row in unknown)
+
+
 @pytest.mark.parametrize(("lang", "expected"), [(None, ("und", 0.0)), ("north", ("north", 1.0))])
 def test_a_corpus_with_no_language_or_only_one(spark, lang, expected):
     docs = documents(spark, [document(1, "sole text", lang)])
-    assert identify_language(docs, train_language_model(docs)).first()[-2:] == expected
+    assert identify_language(docs, train_language_model(docs)).select("lang_pred", "score").first() == expected
 
 
 def test_document_frequencies_count_every_row(spark):
     docs = documents(spark, [document(1, "a"), document(2, "a"), document(3, "b")]).repartition(3)
-    seen = 4 / np.exp(inverse_document_frequencies(docs) - 1) - 1
-    assert sorted(seen[seen > 0.5].round()) == [1] * 4 + [2] * 4 + [3]
+    idf = inverse_document_frequencies(docs)
+    assert sorted((4 / np.exp(idf[idf > 0] - 1) - 1).round()) == [1] * 4 + [2] * 4 + [3]
