@@ -24,6 +24,9 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 WORD_ORDERS = (1, 2)
 CHARACTER_ORDERS = (2, 3)
+ECHO_ORDERS = (2, 3, 4)
+# Junk shows in few of a text's many n-grams, whose weights have to grow large.
+TRAINING = FtrlSettings(rate=1.0, l1=0.05, l2=0.1)
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _SCHEMA = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
@@ -55,7 +58,7 @@ class NgramQualityModel:
 
 
 def train_ngram_quality_model(
-    docs: DataFrame, labels: DataFrame, limits: SampleLimits = SampleLimits(), settings: FtrlSettings = FtrlSettings()
+    docs: DataFrame, labels: DataFrame, limits: SampleLimits = SampleLimits(), settings: FtrlSettings = TRAINING
 ) -> NgramQualityModel:
     """Learn from the texts whose `doc_id` has a `quality` of 0 or 1 in `labels`.
 
@@ -94,8 +97,12 @@ def apply_quality_rules(docs: DataFrame, model: NgramQualityModel, thresholds: T
 
 
 def _ngram_vectors(texts: pa.StringArray, words: Symbols, vocabulary: pa.StringArray) -> SparseRows:
+    """N-grams of words, of characters, and of whether words echo the one before, whichever words they are."""
     hashed = words._replace(values=features.string_hashes(vocabulary).astype(np.uint32)[words.values])
-    return features.ngram_counts((hashed, WORD_ORDERS), (features.code_points(texts), CHARACTER_ORDERS)).damped()
+    is_echo = (np.diff(words.values, prepend=-1) == 0) & (np.diff(words.rows(), prepend=0) == 0)
+    echoes = words._replace(values=is_echo.astype(np.uint32))
+    kinds = (hashed, WORD_ORDERS), (features.code_points(texts), CHARACTER_ORDERS), (echoes, ECHO_ORDERS)
+    return features.ngram_counts(*kinds).damped()
 
 
 def _margins(regression: LinearModel, vectors: SparseRows) -> np.ndarray:
