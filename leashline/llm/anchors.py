@@ -94,7 +94,7 @@ def cheapest_codes(distance: int, fingerprints: int) -> list[CoveringCode]:
     def cost(codes: list[CoveringCode]) -> float:
         return sum(x.copies * (_COMPARISONS_PER_COPY + fingerprints / 2 ** (x.width - x.checks)) for x in codes)
 
-    choices = (covering_codes(distance, parts) for parts in range(2, max(distance, 2) + 1))
+    choices = (covering_codes(distance, parts) for parts in range(2, max(distance // 2, 1) + 2))
     return min((codes for codes in choices if sum(code.copies for code in codes) <= MAX_COPIES), key=cost)
 
 

@@ -1,5 +1,7 @@
 """Near duplicates by SimHash (Charikar, 2002): texts whose fingerprints differ in only a few bits."""
 
+import re
+from collections.abc import Iterable, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -20,8 +22,8 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
 
-# Few enough for each bit's count to fit into 16 bits.
-_SHINGLES_AT_ONCE = 50_000
+# A text is taken in stretches that end with a word, short enough for each bit's count to fit into 16 bits.
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -30,14 +32,14 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     Shingles are runs of words with A-Z in lower case, joined by a space and counted as often as they
     occur. A text with too few words is one shingle.
     """
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = len(words) - width + 1 if words else 0
-    votes = np.zeros(BITS, np.int64)
-    for start in range(0, shingles, _SHINGLES_AT_ONCE):
-        runs = zip(*(words[start + place : start + place + _SHINGLES_AT_ONCE] for place in range(width)))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(SEED)), "<u8")
-        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+    votes, shingles, carried = np.zeros(BITS, np.int64), 0, []
+    for stretch in _STRETCH.finditer(text):
+        words = carried + stretch[0].lower().split()
+        votes += _bit_counts(zip(*(words[place:] for place in range(shingle_words))))
+        complete = max(len(words) - shingle_words + 1, 0)
+        shingles, carried = shingles + complete, words[complete:]
+    if carried and not shingles:
+        votes, shingles = _bit_counts([carried]), 1
     return int.from_bytes(np.packbits(2 * votes > shingles).tobytes(), "little", signed=True)
 
 
@@ -80,3 +82,8 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     firsts = groups.select(F.col("first_key").alias(key)).distinct()
     return docs.withColumn(key, document_key(docs)).dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
+
+
+def _bit_counts(shingles: Iterable[Sequence[bytes]]) -> np.ndarray:
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
+    return np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)

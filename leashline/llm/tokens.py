@@ -23,6 +23,7 @@ from leashline.llm.tasks import Columns, per_partition, plain_texts, slices
 
 SEQUENCE_TOKENS = 2_048
 REMEMBERED_WORDS = 750_000
+REMEMBERED_BYTES = 16 << 20
 
 _BYTES_PER_LOOKUP = 8 << 20
 _WORDS_PER_CALL = 128
@@ -166,10 +167,11 @@ class WordEncoder:
 
     def _forget_beyond_capacity(self, just_used: np.ndarray) -> None:
         """Move the words just used to the front, and drop those that then lie beyond the capacity."""
-        if len(self._words) > self._capacity:
+        if len(self._words) > self._capacity or self._words.nbytes > REMEMBERED_BYTES:
             unused = np.ones(len(self._words), bool)
             unused[just_used] = False
             kept = np.argsort(unused, kind="stable")[: self._capacity]
+            kept = kept[np.cumsum(pc.binary_length(self._words).to_numpy()[kept]) <= REMEMBERED_BYTES]
             self._words, self._ids = self._words.take(kept), self._ids.take(kept)
 
 

@@ -5,14 +5,15 @@ from itertools import pairwise
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from leashline.llm.anchors import CoveringCode, anchor_links, cheapest_codes, covering_codes
 from leashline.llm.components import LINK_SCHEMA, connected_components
 from leashline.llm.corpus import read_corpus
 from leashline.llm.queries import simhash_components
-from leashline.llm.simhash import drop_near_duplicates
+from leashline.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from leashline.sources.formats import local_table
-from tests.compare import assert_same_rows, assert_scalable_plan
+from tests.compare import assert_same_rows, assert_scalable_plan, physical_plan
 from tests.llm.builders import assert_extras_survive, document, documents, prose, with_clashing_columns, words_of
 
 
@@ -74,7 +75,7 @@ def test_every_string_has_a_home_within_one_bit(width):
 
 
 def test_a_larger_corpus_gets_longer_codes():
-    assert [len(cheapest_codes(4, count)) for count in (10**3, 10**7, 10**10)] == [4, 3, 2]
+    assert [len(cheapest_codes(4, count)) for count in (10**3, 10**7, 10**10)] == [3, 3, 2]
 
 
 def test_long_chains_and_huge_stars_are_resolved_across_tasks(spark, many_partitions):
@@ -86,6 +87,15 @@ def test_long_chains_and_huge_stars_are_resolved_across_tasks(spark, many_partit
     assert_same_rows(roots.collect(), expected)
 
 
+def test_a_third_of_the_corpus_in_one_group_is_split_among_tasks(spark, many_partitions, configure):
+    small = {"advisoryPartitionSizeInBytes": "16k", "skewJoin.skewedPartitionThresholdInBytes": "16k"}
+    configure({"spark.sql.shuffle.partitions": "32"} | {f"spark.sql.adaptive.{name}": x for name, x in small.items()})
+    text = F.when(F.col("id") % 3 == 1, "one text many times").otherwise(F.col("id").cast("string"))
+    groups = near_duplicate_groups(spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert all(row.component_id == (1 if row.doc_id % 3 == 1 else row.doc_id) for row in groups.collect())
+    assert "skew=true" in physical_plan(groups)
+
+
 def test_exactly_the_first_row_of_each_group_stays(spark):
     draw = random.Random(16)
     text, other = prose(draw, 3_000), prose(draw, 3_000)
