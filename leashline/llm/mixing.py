@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leashline.functions.numeric import literal_array, total
-from leashline.llm.corpus import document_key, let, spare_name, text_or_empty, with_fields, word_count
+from leashline.llm.corpus import document_key, let, spare_name, text_or_empty, word_count
 from leashline.llm.hypergeometric import array_total, multivariate_hypergeometric
 from leashline.operators.joins import splittable
 from leashline.operators.ordering import number_rows, with_totals_before
@@ -93,11 +93,13 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     Columns pass through unchanged, or are replaced if they have one of the two names. Of rows that are
     equal in all document columns, one stands for all their draws.
     """
-    key, draw = spare_name(docs, "key"), spare_name(docs, "draw")
-    draws = plan.select(F.col("key").alias(key), F.explode("draws").alias(draw))
-    drawn = docs.withColumn(key, document_key(docs)).dropDuplicates([key]).join(draws, key)
-    mix = with_fields(drawn, F.col(draw)).drop(key, draw)
-    return mix.repartitionById(shuffle_partitions(docs.sparkSession), "shard").sortWithinPartitions("shard", "place")
+    key, places = spare_name(docs, "key"), spare_name(docs, "places")
+    # A text travels to a shard once, however often it is drawn there.
+    draws = plan.select(F.col("key").alias(key), F.inline("draws"))
+    per_shard = draws.groupBy(key, "shard").agg(F.collect_list("place").alias(places))
+    drawn = docs.withColumn(key, document_key(docs)).drop("shard").dropDuplicates([key]).join(per_shard, key)
+    dealt = drawn.repartitionById(shuffle_partitions(docs.sparkSession), "shard")
+    return dealt.withColumn("place", F.explode(places)).drop(key, places).sortWithinPartitions("shard", "place")
 
 
 def deal_blocks(quotas: DataFrame, sources: int, shards: int, seed: int) -> DataFrame:
