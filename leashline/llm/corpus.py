@@ -13,6 +13,7 @@ SCHEMAS = {
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 WORD = r"[^\x20\x09-\x0D]+"
+KEY_TYPE = "struct<id: bigint, content: bigint>"
 
 _LARGEST_ID = 2**63 - 1
 
@@ -40,7 +41,8 @@ def document_key(docs: DataFrame) -> Column:
     The key is never null, and sorts by `doc_id` with null last.
     """
     content = F.xxhash64(*(docs[name] for name in DOCUMENT_COLUMNS if name in docs.columns), docs["text"].isNull())
-    return F.struct(F.coalesce(docs["doc_id"], F.lit(_LARGEST_ID)).alias("id"), content.alias("content"))
+    # In the type that it has once stored. A join would otherwise cast it, and shuffle again for that.
+    return F.struct(F.coalesce(docs["doc_id"], F.lit(_LARGEST_ID)), content).cast(KEY_TYPE)
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leashline.functions.numeric import literal_array
-from leashline.llm.corpus import document_key, let, spare_name
+from leashline.llm.corpus import KEY_TYPE, document_key, let, spare_name
 from leashline.operators.ordering import number_rows
 from leashline.session import shuffle_partitions
 from leashline.sources.workspace import temporary_table
@@ -17,10 +17,11 @@ def with_next_document(docs: DataFrame, *columns: str) -> DataFrame:
 
     Null ids come first, and equal ids are ordered by a hash of the content. Repeated rows follow one
     another, and a lone row is its own next. The documents are cut into ranges of equal count, and each
-    range gets a copy of the one document beyond its edge.
+    range gets a copy of the one document beyond its edge. Only the repeats of one row, id and all,
+    are never divided between ranges.
     """
     bounds = _range_ends(docs)
-    ends = literal_array(bounds, "struct<id: bigint, content: bigint>")
+    ends = literal_array(bounds, KEY_TYPE)
     ranges, key = max(len(bounds), 1), document_key(docs)
 
     def seats(own: Column) -> Column:
