@@ -22,10 +22,10 @@ from leashline.llm.features import offsets_of, utf8_bytes
 from leashline.llm.tasks import Columns, per_partition, plain_texts, slices
 
 SEQUENCE_TOKENS = 2_048
-REMEMBERED_WORDS = 750_000
+REMEMBERED_WORDS = 450_000
 REMEMBERED_BYTES = 16 << 20
 
-_BYTES_PER_LOOKUP = 8 << 20
+_BYTES_PER_LOOKUP = 4 << 20
 _WORDS_PER_CALL = 128
 _PROBE = "It's 12.5%, isn't it?\n\n  Ça va;\tΟΔΟΣ é \N{COMBINING ACUTE ACCENT}x  (a) b.\nc... 日本 語!\r\n"
 
