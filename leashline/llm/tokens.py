@@ -112,7 +112,7 @@ class WordEncoder:
         self._ids = pa.array([], pa.list_(pa.uint32()))
         specials = "".join(token.content[1:] for token in tokenizer.get_added_tokens_decoder().values())
         self._ends_word = _word_end_table(specials.encode())
-        probes = [_PROBE, " ".join(reversed(_PROBE.split(" ")))]
+        probes = [_PROBE[start:] for start in range(len(_PROBE))]
         (probed,) = self.encode(pa.array(probes))
         if probed.to_pylist() != [tokenizer.encode(probe, add_special_tokens=False).ids for probe in probes]:
             raise ValueError("this tokenizer merges across the ends of words, which is not supported")
