@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leashline.session import shuffle_partitions
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -45,6 +47,11 @@ def document_key(docs: DataFrame) -> Column:
     return F.struct(F.coalesce(docs["doc_id"], F.lit(_LARGEST_ID)), content).cast(KEY_TYPE)
 
 
+def salt(spark: SparkSession) -> Column:
+    """A second key that deals a hot group out to as many tasks as a shuffle has. Store it before using it."""
+    return F.pmod(F.xxhash64(F.monotonically_increasing_id()), shuffle_partitions(spark)).cast("int").alias("salt")
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that no column of `rows` has."""
     taken = {name.lower() for name in rows.columns}

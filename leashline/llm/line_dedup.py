@@ -8,10 +8,10 @@ the chunks that may repeat; only those are then compared, by their bytes.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leashline.llm.corpus import WORD, document_key, let, spare_name, with_fields
+from leashline.llm.corpus import WORD, document_key, let, salt, spare_name, with_fields
 from leashline.operators.joins import splittable
 from leashline.sources.workspace import materialize, temporary_table
 
@@ -86,10 +86,12 @@ def _suspects(docs: DataFrame, window: int) -> DataFrame:
 
         return F.when(F.size(lines) > 1, F.transform(line_chunks(lines, window), describe))
 
-    keyed = docs.select(document_key(docs).alias("key"), "text")
-    with temporary_table(docs.sparkSession, keyed.select("key", F.inline(let(_lines(), described)))) as chunks:
-        repeated = chunks.groupBy("digest").count().where("count > 1")
-        suspects = chunks.join(splittable(repeated), "digest", "left_semi")
+    spark = docs.sparkSession
+    found = docs.select(document_key(docs).alias("key"), "text").select("key", F.inline(let(_lines(), described)))
+    with temporary_table(spark, found.select("*", salt(spark))) as chunks:
+        occurrences = F.sum(F.count("*")).over(Window.partitionBy("digest"))
+        repeated = chunks.groupBy("digest", "salt").agg(occurrences.alias("occurrences")).where("occurrences > 1")
+        suspects = chunks.join(repeated, ["digest", "salt"], "left_semi")
         return materialize(suspects.groupBy("key").agg(F.array_sort(F.collect_set("chunk")).alias("chunks")))
 
 

@@ -7,15 +7,14 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leashline.llm.anchors import BITS, anchor_links, cheapest_codes
 from leashline.llm.components import connected_components
-from leashline.llm.corpus import document_key, spare_name
+from leashline.llm.corpus import document_key, salt, spare_name
 from leashline.llm.features import as_bytes
 from leashline.llm.tasks import Columns, per_text
-from leashline.operators.joins import splittable
 from leashline.sources.workspace import materialize, temporary_table
 
 SHINGLE_WORDS = 4
@@ -59,16 +58,22 @@ def near_duplicate_groups(
         return {"fingerprint": [simhash(text, shingle_words) for text in as_bytes(texts)]}
 
     fingerprint = per_text(spark, F.col("text"), fingerprints, "fingerprint bigint")["fingerprint"]
-    hashed = materialize(docs.select(document_key(docs).alias("key"), "doc_id", fingerprint.alias("fingerprint")))
+    keyed = docs.select(document_key(docs).alias("key"), "doc_id", fingerprint.alias("fingerprint"))
+    hashed = materialize(keyed.select("*", salt(spark)))
     # Copies share a fingerprint, so however many there are, they are one node from here on.
     with temporary_table(spark, hashed.select("fingerprint").distinct()) as distinct:
         codes = cheapest_codes(max_distance, distinct.count())
         roots = connected_components(anchor_links(distinct, max_distance, codes))
 
-    linked = hashed.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    # A fingerprint or a group meets its rows only together with a salt, and has one row per salt elsewhere.
+    salted_roots = hashed.select("fingerprint", "salt").distinct().join(roots, F.col("fingerprint") == F.col("node"))
+    linked = hashed.join(salted_roots.drop("node"), ["fingerprint", "salt"], "left")
     grouped = materialize(linked.withColumn("root", F.coalesce("root", "fingerprint")))
-    firsts = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.min("key").alias("first_key"))
-    return grouped.join(splittable(firsts), "root").select(*hashed.columns, "component_id", "first_key")
+    group = Window.partitionBy("root")
+    firsts = grouped.groupBy("root", "salt").agg(
+        F.min(F.min("doc_id")).over(group).alias("component_id"), F.min(F.min("key")).over(group).alias("first_key")
+    )
+    return grouped.join(firsts, ["root", "salt"]).select("key", "doc_id", "fingerprint", "component_id", "first_key")
 
 
 def drop_near_duplicates(

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +14,7 @@ from leashline.llm.corpus import read_corpus
 from leashline.llm.queries import simhash_components
 from leashline.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from leashline.sources.formats import local_table
-from tests.compare import assert_same_rows, assert_scalable_plan, physical_plan
+from tests.compare import assert_same_rows, assert_scalable_plan
 from tests.llm.builders import assert_extras_survive, document, documents, prose, with_clashing_columns, words_of
 
 
@@ -88,12 +89,12 @@ def test_long_chains_and_huge_stars_are_resolved_across_tasks(spark, many_partit
 
 
 def test_a_third_of_the_corpus_in_one_group_is_split_among_tasks(spark, many_partitions, configure):
-    small = {"advisoryPartitionSizeInBytes": "16k", "skewJoin.skewedPartitionThresholdInBytes": "16k"}
-    configure({"spark.sql.shuffle.partitions": "32"} | {f"spark.sql.adaptive.{name}": x for name, x in small.items()})
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.skewJoin.enabled": "false"})
     text = F.when(F.col("id") % 3 == 1, "one text many times").otherwise(F.col("id").cast("string"))
     groups = near_duplicate_groups(spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text")))
-    assert all(row.component_id == (1 if row.doc_id % 3 == 1 else row.doc_id) for row in groups.collect())
-    assert "skew=true" in physical_plan(groups)
+    rows = groups.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 30_000 and all(row.component_id == (1 if row.doc_id % 3 == 1 else row.doc_id) for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < 3_000
 
 
 def test_exactly_the_first_row_of_each_group_stays(spark):
