@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leashline import rules
 from leashline.functions.numeric import first_match, percent, round_exact, total
-from leashline.operators.joins import side_by_side
+from leashline.operators.joins import near_keys, side_by_side
 from leashline.operators.ordering import report_position
 from leashline.operators.selection import completed, filter_status, has_status
 from leashline.reports.tally import as_tally
