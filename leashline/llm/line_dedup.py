@@ -1,11 +1,16 @@
 """Removing runs of lines that the corpus repeats, in DataFrame operations only.
 
-A rolling hash runs over the hashes of a text's lines, and the text is cut where that hash has a
-local minimum. A cut thus depends on the few lines around it and not on its position, so a passage
-is cut alike wherever it stands. Chunks have at least two lines and three on average. Hashes find
-the chunks that may repeat; only those are then compared, by their bytes.
+A rolling hash runs over the hashes of a text's lines. The text is cut once at the windows whose hash
+is even, and once more at those whose hash is odd. A chunk includes the windows at both its ends, so
+its boundaries depend on its own lines alone, and a passage is cut alike wherever it stands.
+
+Of any three windows, two belong to the same cutting. A passage that is two lines longer than the
+window therefore always holds a chunk, and its chunks cover all of it but one line at most.
+
+Hashes find the chunks that may repeat; only those are then compared, by their bytes.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,68 +20,80 @@ from leashline.llm.corpus import WORD, document_key, let, salt, spare_name, with
 from leashline.operators.joins import splittable
 from leashline.sources.workspace import materialize, temporary_table
 
-WINDOW_LINES = 2
 
+@dataclass(frozen=True)
+class Chunking:
+    """The rolling hash spans `window` lines.
+
+    Chunks have at least two lines. But a paragraph is often stored as one line, so a line of over
+    `paragraph_words` words is also a chunk by itself. None turns that off.
+    """
+
+    window: int = 2
+    paragraph_words: int | None = 50
 
-def remove_repeated_chunks(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
-    """Take every repeat of a chunk out of `text`, and add `removed_chunks` and `removed_lines`.
+    def __post_init__(self):
+        if self.window < 1:
+            raise ValueError(f"the rolling hash needs a window of at least one line, got {self.window}")
 
-    The first occurrence stays: that with the smallest `doc_id` (null last), then the earliest in its
-    text. Documents that share an id are ordered by a hash of their content. Rows that are equal in
-    all document columns are one document and get the same result. The lines at either end of a
-    passage stay if their chunk reaches into other text. Texts of one line and chunks without a word
-    are never removed.
+
+def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """Take the lines of every repeat of a chunk out of `text`, and add `removed_chunks` and `removed_lines`.
+
+    A chunk is a repeat unless it is the first with its bytes: that with the smallest `doc_id` (null
+    last), then the earliest in its text. Chunks overlap, yet the first occurrence of a line always
+    stays. Documents that share an id are ordered by a hash of their content. Rows that are equal in
+    all document columns are one document and get the same result. A short line that repeats without
+    its neighbours stays, and a chunk without a word is never a repeat.
 
     All rows stay. A null text stays null, and a text of repeats only becomes empty. Other columns
     pass through unchanged, or are replaced if they have one of the two names. No rows give no rows.
     """
     found, first = spare_name(docs, "found"), spare_name(docs, "first")
-    suspects = _suspects(docs, window).select(F.struct("key", "chunks").alias(found))
+    suspects = _suspects(docs, chunking).select(F.struct("key", "chunks").alias(found))
     # Both uses of this join need the same columns of `docs`, so Spark shuffles the texts only once.
     marked = docs.join(suspects.hint("shuffle_hash"), document_key(docs) == F.col(found)["key"], "left")
-    firsts = _first_occurrences(marked.select("text", f"{found}.*")).select(F.struct("key", "starts").alias(first))
+    firsts = _first_occurrences(marked.select("text", f"{found}.*")).select(F.struct("key", "chunks").alias(first))
     decided = marked.join(splittable(firsts).hint("shuffle_hash"), document_key(docs) == F.col(first)["key"], "left")
-    return with_fields(decided, _without_repeats(F.col(found)["chunks"], F.col(first)["starts"])).drop(found, first)
+    repeats = F.array_except(*(F.coalesce(F.col(side)["chunks"], F.array()) for side in (found, first)))
+    return with_fields(decided, let(repeats, _without)).drop(found, first)
 
 
-def line_chunks(lines: Column, window: int = WINDOW_LINES) -> Column:
-    """The chunks of an array of lines, in order, each as `start` (from 1) and `size` in lines."""
-    if window < 1:
-        raise ValueError(f"the rolling hash needs a window of at least one line, got {window}")
+def line_chunks(lines: Column, chunking: Chunking = Chunking()) -> Column:
+    """The chunks of an array of lines, each as one number: its first line, from 0, times 2^32, plus its end."""
+    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
 
     def rolling(hashes: Column) -> Column:
-        """A cyclic polynomial over the lines around the start of each line; null where it would leave the text."""
-        shifts = range(-(window // 2), window - window // 2)
+        """A cyclic polynomial over the window that starts at each line; null where it would leave the text."""
         return F.transform(
-            hashes,
-            lambda _, line: reduce(
+            numbers,
+            lambda line: reduce(
                 lambda state, entering: _rotated(state).bitwiseXOR(entering),
-                (F.get(hashes, line + shift) for shift in shifts),
+                (F.get(hashes, line + shift) for shift in range(chunking.window)),
             ),
         )
 
-    def cuts(levels: Column) -> Column:
-        def is_cut(line: Column) -> Column:
-            before, here, after = (F.get(levels, line + shift) for shift in (-1, 0, 1))
-            is_minimum = (here < before) & (here <= after)
-            return (line == 0) | (line == F.size(levels)) | ((line > 1) & is_minimum)
+    def between(cuts: Column) -> Column:
+        ends = F.transform(cuts, lambda cut: cut + chunking.window)
+        return F.zip_with(F.array_prepend(cuts, 0), F.array_append(ends, F.size(lines)), _chunk)
 
-        return F.filter(F.sequence(F.lit(0), F.size(levels)), is_cut)
-
-    def between(bounds: Column) -> Column:
-        return F.transform(
-            F.slice(bounds, 2, F.size(bounds)),
-            lambda end, index: F.struct((bounds[index] + 1).alias("start"), (end - bounds[index]).alias("size")),
-        )
+    def cutting(levels: Column, parity: int) -> Column:
+        return let(F.filter(numbers, lambda line: levels[line].bitwiseAND(1) == parity), between)
 
-    return let(let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolling), cuts), between)
+    levels = let(F.transform(lines, lambda line: F.xxhash64(line)), rolling)
+    cut = let(levels, lambda known: F.array_union(cutting(known, 0), cutting(known, 1)))
+    chunks = F.filter(cut, lambda chunk: _end(chunk) - _start(chunk) > 1)
+    if chunking.paragraph_words is None:
+        return chunks
+    paragraphs = F.filter(numbers, lambda line: lines[line].rlike(rf"^(?:\s*+\S++){{{chunking.paragraph_words + 1}}}"))
+    return F.concat(chunks, F.transform(paragraphs, lambda line: _chunk(line, line + 1)))
 
 
 def chunk_digest(content: Column) -> Column:
     return F.xxhash64(content)
 
 
-def _suspects(docs: DataFrame, window: int) -> DataFrame:
+def _suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Per document `key`, the `chunks` whose hash occurs more than once in the corpus."""
 
     def described(lines: Column) -> Column:
@@ -84,7 +101,7 @@ def _suspects(docs: DataFrame, window: int) -> DataFrame:
             digest = let(_content(lines, chunk), lambda content: F.when(content.rlike(WORD), chunk_digest(content)))
             return F.struct(chunk.alias("chunk"), digest.alias("digest"))
 
-        return F.when(F.size(lines) > 1, F.transform(line_chunks(lines, window), describe))
+        return F.transform(line_chunks(lines, chunking), describe)
 
     spark = docs.sparkSession
     found = docs.select(document_key(docs).alias("key"), "text").select("key", F.inline(let(_lines(), described)))
@@ -92,56 +109,58 @@ def _suspects(docs: DataFrame, window: int) -> DataFrame:
         occurrences = F.sum(F.count("*")).over(Window.partitionBy("digest"))
         repeated = chunks.groupBy("digest", "salt").agg(occurrences.alias("occurrences")).where("occurrences > 1")
         suspects = chunks.join(repeated, ["digest", "salt"], "left_semi")
-        return materialize(suspects.groupBy("key").agg(F.array_sort(F.collect_set("chunk")).alias("chunks")))
+        return materialize(suspects.groupBy("key").agg(F.collect_set("chunk").alias("chunks")))
 
 
 def _first_occurrences(marked: DataFrame) -> DataFrame:
-    """Per document `key`, the `starts` of those suspects that no earlier chunk equals byte for byte."""
+    """Per document `key`, those suspect `chunks` that no earlier chunk equals byte for byte."""
 
     def contents(lines: Column) -> Column:
         return F.transform(
-            "chunks", lambda chunk: F.struct(chunk["start"].alias("start"), _content(lines, chunk).alias("content"))
+            "chunks", lambda chunk: F.struct(chunk.alias("chunk"), _content(lines, chunk).alias("content"))
         )
 
     occurrences = marked.select("key", F.inline(F.when(F.col("chunks").isNotNull(), let(_lines(), contents))))
-    firsts = occurrences.groupBy(F.col("content").cast("binary")).agg(F.min(F.struct("key", "start")).alias("first"))
-    return firsts.select("first.*").groupBy("key").agg(F.collect_list("start").alias("starts"))
+    firsts = occurrences.groupBy(F.col("content").cast("binary")).agg(F.min(F.struct("key", "chunk")).alias("first"))
+    return firsts.select("first.*").groupBy("key").agg(F.collect_list("chunk").alias("chunks"))
 
 
-def _without_repeats(suspects: Column, first_starts: Column) -> Column:
-    """The new `text` and the two counts. The work is linear in the text, however many chunks go."""
-    is_first = F.transform(
-        F.coalesce(first_starts, F.array()), lambda start: F.struct(start.alias("start"), F.lit(0).alias("size"))
-    )
+def _without(repeats: Column) -> Column:
+    """The new `text` and the two counts. Each line is copied once at most, however many chunks go."""
 
-    def unmarked(merged: Column) -> Column:
-        """In sorted order, the mark of a first occurrence stands right before its chunk."""
-        return F.filter(
-            merged, lambda chunk, at: (chunk["size"] > 0) & ~chunk["start"].eqNullSafe(F.get(merged, at - 1)["start"])
-        )
+    def result(text: Column, removed_lines: Column) -> Column:
+        counts = {"removed_chunks": F.size(repeats), "removed_lines": removed_lines}
+        return F.struct(text.alias("text"), *(count.cast("long").alias(name) for name, count in counts.items()))
 
-    def remaining(repeats: Column, lines: Column) -> Column:
-        begins = F.array_prepend(F.transform(repeats, lambda chunk: chunk["start"] + chunk["size"]), 1)
-        ends = F.array_append(repeats["start"], F.size(lines) + 1)
-        return F.array_join(F.flatten(F.zip_with(begins, ends, lambda a, b: F.slice(lines, a, b - a))), "\n")
-
-    def result(repeats: Column) -> Column:
-        text = F.when(F.size(repeats) > 0, let(_lines(), lambda lines: remaining(repeats, lines)))
-        return F.struct(
-            F.coalesce(text, F.col("text")).alias("text"),
-            F.size(repeats).cast("long").alias("removed_chunks"),
-            F.aggregate(repeats["size"], F.lit(0).cast("long"), lambda total, n: total + n).alias("removed_lines"),
-        )
+    def shortened(lines: Column) -> Column:
+        """However the chunks overlap, the gaps reach from the n-th smallest end to the (n + 1)-th smallest start."""
+        begins = F.array_prepend(F.sort_array(F.transform(repeats, _end)), 0)
+        stops = F.array_append(F.sort_array(F.transform(repeats, _start)), F.size(lines))
+        gaps = F.zip_with(begins, stops, lambda a, b: F.slice(lines, a + 1, F.greatest(b - a, F.lit(0))))
+        return let(F.flatten(gaps), lambda kept: result(F.array_join(kept, "\n"), F.size(lines) - F.size(kept)))
 
-    return let(let(F.sort_array(F.concat(F.coalesce(suspects, F.array()), is_first)), unmarked), result)
+    return F.when(F.size(repeats) > 0, let(_lines(), shortened)).otherwise(result(F.col("text"), F.lit(0)))
 
 
 def _lines() -> Column:
     return F.split(F.col("text"), "\n")
 
 
+def _chunk(start: Column, end: Column) -> Column:
+    """A number and not a struct, because Spark's set functions are linear only on plain values."""
+    return F.shiftleft(start.cast("long"), 32) + end
+
+
+def _start(chunk: Column) -> Column:
+    return F.shiftright(chunk, 32).cast("int")
+
+
+def _end(chunk: Column) -> Column:
+    return chunk.bitwiseAND(2**32 - 1).cast("int")
+
+
 def _content(lines: Column, chunk: Column) -> Column:
-    return F.array_join(F.slice(lines, chunk["start"], chunk["size"]), "\n")
+    return F.array_join(F.slice(lines, _start(chunk) + 1, _end(chunk) - _start(chunk)), "\n")
 
 
 def _rotated(bits: Column) -> Column:

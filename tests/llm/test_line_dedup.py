@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leashline.llm import line_dedup
 from leashline.llm.corpus import document_key, read_corpus
-from leashline.llm.line_dedup import remove_repeated_chunks
+from leashline.llm.line_dedup import Chunking, remove_repeated_chunks
 from leashline.llm.queries import deduplicated_lines
 from tests.compare import assert_same_rows, physical_plan
 from tests.llm.builders import (
@@ -16,34 +16,44 @@ from tests.llm.builders import (
     document,
     documents,
     lines,
+    prose,
     with_clashing_columns,
     words_of,
 )
 
 
-def chunks_by_hand(text: str) -> list[tuple[str, ...]]:
-    split = text.split("\n")
+def chunks_by_hand(split: list[str]) -> list[tuple[int, int]]:
     hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in split]
-    # Flipping the top bit orders these unsigned numbers as Spark orders its signed ones.
-    level = [None, *((a << 1 | a >> 63) % 2**64 ^ b ^ 2**63 for a, b in pairwise(hashes))]
-    cuts = [at for at in range(2, len(split) - 1) if level[at - 1] > level[at] <= level[at + 1]]
-    return [tuple(split[start:end]) for start, end in pairwise([0, *cuts, len(split)])]
+    levels = [(a << 1 | a >> 63) % 2**64 ^ b for a, b in pairwise(hashes)]
+    chunks = {(at, at + 1) for at, line in enumerate(split) if len(words_of(line)) > 50}
+    last_cut = [0, 0]
+    for at, level in enumerate(levels):
+        chunks.add((last_cut[level % 2], at + 2))
+        last_cut[level % 2] = at
+    return sorted(chunks | {(start, len(split)) for start in last_cut if levels})
 
 
 def dedup_by_hand(docs) -> list[tuple]:
     rows = sorted(docs.select(document_key(docs).alias("key"), "doc_id", "text").collect(), key=lambda row: row.key)
     seen, results = set(), {}
     for key, doc_id, text in dict.fromkeys(rows):
-        kept, removed = [], []
-        for chunk in chunks_by_hand(text or ""):
-            is_repeat = chunk in seen and len(chunk) > 1 and words_of("".join(chunk))
-            (removed if is_repeat else kept).append(chunk)
-            seen.add(chunk)
-        remaining = text and "\n".join(line for chunk in kept for line in chunk)
-        results[key] = (doc_id, remaining, len(removed), sum(map(len, removed)))
+        split, repeats, removed = (text or "").split("\n"), 0, set()
+        for start, end in chunks_by_hand(split):
+            content = "\n".join(split[start:end])
+            if content in seen and words_of(content):
+                repeats += 1
+                removed.update(range(start, end))
+            seen.add(content)
+        remaining = text and "\n".join(line for at, line in enumerate(split) if at not in removed)
+        results[key] = (doc_id, remaining, repeats, len(removed))
     return [results[row.key] for row in rows]
 
 
+def texts_after(spark, texts: list[str | None], chunking: Chunking = Chunking()) -> list[str | None]:
+    result = remove_repeated_chunks(documents(spark, [document(*row) for row in enumerate(texts)]), chunking)
+    return [row.text for row in sorted(result.collect())]
+
+
 @pytest.fixture
 def shared_passage(spark):
     draw = random.Random(8)
@@ -61,12 +71,44 @@ def test_the_result_equals_a_sequential_pass(spark, corpus, many_partitions):
 @pytest.mark.parametrize("window", [1, 2, 3])
 def test_a_passage_is_found_at_any_shift_and_stays_where_it_first_stood(shared_passage, window):
     docs, passage = shared_passage
-    first, *others = zip(sorted(docs.collect()), sorted(remove_repeated_chunks(docs, window).collect()))
+    first, *others = zip(sorted(docs.collect()), sorted(remove_repeated_chunks(docs, Chunking(window)).collect()))
     assert first[0].text == first[1].text
     for before, after in others:
         left = after.text.split("\n")
         assert [x for x in left if x not in passage] == [x for x in before.text.split("\n") if x not in passage]
-        assert after.removed_lines == 40 - len(set(left) & set(passage)) >= 30
+        assert after.removed_lines == 40 - len(set(left) & set(passage)) >= 39
+
+
+@pytest.mark.parametrize("window", [1, 2, 3])
+def test_the_shortest_sure_passages_lose_all_but_one_line(spark, window):
+    draw = random.Random(10)
+    passages = [lines(draw, window + 2) for _ in range(200)]
+    placed = [(lines(draw, draw.randint(0, 3)), passage, lines(draw, draw.randint(0, 3))) for passage in passages * 2]
+    texts = ["\n".join(before + passage + after) for before, passage, after in placed]
+    results = texts_after(spark, texts, Chunking(window))
+    assert results[:200] == texts[:200]
+    for (before, passage, after), result in zip(placed[200:], results[200:]):
+        assert result in ["\n".join(before + left + after) for left in ([], passage[:1], passage[-1:])]
+
+
+def test_a_line_of_over_fifty_words_is_a_passage(spark):
+    draw = random.Random(11)
+    short, long = (f" {prose(draw, words)}\t" for words in (50, 51))
+    texts = [f"a\n{short}\nb\n{long}\nc", f"d\n{long}\ne\n{short}\nf", long, short]
+    assert texts_after(spark, texts) == [texts[0], f"d\ne\n{short}\nf", "", short]
+    assert texts_after(spark, texts, Chunking(paragraph_words=None)) == texts
+
+
+def test_overlapping_repeats_never_take_the_first_occurrence_of_a_line(spark):
+    draw = random.Random(12)
+    stock = [*lines(draw, 4), prose(draw, 60), "", " "]
+    texts = ["\n".join(draw.choices(stock, k=draw.randint(1, 40))) for _ in range(150)]
+    docs = documents(spark, [document(*row) for row in enumerate(texts)]).select("doc_id", "text")
+    results = sorted(remove_repeated_chunks(docs).collect())
+    assert_same_rows(results, dedup_by_hand(docs))
+    for line in stock:
+        first = next(number for number, text in enumerate(texts) if line in text.split("\n"))
+        assert line in results[first].text.split("\n")
 
 
 def test_colliding_hashes_remove_nothing_more(shared_passage, monkeypatch):
@@ -77,8 +119,7 @@ def test_colliding_hashes_remove_nothing_more(shared_passage, monkeypatch):
 
 def test_copies_empty_but_single_lines_and_blank_runs_stay(spark):
     texts = ["a\nb\nc", "a\nb\nc", "one line", "one line", "\n \n", "\n \n", None]
-    result = remove_repeated_chunks(documents(spark, [document(*row) for row in enumerate(texts)]))
-    assert [row.text for row in sorted(result.collect())] == ["a\nb\nc", "", *texts[2:]]
+    assert texts_after(spark, texts) == ["a\nb\nc", "", *texts[2:]]
 
 
 def test_a_text_may_repeat_itself(spark):
