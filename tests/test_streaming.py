@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pytest
 
+from leashline.operators.joins import mentioned_in
+from leashline.plans.booking_feed import BookingStore
 from leashline.sources.keyed_table import KeyedTable
 from leashline.streaming.aggregates import slot_counts, walker_ratings
 from leashline.streaming.feed_revenue import feed_revenue
@@ -14,7 +16,11 @@ from leashline.streaming.quotes import price_quotes
 from leashline.streaming.review_match import review_match
 from leashline.streaming.runtime import read_stream
 from leashline.streaming.sessions import walk_sessions
-from tests.builders import at, booking, feed_line, ping, request, review, write_rows
+from tests.builders import at, booking, feed_line, ping, request, review, table, write_rows
+from tests.compare import rows_scanned
+
+STORED_IDS = [f"B{number:05}" for number in range(20_000)]
+OLDEST_AND_NEWEST = [STORED_IDS[0], STORED_IDS[-1]]
 
 
 @pytest.fixture
@@ -39,8 +45,8 @@ def crashing(monkeypatch):
     """Run a delivery in which the job dies after storing rows but before its batch is checkpointed."""
     upsert = KeyedTable.upsert
 
-    def upsert_and_die(table, rows, version):
-        upsert(table, rows, version)
+    def upsert_and_die(stored, rows, version):
+        upsert(stored, rows, version)
         raise OSError("machine lost")
 
     def run(deliver, *deliveries):
@@ -51,6 +57,21 @@ def crashing(monkeypatch):
     return run
 
 
+@pytest.fixture
+def decoded(configure, monkeypatch) -> list[int]:
+    """How many rows each lookup in a stored table decodes. With small pages, a small table stands for a large one."""
+    configure({"spark.sql.adaptive.enabled": "false", "parquet.page.row.count.limit": "100"})
+    counts = []
+
+    def counting(*arguments):
+        counts.append(rows_scanned(mentioned_in(*arguments)))
+        return mentioned_in(*arguments)
+
+    for module in ("operators.versions", "streaming.sessions", "streaming.review_match"):
+        monkeypatch.setattr(f"leashline.{module}.mentioned_in", counting)
+    return counts
+
+
 def test_slots_count_late_bookings_but_no_late_copies(stream, crashing):
     deliver = stream(slot_counts, "bookings")
     first, slot = booking("B1", "2024-06-01 08:15"), at("2024-06-01 08:00")
@@ -121,6 +142,30 @@ def test_a_retried_request_is_answered_once(stream, sample, surge_run):
     assert deliver([valid, request(2, hour_of_day=2**31 - 1)]) == [answer, (2, False, None, None, None)]
 
 
+@pytest.mark.parametrize(
+    ("job", "names", "row"),
+    [
+        (feed_revenue, ["booking_feed"], lambda number, key: feed_line(number, booking(key))),
+        (review_match, ["bookings", "reviews"], lambda _, key: booking(key)),
+        (walk_sessions, ["gps_traces"], lambda number, key: ping(f"G{number}", booking_id=key)),
+    ],
+    ids=["feed_revenue", "review_match", "walk_sessions"],
+)
+def test_a_batch_with_the_oldest_and_newest_id_skips_the_history_between(stream, decoded, job, names, row):
+    deliver = stream(job, *names)
+    deliver([row(number, key) for number, key in enumerate(STORED_IDS)], [])
+    deliver([row(number, key) for number, key in enumerate(OLDEST_AND_NEWEST, len(STORED_IDS))], [])
+    assert 100 < decoded[-1] < len(STORED_IDS) / 10
+
+
+def test_the_nightly_merge_skips_it_too(spark, decoded, out_dir):
+    store = BookingStore(spark, out_dir)
+    store.initialize(table(spark, "bookings", [booking(key) for key in STORED_IDS]))
+    store.merge(table(spark, "booking_feed", [feed_line(n, booking(key)) for n, key in enumerate(OLDEST_AND_NEWEST)]))
+    assert sorted(row.booking_id for row in store.read().where("origin = 'updated'").collect()) == OLDEST_AND_NEWEST
+    assert 100 < decoded[-1] < len(STORED_IDS) / 10
+
+
 def test_a_stream_that_keeps_running_stays_right_past_compaction(spark, tmp_path, out_dir):
     (tmp_path / "gps_traces").mkdir()
     job = walk_sessions(read_stream(spark, str(tmp_path), "gps_traces"), out_dir)
