@@ -7,6 +7,9 @@ its boundaries depend on its own lines alone, and a passage is cut alike whereve
 Of any three windows, two belong to the same cutting. A passage that is two lines longer than the
 window therefore always holds a chunk, and its chunks cover all of it but one line at most.
 
+Long passages do not depend on the cuts: the shortest long run of lines that starts at a line is a
+chunk, and so is the shortest that ends at it. Those inside a long passage cover all its words.
+
 Hashes find the chunks that may repeat; only those are then compared, by their bytes.
 """
 
@@ -16,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leashline.llm.corpus import WORD, document_key, let, salt, spare_name, with_fields
+from leashline.llm.corpus import WORD, document_key, let, salt, spare_name, with_fields, word_count
 from leashline.operators.joins import splittable
 from leashline.sources.workspace import materialize, temporary_table
 
@@ -25,8 +28,8 @@ from leashline.sources.workspace import materialize, temporary_table
 class Chunking:
     """The rolling hash spans `window` lines.
 
-    Chunks have at least two lines. But a paragraph is often stored as one line, so a line of over
-    `paragraph_words` words is also a chunk by itself. None turns that off.
+    Its chunks have at least two lines. But a paragraph may be stored as one line or as many, so any run
+    of lines with over `paragraph_words` words is also covered by chunks of its own. None turns that off.
     """
 
     window: int = 2
@@ -60,7 +63,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
 
 def line_chunks(lines: Column, chunking: Chunking = Chunking()) -> Column:
-    """The chunks of an array of lines, each as one number: its first line, from 0, times 2^32, plus its end."""
+    """The chunks of an array of lines, each as one number: its first line, from 0, times 2^32, plus its length."""
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)
 
     def rolling(hashes: Column) -> Column:
@@ -82,17 +85,30 @@ def line_chunks(lines: Column, chunking: Chunking = Chunking()) -> Column:
 
     levels = let(F.transform(lines, lambda line: F.xxhash64(line)), rolling)
     cut = let(levels, lambda known: F.array_union(cutting(known, 0), cutting(known, 1)))
-    chunks = F.filter(cut, lambda chunk: _end(chunk) - _start(chunk) > 1)
+    chunks = F.filter(cut, lambda chunk: _length(chunk) > 1)
     if chunking.paragraph_words is None:
         return chunks
-    paragraphs = F.filter(numbers, lambda line: lines[line].rlike(rf"^(?:\s*+\S++){{{chunking.paragraph_words + 1}}}"))
-    return F.concat(chunks, F.transform(paragraphs, lambda line: _chunk(line, line + 1)))
+    return F.array_union(chunks, _paragraphs(lines, chunking.paragraph_words))
 
 
 def chunk_digest(content: Column) -> Column:
     return F.xxhash64(content)
 
 
+def _paragraphs(lines: Column, words: int) -> Column:
+    """The shortest runs of over `words` words that start, and that end, at each line with a word."""
+
+    def runs(line_of_word: Column) -> Column:
+        def run(first: Column, word: Column) -> Column:
+            before, last, after = (F.get(line_of_word, word + shift) for shift in (-1, words, words + 1))
+            return F.when(~(before.eqNullSafe(first) & after.eqNullSafe(last)), _chunk(first, last + 1))
+
+        return F.array_compact(F.transform(line_of_word, run))
+
+    numbered = F.transform(lines, lambda line, number: F.array_repeat(number, word_count(line).cast("int")))
+    return let(F.flatten(numbered), runs)
+
+
 def _suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Per document `key`, the `chunks` whose hash occurs more than once in the corpus."""
 
@@ -147,20 +163,27 @@ def _lines() -> Column:
 
 
 def _chunk(start: Column, end: Column) -> Column:
-    """A number and not a struct, because Spark's set functions are linear only on plain values."""
-    return F.shiftleft(start.cast("long"), 32) + end
+    """A number and not a struct, because Spark's set functions are linear only on plain values.
+
+    They hash it by the XOR of its halves, which would be alike for most chunks if the lower half were the end.
+    """
+    return F.shiftleft(start.cast("long"), 32) + (end - start)
 
 
 def _start(chunk: Column) -> Column:
     return F.shiftright(chunk, 32).cast("int")
 
 
-def _end(chunk: Column) -> Column:
+def _length(chunk: Column) -> Column:
     return chunk.bitwiseAND(2**32 - 1).cast("int")
 
 
+def _end(chunk: Column) -> Column:
+    return _start(chunk) + _length(chunk)
+
+
 def _content(lines: Column, chunk: Column) -> Column:
-    return F.array_join(F.slice(lines, _start(chunk) + 1, _end(chunk) - _start(chunk)), "\n")
+    return F.array_join(F.slice(lines, _start(chunk) + 1, _length(chunk)), "\n")
 
 
 def _rotated(bits: Column) -> Column:

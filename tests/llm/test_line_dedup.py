@@ -22,10 +22,23 @@ from tests.llm.builders import (
 )
 
 
+def paragraphs_by_hand(split: list[str]) -> set[tuple[int, int]]:
+    sizes, runs = [len(words_of(line)) for line in split], set()
+    for at in (at for at, size in enumerate(sizes) if size):
+        for onwards in (range(at, len(split)), range(at, -1, -1)):
+            words = 0
+            for reached in onwards:
+                words += sizes[reached]
+                if words > 50:
+                    runs.add((min(at, reached), max(at, reached) + 1))
+                    break
+    return runs
+
+
 def chunks_by_hand(split: list[str]) -> list[tuple[int, int]]:
     hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in split]
     levels = [(a << 1 | a >> 63) % 2**64 ^ b for a, b in pairwise(hashes)]
-    chunks = {(at, at + 1) for at, line in enumerate(split) if len(words_of(line)) > 50}
+    chunks = paragraphs_by_hand(split)
     last_cut = [0, 0]
     for at, level in enumerate(levels):
         chunks.add((last_cut[level % 2], at + 2))
@@ -99,6 +112,21 @@ def test_a_line_of_over_fifty_words_is_a_passage(spark):
     assert texts_after(spark, texts, Chunking(paragraph_words=None)) == texts
 
 
+@pytest.mark.parametrize("sizes", [(43, 49), (41, 19, 14), (1, 50), (3, 60, 2), (30, 0, 21), (9,) * 6, (1,) * 51])
+def test_a_passage_of_over_fifty_words_goes_whole_however_it_is_broken_into_lines(spark, sizes):
+    draw = random.Random(13)
+    passages = ["\n".join(" ".join(f"w{draw.getrandbits(40)}" for _ in range(n)) for n in sizes) for _ in range(30)]
+    texts = [f"before {number}\n{passage}\nafter {number}" for number, passage in enumerate(passages * 2)]
+    assert texts_after(spark, texts) == texts[:30] + [f"before {number}\nafter {number}" for number in range(30, 60)]
+
+
+def test_two_lines_of_fifty_words_together_are_no_passage(spark):
+    draw = random.Random(14)
+    pair = f"{prose(draw, 20)}\n{prose(draw, 30)}"
+    texts = [f"a\n{pair}\nb", f"c\n{pair}\nd"]
+    assert texts_after(spark, texts) == texts
+
+
 def test_overlapping_repeats_never_take_the_first_occurrence_of_a_line(spark):
     draw = random.Random(12)
     stock = [*lines(draw, 4), prose(draw, 60), "", " "]
