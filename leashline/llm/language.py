@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +19,11 @@ from leashline.llm.examples import SampleLimits, collect_examples, draw_sample
 from leashline.llm.features import BUCKETS, SPARSE_SCHEMA, SparseRows, letters, ngram_counts
 from leashline.llm.ftrl import FtrlSettings, LinearModel, fit_ftrl
 from leashline.llm.tasks import Columns, per_partition, per_text, plain_texts, slices
+from leashline.sources.workspace import temporary_table
 
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3)
-# N-grams in a smaller share of the labelled texts are no features.
+# An n-gram is a feature if more than this share of the texts of any one language have it.
 MIN_DOCUMENT_SHARE = 1e-4
 
 
@@ -55,7 +57,7 @@ def train_language_model(
     """Learn from `text` and `lang`. Rows without a language or without a letter teach nothing."""
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     labelled = docs.where(usable).select("text", F.col("lang").alias("label"))
-    idf = inverse_document_frequencies(labelled)
+    idf = inverse_document_frequencies(docs.where(usable))
 
     def tf_idf(texts: pa.StringArray) -> Columns:
         return ngram_counts((letters(texts), ORDERS)).damped(idf).columns()
@@ -85,22 +87,29 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
-    """The smoothed IDF of each of the `BUCKETS` over all rows; 0 for those that are too rare."""
-    partial = per_partition(docs.select("text"), _count_documents, "bucket int, docs bigint")
-    counted = partial.groupBy("bucket").agg(F.sum("docs").alias("docs")).toArrow()
-    frequencies = np.zeros(BUCKETS + 1)
-    frequencies[counted["bucket"].to_numpy()] = counted["docs"].to_numpy()
+    """The smoothed IDF of each of the `BUCKETS` over all rows; 0 for those that are too rare in every `lang`."""
+    partial = per_partition(docs.select("text", "lang"), _count_documents, "lang string, bucket int, docs bigint")
+    by_language = partial.groupBy("lang", "bucket").agg(F.sum("docs").alias("docs"))
+    with temporary_table(docs.sparkSession, by_language) as stored:
+        sizes = stored.where(F.col("bucket") == BUCKETS).select("lang", F.col("docs").alias("texts"))
+        by_bucket = stored.join(F.broadcast(sizes), "lang").groupBy("bucket")
+        counted = by_bucket.agg(F.sum("docs"), F.max(F.col("docs") / F.col("texts"))).toArrow()
+    buckets, *figures = (column.to_numpy() for column in counted.columns)
+    frequencies, shares = np.zeros((2, BUCKETS + 1))
+    frequencies[buckets], shares[buckets] = figures
     having, total = frequencies[:BUCKETS], frequencies[BUCKETS]
-    return np.where(having > MIN_DOCUMENT_SHARE * total, 1 + np.log((1 + total) / (1 + having)), 0).astype(np.float32)
+    return np.where(shares[:BUCKETS] > MIN_DOCUMENT_SHARE, 1 + np.log((1 + total) / (1 + having)), 0).astype(np.float32)
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """In how many of a partition's texts each bucket occurs. One bucket beyond the last counts them all."""
-    frequencies = np.zeros(BUCKETS + 1, np.int64)
+    """In how many of a batch's texts of each language each bucket occurs. One beyond the last counts them all."""
     for batch in batches:
-        texts = plain_texts(batch["text"])
-        frequencies[BUCKETS] += len(texts)
-        for rows in slices(texts):
-            np.add.at(frequencies, ngram_counts((letters(texts[rows]), ORDERS)).buckets, 1)
-    found = np.flatnonzero(frequencies)
-    yield {"bucket": found, "docs": frequencies[found]}
+        languages = plain_texts(batch["lang"])
+        for lang in languages.unique():
+            texts = plain_texts(batch["text"].filter(pc.equal(languages, lang)))
+            frequencies = np.zeros(BUCKETS + 1, np.int64)
+            frequencies[BUCKETS] = len(texts)
+            for rows in slices(texts):
+                np.add.at(frequencies, ngram_counts((letters(texts[rows]), ORDERS)).buckets, 1)
+            found = np.flatnonzero(frequencies)
+            yield {"lang": pa.repeat(lang, len(found)), "bucket": found, "docs": frequencies[found]}

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -8,7 +9,7 @@ from leashline.llm.__main__ import main
 from leashline.llm.corpus import read_corpus
 from leashline.sources.workspace import materialize
 from tests.compare import assert_same_rows
-from tests.llm.builders import with_clashing_columns, words_of
+from tests.llm.builders import document, documents, prose, with_clashing_columns, words_of
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
@@ -35,6 +36,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     assert_same_rows([row[:5] for row in corpus_pipeline.run(spark, corpus).collect()], [row[:5] for row in packed])
 
 
+def test_a_rare_labelled_language_with_its_own_script_is_kept(spark):
+    # All texts are made up for the test.
+    draw = random.Random(15)
+    common = [(prose(draw, 8, lang), lang) for lang in ("north", "south") * 50] * 310
+    rare = ["Собака гуляет в парке каждое утро", "Каждое утро кошка спит дома", "Вечером собака спит в парке"]
+    unlabelled, unknown = "Кошка гуляет в парке каждое утро", "犬は毎朝公園を散歩します"
+    texts = [*((text, "ru") for text in rare), (unlabelled, None), (unknown, None), *common]
+    docs = documents(spark, [document(number, *row) for number, row in enumerate(texts)]).repartition(5)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").select("text", "lang").collect()
+    assert Counter(map(tuple, kept)) == Counter([*((text, "ru") for text in (*rare, unlabelled)), *common])
+
+
 @pytest.mark.parametrize("query", [*queries.ALL, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
