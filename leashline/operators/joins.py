@@ -1,7 +1,7 @@
 """Ways of combining tables that hold up under hot keys and never broadcast on trust."""
 
 import math
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 from itertools import batched
 
@@ -14,6 +14,7 @@ MAX_BROADCAST_ROWS = 10_000
 MAX_BROADCAST_GROUPS = 200_000
 HOT_GROUP_ROWS = 20_000
 MAX_PUSHED_RANGES = 32
+BLOOM_FILTER_WORDS = 2**18
 
 
 def splittable(summary: DataFrame) -> DataFrame:
@@ -78,6 +79,25 @@ def near_keys(column: str, keys: Collection) -> Column:
     return _any_of([F.col(column).between(run[0], run[-1]) for run in runs])
 
 
+def sift(rows: DataFrame, wanted: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those that may hold a wanted value and those that surely do not.
+
+    `wanted` has a one-column table for each column to look at, of that column's type. Null counts as a value.
+    Each table is broadcast as a Bloom filter of bounded size, however long it is. A longer one only sends
+    more rows to the first part needlessly: about 2% of them at 1.5 million values.
+    """
+    marked, may_hold = rows, []
+    for column, values in wanted.items():
+        at, found = f"_word_of_{column}", f"_bits_of_{column}"
+        word, bits = _bloom_bits(values.columns[0])
+        bloom_filter = values.groupBy(word.alias(at)).agg(F.bit_or(bits).alias(found))
+        word, bits = _bloom_bits(column)
+        marked = marked.join(F.broadcast(bloom_filter), word == F.col(at), "left")
+        may_hold.append(F.col(found).bitwiseAND(bits).eqNullSafe(bits))
+    is_candidate = _any_of(may_hold)
+    return marked.where(is_candidate).select(*rows.columns), marked.where(~is_candidate).select(*rows.columns)
+
+
 def attach_service(rows: DataFrame, catalog: DataFrame, *columns: str, how: str = "left") -> DataFrame:
     """Add catalog columns by exact service_type. Spark broadcasts the catalog by its size on disk."""
     return rows.join(catalog.select("service_type", *columns), "service_type", how)
@@ -94,6 +114,14 @@ def side_by_side(*figures: DataFrame) -> DataFrame:
     return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
 
 
+def _bloom_bits(column: str) -> tuple[Column, Column]:
+    """The 64-bit word of a Bloom filter in which a value lies, and the up to four bits that it sets there."""
+    code, one = F.xxhash64(column), F.lit(1).cast("long")
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    return F.pmod(code, F.lit(BLOOM_FILTER_WORDS)), reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+
+
 def _any_of(conditions: list[Column]) -> Column:
     """Their disjunction as a balanced tree, which Spark plans much faster than a chain."""
     if len(conditions) < 2:

@@ -1,6 +1,7 @@
 """Publishing the marketplace tables without copies or broken references, with a log of every change."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leashline.functions.calendar import calendar_columns
 from leashline.functions.text import matches_whole
-from leashline.operators.joins import stacked
+from leashline.operators.joins import sift, stacked
 from leashline.session import concurrently
 from leashline.sources.formats import write_parquet
 from leashline.sources.releases import Releases
@@ -20,6 +21,8 @@ from leashline.sources.workspace import temporary_table
 # The tables of each step refer only to those of earlier steps.
 _STEPS = (("pet_owners", "walkers"), ("pets",), ("bookings",), ("gps_traces", "reviews"))
 
+_BROKEN_REFERENCES = "array<struct<column: string, value: string>>"
+
 
 def publish_clean_dataset(tables: Tables, out_dir: str) -> DataFrame:
     """Publish the six tables as a new version in `out_dir`, and return the log of changes.
@@ -43,8 +46,7 @@ def clean_tables(spark: SparkSession, out_dir: str) -> Tables:
 def _publish(name: str, rows: DataFrame, version: str) -> DataFrame:
     """Write one table, its quarantined rows and its log, which is returned."""
     spark, repairs = rows.sparkSession, _repairs(name, rows.columns)
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    with temporary_table(spark, _with_broken_references(name, counted, Tables(spark, version))) as judged:
+    with _judged(name, rows, Tables(spark, version)) as judged:
         is_sound = F.size("broken_references") == 0
         clean = judged.where(is_sound).withColumns(repairs).select(*rows.columns)
         log, *_ = concurrently(
@@ -56,16 +58,50 @@ def _publish(name: str, rows: DataFrame, version: str) -> DataFrame:
     return log
 
 
-def _with_broken_references(name: str, rows: DataFrame, published: Tables) -> DataFrame:
-    """Add `broken_references`: each `column` whose `value` is the id of no published row."""
-    matched, broken = rows, []
+@contextmanager
+def _judged(name: str, rows: DataFrame, published: Tables) -> Iterator[DataFrame]:
+    """Each distinct row with its number of `copies` and its `broken_references`.
+
+    Faults are found from the key columns alone. Only the rows that may have one are shuffled and stored whole.
+    """
+    spark, parents = rows.sparkSession, _parent_ids(name, published)
+    with temporary_table(spark, _faulty_keys(rows, parents)) as keys:
+        faulty = {key: keys.where(F.col("column") == key).select("value") for key in (rows.columns[0], *parents)}
+        suspects, others = sift(rows, faulty)
+        counted = suspects.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        dangling = {column: faulty[column] for column in parents}
+        with temporary_table(spark, _with_broken_references(counted, dangling)) as examined:
+            faultless = {"copies": F.lit(1), "broken_references": F.array().cast(_BROKEN_REFERENCES)}
+            yield stacked([examined, others.withColumns(faultless)])
+
+
+def _parent_ids(name: str, published: Tables) -> dict[str, DataFrame]:
+    """For each column of this table that refers to another, the published ids that it may hold."""
+    parents = {}
     for key, uses in REFERENCES.items():
         parent, parent_id = key.split(".")
         for column in (use.removeprefix(f"{name}.") for use in uses if use.startswith(f"{name}.")):
-            value, known = F.col(column), F.col(f"known_{column}")
-            matched = matched.join(published[parent].select(parent_id).toDF(f"known_{column}"), value == known, "left")
-            broken.append(F.when(value.isNotNull() & known.isNull(), F.struct(F.lit(column), value.alias("value"))))
-    listed = F.array_compact(F.array(*broken).cast("array<struct<column: string, value: string>>"))
+            parents[column] = published[parent].select(parent_id)
+    return parents
+
+
+def _faulty_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Once each, by `column` and `value`: the ids that repeat, and the references that match no parent."""
+    row_id = rows.columns[0]
+    faulty = {row_id: rows.groupBy(row_id).count().where(F.col("count") > 1)}
+    for column, ids in parents.items():
+        faulty[column] = rows.select(column).dropna().distinct().join(ids.toDF(column), column, "left_anti")
+    return stacked(keys.select(F.lit(column), column).toDF("column", "value") for column, keys in faulty.items())
+
+
+def _with_broken_references(rows: DataFrame, dangling: Mapping[str, DataFrame]) -> DataFrame:
+    """Add `broken_references`: each `column` whose `value` is among that column's dangling ones."""
+    matched, broken = rows, []
+    for column, values in dangling.items():
+        value, unknown = F.col(column), F.col(f"unknown_{column}")
+        matched = matched.join(values.toDF(f"unknown_{column}"), value == unknown, "left")
+        broken.append(F.when(unknown.isNotNull(), F.struct(F.lit(column), value.alias("value"))))
+    listed = F.array_compact(F.array(*broken).cast(_BROKEN_REFERENCES))
     return matched.select(*rows.columns, listed.alias("broken_references"))
 
 

@@ -12,8 +12,8 @@ from leashline.pricing.model import SurgeModel
 from leashline.sources.releases import Releases
 from leashline.sources.tables import Tables
 from leashline.sql import sql_text
-from tests.builders import CATALOG, at, booking, feed_line, owner, pet, review, walker, write_tables
-from tests.compare import assert_same_rows, connect
+from tests.builders import CATALOG, at, booking, feed_line, owner, pet, ping, review, walker, write_tables
+from tests.compare import assert_matches_sql, assert_same_rows, connect
 
 
 def fail(*_):
@@ -54,6 +54,40 @@ def test_quarantine_cascades_and_a_failed_run_leaves_the_earlier_tables(spark, o
     assert [row.booking_id for row in clean_tables(spark, out_dir)["bookings"].collect()] == ["B2"]
 
 
+def test_rows_without_a_fault_are_published_without_being_stored_in_between(spark, tmp_path, out_dir, monkeypatch):
+    sound = [ping(f"G{number}") for number in range(1000)]
+    folder = write_tables(
+        tmp_path / "in",
+        pet_owners=[owner("C1")],
+        walkers=[walker("W1")],
+        bookings=[booking("B1", pet_id=None)],
+        gps_traces=[*sound, ping("G7"), ping(None), ping(None), ping("lost", booking_id="gone")],
+    )
+    stored_rows, temporary_table = [], cleaning.temporary_table
+
+    def counting(session, rows):
+        stored_rows.append(rows.count())
+        return temporary_table(session, rows)
+
+    monkeypatch.setattr(cleaning, "temporary_table", counting)
+    assert_same_rows(
+        publish_clean_dataset(Tables(spark, folder), out_dir).collect(),
+        [
+            ("gps_traces", "G7", "gps_id", "deduplicated", None, None),
+            ("gps_traces", None, "gps_id", "deduplicated", None, None),
+            ("gps_traces", "lost", "booking_id", "quarantined", "gone", None),
+        ],
+    )
+    published = clean_tables(spark, out_dir)["gps_traces"]
+    assert_same_rows(published.collect(), [tuple(row.values()) for row in [*sound, ping(None)]])
+    assert max(stored_rows) == 3
+
+
+def test_cleaning_is_exact_when_there_are_too_many_faults_to_sift_out(sample, out_dir, monkeypatch):
+    monkeypatch.setattr("leashline.operators.joins.BLOOM_FILTER_WORDS", 1)
+    assert_matches_sql(publish_clean_dataset(sample, out_dir), "publish_clean_dataset", sample.folder)
+
+
 def test_a_release_compares_the_models_of_the_plain_and_the_merged_bookings(sample, out_dir):
     rows = release_surge_model(sample, out_dir).collect()
     schedule = f"SELECT day_of_week, hour_of_day, service_type, final_price FROM ({sql_text('price_schedule')})"

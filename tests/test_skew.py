@@ -10,7 +10,7 @@ from leashline.marketplace.dispatch import slots_by_stretch
 from leashline.marketplace.lookup import look_up_bookings
 from leashline.marketplace.owners import pet_pages, pets_per_owner
 from leashline.marketplace.reviews import enrich_reviews
-from leashline.operators.joins import broadcast_if_small
+from leashline.operators.joins import broadcast_if_small, sift
 from leashline.operators.ordering import number_rows
 from leashline.pricing.features import with_zip_hour_demand
 from leashline.sources.schemas import SCHEMAS
@@ -126,6 +126,16 @@ def test_a_track_measures_the_same_when_its_crowded_hours_are_cut_up(odd, piece_
     assert_matches_sql(track_summary(odd["gps_traces"], piece_pings), "walk_track_summary", odd.folder)
 
 
+def test_sifting_misses_no_wanted_row_and_leaves_a_hot_key_spread(spark):
+    rows = spark.range(ROWS, numPartitions=12).select("id", hot().alias("key"))
+    wanted = {"id": spark.range(0, ROWS, 100), "key": spark.range(1, 3).select(unique().alias("value"))}
+    candidates, others = (part.select("id", F.spark_partition_id()).collect() for part in sift(rows, wanted))
+    assert {row.id for row in candidates} >= {1, 2, *range(0, ROWS, 100)}
+    assert len(candidates) < ROWS / 50
+    assert sorted(row.id for row in candidates + others) == list(range(ROWS))
+    assert max(Counter(task for _, task in others).values()) < ROWS / 10
+
+
 @pytest.mark.parametrize(("max_rows", "broadcast"), [(100, True), (99, False)])
 def test_only_a_counted_table_is_broadcast(spark, max_rows, broadcast):
     joined = spark.range(1000).join(broadcast_if_small(spark.range(100), max_rows), "id")
