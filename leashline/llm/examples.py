@@ -1,7 +1,7 @@
-"""Drawing a bounded, repeatable sample of labelled texts for a model to learn from."""
+"""Drawing a bounded, repeatable sample of labelled texts, and fitting a model to it."""
 
-from collections import Counter
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from leashline.llm.corpus import text_or_empty, uniform
-from leashline.llm.tasks import Columns, per_text
+from leashline.llm.tasks import Columns, per_partition, per_text
 from leashline.session import shuffle_partitions
 from leashline.sources.formats import local_table
 from leashline.sources.workspace import temporary_table
@@ -90,17 +91,39 @@ def draw_sample(docs: DataFrame, limits: SampleLimits, labels: DataFrame | None
     return Sample(rows.repartition(min(shuffle_partitions(spark), 1 + len(chosen) // _ROWS_PER_TASK)), class_sizes)
 
 
-def collect_examples(
-    sample: Sample, featurize: Callable[[pa.StringArray], Columns], schema: str, classes: list | None = None
-) -> Examples:
-    """The sample's features, computed on the executors. Without `classes`, they are the labels found."""
+def fit_on_sample[Model](
+    sample: Sample,
+    featurize: Callable[[pa.StringArray], Columns],
+    schema: str,
+    fit: Callable[[Examples], Model],
+    classes: list | None = None,
+) -> Model:
+    """The model that `fit` makes of the sample's features. Without `classes`, they are the labels found.
+
+    The features are several times as large as the texts, and never leave the executors: they are computed
+    in parallel and meet in one task, which the sample's limits bound. Only the model comes back.
+    """
     features = per_text(sample.rows.sparkSession, F.col("text"), featurize, schema)
     rows = sample.rows.select("key", "label", features.alias("features")).select("key", "label", "features.*")
-    table = rows.toArrow().sort_by([("key", "ascending"), ("label", "ascending")])
+    no_rows = to_arrow_schema(rows.schema).empty_table()
     classes = classes or sorted(sample.class_sizes)
-    targets = np.array([classes.index(label) for label in table["label"].to_pylist()], np.int64)
-    sizes = Counter(sample.class_sizes)
-    return Examples(table, classes, targets, np.array([sizes[label] for label in classes]))
+    sizes = np.array([sample.class_sizes.get(label, 0) for label in classes])
+
+    def examples(batches: Iterable[pa.RecordBatch]) -> Examples:
+        table = pa.Table.from_batches(held) if (held := list(batches)) else no_rows
+        table = table.sort_by([("key", "ascending"), ("label", "ascending")])
+        targets = np.array([classes.index(label) for label in table["label"].to_pylist()], np.int64)
+        return Examples(table, classes, targets, sizes)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        model = fit(examples(batches))
+        # The worker lives on, and Arrow would keep the memory of the features for as long.
+        pa.default_memory_pool().release_unused()
+        yield {"model": [pickle.dumps(model)]}
+
+    fitted = per_partition(rows.repartition(1), learn, "model binary").collect()
+    # For an empty sample Spark may run no task at all.
+    return pickle.loads(fitted[0].model) if fitted else fit(examples([]))
 
 
 def quality_labels(labels: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leashline.llm.calibration import fit_temperature, softmax
 from leashline.llm.corpus import with_fields
-from leashline.llm.examples import SampleLimits, collect_examples, draw_sample
+from leashline.llm.examples import Examples, SampleLimits, draw_sample, fit_on_sample
 from leashline.llm.features import BUCKETS, SPARSE_SCHEMA, SparseRows, letters, ngram_counts
 from leashline.llm.ftrl import FtrlSettings, LinearModel, fit_ftrl
 from leashline.llm.tasks import Columns, per_partition, per_text, plain_texts, slices
@@ -62,11 +62,13 @@ def train_language_model(
     def tf_idf(texts: pa.StringArray) -> Columns:
         return ngram_counts((letters(texts), ORDERS)).damped(idf).columns()
 
-    examples = collect_examples(draw_sample(labelled, limits), tf_idf, SPARSE_SCHEMA)
-    vectors, (fitting, aside) = SparseRows.from_table(examples.features), examples.split()
-    regression = fit_ftrl(vectors, examples.targets, fitting, len(examples.classes), settings)
-    temperature = fit_temperature(regression.logits(vectors)[aside], examples.targets[aside])
-    return LanguageModel(examples.classes, idf, regression, temperature, examples.prior_shift())
+    def fit(examples: Examples) -> LanguageModel:
+        vectors, (fitting, aside) = SparseRows.from_table(examples.features), examples.split()
+        regression = fit_ftrl(vectors, examples.targets, fitting, len(examples.classes), settings)
+        temperature = fit_temperature(regression.logits(vectors)[aside], examples.targets[aside])
+        return LanguageModel(examples.classes, idf, regression, temperature, examples.prior_shift())
+
+    return fit_on_sample(draw_sample(labelled, limits), tf_idf, SPARSE_SCHEMA, fit)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

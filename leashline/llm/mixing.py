@@ -78,9 +78,10 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, settings: MixSettings = MixSe
     taken = _with_blocks(materialize(placed), per_source, settings)
 
     wanted = taken.select("row", "origin", F.posexplode("blocks").alias("epoch", "block"))
-    dealt = deal_blocks(targets, count, max(1, math.ceil(words / settings.shard_words)), settings.seed)
+    # Stored, or Spark would plan and describe the tree's huge expressions anew after each later shuffle.
+    dealt = materialize(deal_blocks(targets, count, max(1, math.ceil(words / settings.shard_words)), settings.seed))
     draw = F.struct("shard", F.xxhash64(F.lit(settings.seed), "row", "epoch").alias("place"))
-    # Spark would take the blocks for as few as the sources that they are generated from, and broadcast them.
+    # The blocks shrink so much on disk that Spark's own size check would let too many be broadcast.
     in_shards = wanted.join(dealt.hint("merge"), ["origin", "block"])
     draws = in_shards.groupBy("row").agg(F.collect_list(draw).alias("draws"))
     in_order = F.coalesce(F.sort_array("draws"), F.array()).alias("draws")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leashline.llm.calibration import fit_temperature, softmax
 from leashline.llm.corpus import with_fields
-from leashline.llm.examples import SampleLimits, collect_examples, draw_sample, quality_labels
+from leashline.llm.examples import Examples, SampleLimits, draw_sample, fit_on_sample, quality_labels
 from leashline.llm.tasks import Columns, per_text
 from leashline.llm.word_vectors import POOLED_SIZE, WordVectors, learn_word_vectors
 
@@ -76,15 +76,18 @@ def train_quality_classifier(
     A text with both labels is learned with both. Without any label, every text scores 0.5.
     """
     vectors = learn_word_vectors(docs)
+
+    def pool(texts: pa.StringArray) -> Columns:
+        return {"pooled": list(vectors.pool(texts))}
+
+    def fit(examples: Examples) -> tuple[Network, float, np.ndarray]:
+        pooled = pc.list_flatten(examples.features["pooled"]).to_numpy().reshape(-1, POOLED_SIZE)
+        fitting, aside = examples.split()
+        network = fit_network(pooled[fitting], examples.targets[fitting], settings)
+        return network, fit_temperature(network.logits(pooled[aside]), examples.targets[aside]), examples.prior_shift()
+
     sample = draw_sample(docs, limits, quality_labels(labels))
-    examples = collect_examples(
-        sample, lambda texts: {"pooled": list(vectors.pool(texts))}, "pooled array<float>", classes=[0, 1]
-    )
-    pooled = pc.list_flatten(examples.features["pooled"]).to_numpy().reshape(-1, POOLED_SIZE)
-    fitting, aside = examples.split()
-    network = fit_network(pooled[fitting], examples.targets[fitting], settings)
-    temperature = fit_temperature(network.logits(pooled[aside]), examples.targets[aside])
-    return QualityClassifier(vectors, network, temperature, examples.prior_shift())
+    return QualityClassifier(vectors, *fit_on_sample(sample, pool, "pooled array<float>", fit, classes=[0, 1]))
 
 
 def score_quality(docs: DataFrame, model: QualityClassifier) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from leashline.llm import features
 from leashline.llm.calibration import fit_sigmoid, sigmoid
 from leashline.llm.corpus import WORD, with_fields
-from leashline.llm.examples import SampleLimits, collect_examples, draw_sample, quality_labels
+from leashline.llm.examples import Examples, SampleLimits, draw_sample, fit_on_sample, quality_labels
 from leashline.llm.features import SPARSE_SCHEMA, SparseRows, Symbols
 from leashline.llm.ftrl import FtrlSettings, LinearModel, fit_ftrl
 from leashline.llm.tasks import Columns, per_text
@@ -64,15 +64,18 @@ def train_ngram_quality_model(
 
     A text with both labels is learned with both. Without any label, every text gets probability 0.5.
     """
-    sample = draw_sample(docs, limits, quality_labels(labels))
-    examples = collect_examples(
-        sample, lambda texts: _ngram_vectors(texts, *features.words(texts)).columns(), SPARSE_SCHEMA, classes=[0, 1]
-    )
-    vectors, (fitting, aside) = SparseRows.from_table(examples.features), examples.split()
-    regression = fit_ftrl(vectors, examples.targets, fitting, 2, settings)
-    slope, intercept = fit_sigmoid(_margins(regression, vectors)[aside], examples.targets[aside])
-    shift_of_bad, shift_of_good = examples.prior_shift()
-    return NgramQualityModel(regression, slope, intercept + shift_of_good - shift_of_bad)
+
+    def ngrams(texts: pa.StringArray) -> Columns:
+        return _ngram_vectors(texts, *features.words(texts)).columns()
+
+    def fit(examples: Examples) -> NgramQualityModel:
+        vectors, (fitting, aside) = SparseRows.from_table(examples.features), examples.split()
+        regression = fit_ftrl(vectors, examples.targets, fitting, 2, settings)
+        slope, intercept = fit_sigmoid(_margins(regression, vectors)[aside], examples.targets[aside])
+        shift_of_bad, shift_of_good = examples.prior_shift()
+        return NgramQualityModel(regression, slope, intercept + shift_of_good - shift_of_bad)
+
+    return fit_on_sample(draw_sample(docs, limits, quality_labels(labels)), ngrams, SPARSE_SCHEMA, fit, classes=[0, 1])
 
 
 def apply_quality_rules(docs: DataFrame, model: NgramQualityModel, thresholds: Thresholds = Thresholds()) -> DataFrame:

@@ -1,6 +1,8 @@
 """The parts that the three classifiers share: features, samples, the optimiser and calibration."""
 
 import random
+import string
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -9,12 +11,14 @@ import pytest
 
 from leashline.llm import features
 from leashline.llm.calibration import fit_sigmoid, fit_temperature, sigmoid, softmax
-from leashline.llm.examples import SampleLimits, draw_sample
+from leashline.llm.examples import SampleLimits, draw_sample, fit_on_sample
 from leashline.llm.features import SparseRows
 from leashline.llm.ftrl import FtrlSettings, fit_ftrl
+from leashline.llm.language import train_language_model
+from leashline.llm.quality_rules import train_ngram_quality_model
 from leashline.llm.tasks import SLICE_ROWS, plain_texts, slices
 from leashline.sources.formats import local_table
-from tests.llm.builders import ODD_TEXTS, prose, words_of
+from tests.llm.builders import ODD_TEXTS, document, documents, prose, words_of
 
 TEXTS = plain_texts(pa.array(["left out", *ODD_TEXTS]))[1:]
 
@@ -63,6 +67,38 @@ def test_a_sample_is_bounded_balanced_and_repeatable(spark):
     assert set(light) < set(rows) and 900 < sum(len(text.encode()) for text, _ in light) <= 1_000
 
 
+@pytest.mark.parametrize("count", [0, 1_200])
+def test_a_fit_gets_the_whole_sample_in_the_order_of_its_keys(spark, count):
+    rows = [(str(number), "ab"[number % 2]) for number in range(count)]
+    sample = draw_sample(local_table(spark, rows, "text string, label string"), SampleLimits())
+    seen = fit_on_sample(sample, lambda texts: {"copy": texts}, "copy string", lambda examples: examples)
+    labels = [seen.classes[target] for target in seen.targets]
+    assert sorted(zip(seen.features["copy"].to_pylist(), labels, strict=True)) == sorted(rows)
+    assert seen.features["key"].to_pylist() == sorted(row.key for row in sample.rows.collect())
+
+
+@pytest.mark.parametrize(
+    "train",
+    [
+        train_language_model,
+        lambda docs: train_ngram_quality_model(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS quality")),
+    ],
+    ids=["language", "quality"],
+)
+def test_training_keeps_the_features_out_of_the_calling_process(spark, train):
+    # Made up for the test: random letters, whose n-grams come to about 30 MB of features.
+    draw = random.Random(5)
+    texts = ("".join(draw.choices(string.ascii_lowercase, k=3_500)) for _ in range(1_000))
+    docs = documents(spark, [document(number, text, "ab"[number % 2]) for number, text in enumerate(texts)])
+    tracemalloc.start()
+    try:
+        train(docs)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 20 << 20
+
+
 def test_the_l1_penalty_leaves_only_the_telling_features():
     draw = np.random.default_rng(3)
     targets = draw.integers(3, size=600)

@@ -13,7 +13,7 @@ from leashline.llm.hypergeometric import hypergeometric, multivariate_hypergeome
 from leashline.llm.mixing import MixSettings
 from leashline.llm.queries import source_mix
 from leashline.sources.formats import local_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.llm.builders import (
     assert_extras_survive,
     assert_native,
@@ -77,6 +77,12 @@ def test_the_plan_is_the_same_for_any_order_partitioning_and_join(uneven, config
     assert_same_rows(plan_of(uneven.orderBy("text")).collect(), planned)
 
 
+def test_the_final_query_does_not_grow_with_the_number_of_shards(spark, uneven):
+    one, many = (physical_plan(plan_of(uneven, settings)) for settings in (MixSettings(), SMALL_SHARDS))
+    assert len(many) == pytest.approx(len(one), rel=0.1)
+    assert_native(mixing.deal_blocks(local_table(spark, [("a", 9)], "origin string, quota bigint"), 1, 5, seed=1))
+
+
 def test_the_mix_holds_every_draw_in_even_and_shuffled_shards(uneven):
     docs = with_clashing_columns(uneven, "shard", "place", "origin")
     plan = plan_of(docs)
